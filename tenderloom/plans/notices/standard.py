@@ -1,0 +1,125 @@
+"""The rules that a notice release must meet: the standard's core, twelve extensions and a local patch.
+
+These are stated here for the fields that the conversion can produce, so that checks run offline. They
+are not the official schema files; to check against those, pass them to :func:`release_standard`.
+"""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from tenderloom.operators.conformance import JsonSchema, patch_schema
+
+
+def _object(*required: str, **properties: JsonSchema) -> JsonSchema:
+    return {"type": "object", "properties": properties} | ({"required": list(required)} if required else {})
+
+
+def _array(items: JsonSchema, **rules: object) -> JsonSchema:
+    return {"type": "array", "items": items, "uniqueItems": True, **rules}
+
+
+def _ref(definition: str) -> JsonSchema:
+    return {"$ref": f"#/definitions/{definition}"}
+
+
+def _codes(*codes: str) -> JsonSchema:
+    return {"type": "string", "enum": list(codes)}
+
+
+def _define(**definitions: JsonSchema) -> JsonSchema:
+    return {"definitions": definitions}
+
+
+_TEXT = {"type": "string"}
+_FLAG = {"type": "boolean"}
+_NUMBER = {"type": "number"}
+_ID = {"type": "string", "minLength": 1}
+_MOMENT = {"type": "string", "format": "date-time"}
+_URL = {"type": "string", "format": "uri"}
+_CURRENCY = {"type": "string", "pattern": "^[A-Z]{3}$"}
+_SHARE = {"type": "number", "minimum": 0, "maximum": 1}
+_CLASSIFICATIONS = _array(_ref("Classification"), wholeListMerge=True)
+
+# The standard's closed list of release tags.
+_TAGS = _codes(
+    *("planning", "planningUpdate", "tender", "tenderAmendment", "tenderUpdate", "tenderCancellation"),
+    *("award", "awardUpdate", "awardCancellation", "contract", "contractUpdate", "contractAmendment"),
+    *("implementation", "implementationUpdate", "contractTermination", "compiled"),
+)
+
+CORE = _object(
+    *("ocid", "id", "date", "tag", "initiationType"),
+    ocid=_ID,
+    id=_ID,
+    date=_MOMENT,
+    tag=_array(_TAGS, minItems=1),
+    initiationType=_codes("tender"),
+    parties=_array(_ref("Organization")),
+    buyer=_ref("OrganizationReference"),
+    tender=_ref("Tender"),
+    awards=_array(_ref("Award")),
+) | _define(
+    Tender=_object(
+        "id",
+        id=_ID,
+        title=_TEXT,
+        description=_TEXT,
+        value=_ref("Value"),
+        procurementMethod=_codes("open", "selective", "limited", "direct"),
+        procurementMethodDetails=_TEXT,
+        mainProcurementCategory=_codes("goods", "works", "services"),
+        awardCriteria=_TEXT,
+        awardCriteriaDetails=_TEXT,
+        tenderPeriod=_ref("Period"),
+        enquiryPeriod=_ref("Period"),
+        contractPeriod=_ref("Period"),
+        documents=_array(_object("id", id=_ID, documentType=_TEXT, url=_URL)),
+    ),
+    Award=_object("id", id=_ID, date=_MOMENT, value=_ref("Value"), suppliers=_array(_ref("OrganizationReference"))),
+    Organization=_object(
+        id=_ID,
+        name=_TEXT,
+        roles=_array(_TEXT),
+        address=_ref("Address"),
+        contactPoint=_object(name=_TEXT, telephone=_TEXT, email=_TEXT, url=_URL),
+    ),
+    OrganizationReference=_object(id=_ID, name=_ID),
+    Address=_object(streetAddress=_TEXT, locality=_TEXT, region=_TEXT, postalCode=_TEXT, countryName=_TEXT),
+    Classification=_object(scheme=_TEXT, id=_TEXT, description=_TEXT),
+    Period=_object(startDate=_MOMENT, endDate=_MOMENT, durationInDays={"type": "integer"}),
+    Value=_object(amount=_NUMBER, currency=_CURRENCY),
+)
+
+_STATISTIC = _object("id", "measure", "value", id=_ID, measure=_ID, value=_NUMBER, currency=_CURRENCY, relatedLot=_TEXT)
+_SUBCONTRACTING = _object(description=_TEXT, value=_ref("Value"), minimumPercentage=_SHARE, maximumPercentage=_SHARE)
+_TECHNIQUES = _object(hasElectronicAuction=_FLAG, hasFrameworkAgreement=_FLAG, hasDynamicPurchasingSystem=_FLAG)
+
+EXTENSIONS = {
+    "covered-by": _define(Tender=_object(coveredBy=_array(_TEXT))),
+    "bid-opening": _define(Tender=_object(bidOpening=_object(description=_ID))),
+    "tender-classification": _define(
+        Tender=_object(classification=_ref("Classification"), additionalClassifications=_CLASSIFICATIONS)
+    ),
+    "legal-basis": _define(Tender=_object(legalBasis=_ref("Classification"))),
+    "other-requirements": _define(Tender=_object(otherRequirements=_object(reservedParticipation=_array(_TEXT)))),
+    "techniques": _define(Tender=_object(techniques=_TECHNIQUES)),
+    "bids": _object(bids=_object(statistics=_array(_STATISTIC))),
+    "party-scale": _define(Organization=_object(details=_object(scale=_codes("micro", "sme", "large")))),
+    "lots": _define(Tender=_object(lots=_array(_object(id=_ID, title=_TEXT))), Award=_object(relatedLots=_array(_ID))),
+    "release-sources": _object(sources=_array(_object(id=_ID, name=_TEXT))),
+    "european-forms": _define(
+        Tender=_object(deliveryAddresses=_array(_ref("Address")), procedure=_object(features=_TEXT)),
+        Award=_object(hasSubcontracting=_FLAG, subcontracting=_SUBCONTRACTING),
+    ),
+    "organization-classification": _define(Organization=_object(details=_object(classifications=_CLASSIFICATIONS))),
+}
+
+LOCAL_PATCH = _define(
+    Tender=_object(registrationPeriod=_ref("Period"), hasParticipationFees=_FLAG, isDigital=_FLAG),
+    Value=_object(hasTax=_FLAG),
+)
+
+
+def release_standard(core: JsonSchema = CORE, patches: Iterable[JsonSchema] | None = None) -> JsonSchema:
+    """``core`` with ``patches`` applied in order: by default the twelve extensions, then the local patch."""
+    return reduce(patch_schema, [*EXTENSIONS.values(), LOCAL_PATCH] if patches is None else patches, core)
