@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 
 from tenderloom.functions.text import ColumnOrName, column
 from tenderloom.session import rows_per_task, shuffle_partitions
+from tenderloom.storage import materialize
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16
@@ -65,6 +66,10 @@ class OrderedGroups:
         """Add the ``value`` of the row after; null on a group's last row."""
         return self._neighbour(df, column(value), name, F.lead, F.min_by)
 
+    def settle(self, df: DataFrame) -> DataFrame:
+        """Prepare one step's result for further steps, which read it twice if the layout has cuts."""
+        return materialize(df, "ordered_rows") if self._cut_count else df
+
     def _neighbour(self, df: DataFrame, value: Column, name: str, shift: Callable, edge: Callable) -> DataFrame:
         # The box tells a neighbour whose value is null from no neighbour in this block.
         boxed = F.struct(value.alias("value"))

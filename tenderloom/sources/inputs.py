@@ -13,7 +13,7 @@ from tenderloom.sources.databases import scan_database
 from tenderloom.sources.delimited import csv_headers, scan_csv, with_file_position
 from tenderloom.sources.tables import TABLE_SCHEMAS, read_table
 from tenderloom.sources.workbooks import scan_workbooks
-from tenderloom.storage import materialize
+from tenderloom.storage import exists, materialize
 
 DATABASE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
@@ -80,6 +80,13 @@ class TableSource:
         return tables
 
 
+def read_table_or_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder, from ``<name>.csv`` if it has no ``<name>.parquet``."""
+    if exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return TableInput(f"{data_dir}/{name}.csv").read(spark, name)
+
+
 def open_worksheets(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
     """Worksheet rows under their own headers, from workbooks (``*.xlsx``) or from a landed Parquet table.
 

@@ -31,7 +31,7 @@ def scan_sections(
 def _scan_documents(spark: SparkSession, folder: str, release_schema: StructType) -> DataFrame:
     schema = package_schema(release_schema).add(_DAMAGE, TEXT)
     documents = spark.read.schema(schema).json(
-        folder, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json", columnNameOfCorruptRecord=_DAMAGE
+        folder, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord=_DAMAGE
     )
     readable = F.col(_DAMAGE).isNull() & F.col("releases").isNotNull()
     return documents.withColumns({"file": F.col("_metadata.file_path"), "readable": readable}).drop(_DAMAGE)

@@ -33,10 +33,14 @@ class StoredTable:
         self._partition = partition or _BUCKET
         self._bucketed = partition is None
 
+    def exists(self) -> bool:
+        """Whether the table's folder has been created."""
+        return exists(self.spark, self.path)
+
     def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
         schema = StructType(list(self.schema)).add(_BUCKET, WHOLE) if self._bucketed else self.schema
-        rows = self.spark.read.schema(schema).parquet(*([self.path] if exists(self.spark, self.path) else []))
+        rows = self.spark.read.schema(schema).parquet(*([self.path] if self.exists() else []))
         if partitions is not None:
             rows = rows.where(F.col(self._partition).isin(list(partitions)))
         return rows.select(*self.schema.names)

@@ -55,6 +55,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
+def next_run_path(spark: SparkSession, folder: str) -> str:
+    """The next unused ``run-<n>`` in ``folder``, for reports that are kept from every run."""
+    taken = [int(name.removeprefix("run-")) for name in list_names(spark, folder) if name.startswith("run-")]
+    return f"{folder}/run-{max(taken, default=0) + 1}"
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return a scan of it. Fails if ``path`` exists."""
     df.write.parquet(path)
