@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tenderloom.functions.arrays import keep_if, using
 from tenderloom.functions.parsing import finite
 from tenderloom.functions.text import ColumnOrName, column
 from tenderloom.schemas import FLAG, REAL, TEXT, record
@@ -19,7 +20,7 @@ def parse_geometry(text: ColumnOrName) -> Column:
     # Spark stops reading at the end of the first value, so a field after it proves that nothing trails.
     wrapped = F.concat(F.lit('{"geometry":'), column(text), F.lit(',"ends":true}'))
     parsed = F.from_json(wrapped, record(geometry=record(type=TEXT, coordinates=TEXT), ends=FLAG), _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda document: document["ends"]), 0)["geometry"]
+    return keep_if(parsed, lambda document: document["ends"])["geometry"]
 
 
 def usable_polygons(geometry: ColumnOrName) -> Column:
@@ -42,7 +43,7 @@ def usable_polygons(geometry: ColumnOrName) -> Column:
     def is_usable(polygons: Column) -> Column:
         return (F.array_size(polygons) > 0) & F.forall(polygons, is_polygon)
 
-    return F.get(F.filter(F.array(F.from_json(nested, MULTIPOLYGON, _STRICT_JSON)), is_usable), 0)
+    return keep_if(F.from_json(nested, MULTIPOLYGON, _STRICT_JSON), is_usable)
 
 
 def positions_of(polygons: ColumnOrName) -> Column:
@@ -62,5 +63,5 @@ def snap_ring(ring: Column, grid_size: float) -> Column:
     def without_repeats(points: Column) -> Column:
         return F.filter(points, lambda point, place: ~point.eqNullSafe(F.get(points, place - 1)))
 
-    remaining = F.transform(F.array(F.transform(ring, to_grid)), without_repeats)
-    return F.get(F.filter(remaining, lambda points: F.size(points) >= MIN_RING_POSITIONS), 0)
+    remaining = using(F.transform(ring, to_grid), without_repeats)
+    return keep_if(remaining, lambda points: F.size(points) >= MIN_RING_POSITIONS)

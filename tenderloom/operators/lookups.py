@@ -1,7 +1,6 @@
 """Code lists and lookup sheets, kept stacked in one table, and the recoding that uses them."""
 
 from collections.abc import Collection, Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 from tenderloom.functions.text import blank_to_null, column, is_present, split_codes
 from tenderloom.operators.joins import join_lookup
 from tenderloom.operators.ordered import earliest_per_key
+from tenderloom.storage import input_sizes
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 64
+BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 class Lookups:
@@ -20,20 +19,14 @@ class Lookups:
     A list may hold a code twice, and a join with it then multiplies rows. With ``first_only`` just the
     earliest entry of each code is used.
 
-    The table is measured once. Its lists are broadcast if all of it stays within ``broadcast_bytes``,
-    and are joined by a shuffle otherwise.
+    The lists are broadcast if the whole table is stored in at most ``broadcast_bytes``. Beyond that the
+    choice of join is left to Spark, which knows each list's size once it has been filtered.
     """
 
     def __init__(self, table: DataFrame, *, first_only: bool = False, broadcast_bytes: int = BROADCAST_BYTES):
         self.table = table
         self._first_only = first_only
-        self._broadcast_bytes = broadcast_bytes
-
-    @cached_property
-    def _is_small(self) -> bool:
-        text = F.concat_ws("", "list_name", "code", "title", "description", "ref_code")
-        (size,) = self.table.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()
-        return (size or 0) <= self._broadcast_bytes
+        self._is_small = sum(input_sizes(table)) <= broadcast_bytes
 
     def join_side(self, derived: DataFrame) -> DataFrame:
         """Prepare a filter or summary of the table for joining: broadcast, if the table is small."""

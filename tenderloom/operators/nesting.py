@@ -6,7 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, StringType, StructField, StructType
 
 from tenderloom.functions.parsing import midnight_text, plain_number
 from tenderloom.functions.text import column
@@ -38,19 +38,15 @@ def _convert(value: Column, given: DataType, wanted: DataType) -> Column:
     return value.try_cast(wanted)
 
 
-def nest(data_type: DataType, cells: Mapping[str, Column]) -> Column:
+def nest(data_type: DataType, cells: Mapping[str, Column], never_empty: bool = False) -> Column:
     """Build a value of ``data_type`` from typed cells, keyed by their paths within it.
 
     An object whose fields are all null is null. Arrays drop such elements and close the gap, and an
-    array left empty is null, so the JSON form has no empty branches.
+    array left empty is null, so the JSON form has no empty branches. ``never_empty`` spares that check
+    on the outermost level.
     """
-    return _branch(data_type, cells)[0]
-
-
-def _branch(data_type: DataType, cells: Mapping[str, Column]) -> tuple[Column, Column]:
-    """A branch's value, and the condition under which it holds anything."""
     if "" in cells:
-        return cells[""], cells[""].isNotNull()
+        return cells[""]
 
     is_array = isinstance(data_type, ArrayType)
     below: dict[str, dict[str, Column]] = {}
@@ -60,20 +56,17 @@ def _branch(data_type: DataType, cells: Mapping[str, Column]) -> tuple[Column, C
             step, rest = "0", path
         below.setdefault(step, {})[rest] = cell
 
-    if is_array:
-        parts = {slot: _branch(data_type.elementType, below[slot]) for slot in sorted(below, key=int)}
-        value = F.array(*[element for element, _ in parts.values()])
-        if len(parts) > 1:
-            value = F.array_compact(value)
+    def field_value(field: StructField) -> Column:
+        return nest(field.dataType, below[field.name]) if field.name in below else F.lit(None).cast(field.dataType)
+
+    if not is_array:
+        value = F.struct(*[field_value(field).alias(field.name) for field in data_type])
+    elif len(below) == 1:
+        value = F.array(nest(data_type.elementType, *below.values(), never_empty=True))
     else:
-        parts = {name: _branch(data_type[name].dataType, inner) for name, inner in below.items()}
-        fields = [
-            (parts[field.name][0] if field.name in parts else F.lit(None).cast(field.dataType)).alias(field.name)
-            for field in data_type
-        ]
-        value = F.struct(*fields)
-    filled = reduce(or_, [part_filled for _, part_filled in parts.values()])
-    return F.when(filled, value), filled
+        slots = [nest(data_type.elementType, below[slot]) for slot in sorted(below, key=int)]
+        value = F.array_compact(F.array(*slots))
+    return value if never_empty else F.when(reduce(or_, [cell.isNotNull() for cell in cells.values()]), value)
 
 
 def unflatten_paths(df: DataFrame, schema: StructType, keep: Sequence[str] = (), name: str = "release") -> DataFrame:
@@ -84,7 +77,7 @@ def unflatten_paths(df: DataFrame, schema: StructType, keep: Sequence[str] = (),
     cells = {path: column(path) for path in df.columns if type_at(schema, path) is not None}
     if not cells:
         raise ValueError("No column is named by a path of the schema")
-    return cast_by_schema(df, schema).select(*map(column, keep), nest(schema, cells).alias(name))
+    return cast_by_schema(df, schema).select(*map(column, keep), nest(schema, cells, never_empty=True).alias(name))
 
 
 def merge_slots(df: DataFrame, first: str, second: str) -> DataFrame:

@@ -4,12 +4,14 @@ A window puts a whole group in one task. Here the sort order (group keys, then o
 into blocks of similar size at sampled rows, the window runs per block, and a small table carries each
 group's state across the cuts. Only the groups that a cut falls in need carrying, at most two per
 block, so that table is bounded by the number of shuffle partitions however many groups there are.
-The cuts are constants in the plan: a recomputed task assigns the same blocks.
+The cuts are constants in the plan: a recomputed task assigns the same blocks. Where the sample shows no
+large group there are no cuts, and the plan is a plain window.
 
 Order is ascending with nulls first. Null is a group key like any other.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tenderloom.functions.text import ColumnOrName, column
+from tenderloom.operators.skew import suits_one_task
 from tenderloom.session import rows_per_task, shuffle_partitions
 from tenderloom.storage import materialize
 
@@ -40,7 +43,7 @@ class OrderedGroups:
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         self._position = F.struct(*map(column, self._keys + self._order))
-        positions = df.select(self._position.alias("position"))
+        positions = df.select(self._position.alias("position"), F.xxhash64(F.lit(0), *map(column, keys)).alias("group"))
         cuts = _sample_cuts(positions)
         self._cut_count = len(cuts)
         self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema[0].dataType), _EXACT_TIMES)
@@ -126,21 +129,21 @@ class OrderedGroups:
 
 
 def _sample_cuts(positions: DataFrame) -> list[str]:
-    """Evenly spaced positions as JSON, in order; none if all rows together suit one task."""
-    spark, rows = positions.sparkSession, positions.count()
-    if rows <= rows_per_task(spark):
+    """Evenly spaced positions as JSON, in order, within the groups that are longer than a block."""
+    spark = positions.sparkSession
+    if suits_one_task(positions) or (rows := positions.count()) <= rows_per_task(spark):
         return []
-    wanted = math.ceil(rows / rows_per_task(spark))
-    blocks = _BLOCKS_PER_PARTITION * min(wanted, shuffle_partitions(spark))
-    sample_size = blocks * _SAMPLES_PER_BLOCK
+    blocks = _BLOCKS_PER_PARTITION * min(math.ceil(rows / rows_per_task(spark)), shuffle_partitions(spark))
     sample = (
-        positions.sample(min(1.0, sample_size / rows), seed=0)
+        positions.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / rows), seed=0)
         .repartition(1)
         .sortWithinPartitions("position")
-        .select(F.to_json("position", _EXACT_TIMES))
+        .select(F.to_json("position", _EXACT_TIMES), "group")
         .collect()
     )
-    return [position for (position,) in sample[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]]
+    sampled = Counter(group for _, group in sample)
+    spaced = sample[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
+    return [position for position, group in spaced if sampled[group] > _SAMPLES_PER_BLOCK]
 
 
 def row_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "ordinal") -> DataFrame:

@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 
 from tenderloom.functions.text import column
 from tenderloom.session import rows_per_task, shuffle_partitions
+from tenderloom.storage import input_sizes
 
 HotKeys = Mapping[int, int]
 """For each hot key's hash, the number of slices that its rows are cut into."""
 
+_STORED_BYTES_PER_ROW = 40
 _SAMPLED_ROWS_PER_TASK = 32
 _HOT_KEYS_PER_PARTITION = 4
 
 
+def suits_one_task(df: DataFrame) -> bool:
+    """Whether every input is so small that looking for skew would take longer than suffering it."""
+    return max(input_sizes(df)) <= _STORED_BYTES_PER_ROW * rows_per_task(df.sparkSession)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """The hash by which :data:`HotKeys` names a key."""
     return F.xxhash64(*map(column, keys))
@@ -32,6 +39,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     Only the largest few per shuffle partition are listed: any other key is smaller than a quarter
     of an average partition, so cutting it up would gain nothing.
     """
+    if suits_one_task(df):
+        return {}
     limit, partitions = rows_per_task(df.sparkSession), shuffle_partitions(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
     largest = (

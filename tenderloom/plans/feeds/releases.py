@@ -28,14 +28,18 @@ from tenderloom.plans.feeds.parties import ContractLinks, process_parties
 from tenderloom.plans.feeds.rows import (
     Tables,
     of_feed,
+    payment_tag,
     status_as_of,
+    task_tag,
     with_item_details,
     with_order_labels,
     with_payment_details,
-    with_task_tag,
     with_tender_labels,
 )
 
+UNNUMBERED_CONTRACT = "(unnumbered)"
+"""Stands in as the contract id for call-offs that match their process on an empty contract number."""
+
 _ORDER_AS_CONTRACT = {"first_created": "start_date", "last_delivery": "end_date"}
 
 
@@ -178,9 +182,13 @@ def _add_contract_children(assembly: ReleaseAssembly, tables: Tables, links: Con
 
     lines = tables["po_lines"].where(F.isnotnull("outline_agreement") & is_present("purchasing_doc"))
     line_hot = hot_keys(lines, ["outline_agreement"])
-    assembly.add(links.attach(agreement_order_spans(lines), "outline_agreement", line_hot), "req_nbr", schema.CALL_OFF)
-    linked_lines = with_item_details(links.attach(lines, "outline_agreement", line_hot), lookups)
-    assembly.add(linked_lines, "req_nbr", schema.CALL_OFF_LINE, order="row_id")
+    numbered = F.coalesce(blank_to_null("contract_key"), F.lit(UNNUMBERED_CONTRACT))
+    call_offs, call_off_lines = (
+        links.attach(rows, "outline_agreement", line_hot).withColumn("contract_key", numbered)
+        for rows in (agreement_order_spans(lines), lines)
+    )
+    assembly.add(call_offs, "req_nbr", schema.CALL_OFF)
+    assembly.add(with_item_details(call_off_lines, lookups), "req_nbr", schema.CALL_OFF_LINE, order="row_id")
 
     # These two tables have no row numbers. Exact repeats go first, and content breaks the remaining ties.
     payments, tasks = (
@@ -191,9 +199,10 @@ def _add_contract_children(assembly: ReleaseAssembly, tables: Tables, links: Con
         {
             "transaction_id": composite_id(*map(blank_to_null, ("contract_number", "observation_id", "date_paid"))),
             "paid_on": iso_date("date_paid"),
+            "payment_tag": payment_tag(),
         }
     )
     as_reported = F.struct("reported_at", F.xxhash64(*tables["payments"].columns))
     assembly.add(transactions, "req_nbr", schema.PAYMENT, order=as_reported)
     primes_first = F.struct(~F.col("prime_or_sub").eqNullSafe("Prime"), F.xxhash64(*tables["task_orders"].columns))
-    assembly.add(with_task_tag(tasks.where(is_present("contract_number"))), "req_nbr", schema.TASK, order=primes_first)
+    assembly.add(tasks.withColumn("task_tag", task_tag()), "req_nbr", schema.TASK, order=primes_first)

@@ -86,19 +86,20 @@ def with_item_details(lines: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def with_payment_details(payments: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add each payment's observation key, subcontractor tag and certification title."""
+    """Add each payment's observation key and certification title."""
     certifications = lookups.entries("certification", code="certification_code", title="certification_title")
-    return join_lookup(payments, certifications, "certification_code").withColumns(
-        {
-            "observation_key": concat_key("observation_id", "date_paid"),
-            "payment_tag": tag_when("vendor_type", "Subcontractor", "subcontractor_tag"),
-        }
-    )
+    keyed = payments.withColumn("observation_key", concat_key("observation_id", "date_paid"))
+    return join_lookup(keyed, certifications, "certification_code")
+
+
+def payment_tag(tag: str = "subcontractor_tag") -> Column:
+    """A payment's tag if it went to a subcontractor; the source also tags some primes."""
+    return tag_when("vendor_type", "Subcontractor", tag)
 
 
-def with_task_tag(task_orders: DataFrame) -> DataFrame:
-    """Add ``task_tag``, the subcontractor tag where the row is a subcontractor's."""
-    return task_orders.withColumn("task_tag", tag_when("prime_or_sub", "Sub", "subcontractor_tag"))
+def task_tag(tag: str = "subcontractor_tag") -> Column:
+    """A task row's tag if it is a subcontractor's."""
+    return tag_when("prime_or_sub", "Sub", tag)
 
 
 def status_as_of(status: str, starts: Sequence[str], as_of: datetime.date) -> Column:
@@ -199,14 +200,14 @@ def outline_feed(tables: Tables, fanout: DataFrame, as_of: datetime.date, exclud
     spanned = join_rollup(call_offs, agreement_order_spans(po_lines), ["outline_agreement", "purchasing_doc"])
     described = {
         "contracts": tables["contracts"].withColumnRenamed("item", "contract_item"),
-        "payments": with_payment_details(tables["payments"], lookups),
-        "task_orders": with_task_tag(tables["task_orders"]),
+        "payments": with_payment_details(tables["payments"], lookups).withColumnRenamed("subcontractor_tag", "paid_as"),
+        "task_orders": tables["task_orders"].withColumnRenamed("subcontractor_tag", "tasked_as"),
         "po_lines": with_item_details(spanned, lookups).withColumnsRenamed(
             {"purchasing_doc": "order_doc", "item": "order_item"}
         ),
         "quotes": tables["quotes"],
     }
-    needed = {*OUTLINE_COLUMNS, "original_amount"}
+    needed = {*OUTLINE_COLUMNS, "original_amount", "vendor_type", "paid_as", "prime_or_sub", "tasked_as"}
     children = {
         kind: Child(_only(child.rows, {child.key, *needed}), child.key, child.parent_key)
         for kind, child in outline_children(described).items()
@@ -216,6 +217,8 @@ def outline_feed(tables: Tables, fanout: DataFrame, as_of: datetime.date, exclud
         {
             "tender_status": status_as_of("status", ["po_date", "valid_from"], as_of),
             "contract_amount": first_non_empty("amount", "original_amount"),
+            "payment_tag": payment_tag("paid_as"),
+            "task_tag": task_tag("tasked_as"),
         }
     ).select(*OUTLINE_COLUMNS)
 

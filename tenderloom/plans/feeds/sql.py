@@ -75,13 +75,17 @@ LEFT JOIN lookups area ON area.list_name = 'business_area' AND area.code = busin
 UNDEFINED_FEED = f"SELECT DISTINCT {_HEADER}, vendor_name FROM {_REQUISITIONS} AS r WHERE feed = 'undefined'"
 
 LIMITED_FEED = f"""
-SELECT DISTINCT {_HEADER}, purchasing_doc, item, line.vendor_id AS line_vendor_id,
-    (sum(gross_value) OVER same_order)::DECIMAL(28, 2) AS order_total, min(created_on) OVER same_order AS first_created,
-    max(delivery_date) OVER same_order AS last_delivery, created_on, delivery_date, quantity, invoiced_value,
-    short_text, unit_code, unit_name, material_group, material_description, outline_agreement
-FROM {_REQUISITIONS} AS r LEFT JOIN {_LINES} AS line ON purchasing_doc = contract_key
+SELECT DISTINCT {_HEADER}, purchasing_doc, item, line.vendor_id AS line_vendor_id, order_total, first_created,
+    last_delivery, created_on, delivery_date, quantity, invoiced_value, short_text, unit_code, unit_name,
+    material_group, material_description, outline_agreement
+FROM {_REQUISITIONS} AS r
+LEFT JOIN {_LINES} AS line ON purchasing_doc = contract_key
+LEFT JOIN (
+    SELECT purchasing_doc, sum(gross_value)::DECIMAL(28, 2) AS order_total, min(created_on) AS first_created,
+        max(delivery_date) AS last_delivery
+    FROM requisitions JOIN po_lines ON purchasing_doc = contract_key WHERE feed = 'limited' GROUP BY purchasing_doc
+) USING (purchasing_doc)
 WHERE feed = 'limited'
-WINDOW same_order AS (PARTITION BY purchasing_doc)
 """
 
 EXPORT_POSITIONS = f"""

@@ -17,7 +17,7 @@ from tenderloom.functions.aggregates import ratio
 from tenderloom.functions.parsing import day_first_date, plain_number
 from tenderloom.operators.ordered import earliest_per_key
 from tenderloom.operators.years import YEAR
-from tenderloom.plans.models.training import RESULT_DECIMALS, Predictions, in_fixed_layout
+from tenderloom.plans.models.training import RESULT_DECIMALS, Predictions, in_fixed_layout, linear_score
 from tenderloom.plans.notices.cells import with_facts
 from tenderloom.plans.notices.exports import NOTICE_KEY
 from tenderloom.plans.tenders.market import contests, current_awards
@@ -97,8 +97,8 @@ def predict_single_bid(notices: DataFrame, first_test_year: int = FIRST_TEST_YEA
     if 0 < singles < size:
         labelled = in_fixed_layout(training, size, key).withColumn("label", F.col("single_bid").cast(REAL))
         model = LogisticRegression(maxIter=_ITERATIONS, regParam=0.01).fit(hasher.transform(labelled))
-        others = model.transform(hasher.transform(others))
-        probability = F.round(vector_to_array(F.col("probability"))[1], RESULT_DECIMALS)
+        others = hasher.transform(others)
+        probability = F.round(1 / (1 + F.exp(-linear_score(model))), RESULT_DECIMALS)
     rows = materialize(others.select(*key, "single_bid", probability.alias("probability")), "single_bid_chances")
     return Predictions(rows, _area_under_curve(rows))
 
@@ -130,8 +130,9 @@ def estimate_award_amounts(notices: DataFrame, first_test_year: int = FIRST_TEST
     if size:
         labelled = in_fixed_layout(training, size, NOTICE_KEY).withColumn("label", actual)
         model = LinearRegression(maxIter=_ITERATIONS, regParam=0.01, solver="l-bfgs").fit(hasher.transform(labelled))
-        others = model.transform(hasher.transform(others))
-        amount = F.exp(F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT)), RESULT_DECIMALS))
+        others = hasher.transform(others)
+        bounded = F.least(F.greatest(linear_score(model), F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT))
+        amount = F.exp(F.round(bounded, RESULT_DECIMALS))
     rows = materialize(others.select(*NOTICE_KEY, "known_amount", amount.alias("predicted_amount")), "award_estimates")
     quality = rows.agg(
         F.count(actual).alias("held_out"),

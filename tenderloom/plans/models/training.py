@@ -1,11 +1,14 @@
 """What the models share: repeatable training input, and a report of their quality."""
 
+import json
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.session import rows_per_task, shuffle_partitions
@@ -24,6 +27,18 @@ def in_fixed_layout(rows: DataFrame, row_count: int, key: Sequence[str]) -> Data
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A linear model's raw score of the sparse vector in ``features``.
+
+    Only the weights enter the plan. ``model.transform`` would ship the training summary as well, which
+    cannot be serialised in a session that has used observations.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda index, value: F.get(weights, index) * value)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+
+
 @dataclass(frozen=True)
 class Predictions:
     """A model's output ``rows``, and one row of ``quality`` figures measured on held-out data."""

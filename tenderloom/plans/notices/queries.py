@@ -271,7 +271,7 @@ def unflatten_paths(spark: SparkSession, data_dir: str, schema: StructType = NOT
         "delivery_addresses": "tender/deliveryAddresses",
         "tags": "tag",
     }
-    flat = conversion.fixed_fields(_flat(spark, data_dir))
+    flat = conversion.tender_codes(conversion.fixed_fields(_flat(spark, data_dir)))
     nested = nesting.unflatten_paths(flat, narrow_schema(schema, branches.values()), ROW_POSITION)
     fields = {name: f"release.{path.replace('/', '.')}" for name, path in branches.items()}
     return nested.select(*ROW_POSITION, *_named(**fields))

@@ -31,9 +31,9 @@ def scan_database(
 ) -> DataFrame:
     """Read ``table`` from all files at ``path`` (a file, folder or glob), typed by ``schema``.
 
-    ``columns`` gives the database's name for fields that it names differently. Every value is read as
-    text and then cast, so identifiers keep their zeros and money its cents; what does not fit is null.
-    Fails before reading any rows if a file lacks the table or a column.
+    ``columns`` gives the database's name for fields that it names differently; ``rowid`` is always
+    there. Every value is read as text and then cast, so identifiers keep their zeros and money its cents;
+    what does not fit is null. Fails before reading any rows if a file lacks the table or a column.
     """
     sources = [(columns or {}).get(name, name) for name in schema.names]
     names, range_rows, tasks = schema.names, rows_per_task(spark), shuffle_partitions(spark)
@@ -64,7 +64,7 @@ def _ranges(uri: str, table: str, sources: Sequence[str], range_rows: int) -> It
     """A file's row id ranges of ``range_rows`` rows each, whatever their gaps; or else what it lacks."""
     with _open(uri) as database:
         present = {name.lower() for (name,) in database.execute("SELECT name FROM pragma_table_xinfo(?)", [table])}
-        if missing := [source for source in sources if source.lower() not in present]:
+        if missing := [source for source in sources if source.lower() not in present | {"rowid"}]:
             lacking = f"the columns {', '.join(missing)} of table {table}" if present else f"the table {table}"
             yield {"file": uri, "problem": f"lacks {lacking}"}
             return

@@ -1,12 +1,13 @@
 """Opening a job's inputs in whichever form they were delivered."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderloom.operators.joins import stack
 from tenderloom.operators.ordered import row_ordinal
 from tenderloom.schemas import REAL, TEXT, record, require_columns
 from tenderloom.sources.databases import scan_database
@@ -24,23 +25,25 @@ class TableInput:
 
     The end of ``path`` gives the format: ``.csv``, ``.xlsx``, a database suffix, or else Parquet. Globs
     are allowed. ``table`` is the database table or worksheet. ``columns`` gives the source's name for
-    columns that it names differently, and ``constants`` the value of those that it lacks.
+    columns that it names differently. Those that it lacks are given as ``constants`` or listed as ``empty``.
+    Files without a ``row_id`` get one in file order.
     """
 
     path: str
     table: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
     constants: Mapping[str, object] = field(default_factory=dict)
+    empty: Sequence[str] = ()
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Open the input as the declared table ``name``, failing if it lacks a column."""
-        schema = TABLE_SCHEMAS[name]
+        schema, added = TABLE_SCHEMAS[name], {**self.constants, **dict.fromkeys(self.empty)}
         if self.path.endswith(DATABASE_SUFFIXES):
-            stored = StructType([declared for declared in schema if declared.name not in self.constants])
+            stored = StructType([declared for declared in schema if declared.name not in added])
             rows = scan_database(spark, self.path, self.table or name, stored, self.columns)
         else:
             rows = self._scan_files(spark, name).withColumnsRenamed({old: new for new, old in self.columns.items()})
-        rows = rows.withColumns({constant: F.lit(value) for constant, value in self.constants.items()})
+        rows = rows.withColumns({constant: F.lit(value) for constant, value in added.items()})
         require_columns(rows, schema.names, f"Table {name} at {self.path}")
         return rows.withColumns({declared.name: F.col(declared.name).try_cast(declared.dataType) for declared in schema})
 
@@ -63,18 +66,18 @@ class TableInput:
 class TableSource:
     """A set of tables: by default ``<path>/<name>.parquet``, or tables of those names in a database.
 
-    ``inputs`` overrides single tables.
+    ``inputs`` overrides single tables, each by one or more inputs whose rows are stacked.
     """
 
     path: str
-    inputs: Mapping[str, TableInput] = field(default_factory=dict)
+    inputs: Mapping[str, Sequence[TableInput]] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open the named tables, failing if one is absent or lacks a column."""
         tables = {}
         for name in names:
             if name in self.inputs or self.path.endswith(DATABASE_SUFFIXES):
-                tables[name] = self.inputs.get(name, TableInput(self.path)).read(spark, name)
+                tables[name] = stack(part.read(spark, name) for part in self.inputs.get(name, [TableInput(self.path)]))
             else:
                 tables[name] = read_table(spark, self.path, name)
         return tables

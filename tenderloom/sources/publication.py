@@ -7,13 +7,12 @@ at a time may write to a folder.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tenderloom.functions.codes import recode_codelist
 from tenderloom.sources.packages import scan_sections, sink_packages
-from tenderloom.storage import create_marker, list_names
+from tenderloom.storage import any_entry, create_marker, exists, list_names
 
 STARTED, COMPLETE, EMPTY = "started", "complete", "empty"
 
@@ -41,10 +40,12 @@ class Publication:
             self.record(name, STARTED)
         if rejected is not None:
             rejected.write.parquet(self.quarantine_path(names[0], self.run))
-        written = Observation()
-        sink_packages(packages.observe(written, F.collect_set(self.section).alias("names")), self.folder, self.section)
-        for name in names:
-            self.record(name, COMPLETE if name in written.get.get("names", ()) else EMPTY)
+        earlier = {name: self._any_package(name) for name in names}
+        sink_packages(packages, self.folder, self.section)
+        for name, package in earlier.items():
+            # Spark leaves a section alone if it has nothing to put there, so old packages must be disowned.
+            written = not exists(self.spark, package) if package else self._any_package(name)
+            self.record(name, COMPLETE if written else EMPTY)
 
     def read(self, release_schema: StructType) -> DataFrame:
         """The packages of all complete sections, with the section and ``written_by_run``."""
@@ -60,6 +61,9 @@ class Publication:
         """Note that this run has brought a section to ``state``."""
         create_marker(self.spark, f"{self.folder}/_runs/{self.run:06d}.{state}.{name}")
 
+    def _any_package(self, name: str) -> str | None:
+        return any_entry(self.spark, f"{self.folder}/{self.section}={name}")
+
     def _states(self) -> dict[str, tuple[int, str]]:
         entries = [entry.split(".", 2) for entry in list_names(self.spark, f"{self.folder}/_runs")]
         entries.sort(key=lambda entry: (int(entry[0]), entry[1] != STARTED))

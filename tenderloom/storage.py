@@ -28,12 +28,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of a folder, without listing them all; None if it has none or is absent."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location) if file_system.exists(location) else None
+    return entries.next().getPath().toString() if entries and entries.hasNext() else None
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and its folders. Fails if the file is already there."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
 
+def input_sizes(df: DataFrame) -> list[int]:
+    """The stored bytes of each input of ``df``, known without running a job. Huge where Spark cannot tell."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size())]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -48,6 +48,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text of the frame's physical plan."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
@@ -71,9 +76,15 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert pa.types.is_nested(ours.type) or ours.type == theirs.type, f"{ours} is {theirs.type} in SQL"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
 
-    def ordered(table: pa.Table) -> list[tuple]:
-        exact_first = sorted(table.columns, key=lambda values: pa.types.is_floating(values.type))
-        return sorted(zip(*[values.to_pylist() for values in exact_first]), key=_sort_key)
+    for ours, theirs in zip(_rows_only_in(actual, expected), _rows_only_in(expected, actual), strict=True):
+        differing = {name: (ours[name], theirs[name]) for name in ours if not _same(ours[name], theirs[name])}
+        assert not differing, f"{differing} in {ours}"
 
-    for ours, theirs in zip(ordered(actual), ordered(expected)):
-        assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} instead of {theirs}"
+
+def _rows_only_in(table: pa.Table, other: pa.Table) -> list[dict]:
+    """The rows without an exact copy in ``other``, sorted so that rounding does not change their order."""
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = ", ".join(f'"{field.name}"' for field in exact_first)
+    with duckdb.connect() as database:
+        database.register("these", table).register("those", other)
+        return pa.table(database.sql(f"FROM (FROM these EXCEPT ALL FROM those) ORDER BY {order}")).to_pylist()
