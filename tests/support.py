@@ -32,6 +32,17 @@ def frame(spark: SparkSession, name: str, *rows: Mapping[str, object]) -> DataFr
     return spark.createDataFrame(table, None if name == "indicator_readings" else TABLE_SCHEMAS[name])
 
 
+def text_frame(spark: SparkSession, columns: Sequence[str], *rows: Sequence[str | None]) -> DataFrame:
+    """A DataFrame of text columns."""
+    cells = [pa.array([row[place] for row in rows], pa.string()) for place in range(len(columns))]
+    return spark.createDataFrame(pa.table(cells, list(columns)))
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    """Every file below a folder, to show later that nothing has changed."""
+    return {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()}
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping[str, object]]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
