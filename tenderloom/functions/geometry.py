@@ -16,19 +16,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_geometry(text: ColumnOrName) -> Column:
-    """The ``type`` and the still unparsed ``coordinates`` of GeoJSON text; null unless it is a JSON object."""
+    """GeoJSON text as a struct of its ``type``; null unless the text is one whole JSON object."""
     # Spark stops reading at the end of the first value, so a field after it proves that nothing trails.
     wrapped = F.concat(F.lit('{"geometry":'), column(text), F.lit(',"ends":true}'))
-    parsed = F.from_json(wrapped, record(geometry=record(type=TEXT, coordinates=TEXT), ends=FLAG), _STRICT_JSON)
+    parsed = F.from_json(wrapped, record(geometry=record(type=TEXT), ends=FLAG), _STRICT_JSON)
     return keep_if(parsed, lambda document: document["ends"])["geometry"]
 
 
-def usable_polygons(geometry: ColumnOrName) -> Column:
-    """A parsed Polygon or MultiPolygon as a multipolygon; null unless all its rings are closed and whole."""
-    geometry = column(geometry)
-    nested = F.when(geometry["type"] == "MultiPolygon", geometry["coordinates"]).when(
-        geometry["type"] == "Polygon", F.concat(F.lit("["), geometry["coordinates"], F.lit("]"))
-    )
+def usable_polygons(text: ColumnOrName, geometry_type: ColumnOrName) -> Column:
+    """Polygon or MultiPolygon text as a multipolygon; null unless all its rings are closed and whole."""
+
+    def coordinates(shape: ArrayType) -> Column:
+        return F.from_json(column(text), record(coordinates=shape), _STRICT_JSON)["coordinates"]
 
     def is_position(position: Column) -> Column:
         return (F.array_size(position) == 2) & F.forall(position, lambda number: finite(number).isNotNull())
@@ -43,7 +42,9 @@ def usable_polygons(geometry: ColumnOrName) -> Column:
     def is_usable(polygons: Column) -> Column:
         return (F.array_size(polygons) > 0) & F.forall(polygons, is_polygon)
 
-    return keep_if(F.from_json(nested, MULTIPOLYGON, _STRICT_JSON), is_usable)
+    kind = column(geometry_type)
+    single = F.when(kind == "Polygon", F.array(coordinates(MULTIPOLYGON.elementType)))
+    return keep_if(single.when(kind == "MultiPolygon", coordinates(MULTIPOLYGON)), is_usable)
 
 
 def positions_of(polygons: ColumnOrName) -> Column:

@@ -10,9 +10,8 @@ from tenderloom.functions.geometry import MIN_RING_POSITIONS, parse_geometry, sn
 
 def with_polygons(features: DataFrame) -> DataFrame:
     """Add ``geometry_type`` and ``polygons``, null unless usable, from ``geometry_json``."""
-    parsed = features.withColumn("_geometry", parse_geometry("geometry_json"))
-    derived = {"geometry_type": F.col("_geometry.type"), "polygons": usable_polygons("_geometry")}
-    return parsed.withColumns(derived).drop("_geometry")
+    typed = features.withColumn("geometry_type", parse_geometry("geometry_json")["type"])
+    return typed.withColumn("polygons", usable_polygons("geometry_json", "geometry_type"))
 
 
 def simplify_boundaries(df: DataFrame, tolerance: float) -> DataFrame:

@@ -37,7 +37,7 @@ def topsis(df: DataFrame, period: str, scores: Mapping[str, Sequence[Criterion]]
             value, summary = F.when(complete, column(criterion.name)), f"_summary_{number}_{place}"
             ends = (F.min(value), F.max(value))
             safest, riskiest = ends if criterion.higher_is_riskier else reversed(ends)
-            scale = F.coalesce(F.try_divide(F.lit(criterion.weight), F.sqrt(F.sum(value * value))), F.lit(0.0))
+            scale = F.coalesce(F.try_divide(F.lit(criterion.weight), _norm(value)), F.lit(0.0))
             summaries.append(F.array(safest, riskiest, scale).alias(summary))
             to_safest.append((value - F.col(summary)[0]) * F.col(summary)[2])
             to_riskiest.append((value - F.col(summary)[1]) * F.col(summary)[2])
@@ -47,5 +47,16 @@ def topsis(df: DataFrame, period: str, scores: Mapping[str, Sequence[Criterion]]
     return df.join(F.broadcast(per_period), period, "left").withColumns(results).drop(*per_period.columns[1:])
 
 
+def _norm(value: Column) -> Column:
+    """An aggregate for the Euclidean norm, also of values whose squares a double cannot hold."""
+
+    def rescaled(factor: float) -> Column:
+        scaled = value * factor
+        return F.sqrt(F.sum(scaled * scaled)) / factor
+
+    largest = F.greatest(F.max(value), -F.min(value))
+    return F.when(largest > 1e140, rescaled(2**-600)).when(largest < 1e-140, rescaled(2.0**600)).otherwise(rescaled(1))
+
+
 def _length(parts: Sequence[Column]) -> Column:
     return F.sqrt(reduce(add, [F.pow(part, 2) for part in parts]))

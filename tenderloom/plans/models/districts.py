@@ -37,9 +37,9 @@ def cluster_district_profiles(wide: DataFrame, slugs: Sequence[str], groups: int
     ``distance`` is from a district's profile to the mean of its group.
     """
     profiles = standardised_profiles(wide, slugs)
-    size = profiles.count()
+    size, some_differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
     grouped = profiles.withColumn("cluster_id", F.lit(0))
-    if size > 1:
+    if some_differ:
         rounded = array_to_vector(F.transform("profile", lambda score: F.round(score, 9)))
         points = profiles.withColumn("features", rounded)
         training = in_fixed_layout(points, size, ["region_code"])

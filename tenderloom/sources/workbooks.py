@@ -38,12 +38,13 @@ def scan_workbooks(
     of the first workbook by name. Workbooks may order, pad or capitalise them differently, but one that
     lacks any fails the read.
     """
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx")
+    listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx")
+    files = listing.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     if headers is None:
-        (first_name,) = files.agg(F.min("_metadata.file_name")).first()
+        (first_name,) = files.agg(F.min("file_name")).first()
         if first_name is None:
             raise FileNotFoundError(f"There are no workbooks at {path}")
-        headers = _headers(files.where(F.col("_metadata.file_name") == first_name), sheet)
+        headers = _headers(files.where(F.col("file_name") == first_name), sheet)
     schema = record(source_file=TEXT, source_row=WHOLE, **dict.fromkeys(headers, TEXT))
     names, keys = schema.names, [header_key(header) for header in headers]
 
@@ -58,7 +59,7 @@ def scan_workbooks(
                 cells = [pa.array([row.get(letters[key]) for _, row in chunk], pa.string()) for key in keys]
                 yield pa.record_batch(position + cells, names)
 
-    return files.select("_metadata.file_name", "content").mapInArrow(read, schema)
+    return files.mapInArrow(read, schema)
 
 
 def _headers(file: DataFrame, sheet: str | None) -> list[str]:

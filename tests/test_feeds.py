@@ -170,7 +170,8 @@ def test_splitting_a_process_over_releases_changes_no_figure(spark, town, publis
     split = queries.publish_outline_releases(spark, town, str(tmp_path), replace(queries.EXAMPLE_SETTINGS, max_elements=1))
     assert rows_of(split) == rows_of(figures.outline_figures(feed_publication(spark, str(published[0]))))
     ids = [release["id"] for file in tmp_path.glob("feed=*/*.json") for release in json.loads(file.read_text())["releases"]]
-    assert len(ids) == len(set(ids)) == 16
+    # The process, four parties, two milestones, and one each of the ten other kinds of element.
+    assert len(ids) == len(set(ids)) == 1 + 4 + 2 + 10
 
 
 def test_a_feed_that_has_become_empty_no_longer_shows_its_old_packages(spark, town, small_dir, tmp_path):
