@@ -5,6 +5,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +48,11 @@ _QUERY_MODULES = (
 _STREAMS = ("notice_releases", "tender_state", "direct_order_totals", "monthly_payments", "latest_indicators")
 
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def reports(modules: Sequence[ModuleType] = _QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that runs on a folder of tables and returns a table, by name."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -24,9 +24,10 @@ class Lookups:
     """
 
     def __init__(self, table: DataFrame, *, first_only: bool = False, broadcast_bytes: int = BROADCAST_BYTES):
-        self.table = table
         self._first_only = first_only
         self._is_small = sum(input_sizes(table)) <= broadcast_bytes
+        # In a single partition, a list is ranked or counted on its way to the broadcast, without a shuffle.
+        self.table = table.coalesce(1) if self._is_small else table
 
     def join_side(self, derived: DataFrame) -> DataFrame:
         """Prepare a filter or summary of the table for joining: broadcast, if the table is small."""

@@ -12,6 +12,7 @@ from tenderloom.operators.packaging import package_by_weight
 from tenderloom.plans.feeds import releases
 from tenderloom.plans.feeds.assembly import ReleaseSettings
 from tenderloom.plans.feeds.rows import Tables, of_feed
+from tenderloom.session import side_by_side
 from tenderloom.sources.inputs import TableSource
 from tenderloom.sources.publication import Publication
 
@@ -58,18 +59,20 @@ def unidentified_rows(feed: str, tables: Tables) -> DataFrame:
 
 
 def publish_feeds(spark: SparkSession, jobs: Sequence[FeedJob], *, resume: bool = False) -> list[str]:
-    """Publish the feeds in turn as one run, and return the names of those written.
+    """Publish the feeds side by side as one run, and return the names of those written.
 
-    All sources are checked before anything is written. With ``resume``, feeds that their folder records
-    as complete are left alone; otherwise each feed is replaced whole.
+    All sources are checked before anything is written, and each feed is recorded as complete on its own.
+    With ``resume``, feeds that are complete are left alone; otherwise each feed is replaced whole.
     """
     publications = {job.output: feed_publication(spark, job.output) for job in jobs}
     pending = [job for job in jobs if not (resume and job.feed in publications[job.output].completed())]
-    inputs = [job.source.read(spark, FEED_TABLES[job.feed]) for job in pending]
+    inputs = side_by_side(spark, lambda job: job.source.read(spark, FEED_TABLES[job.feed]), pending)
 
-    for job, tables in zip(pending, inputs):
+    def publish(job: FeedJob, tables: Tables) -> str:
         publication = publications[job.output]
         packages = package_by_weight(FEED_RELEASES[job.feed](tables, job.settings), job.settings.package)
         publication.write([job.feed], packages.withColumn("feed", F.lit(job.feed)), unidentified_rows(job.feed, tables))
         logger.info("Run %d published the %s feed in %s", publication.run, job.feed, job.output)
-    return [job.feed for job in pending]
+        return job.feed
+
+    return side_by_side(spark, lambda opened: publish(*opened), zip(pending, inputs))

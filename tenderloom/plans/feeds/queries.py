@@ -16,6 +16,7 @@ from tenderloom.plans.feeds.assembly import ReleaseSettings
 from tenderloom.plans.feeds.publishing import FEED_RELEASES, FEED_TABLES, FeedJob, feed_publication, publish_feeds
 from tenderloom.plans.feeds.schema import CODED_PATHS, PASSTHROUGH_LISTS
 from tenderloom.schemas import MONEY_TOTAL
+from tenderloom.session import side_by_side
 from tenderloom.sources.delimited import sink_csv
 from tenderloom.sources.inputs import TableSource
 from tenderloom.sources.publication import Publication
@@ -216,16 +217,17 @@ def map_feeds_to_full_releases(
 ) -> DataFrame:
     """The complete JSON document of every release of the four feeds, with each feed column at its path."""
     tables = read_tables(spark, data_dir, *FEED_TABLES["outline"])
-    return stack(
-        build(tables, settings).select(
+
+    def documents(feed: str) -> DataFrame:
+        return FEED_RELEASES[feed](tables, settings).select(
             F.lit(feed).alias("feed"),
             "release.ocid",
             F.col("id").alias("release_id"),
             "elements",
             F.to_json("release").alias("release_json"),
         )
-        for feed, build in FEED_RELEASES.items()
-    )
+
+    return stack(side_by_side(spark, documents, FEED_RELEASES))
 
 
 def contract_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderloom.functions.text import column
 from tenderloom.plans.indicators.views import with_indicators
 from tenderloom.plans.models.training import in_fixed_layout
+from tenderloom.session import side_by_side
 from tenderloom.storage import materialize
 
 # A spread this small against the mean comes from rounding in the averages, not from the districts.
@@ -43,7 +44,8 @@ def cluster_district_profiles(wide: DataFrame, slugs: Sequence[str], groups: int
         rounded = array_to_vector(F.transform("profile", lambda score: F.round(score, 9)))
         points = profiles.withColumn("features", rounded)
         training = in_fixed_layout(points, size, ["region_code"])
-        fits = [KMeans(k=groups, seed=seed, predictionCol="cluster_id").fit(training) for seed in range(starts)]
+        seeded = [KMeans(k=groups, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
+        fits = side_by_side(wide.sparkSession, lambda start: start.fit(training), seeded)
         best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
         grouped = best.transform(points)
 

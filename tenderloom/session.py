@@ -1,9 +1,15 @@
 """The Spark session that the jobs are tuned for, and the settings they read from it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 ROWS_PER_TASK_SETTING = "spark.tenderloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
@@ -36,3 +42,13 @@ def rows_per_task(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit the independent Spark jobs of a few items at once, so one's stragglers overlap another's start.
+
+    If one fails, the others still run to their end before the error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [result.result() for result in results]

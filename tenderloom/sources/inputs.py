@@ -1,6 +1,6 @@
 """Opening a job's inputs in whichever form they were delivered."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tenderloom.operators.joins import stack
 from tenderloom.operators.ordered import row_ordinal
 from tenderloom.schemas import REAL, TEXT, record, require_columns
+from tenderloom.session import side_by_side
 from tenderloom.sources.databases import scan_database
 from tenderloom.sources.delimited import csv_headers, scan_csv, with_file_position
 from tenderloom.sources.tables import TABLE_SCHEMAS, read_table
@@ -72,15 +73,15 @@ class TableSource:
     path: str
     inputs: Mapping[str, Sequence[TableInput]] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, names: Iterable[str]) -> dict[str, DataFrame]:
+    def read(self, spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
         """Open the named tables, failing if one is absent or lacks a column."""
-        tables = {}
-        for name in names:
+
+        def table(name: str) -> DataFrame:
             if name in self.inputs or self.path.endswith(DATABASE_SUFFIXES):
-                tables[name] = stack(part.read(spark, name) for part in self.inputs.get(name, [TableInput(self.path)]))
-            else:
-                tables[name] = read_table(spark, self.path, name)
-        return tables
+                return stack(part.read(spark, name) for part in self.inputs.get(name, [TableInput(self.path)]))
+            return read_table(spark, self.path, name)
+
+        return dict(zip(names, side_by_side(spark, table, names)))
 
 
 def read_table_or_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

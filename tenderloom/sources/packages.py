@@ -15,7 +15,9 @@ _DAMAGE = "_damaged_text"
 
 def sink_packages(packages: DataFrame, folder: str, section: str) -> None:
     """Write each package as a file, in one folder per value of the ``section`` column."""
-    partition_writer(packages, section).option("maxRecordsPerFile", 1).json(folder)
+    # Sections finish one by one, so a success marker for the whole folder would mislead.
+    options = {"maxRecordsPerFile": 1, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    partition_writer(packages, section).options(**options).json(folder)
 
 
 def scan_sections(

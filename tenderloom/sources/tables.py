@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
 from tenderloom.schemas import DAY, MONEY, TEXT, WHOLE, record, require_columns
+from tenderloom.session import side_by_side
 
 ROW_POSITION = ("source_file", "source_row")
 """The columns that identify and order worksheet rows."""
@@ -210,4 +211,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """:func:`read_table` for several tables, by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return dict(zip(names, side_by_side(spark, lambda name: read_table(spark, data_dir, name), names)))
