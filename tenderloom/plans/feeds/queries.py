@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,17 @@ from tenderloom.operators import children, lookups
 from tenderloom.operators.joins import stack
 from tenderloom.operators.mapping import ColumnMapping, project_aliases
 from tenderloom.operators.packaging import PackageSettings
-from tenderloom.plans.feeds import audits, export, figures, orders, parties, rows
+from tenderloom.plans.feeds import assembly, audits, export, figures, orders, parties, rows
 from tenderloom.plans.feeds.assembly import ReleaseSettings
 from tenderloom.plans.feeds.publishing import FEED_RELEASES, FEED_TABLES, FeedJob, feed_publication, publish_feeds
-from tenderloom.plans.feeds.schema import CODED_PATHS, PASSTHROUGH_LISTS
+from tenderloom.plans.feeds.schema import CODED_PATHS, FLAT_LIMITED_FEED, PASSTHROUGH_LISTS
 from tenderloom.schemas import MONEY_TOTAL
 from tenderloom.session import side_by_side
 from tenderloom.sources.delimited import sink_csv
 from tenderloom.sources.inputs import TableSource
 from tenderloom.sources.publication import Publication
 from tenderloom.sources.tables import read_table, read_tables
-from tenderloom.storage import scratch_path, store
+from tenderloom.storage import materialize, scratch_path, store
 
 logger = logging.getLogger(__name__)
 
@@ -217,17 +218,25 @@ def map_feeds_to_full_releases(
 ) -> DataFrame:
     """The complete JSON document of every release of the four feeds, with each feed column at its path."""
     tables = read_tables(spark, data_dir, *FEED_TABLES["outline"])
+    releases = side_by_side(spark, lambda build: build(tables, settings), FEED_RELEASES.values())
+    return stack(_as_json(built).select(F.lit(feed).alias("feed"), "*") for feed, built in zip(FEED_RELEASES, releases))
+
+
+def feed_to_releases(
+    spark: SparkSession,
+    data_dir: str,
+    mapping: Mapping[str, str] = FLAT_LIMITED_FEED,
+    settings: ReleaseSettings = EXAMPLE_SETTINGS,
+) -> DataFrame:
+    """The flat limited feed merged into JSON releases by any ``mapping``, to try a mapping out."""
+    code_lists = lookups.Lookups(read_table(spark, data_dir, "lookups"))
+    flat = materialize(limited_feed(spark, data_dir), "limited_feed")
+    return _as_json(assembly.feed_to_releases(flat, "req_nbr", mapping, code_lists, settings))
 
-    def documents(feed: str) -> DataFrame:
-        return FEED_RELEASES[feed](tables, settings).select(
-            F.lit(feed).alias("feed"),
-            "release.ocid",
-            F.col("id").alias("release_id"),
-            "elements",
-            F.to_json("release").alias("release_json"),
-        )
 
-    return stack(side_by_side(spark, documents, FEED_RELEASES))
+def _as_json(releases: DataFrame) -> DataFrame:
+    document = F.to_json("release").alias("release_json")
+    return releases.select("release.ocid", F.col("id").alias("release_id"), "elements", document)
 
 
 def contract_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from tenderloom.operators.lookups import Lookups
 from tenderloom.plans.feeds import figures, queries, rows, schema
 from tenderloom.plans.feeds.assembly import feed_to_releases
 from tenderloom.plans.feeds.publishing import FEED_TABLES, FeedJob, feed_publication, publish_feeds
+from tenderloom.plans.feeds.sql import LIMITED_FEED
 from tenderloom.schemas import MissingColumnsError, type_at
 from tenderloom.sources.inputs import TableInput, TableSource
 from tenderloom.sources.tables import read_tables
-from tests.support import file_contents, frame, physical_plan, rows_of, write_tables
+from tests.support import assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
 
 DAY, MIDNIGHT = date(2024, 5, 6), "2024-05-06T00:00:00Z"
 REQUEST = {"bureau_abbr": "PK", "category": "Supplies", "status": "Posted", "vendor_id": "V1", "vendor_name": "One"}
@@ -202,6 +203,23 @@ def test_a_flat_feed_can_be_mapped_by_the_caller(spark, town):
     assert [item.id for item in contract["items"]] == ["010", "020"]
 
 
+def test_the_listed_documents_are_the_published_ones(spark, town, published):
+    listed = rows_of(queries.map_feeds_to_full_releases(spark, town), "feed", "release_json")
+    assert {feed: [json.loads(text)] for feed, text in listed} == {
+        feed: only_package(published[0], feed)["releases"] for feed in ("direct", "limited", "outline")
+    }
+
+
+def test_merging_the_flat_feed_keeps_each_of_its_items_once(spark, mangled_dir):
+    releases = queries.feed_to_releases(spark, mangled_dir).select(F.from_json("release_json", schema.FEED_RELEASE))
+    contracts = releases.toDF("release").select("release.tender.id", F.explode("release.contracts").alias("contract"))
+    items = contracts.select("id", "contract.id", "contract.value.amount", F.explode("contract.items.id"))
+    columns = ("req_nbr", "purchasing_doc", "order_total", "item")
+    expected = f"""SELECT DISTINCT {", ".join(columns)} FROM ({LIMITED_FEED})
+        WHERE req_nbr <> '' AND purchasing_doc <> '' AND item <> ''"""
+    assert_matches_sql(items.toDF(*columns), expected, mangled_dir)
+
+
 @pytest.mark.parametrize("feed", [queries.limited_feed, queries.outline_feed, queries.undefined_feed])
 def test_flat_feeds_ascend_by_process(spark, mangled_dir, feed):
     processes = feed(spark, mangled_dir).toArrow()["req_nbr"].to_pylist()
