@@ -112,7 +112,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         schema = fixed("indicator_readings").schema
         rules = ReadingRules(schema.names, fixed("indicator_catalog"), fixed("boundary_features"))
-        running = stream_latest_indicators(arriving_files(spark, args.inbox, schema, args.files_per_batch), folder, rules)
+        readings = arriving_files(spark, args.inbox, schema, args.files_per_batch)
+        running = stream_latest_indicators(readings, folder, rules)
     running.finish()
 
 

@@ -1,11 +1,17 @@
 """Array helpers. Spark does not share subexpressions inside lambdas, so these compute their input once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal_array(values: Sequence[str | float], element_type: str) -> Column:
+    """A constant array. Unlike ``lit``, this takes one call into the JVM however long the array is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body refers to it."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -21,6 +27,11 @@ def null_if_empty(array: Column) -> Column:
     return keep_if(array, lambda elements: F.size(elements) > 0)
 
 
+def euclidean_length(vector: Column) -> Column:
+    """The length of an array of doubles; null if any is null."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, part: total + part * part))
+
+
 def split_into_runs(array: Column, key: Callable[[Column], Column]) -> Column:
     """The array cut into stretches of neighbours that have the same non-null ``key``."""
 

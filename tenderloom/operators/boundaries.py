@@ -62,7 +62,8 @@ def _kept_places(features: pa.Array, tolerance: float) -> pa.Array:
 
     kept = np.flatnonzero(keep)
     places = pa.array(kept - bounds[ring_of[kept]], pa.int32())
-    by_polygon = pa.ListArray.from_arrays(_offsets(polygons), pa.ListArray.from_arrays(kept.searchsorted(bounds), places))
+    by_ring = pa.ListArray.from_arrays(kept.searchsorted(bounds), places)
+    by_polygon = pa.ListArray.from_arrays(_offsets(polygons), by_ring)
     return pa.ListArray.from_arrays(_offsets(features), by_polygon, mask=features.is_null())
 
 
@@ -91,6 +92,7 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.n
         farthest = np.maximum.reduceat(distance, starts)
         earliest = np.minimum.reduceat(np.where(distance == farthest[span], point, len(x)), starts)
         splits = farthest > tolerance
-        keep[earliest[splits]] = True
-        first, last = np.concatenate([first[splits], earliest[splits]]), np.concatenate([earliest[splits], last[splits]])
+        corners = earliest[splits]
+        keep[corners] = True
+        first, last = np.concatenate([first[splits], corners]), np.concatenate([corners, last[splits]])
     return keep

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
 from tenderloom.functions.parsing import iso_date
+from tenderloom.schemas import TEXT, record
 
 JsonSchema = Mapping[str, object]
 
+_FINDING = record(path=TEXT, rule=TEXT, value=TEXT)
 _JSON_TYPES = {
     "object": StructType,
     "array": ArrayType,
@@ -41,40 +43,42 @@ def patch_schema(schema: object, patch: object) -> object:
 def schema_violations(df: DataFrame, document: str, schema: JsonSchema, keep: Sequence[str]) -> DataFrame:
     """One row per rule that a ``document`` breaks: the ``keep`` columns, ``path``, ``rule`` and ``value``."""
     found = _findings(F.col(document), df.schema[document].dataType, F.lit(""), schema, schema)
-    empty = F.array().cast("array<struct<path:string,rule:string,value:string>>")
-    listed = df.select(*keep, F.array_compact(F.concat(empty, *found)).alias("findings"))
     # The outer form keeps Spark from evaluating every rule a second time to skip valid documents.
-    return listed.select(*keep, F.inline_outer("findings")).where(F.col("rule").isNotNull())
-
-
-def _findings(value: Column, data_type: DataType, path: Column, node: JsonSchema, root: JsonSchema) -> list[Column]:
-    """Arrays of findings for a value and all below it. Rules that hold leave nulls in them."""
-    while "$ref" in node:
-        node = reduce(lambda inner, step: inner[step], node["$ref"].split("/")[1:], root)
-
-    def finding(broken: Column, at: Column, rule: str, shown: Column) -> Column:
-        return F.when(broken, F.struct(at.alias("path"), F.lit(rule).alias("rule"), shown.alias("value")))
-
-    text = F.to_json(value) if isinstance(data_type, StructType | ArrayType) else value.cast("string")
-    own = [finding(value.isNotNull() & broken, path, rule, text) for rule, broken in _rules(value, data_type, node)]
-    below = []
-    if isinstance(data_type, StructType):
-        for name in node.get("required", ()):
-            absent = value[name].isNull() if name in data_type.names else F.lit(True)
-            at = F.concat(path, F.lit(f"/{name}"))
-            own.append(finding(value.isNotNull() & absent, at, "required", F.lit(None).cast("string")))
-        for name, inner in node.get("properties", {}).items():
-            if name in data_type.names:
-                at = F.concat(path, F.lit(f"/{name}"))
-                below += _findings(value[name], data_type[name].dataType, at, inner, root)
-    elif isinstance(data_type, ArrayType) and "items" in node:
-
-        def of_element(element: Column, index: Column) -> Column:
-            at = F.concat(path, F.lit("/"), index.cast("string"))
-            return F.concat(F.array(), *_findings(element, data_type.elementType, at, node["items"], root))
-
-        below.append(F.coalesce(F.flatten(F.transform(value, of_element)), F.array()))
-    return ([F.array(*own)] if own else []) + below
+    return df.select(*keep, F.inline_outer(found)).where(F.col("rule").isNotNull())
+
+
+def _findings(top: Column, top_type: DataType, top_path: Column, top_node: JsonSchema, root: JsonSchema) -> Column:
+    """The array of findings for a document or array element, and everything below it."""
+    singles, in_arrays = [], []
+
+    def report(broken: Column, path: str, rule: str, shown: Column) -> None:
+        singles.append(F.when(broken, F.struct(F.concat(top_path, F.lit(path)), F.lit(rule), shown).cast(_FINDING)))
+
+    def visit(value: Column, data_type: DataType, path: str, node: JsonSchema) -> None:
+        while "$ref" in node:
+            node = reduce(lambda inner, step: inner[step], node["$ref"].split("/")[1:], root)
+        for rule, broken in _rules(value, data_type, node):
+            is_nested = isinstance(data_type, StructType | ArrayType)
+            report(value.isNotNull() & broken, path, rule, F.to_json(value) if is_nested else value)
+
+        if isinstance(data_type, StructType):
+            for name in node.get("required", ()):
+                absent = value[name].isNull() if name in data_type.names else F.lit(True)
+                report(value.isNotNull() & absent, f"{path}/{name}", "required", F.lit(None))
+            for name, inner in node.get("properties", {}).items():
+                if name in data_type.names:
+                    visit(value[name], data_type[name].dataType, f"{path}/{name}", inner)
+        elif isinstance(data_type, ArrayType) and "items" in node:
+
+            def of_element(element: Column, index: Column) -> Column:
+                place = F.concat(top_path, F.lit(f"{path}/"), index.cast("string"))
+                return _findings(element, data_type.elementType, place, node["items"], root)
+
+            in_arrays.append(F.coalesce(F.flatten(F.transform(value, of_element)), F.array()))
+
+    visit(top, top_type, "", top_node)
+    own = F.array_compact(F.array(*singles).cast(ArrayType(_FINDING)))
+    return F.concat(own, *in_arrays) if in_arrays else own
 
 
 def _rules(value: Column, data_type: DataType, node: JsonSchema) -> Iterator[tuple[str, Column]]:

@@ -106,7 +106,8 @@ def _search_by_joins(links: DataFrame) -> DataFrame:
     levels = [frontier]
     while not frontier.isEmpty():
         offers = spread_join(edges, frontier.withColumnRenamed("node", "parent"), ["graph", "parent"], left_hot=hubs)
-        best = offers.groupBy("graph", "node").agg(F.lit(len(levels)).alias("distance"), F.min("source").alias("source"))
+        distance = F.lit(len(levels)).alias("distance")
+        best = offers.groupBy("graph", "node").agg(distance, F.min("source").alias("source"))
         frontier = materialize(best.join(stack(levels), ["graph", "node"], "left_anti"), "frontier")
         levels.append(frontier)
     return stack(levels)

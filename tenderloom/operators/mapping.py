@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.functions.arrays import literal_array
 from tenderloom.functions.parsing import day_first_date, midnight_text
 from tenderloom.functions.text import column
 
@@ -57,8 +58,8 @@ def rename_by_mapping(df: DataFrame, mapping: ColumnMapping, keep: Sequence[str]
 
 def long_form(df: DataFrame, keep: Sequence[str], cells: Mapping[str, Column], name: str, value: str) -> DataFrame:
     """One row per row of ``df`` and entry of ``cells``, null cells included."""
-    entries = [part for label, cell in cells.items() for part in (F.lit(label), cell)]
-    return df.select(*keep, F.stack(F.lit(len(cells)), *entries).alias(name, value))
+    listed = df.select(*keep, F.posexplode_outer(F.array(*cells.values())).alias(name, value))
+    return listed.withColumn(name, F.get(literal_array(list(cells), "string"), F.col(name)))
 
 
 def project_aliases(df: DataFrame, labels: ColumnMapping) -> DataFrame:

@@ -3,7 +3,7 @@
 A window puts a whole group in one task. Here the sort order (group keys, then order columns) is cut
 into blocks of similar size at sampled rows, the window runs per block, and a small table carries each
 group's state across the cuts. Only the groups that a cut falls in need carrying, at most two per
-block, so that table is bounded by the number of shuffle partitions however many groups there are.
+block, so that table is bounded by the number of blocks however many groups there are.
 The cuts are constants in the plan: a recomputed task assigns the same blocks. Where the sample shows no
 large group there are no cuts, and the plan is a plain window.
 
@@ -11,7 +11,6 @@ Order is ascending with nulls first. Null is a group key like any other.
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -26,6 +25,7 @@ from tenderloom.session import rows_per_task, shuffle_partitions
 from tenderloom.storage import materialize
 
 _BLOCKS_PER_PARTITION = 4
+_MAX_BLOCKS = 16_384
 _SAMPLES_PER_BLOCK = 16
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -133,17 +133,16 @@ def _sample_cuts(positions: DataFrame) -> list[str]:
     spark = positions.sparkSession
     if suits_one_task(positions) or (rows := positions.count()) <= rows_per_task(spark):
         return []
-    blocks = _BLOCKS_PER_PARTITION * min(math.ceil(rows / rows_per_task(spark)), shuffle_partitions(spark))
-    sample = (
-        positions.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / rows), seed=0)
-        .repartition(1)
-        .sortWithinPartitions("position")
-        .select(F.to_json("position", _EXACT_TIMES), "group")
-        .collect()
+    partitions = min(math.ceil(rows / rows_per_task(spark)), shuffle_partitions(spark))
+    sample_size = _SAMPLES_PER_BLOCK * min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
+    sample = positions.sample(min(1.0, sample_size / rows), seed=0).repartition(1)
+    ranked = sample.select(
+        F.row_number().over(Window.orderBy("position")).alias("rank"),
+        F.to_json("position", _EXACT_TIMES).alias("cut"),
+        F.count("*").over(Window.partitionBy("group")).alias("group_samples"),
     )
-    sampled = Counter(group for _, group in sample)
-    spaced = sample[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
-    return [position for position, group in spaced if sampled[group] > _SAMPLES_PER_BLOCK]
+    cuts = ranked.where((F.col("rank") % _SAMPLES_PER_BLOCK == 0) & (F.col("group_samples") > _SAMPLES_PER_BLOCK))
+    return [row.cut for row in sorted(cuts.collect())]
 
 
 def row_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "ordinal") -> DataFrame:

@@ -1,8 +1,7 @@
 """Exact pair finding without comparing everything in a group: by shared groups, and by edit distance."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tenderloom.functions.aggregates import quotient
 from tenderloom.operators.joins import join_rollup, stack
@@ -11,7 +10,7 @@ from tenderloom.storage import materialize
 
 TILE_MEMBERS = 1_000
 MAX_EDITS = 2
-_DELETION_LENGTH = 48
+LONG_TEXT = 96
 
 
 def frequent_pairs(memberships: DataFrame, min_shared: int, tile_members: int = TILE_MEMBERS) -> DataFrame:
@@ -50,9 +49,9 @@ def frequent_pairs(memberships: DataFrame, min_shared: int, tile_members: int =
     tail = F.slice(F.when(a_stops_first, F.col("top_a.group")).otherwise(F.col("top_b.group")), 2, min_shared)
     other = F.when(a_stops_first, F.col("member_b")).otherwise(F.col("member_a"))
     pair = ["member_a", "member_b", "groups_a", "groups_b"]
+    questions = candidates.select(*pair, "met", other.alias("member"), F.explode_outer(tail).alias("group"))
     return (
-        candidates.select(*pair, "met", other.alias("member"), F.explode_outer(tail).alias("group"))
-        .join(members.withColumn("found", F.lit(True)), ["group", "member"], "left")
+        join_rollup(questions, members.withColumn("found", F.lit(True)), ["group", "member"])
         .groupBy(*pair)
         .agg((F.max("met") + F.count("found")).alias("shared"))
         .where(F.col("shared") >= min_shared)
@@ -80,13 +79,13 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     length = F.length("text")
     left_signed = _signed(
         "left_text",
-        _deletions(left.where(length <= _DELETION_LENGTH + MAX_EDITS)),
-        _thirds(left.where(length > _DELETION_LENGTH - MAX_EDITS), slack=MAX_EDITS),
+        _deletions(left.where(length <= LONG_TEXT + MAX_EDITS)),
+        _thirds(left.where(length > LONG_TEXT - MAX_EDITS), slack=MAX_EDITS),
     )
     right_signed = _signed(
         "right_text",
-        _deletions(right.where(length <= _DELETION_LENGTH)),
-        _thirds(right.where(length > _DELETION_LENGTH), slack=0),
+        _deletions(right.where(length <= LONG_TEXT)),
+        _thirds(right.where(length > LONG_TEXT), slack=0),
     )
     candidates = left_signed.join(right_signed.hint("merge"), "signature").drop("signature").distinct()
     measured = candidates.withColumn("distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
@@ -116,4 +115,5 @@ def _thirds(texts: DataFrame, slack: int) -> DataFrame:
     length = F.length("text") + F.col("longer")
     start, end = quotient(F.col("third") * length, 3), quotient((F.col("third") + 1) * length, 3)
     part = F.col("text").substr((start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
-    return varied.where(start + F.col("shift") >= 0).select("text", F.xxhash64(length, "third", part).alias("signature"))
+    signature = F.xxhash64(length, "third", part).alias("signature")
+    return varied.where(start + F.col("shift") >= 0).select("text", signature)

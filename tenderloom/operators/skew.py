@@ -5,12 +5,13 @@ is the usual shape here (lines against their totals). So hot keys are found firs
 of the key column, and only those are salted. The sample steers the layout, never the result.
 """
 
-import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.functions.arrays import literal_array
 from tenderloom.functions.text import column
 from tenderloom.session import rows_per_task, shuffle_partitions
 from tenderloom.storage import input_sizes
@@ -20,7 +21,7 @@ HotKeys = Mapping[int, int]
 
 _STORED_BYTES_PER_ROW = 40
 _SAMPLED_ROWS_PER_TASK = 32
-_HOT_KEYS_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 4
 
 
 def suits_one_task(df: DataFrame) -> bool:
@@ -34,25 +35,21 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than one task should take. A null key can be hot too.
+    """Find the keys with more rows than a slice holds. A null key can be hot too.
 
-    Only the largest few per shuffle partition are listed: any other key is smaller than a quarter
-    of an average partition, so cutting it up would gain nothing.
+    A slice is what one task should take, or a quarter of an average shuffle partition if that is more.
+    So however large the table, there are at most four hot keys per partition to collect.
     """
     if suits_one_task(df):
         return {}
-    limit, partitions = rows_per_task(df.sparkSession), shuffle_partitions(df.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
-    largest = (
-        df.select(key_hash(keys).alias("key"))
-        .sample(fraction, seed=0)
-        .groupBy("key")
-        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), "key")
-        .limit(_HOT_KEYS_PER_PARTITION * partitions)
-    )
-    return {key: min(slices, 2 * partitions) for key, slices in largest.collect()}
+    task_rows = rows_per_task(df.sparkSession)
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
+    counts = df.select(key_hash(keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
+    large = counts.where(F.col("count") > fraction * task_rows).orderBy(F.desc("count"), "key")
+    sampled = dict(large.limit(most_slices + 1).collect())
+    slice_size = max(fraction * task_rows, sampled.pop(None, 0) / most_slices)
+    return {key: math.ceil(count / slice_size) for key, count in sampled.items() if count > slice_size}
 
 
 def spread_join(
@@ -91,7 +88,7 @@ def _salt(
     sliced: DataFrame, repeated: DataFrame, on: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each hot row of ``sliced`` in one slice, and its partners in ``repeated`` in all of them."""
-    hashes, counts = (F.from_json(F.lit(json.dumps(list(part))), "array<long>") for part in zip(*hot.items()))
+    hashes, counts = literal_array(list(hot), "long"), literal_array(list(hot.values()), "long")
     is_hot = key_hash(on).isin(list(hot))
     slices = F.element_at(F.map_from_arrays(hashes, counts), key_hash(on))
     own_slice = F.when(is_hot, F.pmod(F.xxhash64(*map(column, sliced.columns)), slices)).otherwise(0)

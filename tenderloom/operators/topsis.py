@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.functions.arrays import euclidean_length, literal_array, using
 from tenderloom.functions.text import column
 
 
@@ -19,6 +20,11 @@ class Criterion:
     higher_is_riskier: bool = True
     weight: float = 1.0
 
+    @property
+    def riskiness(self) -> Column:
+        """The column, negated if need be so that higher is riskier."""
+        return column(self.name) if self.higher_is_riskier else -column(self.name)
+
 
 def topsis(df: DataFrame, period: str, scores: Mapping[str, Sequence[Criterion]]) -> DataFrame:
     """Add a column from 0 to 1 for each of ``scores``, comparing rows within their calendar ``period``.
@@ -29,22 +35,42 @@ def topsis(df: DataFrame, period: str, scores: Mapping[str, Sequence[Criterion]]
     All scores share one aggregate. It has a row per period, which the calendar bounds, so it is broadcast
     back and the scored rows are never shuffled.
     """
-    summaries, results = [], {}
-    for number, (name, criteria) in enumerate(scores.items()):
+    counted = []
+    for criteria in scores.values():
         complete = reduce(and_, [column(criterion.name).isNotNull() for criterion in criteria])
-        to_safest, to_riskiest = [], []
-        for place, criterion in enumerate(criteria):
-            value, summary = F.when(complete, column(criterion.name)), f"_summary_{number}_{place}"
-            ends = (F.min(value), F.max(value))
-            safest, riskiest = ends if criterion.higher_is_riskier else reversed(ends)
-            scale = F.coalesce(F.try_divide(F.lit(criterion.weight), _norm(value)), F.lit(0.0))
-            summaries.append(F.array(safest, riskiest, scale).alias(summary))
-            to_safest.append((value - F.col(summary)[0]) * F.col(summary)[2])
-            to_riskiest.append((value - F.col(summary)[1]) * F.col(summary)[2])
-        low, high = _length(to_safest), _length(to_riskiest)
-        results[name] = F.when(complete, F.coalesce(F.try_divide(low, low + high), F.lit(0.5)))
-    per_period = df.groupBy(period).agg(*summaries)
-    return df.join(F.broadcast(per_period), period, "left").withColumns(results).drop(*per_period.columns[1:])
+        counted += [F.when(complete, criterion.riskiness) for criterion in criteria]
+    valued = df.withColumn("_values", F.array(*counted))
+
+    per_period = (
+        valued.select(period, F.posexplode_outer("_values").alias("place", "value"))
+        .groupBy(period, "place")
+        .agg(F.min("value").alias("safest"), F.max("value").alias("riskiest"), _norm(F.col("value")).alias("norm"))
+        .groupBy(period)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "safest", "riskiest", "norm"))).alias("_summaries"))
+    )
+
+    results, start = {}, 1
+    for name, criteria in scores.items():
+        low, high = (_distance(ideal, start, criteria) for ideal in ("safest", "riskiest"))
+        results[name] = using(F.array(low, high), _closeness)
+        start += len(criteria)
+    return valued.join(F.broadcast(per_period), period, "left").withColumns(results).drop("_values", "_summaries")
+
+
+def _distance(ideal: str, start: int, criteria: Sequence[Criterion]) -> Column:
+    """The weighted distance to an ideal, over the criteria whose values begin at place ``start``."""
+
+    def gap(value: Column, summary: Column) -> Column:
+        return (value - summary[ideal]) / F.when(summary["norm"] > 0, summary["norm"]).otherwise(1.0)
+
+    gaps = F.zip_with(F.slice("_values", start, len(criteria)), F.slice("_summaries", start, len(criteria)), gap)
+    weights = literal_array([criterion.weight for criterion in criteria], "double")
+    return euclidean_length(F.zip_with(gaps, weights, lambda part, weight: part * weight))
+
+
+def _closeness(distances: Column) -> Column:
+    low, high = distances[0], distances[1]
+    return F.when(low + high == 0, 0.5).otherwise(low / (low + high))
 
 
 def _norm(value: Column) -> Column:
@@ -56,7 +82,3 @@ def _norm(value: Column) -> Column:
 
     largest = F.greatest(F.max(value), -F.min(value))
     return F.when(largest > 1e140, rescaled(2**-600)).when(largest < 1e-140, rescaled(2.0**600)).otherwise(rescaled(1))
-
-
-def _length(parts: Sequence[Column]) -> Column:
-    return F.sqrt(reduce(add, [F.pow(part, 2) for part in parts]))

@@ -154,7 +154,9 @@ def export_feed_sorted(
     return export.process_positions(spark, output, labelled.schema, dict(labels)["req_nbr"])
 
 
-def _publish(spark: SparkSession, data_dir: str, feed: str, output: str | None, settings: ReleaseSettings) -> Publication:
+def _publish(
+    spark: SparkSession, data_dir: str, feed: str, output: str | None, settings: ReleaseSettings
+) -> Publication:
     output = output or scratch_path(spark, "packages")
     publish_feeds(spark, [FeedJob(feed, TableSource(data_dir), output, settings)])
     return feed_publication(spark, output)

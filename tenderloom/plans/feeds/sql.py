@@ -1,6 +1,6 @@
 """The results of the feed jobs, stated plainly in DuckDB SQL for the tests to compare with."""
 
-from tenderloom.functions.sql import first_known, first_non_empty, first_text, looked_up
+from tenderloom.plans.sql import first_known, first_non_empty, first_text, looked_up
 
 _SUBMISSION = """CASE WHEN procurement_method IN ('open', 'selective') THEN 'electronicSubmission'
     WHEN procurement_method IN ('direct', 'limited') THEN 'written' ELSE '' END"""

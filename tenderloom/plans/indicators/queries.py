@@ -27,7 +27,10 @@ def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_indicator_catalog(
-    spark: SparkSession, data_dir: str, output: str | None = None, allowlist: Collection[str] = catalog.DEFAULT_ALLOWLIST
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    allowlist: Collection[str] = catalog.DEFAULT_ALLOWLIST,
 ) -> DataFrame:
     """Store the visible and allowlisted indicators, each linked to its parent, and return them."""
     entries = read_table_or_csv(spark, data_dir, "indicator_catalog")
@@ -44,7 +47,9 @@ def import_indicator_values(spark: SparkSession, data_dir: str, output: str | No
     return import_values(*read_readings(spark, data_dir), output or scratch_path(spark, "indicator_import"))
 
 
-def drill_down(spark: SparkSession, data_dir: str, period: str | None = None, department: str | None = None) -> DataFrame:
+def drill_down(
+    spark: SparkSession, data_dir: str, period: str | None = None, department: str | None = None
+) -> DataFrame:
     """The districts of one or all departments, with a column per indicator for one month."""
     wide = current_readings(*read_readings(spark, data_dir))
     return views.drill_down(wide, _districts(spark, data_dir), risk.INDICATORS, period, department)

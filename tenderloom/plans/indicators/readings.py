@@ -22,7 +22,9 @@ VALUE_KEY = (*DISTRICT_MONTH, "slug")
 
 _KEY_TYPES = dict.fromkeys(VALUE_KEY, TEXT)
 _DELIVERY = record(**_KEY_TYPES, row_id=WHOLE, reading=REAL)
-_REVISED_VALUE = record(**_KEY_TYPES, reading=REAL, first_reading=REAL, last_row_id=WHOLE, deliveries=WHOLE, revised=FLAG)
+_REVISED_VALUE = record(
+    **_KEY_TYPES, reading=REAL, first_reading=REAL, last_row_id=WHOLE, deliveries=WHOLE, revised=FLAG
+)
 
 
 class ReadingRules:
@@ -113,7 +115,8 @@ class RevisedValues:
     def load(self, batch: DataFrame) -> None:
         """Merge a batch of wide readings. If this stops midway, loading the batch again completes it."""
         accepted = self._rules.with_rejection(batch).where(F.isnull("reason"))
-        months = self._deliveries.upsert(self._rules.values(accepted, [*DISTRICT_MONTH, "row_id"]))
+        delivered = self._rules.values(accepted, [*DISTRICT_MONTH, "row_id"])
+        months = self._deliveries.upsert(delivered, merge=lambda rows: rows.distinct())
         if months:
             history = self._deliveries.read(months).groupBy(*VALUE_KEY)
             values = history.agg(

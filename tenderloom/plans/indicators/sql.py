@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from tenderloom.functions.sql import looked_up
 from tenderloom.plans.indicators.risk import INDICATORS
+from tenderloom.plans.sql import looked_up
 
 _SELECTED = "(SELECT * FROM indicator_catalog WHERE visible_on_platform = 'y' OR slug = 'topsis-score')"
 
@@ -149,7 +149,8 @@ GROUP BY ALL
 
 
 def _label(locale: str) -> str:
-    return looked_up("risk_label", "risk_class::VARCHAR", condition=f"entry.ref_code = '{locale}' AND entry.title <> ''")
+    offered = f"entry.ref_code = '{locale}' AND entry.title <> ''"
+    return looked_up("risk_label", "risk_class::VARCHAR", condition=offered)
 
 
 RISK_CLASSES = f"""

@@ -34,14 +34,19 @@ def districts_of(regions: DataFrame, settings: RegionSettings) -> DataFrame:
 
 
 def drill_down(
-    wide: DataFrame, districts: DataFrame, slugs: Sequence[str], period: str | None = None, department: str | None = None
+    wide: DataFrame,
+    districts: DataFrame,
+    slugs: Sequence[str],
+    period: str | None = None,
+    department: str | None = None,
 ) -> DataFrame:
     """One row per district, of one department or of all, with its readings for one month."""
     if department is not None:
         districts = districts.where(F.col("dept_code") == department)
     table = districts.join(with_indicators(filter_period(wide, period), slugs), "region_code", "left")
     month = F.lit(period or DEFAULT_PERIOD).alias("time_period")
-    return table.select(*districts.columns, month, *map(column, slugs)).withColumnRenamed("region_code", "district_code")
+    shown = table.select(*districts.columns, month, *map(column, slugs))
+    return shown.withColumnRenamed("region_code", "district_code")
 
 
 def indicator_series(observations: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.functions.arrays import euclidean_length
 from tenderloom.functions.text import column
 from tenderloom.plans.indicators.views import with_indicators
 from tenderloom.plans.models.training import in_fixed_layout
@@ -22,7 +23,8 @@ def standardised_profiles(wide: DataFrame, slugs: Sequence[str]) -> DataFrame:
 
     Districts that lack an indicator are left out.
     """
-    means = with_indicators(wide, slugs).groupBy("region_code").agg(*[F.avg(column(slug)).alias(slug) for slug in slugs])
+    districts = with_indicators(wide, slugs).groupBy("region_code")
+    means = districts.agg(*[F.avg(column(slug)).alias(slug) for slug in slugs])
     complete = materialize(means.dropna(), "district_means")
     moments = complete.agg(*[F.array(F.avg(column(slug)), F.stddev_pop(column(slug))) for slug in slugs]).first()
     scores = [
@@ -51,6 +53,5 @@ def cluster_district_profiles(wide: DataFrame, slugs: Sequence[str], groups: int
 
     centre = F.array(*[F.avg(F.col("profile")[place]) for place in range(len(slugs))])
     one_row_per_group = grouped.groupBy("cluster_id").agg(centre.alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    distance = euclidean_length(F.zip_with("profile", "centre", lambda own, mean: own - mean)).alias("distance")
     return grouped.join(F.broadcast(one_row_per_group), "cluster_id").select("region_code", "cluster_id", distance)

@@ -106,7 +106,9 @@ def predict_single_bid(notices: DataFrame, first_test_year: int = FIRST_TEST_YEA
 def _area_under_curve(rows: DataFrame) -> DataFrame:
     """How often a single-bid lot scores above another, from a histogram of at most 10,001 scores."""
     scores = rows.where(F.isnotnull("probability")).groupBy(F.round("probability", 4).alias("score"))
-    histogram = scores.agg(F.count_if("single_bid").cast(REAL).alias("yes"), F.count_if(~F.col("single_bid")).alias("no"))
+    histogram = scores.agg(
+        F.count_if("single_bid").cast(REAL).alias("yes"), F.count_if(~F.col("single_bid")).alias("no")
+    )
     beaten = F.sum("no").over(Window.orderBy("score")) - F.col("no") / 2
     return histogram.withColumn("wins", F.col("yes") * beaten).agg(
         F.coalesce(F.sum(F.col("yes") + F.col("no")).cast("long"), F.lit(0)).alias("held_out"),

@@ -1,6 +1,5 @@
 """What the models share: repeatable training input, and a report of their quality."""
 
-import json
 import logging
 import math
 from collections.abc import Sequence
@@ -11,6 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderloom.functions.arrays import literal_array
 from tenderloom.session import rows_per_task, shuffle_partitions
 from tenderloom.storage import store
 
@@ -33,7 +33,7 @@ def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Colu
     Only the weights enter the plan. ``model.transform`` would ship the training summary as well, which
     cannot be serialised in a session that has used observations.
     """
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    weights = literal_array(model.coefficients.toArray().tolist(), "double")
     vector = F.unwrap_udt("features")
     terms = F.zip_with(vector["indices"], vector["values"], lambda index, value: F.get(weights, index) * value)
     return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)

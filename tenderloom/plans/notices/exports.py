@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 from tenderloom.operators.ordered import latest_per_key
 from tenderloom.plans.notices.cells import with_facts
 from tenderloom.schemas import TEXT, WHOLE, record
-from tenderloom.sources.partitioned import partition_writer
+from tenderloom.session import side_by_side
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import ROW_POSITION
 
 NOTICE_KEY = ("publication_id", "lot_id", "supplier_key")
 
-_DELIVERY = record(key=record(**dict.fromkeys(NOTICE_KEY, TEXT)), rows=WHOLE)
+_DELIVERY_KEY = (*NOTICE_KEY, "source_file")
+_DELIVERY = record(**dict.fromkeys(_DELIVERY_KEY, TEXT), rows=WHOLE)
 
 
 def current_rows(notices: DataFrame) -> DataFrame:
@@ -24,26 +25,20 @@ def current_rows(notices: DataFrame) -> DataFrame:
 class NoticeStore:
     """A folder that keeps :func:`current_rows` up to date as batches of whole exports arrive.
 
-    ``current`` has all cells of each winning row and its number of ``versions``. ``deliveries`` and
-    ``quarantine`` are stored per source file, so loading a file again overwrites its own share. Every
-    step gives the same result when repeated, so a load that stopped is finished by running it again.
+    ``current`` has all cells of each winning row and its number of ``versions``. Those are summed from
+    ``deliveries``, the row count per key and file, which a file that is loaded again does not change.
+    Every step gives the same result when repeated, so a load that stopped is finished by running it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, export_schema: StructType):
-        self._spark, self._export_schema = spark, export_schema
-        self._deliveries, self._quarantine = f"{folder}/deliveries", f"{folder}/quarantine"
         stored_schema = StructType(list(export_schema)).add("supplier_key", TEXT).add("versions", WHOLE)
         self._current = StoredTable(spark, f"{folder}/current", stored_schema, NOTICE_KEY)
+        self._deliveries = StoredTable(spark, f"{folder}/deliveries", _DELIVERY, _DELIVERY_KEY)
+        self._quarantine = StoredTable(spark, f"{folder}/quarantine", export_schema, ROW_POSITION)
 
     def load(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update its known ones. Batches may come in any order."""
-        file_id, identified = F.xxhash64("source_file").alias("file_id"), F.col("publication_id").isNotNull()
-        partition_writer(batch.where(~identified).select("*", file_id), "file_id").parquet(self._quarantine)
-
-        rows = with_facts(batch.where(identified))
-        delivered = rows.groupBy(file_id, F.struct(*NOTICE_KEY).alias("key")).agg(F.count("*").alias("rows"))
-        partition_writer(delivered.hint("rebalance", "file_id"), "file_id").parquet(self._deliveries)
-        self._current.upsert(rows.withColumn("versions", F.lit(None).cast(WHOLE)), self._merge)
+        side_by_side(batch.sparkSession, lambda step: step(batch), [self._set_aside, self._update])
 
     def read(self) -> DataFrame:
         """The stored table."""
@@ -51,11 +46,20 @@ class NoticeStore:
 
     def quarantined(self) -> DataFrame:
         """The loaded rows that have no publication id."""
-        return self._spark.read.schema(self._export_schema).parquet(self._quarantine).drop("file_id")
+        return self._quarantine.read()
+
+    def _set_aside(self, batch: DataFrame) -> None:
+        self._quarantine.upsert(batch.where(F.isnull("publication_id")))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        deliveries = self._spark.read.schema(_DELIVERY).parquet(self._deliveries)
-        versions = deliveries.groupBy("key").agg(F.sum("rows").alias("versions"))
+    def _update(self, batch: DataFrame) -> None:
+        rows = with_facts(batch.where(F.isnotnull("publication_id")))
+        touched = self._deliveries.upsert(rows.groupBy(*_DELIVERY_KEY).agg(F.count("*").alias("rows")))
         # As a struct the key matches on its null parts too, and the join reuses both sides' partitioning.
-        keyed = rows.drop("versions").withColumn("key", F.struct(*NOTICE_KEY))
-        return latest_per_key(keyed, ["key"], ROW_POSITION).join(versions, "key", "left")
+        key = F.struct(*NOTICE_KEY).alias("key")
+        recounts = self._deliveries.read(touched).groupBy(key).agg(F.sum("rows").alias("recount"))
+
+        def merge(candidates: DataFrame) -> DataFrame:
+            winners = latest_per_key(candidates.select("*", key), ["key"], ROW_POSITION)
+            return winners.join(recounts, "key", "left").withColumn("versions", F.coalesce("recount", "versions"))
+
+        self._current.upsert(rows.withColumn("versions", F.lit(None).cast(WHOLE)), merge)

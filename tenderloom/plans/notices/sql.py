@@ -1,8 +1,8 @@
 """The results of the notice jobs, stated plainly in DuckDB SQL for the tests to compare with."""
 
-from tenderloom.functions.sql import day_first_date, first_known, plain_number, recode, timestamp_text, yes_no
 from tenderloom.plans.notices import vocabulary
 from tenderloom.plans.notices.quality import DATE_CELLS, FLAG_CELLS, KNOWN_LABELS, NUMBER_CELLS
+from tenderloom.plans.sql import day_first_date, first_known, plain_number, recode, timestamp_text, yes_no
 
 NOTICE_FACTS = f"""(
     SELECT *, row_number() OVER (PARTITION BY pub_year ORDER BY source_file, source_row) - 1 AS ordinal
@@ -52,7 +52,9 @@ GROUP BY pub_year
 _CELLS = """(
     SELECT * FROM notices UNPIVOT (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_file, source_row))))
 )"""
-_UNKNOWN_LABEL = " OR ".join(f"(column_name = '{name}' AND cell NOT IN {known})" for name, known in KNOWN_LABELS.items())
+_UNKNOWN_LABEL = " OR ".join(
+    f"(column_name = '{name}' AND cell NOT IN {known})" for name, known in KNOWN_LABELS.items()
+)
 
 NOTICE_FINDINGS = f"""
 SELECT source_file, source_row, column_name,

@@ -47,7 +47,8 @@ def simplify_boundaries(spark: SparkSession, data_dir: str, settings: RegionSett
     )
     positions = _list_positions(_simplified(spark, data_dir, settings).withColumn("numbered", numbered), "numbered")
     point = F.col("position.point")
-    return positions.withColumns({"position_nr": F.col("position.place"), "x": point[0], "y": point[1]}).drop("position")
+    original = {"position_nr": F.col("position.place"), "x": point[0], "y": point[1]}
+    return positions.withColumns(original).drop("position")
 
 
 def snap_boundaries(spark: SparkSession, data_dir: str, settings: RegionSettings = DEFAULT_SETTINGS) -> DataFrame:

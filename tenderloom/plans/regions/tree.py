@@ -92,7 +92,8 @@ def place_features(features: DataFrame, settings: RegionSettings) -> DataFrame:
 
     regions = F.coalesce(*[F.when(F.col("layer") == layer.name, region(layer)) for layer in settings.layers])
     rejection = F.when(F.isnull("geo_type"), "unknown_layer").when(~is_present("code"), "blank_code")
-    return features.withColumn("region", regions).select(*features.columns, "region.*").withColumn("rejection", rejection)
+    placed = features.withColumn("region", regions).select(*features.columns, "region.*")
+    return placed.withColumn("rejection", rejection)
 
 
 def district_codes(features: DataFrame, settings: RegionSettings) -> DataFrame:

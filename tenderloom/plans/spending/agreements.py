@@ -49,7 +49,8 @@ def contract_utilisation(tables: Tables) -> DataFrame:
         totals(tables["task_orders"].distinct(), "contract_number", task_total="amount"),
         totals(to_primes.distinct(), "contract_number", paid_total="amount_paid"),
     ):
-        used = used.join(sums, "agreement", "left").withColumns({name: money_or_zero(name) for name in sums.columns[1:]})
+        zero_filled = {name: money_or_zero(name) for name in sums.columns[1:]}
+        used = used.join(sums, "agreement", "left").withColumns(zero_filled)
     ceiling = F.col("ceiling_amount")
     return used.withColumns(
         {
@@ -103,7 +104,9 @@ def orders_outside_validity(po_lines: DataFrame, contracts: DataFrame) -> DataFr
     none_before, none_after = F.isnull("since_end"), F.isnull("to_start")
     reason = F.when(none_before & none_after, "no_contract").when(none_before, "early").when(none_after, "expired")
     uncovered = swept.where(none_before | (F.col("since_end") > 0)).select(
-        *key, reason.otherwise("gap").alias("reason"), F.least("since_end", "to_start").cast("int").alias("days_outside")
+        *key,
+        reason.otherwise("gap").alias("reason"),
+        F.least("since_end", "to_start").cast("int").alias("days_outside"),
     )
     return spread_join(lines, uncovered, key).select(*_LINE_COLUMNS, "reason", "days_outside")
 

@@ -1,7 +1,7 @@
 """The results of the spending reports, stated plainly in DuckDB SQL for the tests to compare with."""
 
-from tenderloom.functions.sql import first_text, iso_date, looked_up, plain_number
 from tenderloom.plans.feeds.sql import EARLIEST_QUOTES
+from tenderloom.plans.sql import first_text, iso_date, looked_up, plain_number
 
 _CEILINGS = f"""(
     SELECT purchasing_doc AS agreement, max({plain_number("original_amount")}) AS ceiling_amount
@@ -54,7 +54,8 @@ HAVING count(period.row_id) = count(*) FILTER (created_on < valid_from OR create
 
 CERTIFICATION_SHARES = f"""
 SELECT paid_year, kind AS certification_code, {looked_up("certification", "kind")} AS certification_title,
-    payment_count, firms, paid_total, paid_total / nullif(sum(paid_total) OVER (PARTITION BY paid_year), 0) AS year_share
+    payment_count, firms, paid_total,
+    paid_total / nullif(sum(paid_total) OVER (PARTITION BY paid_year), 0) AS year_share
 FROM (
     SELECT year({iso_date("date_paid")})::INTEGER AS paid_year, nullif(certification_code, '') AS kind,
         count(*) AS payment_count, count(DISTINCT nullif(payee_id, '')) AS firms,

@@ -16,7 +16,8 @@ def subcontractor_payment_shares(payments: DataFrame, lookups: DataFrame) -> Dat
     """Per year and certification: payments to subcontractors, and their share of that year's total."""
     paid = payments.where(F.col("vendor_type") == "Subcontractor").distinct()
     groups = paid.groupBy(
-        F.year(iso_date("date_paid")).alias("paid_year"), blank_to_null("certification_code").alias("certification_code")
+        F.year(iso_date("date_paid")).alias("paid_year"),
+        blank_to_null("certification_code").alias("certification_code"),
     ).agg(
         F.count("*").alias("payment_count"),
         F.count_distinct(blank_to_null("payee_id")).alias("firms"),

@@ -50,7 +50,8 @@ def tender_change_history(notices: DataFrame) -> DataFrame:
         "tender_end": day_first_date("tender_end").cast("string"),
         "estimate_amount": plain_number("estimate_amount").cast("string"),
     }
-    stated = long_form(tender_rows(notices), ["ocid", "chronology", "publication_id"], fields, "field_name", "field_value")
+    origin = ["ocid", "chronology", "publication_id"]
+    stated = long_form(tender_rows(notices), origin, fields, "field_name", "field_value")
     values = stated.where(F.isnotnull("field_value"))
     history = OrderedGroups(values, ["ocid", "field_name"], ["chronology"])
 

@@ -1,7 +1,7 @@
 """The results of the tender reports, stated plainly in DuckDB SQL for the tests to compare with."""
 
-from tenderloom.functions.sql import day_first_date, first_known, plain_number
 from tenderloom.plans.notices.sql import CURRENT_NOTICE_ROWS, NOTICE_FACTS
+from tenderloom.plans.sql import day_first_date, first_known, plain_number
 
 
 def current(value: str) -> str:
@@ -149,7 +149,8 @@ FROM grouped JOIN nodes USING (node)
 
 SUPPLIER_MATCHES = f"""
 WITH named AS (SELECT DISTINCT {_CLEAN_NAME} AS clean_name, supplier_id FROM notices WHERE length(clean_name) >= 8)
-SELECT unknown.clean_name, known.supplier_id, min(levenshtein(unknown.clean_name, known.clean_name))::INTEGER AS distance
+SELECT unknown.clean_name, known.supplier_id,
+    min(levenshtein(unknown.clean_name, known.clean_name))::INTEGER AS distance
 FROM named unknown JOIN named known ON levenshtein(unknown.clean_name, known.clean_name) <= 2
 WHERE unknown.supplier_id IS NULL AND known.supplier_id IS NOT NULL
 GROUP BY ALL

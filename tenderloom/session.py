@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and fusing a release's wide projections produces them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Packages are collected one array each; this limits how many of them a task holds at a time.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for each of a release's many expressions dominates planning time.

@@ -17,7 +17,9 @@ def load_feed_jobs(path: str, run_date: datetime.date) -> list[FeedJob]:
     shared = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     jobs = []
     for feed, own in shared.pop("feeds").items():
-        package, releases, inputs = (shared.get(key, {}) | own.get(key, {}) for key in ("package", "releases", "inputs"))
+        package, releases, inputs = (
+            shared.get(section, {}) | own.get(section, {}) for section in ("package", "releases", "inputs")
+        )
         places = shared | own
         tables = {name: [TableInput(**part) for part in parts] for name, parts in inputs.items()}
         settings = ReleaseSettings(PackageSettings(run_date=run_date, **package), **releases)

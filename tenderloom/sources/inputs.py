@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from tenderloom.operators.joins import stack
 from tenderloom.operators.ordered import row_ordinal
-from tenderloom.schemas import REAL, TEXT, record, require_columns
+from tenderloom.schemas import TEXT, record, require_columns
 from tenderloom.session import side_by_side
 from tenderloom.sources.databases import scan_database
 from tenderloom.sources.delimited import csv_headers, scan_csv, with_file_position
-from tenderloom.sources.tables import TABLE_SCHEMAS, read_table
+from tenderloom.sources.tables import EXTRA_COLUMN_TYPES, TABLE_SCHEMAS, read_table
 from tenderloom.sources.workbooks import scan_workbooks
 from tenderloom.storage import exists, materialize
 
@@ -46,14 +46,14 @@ class TableInput:
             rows = self._scan_files(spark, name).withColumnsRenamed({old: new for new, old in self.columns.items()})
         rows = rows.withColumns({constant: F.lit(value) for constant, value in added.items()})
         require_columns(rows, schema.names, f"Table {name} at {self.path}")
-        return rows.withColumns({declared.name: F.col(declared.name).try_cast(declared.dataType) for declared in schema})
+        return rows.withColumns({key: F.col(key).try_cast(schema[key].dataType) for key in schema.names})
 
     def _scan_files(self, spark: SparkSession, name: str) -> DataFrame:
         if self.path.endswith(".xlsx"):
             rows, position = scan_workbooks(spark, self.path, self.table), ["source_file", "source_row"]
         elif self.path.endswith(".csv"):
             declared = {self.columns.get(key, key) for key in TABLE_SCHEMAS[name].names}
-            other_type = REAL if name == "indicator_readings" else TEXT
+            other_type = EXTRA_COLUMN_TYPES.get(name, TEXT)
             types = {header: TEXT if header in declared else other_type for header in csv_headers(spark, self.path)}
             rows, position = with_file_position(scan_csv(spark, self.path, record(**types))), ["file", "line"]
         else:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
-from tenderloom.schemas import DAY, MONEY, TEXT, WHOLE, record, require_columns
+from tenderloom.schemas import DAY, MONEY, REAL, TEXT, WHOLE, record, require_columns
 from tenderloom.session import side_by_side
 
 ROW_POSITION = ("source_file", "source_row")
@@ -97,8 +97,7 @@ NOTICE_PATHS = {
     "related_notices": "relatedNotices",
 }
 
-# The columns that each table must have. Worksheets may add unmapped cells, and readings add one
-# column of doubles per indicator.
+# The columns that each table must have.
 TABLE_SCHEMAS = {
     "notices": record(source_file=TEXT, source_row=WHOLE, **dict.fromkeys(NOTICE_PATHS, TEXT)),
     "column_mappings": record(row_id=WHOLE, source_header=TEXT, target_path=TEXT),
@@ -202,6 +201,9 @@ TABLE_SCHEMAS = {
     "indicator_readings": record(row_id=WHOLE, region_code=TEXT, time_period=TEXT),
 }
 
+# The type of further columns: worksheets may have unmapped cells, and readings have one per indicator.
+EXTRA_COLUMN_TYPES = {"notices": TEXT, "indicator_readings": REAL}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, failing at once if a declared column is absent."""

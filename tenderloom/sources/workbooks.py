@@ -38,7 +38,7 @@ def scan_workbooks(
     of the first workbook by name. Workbooks may order, pad or capitalise them differently, but one that
     lacks any fails the read.
     """
-    listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx")
+    listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     files = listing.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     if headers is None:
         (first_name,) = files.agg(F.min("file_name")).first()

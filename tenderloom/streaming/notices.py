@@ -22,7 +22,8 @@ def stream_notice_releases(
     workbook instead. That needs no state and no shuffle, and a late row changes no earlier id.
     """
     place = F.concat_ws(":", *[F.col(part).cast("string") for part in ROW_POSITION])
-    releases = build_releases(flatten_notices(notices, mapping).withColumn("ordinal", place), keep=[*ROW_POSITION, YEAR])
+    placed = flatten_notices(notices, mapping).withColumn("ordinal", place)
+    releases = build_releases(placed, keep=[*ROW_POSITION, YEAR])
     writer = folder.writer(releases.withColumn(YEAR, year_label()), "table").partitionBy(YEAR).format("json")
     return RunningStream(
         [writer.start(folder.table_path)],

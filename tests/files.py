@@ -27,7 +27,8 @@ def write_workbook(path: Path, rows: Sequence[str], shared_strings: str = "", st
         archive.writestr("xl/sharedStrings.xml", f"<sst {_MAIN}>{shared_strings}</sst>")
         archive.writestr("xl/styles.xml", f"<styleSheet {_MAIN}>{styles}</styleSheet>")
         archive.writestr("xl/worksheets/a.xml", f"<worksheet {_MAIN}><sheetData/></worksheet>")
-        archive.writestr("xl/worksheets/b.xml", f"<worksheet {_MAIN}><sheetData>{''.join(rows)}</sheetData></worksheet>")
+        data = f"<worksheet {_MAIN}><sheetData>{''.join(rows)}</sheetData></worksheet>"
+        archive.writestr("xl/worksheets/b.xml", data)
 
 
 def write_database(path: Path, table: str, columns: Sequence[str], rows: Sequence[Sequence[object]]) -> None:

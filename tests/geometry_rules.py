@@ -47,7 +47,7 @@ def snapped_rings(polygons, grid_size=0.0001):
     remaining = {}
     for polygon_nr, rings in enumerate(polygons):
         for ring_nr, ring in enumerate(rings):
-            points = [(round(ring[place][0] / grid_size), round(ring[place][1] / grid_size)) for place in kept_places(ring)]
+            points = [tuple(round(degrees / grid_size) for degrees in ring[place]) for place in kept_places(ring)]
             points = [point for point, before in zip(points, [None, *points]) if point != before]
             if len(points) >= 4 and (ring_nr == 0 or (polygon_nr, 0) in remaining):
                 remaining[polygon_nr, ring_nr] = points

@@ -67,7 +67,8 @@ def test_layers_catalog_and_readings_are_imported_by_the_example_settings(spark,
     job = load_import_job(settings)
     properties = {"dept_code": "01", "dept_name": "North", "district_number": 7, "district_name": "Hill"}
     shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
-    files = {layer.path: json.dumps({"features": [{"properties": properties, "geometry": shape}]}) for layer in job.regions.layers}
+    collection = json.dumps({"features": [{"properties": properties, "geometry": shape}]})
+    files = {layer.path: collection for layer in job.regions.layers}
     files[job.catalog.path] = "slug,title,description,category,parent,unit,visible_on_platform\ndry-days,Días,,,,d,y\n"
     files[job.readings.path.replace("*", "1")] = "region_code,time_period,dry-days\n01-7,2026_03,1\n01-7,2026_03,2\n"
     for path, text in files.items():
@@ -76,7 +77,8 @@ def test_layers_catalog_and_readings_are_imported_by_the_example_settings(spark,
 
     main(["import-indicators", settings])
     regions, catalog, values = (spark.read.parquet(f"{job.output}/{name}") for name in ("regions", "catalog", "values"))
-    assert rows_of(regions, "code", "parent_code", "positions") == [("01", "XX", 4), ("01-7", "01", 4), ("XX", None, None)]
+    tree = [("01", "XX", 4), ("01-7", "01", 4), ("XX", None, None)]
+    assert rows_of(regions, "code", "parent_code", "positions") == tree
     assert rows_of(catalog, "slug", "title", "unit_name") == [("dry-days", "Días", "d")]
     assert rows_of(values, "region_code", "time_period", "slug", "reading") == [("01-7", "2026_03", "dry-days", 2.0)]
 

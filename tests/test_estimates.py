@@ -90,9 +90,10 @@ def test_clusters_are_tight_and_distances_go_to_their_means(spark, large_dir):
     assert (distances**2).sum() <= 0.55 * (profiles**2).to_numpy().sum()
 
 
-RECENT = {"publication_id": "2", "tender_ref": "2", "publication_date": "1-1-2022", "supplier_id": "s", "bid_count": "2"}
-EARLIER = {"publication_id": "1", "tender_ref": "1", "publication_date": "1-1-2020", "supplier_id": "s"}
-LESSON = {"bid_count": "1", "category": "Werken", "award_amount": "100"}
+CONTEST = {"supplier_id": "s", "bid_count": "1"}
+RECENT = CONTEST | {"publication_id": "2", "tender_ref": "2", "publication_date": "1-1-2022"}
+EARLIER = CONTEST | {"publication_id": "1", "tender_ref": "1", "publication_date": "1-1-2020"}
+LESSON = {"category": "Werken", "award_amount": "100"}
 
 
 @pytest.mark.parametrize(
@@ -114,6 +115,8 @@ def test_equal_districts_form_one_cluster(spark, tmp_path):
         tmp_path,
         indicator_catalog=[{"slug": slug, "title": slug, "visible_on_platform": "y"} for slug in values],
         boundary_features=[{"layer": "districts", "props": {"district_code": code}} for code in "ab"],
-        indicator_readings=[{"region_code": c, "time_period": f"2025_0{n + 1}", **values} for n, c in enumerate("aaab")],
+        indicator_readings=[
+            {"region_code": code, "time_period": f"2025_0{month}", **values} for month, code in enumerate("aaab", 1)
+        ],
     )
     assert rows_of(models.cluster_district_profiles(spark, data)) == [("a", 0, 0.0), ("b", 0, 0.0)]

@@ -141,7 +141,8 @@ def test_an_outline_process_nests_all_its_children(published):
         "contractReference": "A",
         "tenderers": [{"id": "V2"}],
     }
-    assert release["bids"]["details"] == [{"id": "V2", "reference": "first", "date": MIDNIGHT, "tenderers": [{"id": "V2"}]}]
+    first_bid = {"id": "V2", "reference": "first", "date": MIDNIGHT, "tenderers": [{"id": "V2"}]}
+    assert release["bids"]["details"] == [first_bid]
     transaction = {"id": "A/o/2024-05-06", "observationID": "o2024-05-06", "date": MIDNIGHT, "value": dollars(4)}
     assert release["contracts"] == [
         {
@@ -168,9 +169,11 @@ def test_every_mapped_path_has_a_place_in_the_schema():
 
 
 def test_splitting_a_process_over_releases_changes_no_figure(spark, town, published, tmp_path):
-    split = queries.publish_outline_releases(spark, town, str(tmp_path), replace(queries.EXAMPLE_SETTINGS, max_elements=1))
+    one_by_one = replace(queries.EXAMPLE_SETTINGS, max_elements=1)
+    split = queries.publish_outline_releases(spark, town, str(tmp_path), one_by_one)
     assert rows_of(split) == rows_of(figures.outline_figures(feed_publication(spark, str(published[0]))))
-    ids = [release["id"] for file in tmp_path.glob("feed=*/*.json") for release in json.loads(file.read_text())["releases"]]
+    files = tmp_path.glob("feed=*/*.json")
+    ids = [release["id"] for file in files for release in json.loads(file.read_text())["releases"]]
     # The process, four parties, two milestones, and one each of the ten other kinds of element.
     assert len(ids) == len(set(ids)) == 1 + 4 + 2 + 10
 

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderloom.operators.graph import connected_components, nearest_sources
-from tenderloom.operators.pairs import frequent_pairs, similar_texts
+from tenderloom.operators.pairs import LONG_TEXT, frequent_pairs, similar_texts
 from tests.support import rows_of, text_frame
 
 
 def groups_of(components):
-    return sorted(nodes for _, nodes in components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect())
+    groups = components.groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    return sorted(nodes for _, nodes in groups.collect())
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, as_if_large):
@@ -71,7 +72,8 @@ def test_similar_texts_equal_brute_force_at_all_lengths(spark):
             text = text[:place] + chance.choice(["", "a", "z"]) + text[place + chance.randrange(2) :]
         return text
 
-    originals = ["".join(chance.choices("abc", k=length)) for length in (1, 3, 8, 8, 9, 20, *range(45, 54), 400)]
+    lengths = (1, 3, 8, 8, 9, 20, *range(LONG_TEXT - 3, LONG_TEXT + 6), 400)
+    originals = ["".join(chance.choices("abc", k=length)) for length in lengths]
     left, right = (sorted({edited(text) for text in originals * 6}) for _ in range(2))
     everything = "SELECT a, b, levenshtein(a, b) AS d FROM unnest(?) l(a), unnest(?) r(b) WHERE d <= 2 ORDER BY ALL"
     found = similar_texts(*[text_frame(spark, ["text"], *zip(texts)) for texts in (left, right)])

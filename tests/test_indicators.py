@@ -53,7 +53,8 @@ def test_the_tree_survives_shared_titles_unknown_parents_and_cycles(spark):
 
 def test_a_catalog_that_is_one_chain_is_walked_to_its_end(spark):
     chain = [entry(f"s{n}", f"t{n}", f"t{n - 1}" if n else None) for n in range(4)]
-    assert rows_of(catalog.indicator_tree(frame(spark, "indicator_catalog", *chain)), "depth") == [(0,), (1,), (2,), (3,)]
+    tree = catalog.indicator_tree(frame(spark, "indicator_catalog", *chain))
+    assert rows_of(tree, "depth") == [(0,), (1,), (2,), (3,)]
 
 
 def test_importing_the_catalog_again_updates_it(spark, tmp_path):
@@ -68,7 +69,8 @@ def test_importing_the_catalog_again_updates_it(spark, tmp_path):
 
 
 def test_import_keeps_values_that_a_correction_lacks_and_sets_bad_rows_aside(spark, country, tmp_path):
-    assert rows_of(queries.import_indicator_values(spark, country, str(tmp_path)), "time_period", "slug", "reading") == [
+    stored = queries.import_indicator_values(spark, country, str(tmp_path))
+    assert rows_of(stored, "time_period", "slug", "reading") == [
         ("2025_12", "heat", 2.0),
         ("2025_12", "rainfall", 5.0),
         ("2026_03", "heat", 4.0),

@@ -58,7 +58,8 @@ def test_unflattening_types_cells_and_omits_empty_branches(spark):
 
 @pytest.fixture
 def lot_rows(spark):
-    paths = ["root", "order", "title", *[f"detail/lots/{p}" for p in ("id", "name", "codes", "items/id", "items/price")]]
+    lot_fields = ("id", "name", "codes", "items/id", "items/price")
+    paths = ["root", "order", "title", *[f"detail/lots/{p}" for p in lot_fields]]
     return text_frame(
         spark,
         paths,
@@ -124,7 +125,8 @@ def test_each_broken_rule_is_reported_at_its_path(spark):
     valid = {"date": "2020-02-29T00:00:00Z", "url": "https://a.example/?b=c", "kind": "a", "lots": [{"id": "1"}]}
     lots = [{"share": 1.5}, {"id": "", "share": -1}, {"id": "1"}, {"id": "1"}]
     broken = {"date": "2021-02-29T00:00:00Z", "url": "a.example", "kind": "B", "count": "1", "tags": [], "lots": lots}
-    texts = text_frame(spark, ["name", "json"], ("valid", json.dumps(valid)), ("bad", json.dumps(broken)), ("bare", "{}"))
+    rows = ("valid", json.dumps(valid)), ("bad", json.dumps(broken)), ("bare", "{}")
+    texts = text_frame(spark, ["name", "json"], *rows)
     shape = "date string, url string, kind string, count string, tags array<string>"
     parsed = texts.withColumn("document", F.from_json("json", f"{shape}, lots array<struct<id string, share double>>"))
     assert rows_of(schema_violations(parsed, "document", schema, ["name"]), "name", "path", "rule") == [

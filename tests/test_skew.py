@@ -80,7 +80,8 @@ def test_ordered_scans_equal_windows(skewed, as_if_large, keys):
     # Applied to a thinned frame, the layout has blocks without rows, which state must be carried across.
     for rows in (skewed, skewed.where(F.col("id") % 29 == 0)):
         assert rows_of(groups.running_total(rows, "id", "x")) == rows_of(rows.withColumn("x", F.sum("id").over(window)))
-        assert rows_of(groups.previous(rows, "value", "x")) == rows_of(rows.withColumn("x", F.lag("value").over(window)))
+        before = rows.withColumn("x", F.lag("value").over(window))
+        assert rows_of(groups.previous(rows, "value", "x")) == rows_of(before)
         after = rows.withColumn("x", F.lead("value").over(window))
         assert rows_of(groups.following(rows, "value", "x")) == rows_of(after)
 

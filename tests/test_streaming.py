@@ -96,6 +96,7 @@ def test_only_a_correction_of_the_latest_month_replaces_a_reading(spark, deliver
     features = frame(spark, "boundary_features", {"layer": "districts", "props": {"district_code": "a"}})
     first = [reading(2, "2026_02", heat=1.0, rainfall=1.0), reading(3, "2026_02", "unknown", heat=1.0)]
     second = [reading(4, "2025_12", heat=9.0), reading(5, "2026_02", rainfall=2.0), reading(1, "2026_02", heat=7.0)]
-    latest = deliver(stream_latest_indicators, "indicator_readings", first, second, ReadingRules(slugs, catalog, features))
+    rules = ReadingRules(slugs, catalog, features)
+    latest = deliver(stream_latest_indicators, "indicator_readings", first, second, rules)
     assert rows_of(latest) == [("a", "heat", "2026_02", 1.0, 2), ("a", "rainfall", "2026_02", 2.0, 1)]
     assert rows_of(spark.read.parquet(folder.quarantine_path), "row_id", "reason") == [(3, "unknown_region")]
