@@ -117,8 +117,24 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     running.finish()
 
 
+def _arguments(job: Callable, given: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` texts as arguments of ``job``, for its text, whole-number and date parameters."""
+    readers = {str: str, int: int, datetime.date: datetime.date.fromisoformat}
+    settable = {
+        parameter.name: reader
+        for parameter in list(inspect.signature(job).parameters.values())[2:]
+        for kind, reader in readers.items()
+        if parameter.annotation in (kind, kind | None)
+    }
+    pairs = [text.partition("=") for text in given]
+    if unknown := [name for name, _, _ in pairs if name not in settable]:
+        raise SystemExit(f"Cannot set {', '.join(unknown)}; {job.__name__} takes: {', '.join(settable) or 'nothing'}")
+    return {name: settable[name](value) for name, _, value in pairs}
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = reports()[args.name](spark, args.tables)
+    job = reports()[args.name]
+    result = job(spark, args.tables, **_arguments(job, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -176,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "run a report on a folder of tables")
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
     report.add_argument("--tables", required=True, help="a folder of <table>.parquet")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     report.add_argument("--output", help="a new Parquet table (default: show the first rows)")
     return parser
 

@@ -78,6 +78,11 @@ def project_aliases(df: DataFrame, labels: ColumnMapping) -> DataFrame:
     return df.select(*selected)
 
 
+def distinct_rows(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The different combinations of the named columns. Null and the empty string differ."""
+    return df.select(*map(column, names)).distinct()
+
+
 def assign_columns(
     df: DataFrame,
     constants: Mapping[str, object] | None = None,

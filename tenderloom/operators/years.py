@@ -1,22 +1,33 @@
 """Publication years. A year is a column, not a loop; rows without a readable date have a null year."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.functions.parsing import day_first_date
-from tenderloom.functions.text import ColumnOrName
+from tenderloom.functions.text import ColumnOrName, column
 
 YEAR = "pub_year"
 UNDATED = "undated"
 
+_MAX_PUSHED_YEARS = 4
+
 
 def split_by_year(df: DataFrame, date_text: ColumnOrName) -> DataFrame:
     """Add ``pub_year``, the year of a day-first date."""
     return df.withColumn(YEAR, F.year(day_first_date(date_text)))
 
 
+def label_of(year: int | None) -> str:
+    """A year as it appears in folder names."""
+    return UNDATED if year is None else str(year)
+
+
 def year_label() -> Column:
-    """``pub_year`` as it appears in folder names."""
+    """:func:`label_of` for the ``pub_year`` column."""
     return F.coalesce(F.col(YEAR).cast("string"), F.lit(UNDATED))
 
 
@@ -30,13 +41,22 @@ def distinct_years(df: DataFrame) -> DataFrame:
     return df.groupBy(YEAR).agg(F.count("*").alias("row_count"))
 
 
+def in_years(df: DataFrame, years: Collection[int | None], date_text: str) -> DataFrame:
+    """Keep some years, None standing for the undated rows. ``date_text`` is the column they were read from."""
+    kept = df.where(year_label().isin([label_of(year) for year in years]))
+    if None in years or len(years) > _MAX_PUSHED_YEARS:
+        return kept
+    # Parquet cannot skip by a parsed date, but it can skip row groups in which no text ends in the year.
+    return kept.where(reduce(or_, [column(date_text).endswith(f"-{year:04d}") for year in years]))
+
+
 class EmptyYearError(ValueError):
     """The requested year has no rows."""
 
 
-def filter_year(df: DataFrame, year: int) -> DataFrame:
+def filter_year(df: DataFrame, year: int, date_text: str) -> DataFrame:
     """Keep one year. An absent year is an error, as publishing nothing for it would hide a mistake."""
-    kept = df.where(F.col(YEAR) == year)
+    kept = in_years(df, [year], date_text)
     if kept.isEmpty():
         raise EmptyYearError(f"No rows were published in {year}")
     return kept

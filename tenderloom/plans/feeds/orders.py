@@ -58,5 +58,5 @@ def requisition_order_totals(requisitions: DataFrame, po_lines: DataFrame) -> Da
 def earliest_quotes(quotes: DataFrame) -> DataFrame:
     """Each tenderer's first quote on a requisition. ``tenderer_key`` is the id without padding spaces."""
     order = ["entry_date", "quote_number", "tenderer_id", "estimate_amount", "vendor_name"]
-    keyed = quotes.select("req_nbr", F.trim("tenderer_id").alias("tenderer_key"), *quotes.drop("req_nbr").columns)
+    keyed = quotes.withColumn("tenderer_key", F.trim("tenderer_id"))
     return earliest_per_key(keyed, ["req_nbr", "tenderer_key"], order)

@@ -15,6 +15,7 @@ from tenderloom.plans.feeds.rows import Tables, of_feed
 from tenderloom.session import side_by_side
 from tenderloom.sources.inputs import TableSource
 from tenderloom.sources.publication import Publication
+from tenderloom.storage import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -70,8 +71,10 @@ def publish_feeds(spark: SparkSession, jobs: Sequence[FeedJob], *, resume: bool
 
     def publish(job: FeedJob, tables: Tables) -> str:
         publication = publications[job.output]
-        packages = package_by_weight(FEED_RELEASES[job.feed](tables, job.settings), job.settings.package)
-        publication.write([job.feed], packages.withColumn("feed", F.lit(job.feed)), unidentified_rows(job.feed, tables))
+        with scratch_scope(spark):
+            packages = package_by_weight(FEED_RELEASES[job.feed](tables, job.settings), job.settings.package)
+            section = packages.withColumn("feed", F.lit(job.feed))
+            publication.write([job.feed], section, unidentified_rows(job.feed, tables))
         logger.info("Run %d published the %s feed in %s", publication.run, job.feed, job.output)
         return job.feed
 

@@ -1,4 +1,9 @@
-"""The four feeds as flat rows: purchasing tables joined and enriched, ready for mapping or export."""
+"""The four feeds as flat rows: purchasing tables joined and enriched, ready for mapping or export.
+
+Each feed returns the ``columns`` asked for. Besides the defaults these may be any further columns of the
+tables, as long as no two tables use the name. Repeats are removed after this projection, and totals are
+taken before it.
+"""
 
 import datetime
 from collections.abc import Collection, Mapping, Sequence
@@ -8,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tenderloom.functions.codes import classify_by_set, tag_when
 from tenderloom.functions.identifiers import concat_key
-from tenderloom.functions.text import cast_to_text, first_non_empty
+from tenderloom.functions.text import cast_to_text, column, first_non_empty
 from tenderloom.operators.children import Child, Children, join_children_flat, profile_fanout
 from tenderloom.operators.joins import join_child, join_lookup, join_rollup, join_translated_key
 from tenderloom.operators.lookups import Lookups
+from tenderloom.operators.mapping import distinct_rows
 from tenderloom.operators.ordered import order_by_process
 from tenderloom.operators.skew import hot_keys
 from tenderloom.plans.feeds.orders import (
@@ -34,12 +40,13 @@ UNIT_CODES = {"M4": "USD", "NAR": "EA"}
 FANOUT_BANDS = (0, 100_000, 200_000, 250_000, 500_000, 1_000_000, 15_000_000, 100_000_000)
 MAX_FLAT_ROWS = 1_000_000
 
-REQUISITION_COLUMNS = """req_nbr contract_key title status main_category award_criteria procurement_method
+_REQUISITION_COLUMNS = """req_nbr contract_key title status main_category award_criteria procurement_method
     submission_method bureau_abbr bureau_name prequal_code prequal_value_1 prequal_value_2 po_date vendor_id""".split()
-UNDEFINED_COLUMNS = [*REQUISITION_COLUMNS, "vendor_name"]
-LIMITED_LINE_COLUMNS = """purchasing_doc item line_vendor_id order_total first_created last_delivery created_on
+UNDEFINED_COLUMNS = [*_REQUISITION_COLUMNS, "vendor_name"]
+_LIMITED_LINE_COLUMNS = """purchasing_doc item line_vendor_id order_total first_created last_delivery created_on
     delivery_date quantity invoiced_value short_text unit_code unit_name material_group material_description
     outline_agreement""".split()
+LIMITED_COLUMNS = _REQUISITION_COLUMNS + _LIMITED_LINE_COLUMNS
 DIRECT_COLUMNS = """purchasing_doc item outline_agreement vendor_id vendor_name main_category procurement_method
     submission_method order_total first_created last_delivery created_on delivery_date quantity invoiced_value
     short_text business_area bureau_name unit_code unit_name unit_scheme material_group material_description
@@ -112,13 +119,13 @@ def exclude_keys(df: DataFrame, key: str, values: Collection[str]) -> DataFrame:
     return df.where(F.isnotnull(key) & ~F.col(key).isin(list(values)))
 
 
-def _requisition_rows(requisitions: DataFrame, feed: str, lookups: Lookups) -> DataFrame:
+def _requisition_rows(requisitions: DataFrame, lookups: Lookups) -> DataFrame:
     bureaus = lookups.entries("bureau", code="bureau_abbr", title="bureau_name")
-    rows = join_lookup(with_tender_labels(of_feed(requisitions, feed)), bureaus, "bureau_abbr")
+    rows = join_lookup(with_tender_labels(requisitions), bureaus, "bureau_abbr")
     return rows.withColumns({name: cast_to_text(name) for name in ("prequal_value_1", "prequal_value_2")})
 
 
-def direct_feed(tables: Tables) -> DataFrame:
+def direct_feed(tables: Tables, columns: Sequence[str] = DIRECT_COLUMNS) -> DataFrame:
     """The distinct order lines that bypassed requisition, with their order's totals and lookups."""
     lookups = Lookups(tables["lookups"])
     # Requisitions are compared with orders rather than lines, so the lines take part in one join only.
@@ -126,16 +133,16 @@ def direct_feed(tables: Tables) -> DataFrame:
     lines = join_rollup(tables["po_lines"], orders, ["purchasing_doc"])
     direct = with_order_labels(lines.where(F.isnull("purchasing_doc") | F.isnotnull("line_rows")))
     areas = lookups.entries("business_area", code="business_area", title="bureau_name")
-    return join_lookup(with_item_details(direct, lookups), areas, "business_area").select(*DIRECT_COLUMNS).distinct()
+    return distinct_rows(join_lookup(with_item_details(direct, lookups), areas, "business_area"), columns)
 
 
-def undefined_feed(tables: Tables) -> DataFrame:
+def undefined_feed(tables: Tables, columns: Sequence[str] = UNDEFINED_COLUMNS) -> DataFrame:
     """The distinct requisitions without a contract route, with their bureau, in process order."""
-    rows = _requisition_rows(tables["requisitions"], "undefined", Lookups(tables["lookups"]))
-    return order_by_process(rows.select(*UNDEFINED_COLUMNS).distinct(), "req_nbr")
+    rows = _requisition_rows(of_feed(tables["requisitions"], "undefined"), Lookups(tables["lookups"]))
+    return order_by_process(distinct_rows(rows, columns), "req_nbr")
 
 
-def limited_feed(tables: Tables, dedupe_parents: bool = False) -> DataFrame:
+def limited_feed(tables: Tables, columns: Sequence[str] = LIMITED_COLUMNS, dedupe_parents: bool = False) -> DataFrame:
     """Limited-procedure requisitions paired with their order lines, distinct and in process order.
 
     ``order_total`` counts an order once per requisition row that names it, as the published feed always
@@ -149,7 +156,7 @@ def limited_feed(tables: Tables, dedupe_parents: bool = False) -> DataFrame:
         "last_delivery",
     )
     hot = hot_keys(limited, ["contract_key"])
-    headers = _requisition_rows(tables["requisitions"], "limited", lookups).select(*REQUISITION_COLUMNS).distinct()
+    headers = _only(_requisition_rows(limited, lookups), {"req_nbr", "contract_key", *columns}).distinct()
     lines = (
         tables["po_lines"]
         .withColumn("contract_key", F.col("purchasing_doc"))
@@ -157,8 +164,7 @@ def limited_feed(tables: Tables, dedupe_parents: bool = False) -> DataFrame:
         .drop("procurement_method")
     )
     pairs = join_child(join_rollup(headers, totals, ["contract_key"], hot), lines, ["contract_key"], hot)
-    rows = with_item_details(pairs, lookups).select(*REQUISITION_COLUMNS, *LIMITED_LINE_COLUMNS)
-    return order_by_process(rows.distinct(), "req_nbr")
+    return order_by_process(distinct_rows(with_item_details(pairs, lookups), columns), "req_nbr")
 
 
 def outline_children(tables: Tables) -> Children:
@@ -184,7 +190,13 @@ def outline_fanout(tables: Tables, max_flat_rows: int = MAX_FLAT_ROWS) -> DataFr
     )
 
 
-def outline_feed(tables: Tables, fanout: DataFrame, as_of: datetime.date, exclude: Collection[str] = ()) -> DataFrame:
+def outline_feed(
+    tables: Tables,
+    fanout: DataFrame,
+    as_of: datetime.date,
+    columns: Sequence[str] = OUTLINE_COLUMNS,
+    exclude: Collection[str] = (),
+) -> DataFrame:
     """Outline requisitions times their five kinds of children, in process order. Repeats stay.
 
     Processes that the stored :func:`outline_fanout` marks as excluded are left out, and so are those in
@@ -194,7 +206,7 @@ def outline_feed(tables: Tables, fanout: DataFrame, as_of: datetime.date, exclud
     methods = lookups.entries("method", code="po_type_code", description="method_details")
     candidates = exclude_keys(of_feed(tables["requisitions"], "outline"), "req_nbr", exclude)
     kept = join_rollup(candidates, fanout.select("req_nbr", "excluded"), ["req_nbr"]).where(~F.col("excluded"))
-    parents = join_lookup(_requisition_rows(kept, "outline", lookups), methods, "po_type_code")
+    parents = join_lookup(_requisition_rows(kept, lookups), methods, "po_type_code")
 
     call_offs = po_lines.where(F.isnotnull("outline_agreement"))
     spanned = join_rollup(call_offs, agreement_order_spans(po_lines), ["outline_agreement", "purchasing_doc"])
@@ -207,12 +219,13 @@ def outline_feed(tables: Tables, fanout: DataFrame, as_of: datetime.date, exclud
         ),
         "quotes": tables["quotes"],
     }
-    needed = {*OUTLINE_COLUMNS, "original_amount", "vendor_type", "paid_as", "prime_or_sub", "tasked_as"}
+    needed = {*columns, "valid_from", "original_amount", "vendor_type", "paid_as", "prime_or_sub", "tasked_as"}
     children = {
         kind: Child(_only(child.rows, {child.key, *needed}), child.key, child.parent_key)
         for kind, child in outline_children(described).items()
     }
-    flat = join_children_flat(_only(parents, {"row_id", "status", "po_date", "amount", *needed}), children, "req_nbr")
+    parents = _only(parents, {"row_id", "req_nbr", "contract_key", "status", "po_date", "amount", *needed})
+    flat = join_children_flat(parents, children, "req_nbr")
     return flat.withColumns(
         {
             "tender_status": status_as_of("status", ["po_date", "valid_from"], as_of),
@@ -220,8 +233,8 @@ def outline_feed(tables: Tables, fanout: DataFrame, as_of: datetime.date, exclud
             "payment_tag": payment_tag("paid_as"),
             "task_tag": task_tag("tasked_as"),
         }
-    ).select(*OUTLINE_COLUMNS)
+    ).select(*map(column, columns))
 
 
 def _only(df: DataFrame, names: Collection[str]) -> DataFrame:
-    return df.select(*[name for name in df.columns if name in names])
+    return df.select(*[column(name) for name in df.columns if name in names])

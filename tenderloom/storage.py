@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object behind ``path``, whatever its scheme."""
@@ -65,9 +70,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scoped_folders.get([]).append(folder)
     return f"{folder}/{label}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+
+    For jobs whose result is written by then, so that a long-lived session does not pile up their tables.
+    """
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def next_run_path(spark: SparkSession, folder: str) -> str:
     """The next unused ``run-<n>`` in ``folder``, for reports that are kept from every run."""
     taken = [int(name.removeprefix("run-")) for name in list_names(spark, folder) if name.startswith("run-")]

@@ -8,7 +8,7 @@ from tenderloom.functions.parsing import iso_date
 from tenderloom.functions.text import is_present
 from tenderloom.plans.feeds.orders import order_totals, without_requisition
 from tenderloom.sources.stored import StoredTable
-from tenderloom.streaming.running import RunningStream, StreamFolder, start_upserts
+from tenderloom.streaming.running import RunningStream, StreamFolder, first_arrivals, start_upserts
 
 LATE_AFTER_DAYS = 45
 
@@ -27,8 +27,7 @@ def stream_monthly_payments(payments: DataFrame, folder: StreamFolder) -> Runnin
     reason = F.when(~is_present("contract_number"), "no_contract_number").when(paid_on.isNull(), "bad_date")
     late = F.datediff(F.col("reported_at").cast("date"), paid_on) > LATE_AFTER_DAYS
     totals = (
-        payments.where(reason.isNull())
-        .dropDuplicates()
+        first_arrivals(payments.where(reason.isNull()))
         .groupBy("contract_number", F.trunc(paid_on, "month").alias("paid_month"))
         .agg(
             F.count("*").alias("payment_count"),

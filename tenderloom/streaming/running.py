@@ -1,8 +1,9 @@
 """Reading arriving files, and keeping a stored table in step with a streaming aggregate."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,6 +16,20 @@ def arriving_files(spark: SparkSession, inbox: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Unlike an aggregate, Spark's streaming de-duplication does not combine before its shuffle, so a row
+    that is resent a billion times would swamp one task. Copies are thinned within each Arrow batch first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
+
+
 @dataclass(frozen=True)
 class StreamFolder:
     """Where a stream keeps its output and progress.

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from tenderloom.session import ROWS_PER_TASK_SETTING, build_session
+from tenderloom.session import build_session
 from tests.mangling import mangle_tables
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -38,10 +39,5 @@ def mangled_dir(small_dir, tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small inputs take the paths meant for large ones: salted joins, cut groups, no broadcasts."""
-    settings = {ROWS_PER_TASK_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, AS_IF_LARGE):
+        yield

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,8 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tenderloom.plans.indicators.risk import INDICATORS
+from tenderloom.session import ROWS_PER_TASK_SETTING
 from tenderloom.sources.tables import TABLE_SCHEMAS
 
+AS_IF_LARGE = {ROWS_PER_TASK_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+"""Makes small inputs take the paths meant for large ones: salted joins, cut groups, no broadcasts."""
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def arrow_table(name: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:
     """A table with all declared columns. Rows give only the cells that matter, and are numbered in order."""

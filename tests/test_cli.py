@@ -10,7 +10,7 @@ from tenderloom.cli import main, reports
 from tenderloom.settings import load_feed_jobs, load_import_job
 from tenderloom.sources.tables import NOTICE_PATHS, TABLE_SCHEMAS
 from tests.files import text_row, write_database, write_workbook
-from tests.support import rows_of, write_tables
+from tests.support import frame, rows_of, write_tables
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -83,7 +83,19 @@ def test_layers_catalog_and_readings_are_imported_by_the_example_settings(spark,
     assert rows_of(values, "region_code", "time_period", "slug", "reading") == [("01-7", "2026_03", "dry-days", 2.0)]
 
 
-def test_a_report_is_written_as_a_table(spark, small_dir, tmp_path):
+def test_a_report_takes_parameters_and_is_written_as_a_table(spark, small_dir, tmp_path):
     assert "read_worksheet" not in reports()
-    main(["report", "notice_years", "--tables", small_dir, "--output", f"{tmp_path}/years"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/years")) == rows_of(reports()["notice_years"](spark, small_dir))
+    command = ["report", "drill_down", "--tables", small_dir, "--output", f"{tmp_path}/table"]
+    with pytest.raises(SystemExit, match="takes: period, department"):
+        main([*command, "--set", "month=2025_12"])
+    main([*command, "--set", "period=2025_12"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table").select("time_period").distinct()) == [("2025_12",)]
+
+
+def test_exports_are_loaded_and_streamed(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    frame(spark, "notices", {"publication_id": "1", "tender_ref": "T", "notice_type": "call"}).write.parquet(str(inbox))
+    main(["load-exports", "--input", str(inbox), "--output", f"{tmp_path}/store"])
+    main(["stream", "tender_state", "--inbox", str(inbox), "--output", f"{tmp_path}/state"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store/current"), "publication_id", "versions") == [("1", 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/state/table"), "stage") == [("call",)]

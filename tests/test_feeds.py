@@ -230,6 +230,17 @@ def test_flat_feeds_ascend_by_process(spark, mangled_dir, feed):
     assert processes == sorted(processes, key=lambda number: (number is not None, number))
 
 
+def test_flat_feeds_carry_the_callers_own_columns(spark, town):
+    tables, own = read_tables(spark, town, *FEED_TABLES["outline"]), "Cost Ctr. #"
+    tables["po_lines"] = tables["po_lines"].withColumn(own, F.concat(F.lit("for "), "purchasing_doc"))
+    fanout = rows.outline_fanout(tables)
+    assert rows_of(rows.direct_feed(tables, [own])) == [(None,), ("for D",)]
+    assert rows_of(rows.limited_feed(tables, ["req_nbr", own, "order_total"])) == [("", None, None), ("1", "for L", 60)]
+    # Two bureau entries times two payments, and repeats stay in this feed.
+    assert rows_of(rows.outline_feed(tables, fanout, DAY, [own])) == [("for D",)] * 4
+    assert rows.outline_feed(tables, fanout, DAY, exclude=["1"]).isEmpty()
+
+
 def test_status_turns_complete_the_day_after_the_start(spark, town):
     assert rows_of(queries.outline_feed(spark, town, as_of=DAY).select("tender_status").distinct()) == [("Posted",)]
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tenderloom.operators.years import EmptyYearError
+from tenderloom.operators.years import EmptyYearError, filter_year
 from tenderloom.plans.notices import conversion, queries, sql, vocabulary
 from tenderloom.plans.notices.exports import NOTICE_KEY, NoticeStore
 from tenderloom.plans.notices.publishing import describe_years, publish_notices, yearly_publication
@@ -131,6 +131,11 @@ def test_conversion_shuffles_once_and_stays_in_the_jvm(spark, small_dir):
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+def test_a_year_filter_reaches_the_scan(spark, small_dir):
+    flat = conversion.flatten_notices(*queries.read_worksheet(spark, small_dir))
+    assert "StringEndsWith(publication_date,-2020)" in physical_plan(filter_year(flat, 2020, "date"))
+
+
 def test_conversion_takes_the_callers_schema_and_needs_its_columns(spark):
     notices = frame(spark, "notices", AWARD_NOTICE)
     schema = record(ocid=TEXT, tender=record(id=WHOLE))

@@ -8,7 +8,7 @@ from tenderloom.operators.joins import join_child, join_matched
 from tenderloom.operators.ordered import OrderedGroups, earliest_per_key, row_ordinal
 from tenderloom.operators.pieces import collect_in_pieces
 from tenderloom.operators.skew import hot_keys, spread_join
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, session_settings
 
 ROWS = 600
 
@@ -30,9 +30,8 @@ def sparse(spark):
 
 @pytest.fixture
 def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
 
 
 def largest_task_share(df):

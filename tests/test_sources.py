@@ -19,9 +19,9 @@ from tenderloom.sources.packages import scan_releases, unreadable_documents
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import read_table
 from tenderloom.sources.workbooks import next_column, scan_workbooks
-from tenderloom.storage import materialize, shared_folder
+from tenderloom.storage import exists, materialize, scratch_scope, shared_folder
 from tests.files import text_row, write_database, write_workbook
-from tests.support import file_contents, rows_of, text_frame
+from tests.support import file_contents, rows_of, session_settings, text_frame
 
 
 def test_csv_returns_every_character(spark, tmp_path):
@@ -149,18 +149,22 @@ def test_upserts_match_null_keys_and_survive_a_new_partition_count(spark, tmp_pa
     keys = [f"{n}000" for n in range(10)]
     assert upsert() == []
     upsert((None, "p", "kept"), *[(key, None, "old") for key in keys])
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        renewed = [(key, None, "new") for key in keys]
+    renewed = [(key, None, "new") for key in keys]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert upsert(*renewed) == [(None, "p", "kept"), *renewed]
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
+    before = materialize(spark.range(1), "before").inputFiles()
+    with scratch_scope(spark):
+        within = materialize(spark.range(1), "within").inputFiles()
+    assert exists(spark, before[0]) and not exists(spark, within[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
