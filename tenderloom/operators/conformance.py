@@ -43,8 +43,10 @@ def patch_schema(schema: object, patch: object) -> object:
 def schema_violations(df: DataFrame, document: str, schema: JsonSchema, keep: Sequence[str]) -> DataFrame:
     """One row per rule that a ``document`` breaks: the ``keep`` columns, ``path``, ``rule`` and ``value``."""
     found = _findings(F.col(document), df.schema[document].dataType, F.lit(""), schema, schema)
+    # A column of its own: Spark 4.1 miscounts a generator's output when it prunes the fields that it reads.
+    listed = df.select(*keep, found.alias("findings"))
     # The outer form keeps Spark from evaluating every rule a second time to skip valid documents.
-    return df.select(*keep, F.inline_outer(found)).where(F.col("rule").isNotNull())
+    return listed.select(*keep, F.inline_outer("findings")).where(F.col("rule").isNotNull())
 
 
 def _findings(top: Column, top_type: DataType, top_path: Column, top_node: JsonSchema, root: JsonSchema) -> Column:
