@@ -1,24 +1,22 @@
 """Ordinals, running totals and neighbours within groups of any size.
 
-A window puts a whole group in one task. Here the sort order (group keys, then order columns) is cut
-into blocks of similar size at sampled rows, the window runs per block, and a small table carries each
-group's state across the cuts. Only the groups that a cut falls in need carrying, at most two per
-block, so that table is bounded by the number of blocks however many groups there are.
-The cuts are constants in the plan: a recomputed task assigns the same blocks. Where the sample shows no
-large group there are no cuts, and the plan is a plain window.
+A window puts a whole group in one task. Here the large groups are cut into blocks of similar size at
+sampled rows, the window runs per block, and a small table carries each group's state across its cuts.
+That table has one row per block of a cut group, and the number of cuts has a fixed limit, so it can be
+broadcast. The cuts are constants in the plan: a recomputed task assigns the same blocks. Where the
+sample shows no large group there are no cuts, and the plan is a plain window.
 
 Order is ascending with nulls first. Null is a group key like any other.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tenderloom.functions.arrays import using
 from tenderloom.functions.text import ColumnOrName, column
 from tenderloom.operators.skew import suits_one_task
 from tenderloom.session import rows_per_task, shuffle_partitions
@@ -41,12 +39,13 @@ class OrderedGroups:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
-        self._position = F.struct(*map(column, self._keys + self._order))
-        positions = df.select(self._position.alias("position"), F.xxhash64(F.lit(0), *map(column, keys)).alias("group"))
-        cuts = _sample_cuts(positions)
-        self._cut_count = len(cuts)
-        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema[0].dataType), _EXACT_TIMES)
+        self._keys, self._order = list(map(column, keys)), list(map(column, order))
+        self._group = F.xxhash64(F.lit(0), *self._keys)
+        # Spark compares flat structs many times faster than nested ones.
+        parts = [part for name in order for part in _flattened(column(name), df.schema[name].dataType)]
+        self._position = F.struct(self._group.alias("group"), *[part.alias(f"by_{n}") for n, part in enumerate(parts)])
+        positions = df.select(self._position.alias("position"))
+        self._position_type, self._cuts = positions.schema[0].dataType, _sample_cuts(positions)
 
     def running_total(self, df: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
         """Add the sum of a non-null ``value`` up to and including each row."""
@@ -71,7 +70,7 @@ class OrderedGroups:
 
     def settle(self, df: DataFrame) -> DataFrame:
         """Prepare one step's result for further steps, which read it twice if the layout has cuts."""
-        return materialize(df, "ordered_rows") if self._cut_count else df
+        return materialize(df, "ordered_rows") if self._cuts else df
 
     def _neighbour(self, df: DataFrame, value: Column, name: str, shift: Callable, edge: Callable) -> DataFrame:
         # The box tells a neighbour whose value is null from no neighbour in this block.
@@ -93,56 +92,66 @@ class OrderedGroups:
         per_row: Callable[[Column, WindowSpec], Column],
     ) -> DataFrame:
         """Sum up each block of a cut group, pass that on to its other blocks, and finish row by row."""
-        keys, order = list(map(column, self._keys)), list(map(column, self._order))
-        if not self._cut_count:
-            return df.withColumn(name, per_row(F.lit(None), Window.partitionBy(*keys).orderBy(*order)))
+        rows_of_group = Window.partitionBy(*self._keys).orderBy(*self._order)
+        if not self._cuts:
+            return df.withColumn(name, per_row(F.lit(None), rows_of_group))
 
-        block, group = F.col("_block"), F.struct(F.lit(0).alias("_all"), *keys)
-        blocked = df.withColumn("_block", self._block_number())
+        block, group = F.col("_block"), F.struct(F.lit(0).alias("_all"), *self._keys)
+        is_cut = self._group.isin(sorted({cut.group for cut in self._cuts}))
         blocks_of_group = Window.partitionBy("_cut_group").orderBy("_cut_block")
         carries = (
-            blocked.where(self._in_group_of_cut(block - 1) | self._in_group_of_cut(block))
-            .groupBy(group.alias("_cut_group"), block.alias("_cut_block"))
+            df.where(is_cut)
+            .groupBy(group.alias("_cut_group"), self._block_number().alias("_cut_block"))
             .agg(per_block.alias("_state"))
             .select("_cut_group", "_cut_block", carried(F.col("_state"), blocks_of_group).alias("_carry"))
         )
-        matches = (block == F.col("_cut_block")) & (group == F.col("_cut_group"))
         return (
-            blocked.join(F.broadcast(carries), matches, "left")
-            .withColumn(name, per_row(F.col("_carry"), Window.partitionBy(block, *keys).orderBy(*order)))
+            df.withColumn("_block", F.when(is_cut, self._block_number()))
+            .join(F.broadcast(carries), (block == F.col("_cut_block")) & (group == F.col("_cut_group")), "left")
+            .withColumn(name, per_row(F.col("_carry"), rows_of_group.partitionBy(block, *self._keys)))
             .drop("_block", "_cut_group", "_cut_block", "_carry")
         )
 
     def _block_number(self) -> Column:
         """The number of cuts at or before the row, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
+        listed = ",".join(cut.position for cut in self._cuts)
+        cuts = F.from_json(F.lit(f"[{listed}]"), ArrayType(self._position_type), _EXACT_TIMES)
+        strides = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self._cuts, passed + stride - 1) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
+        def search(position: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
+            return F.aggregate(strides, F.lit(0), advance)
 
-    def _in_group_of_cut(self, cut_number: Column) -> Column:
-        cut = F.get(self._cuts, cut_number)
-        return reduce(and_, [cut[key].eqNullSafe(column(key)) for key in self._keys], cut.isNotNull())
+        return using(self._position, search)
 
 
-def _sample_cuts(positions: DataFrame) -> list[str]:
-    """Evenly spaced positions as JSON, in order, within the groups that are longer than a block."""
+def _flattened(value: Column, data_type: DataType) -> list[Column]:
+    """Columns without structs that together sort as ``value`` does."""
+    if not isinstance(data_type, StructType):
+        return [value]
+    return [value.isNotNull(), *[part for field in data_type for part in _flattened(value[field.name], field.dataType)]]
+
+
+def _sample_cuts(positions: DataFrame) -> list[Row]:
+    """Evenly spaced cuts in the groups that are longer than a block: the ``group`` and ``position`` as JSON."""
     spark = positions.sparkSession
     if suits_one_task(positions) or (rows := positions.count()) <= rows_per_task(spark):
         return []
     partitions = min(math.ceil(rows / rows_per_task(spark)), shuffle_partitions(spark))
     sample_size = _SAMPLES_PER_BLOCK * min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
-    sample = positions.sample(min(1.0, sample_size / rows), seed=0).repartition(1)
-    ranked = sample.select(
-        F.row_number().over(Window.orderBy("position")).alias("rank"),
-        F.to_json("position", _EXACT_TIMES).alias("cut"),
-        F.count("*").over(Window.partitionBy("group")).alias("group_samples"),
+    fraction = min(1.0, sample_size / rows)
+    ranked = (
+        positions.sample(fraction, seed=0)
+        .repartition(1)
+        .withColumn("rank", F.row_number().over(Window.orderBy("position")))
+        .withColumn("group_samples", F.count("*").over(Window.partitionBy("position.group")))
     )
-    cuts = ranked.where((F.col("rank") % _SAMPLES_PER_BLOCK == 0) & (F.col("group_samples") > _SAMPLES_PER_BLOCK))
-    return [row.cut for row in sorted(cuts.collect())]
+    is_large = F.col("group_samples") > max(_SAMPLES_PER_BLOCK, fraction * rows_per_task(spark))
+    cuts = ranked.where(is_large & (F.col("rank") % _SAMPLES_PER_BLOCK == 0))
+    as_json = F.to_json("position", _EXACT_TIMES).alias("position")
+    return sorted(cuts.select("rank", "position.group", as_json).collect())
 
 
 def row_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "ordinal") -> DataFrame:

@@ -170,7 +170,8 @@ def outline_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     valued = awards.withColumn("contract_amount", plain_number(first_non_empty("amount", "original_amount")))
     assembly.add(valued, "req_nbr", schema.AGREEMENT)
     _add_contract_children(assembly, tables, ContractLinks(requisitions), lookups)
-    return assembly.releases({"tender/status": status_as_of("tender/status", ["started"], settings.package.run_date)})
+    status = status_as_of("tender/status", F.col("started"), settings.package.run_date)
+    return assembly.releases({"tender/status": status})
 
 
 def _add_contract_children(assembly: ReleaseAssembly, tables: Tables, links: ContractLinks, lookups: Lookups) -> None:

@@ -109,9 +109,9 @@ def task_tag(tag: str = "subcontractor_tag") -> Column:
     return tag_when("prime_or_sub", "Sub", tag)
 
 
-def status_as_of(status: str, starts: Sequence[str], as_of: datetime.date) -> Column:
-    """``complete`` once any of the ``starts`` dates lies before ``as_of``; until then the given status."""
-    return F.when(F.array_min(F.array(*starts)) < as_of, "complete").otherwise(F.col(status))
+def status_as_of(status: str, started: Column, as_of: datetime.date) -> Column:
+    """``complete`` once the day the contract ``started`` lies before ``as_of``; until then the given status."""
+    return F.when(started < as_of, "complete").otherwise(F.col(status))
 
 
 def exclude_keys(df: DataFrame, key: str, values: Collection[str]) -> DataFrame:
@@ -228,7 +228,7 @@ def outline_feed(
     flat = join_children_flat(parents, children, "req_nbr")
     return flat.withColumns(
         {
-            "tender_status": status_as_of("status", ["po_date", "valid_from"], as_of),
+            "tender_status": status_as_of("status", F.least("po_date", "valid_from"), as_of),
             "contract_amount": first_non_empty("amount", "original_amount"),
             "payment_tag": payment_tag("paid_as"),
             "task_tag": task_tag("tasked_as"),
