@@ -1,12 +1,14 @@
 """Tables in SQLite files, read in parallel and without changing the files.
 
-SQLite needs a real file, so the files must lie on a file system that every executor has mounted at the
-same path. Each file is cut into ranges of row ids, and every range is one unit of work.
+On a file system that every executor has mounted, each file is cut into ranges of row ids, and every range
+is one unit of work. SQLite cannot read part of a file on other stores, such as HDFS or S3, so there each
+file is opened in the memory of one task and may not exceed 2 GB.
 """
 
 import sqlite3
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import closing
+from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -18,10 +20,10 @@ from pyspark.sql.types import StructType
 from tenderloom.functions.text import column
 from tenderloom.schemas import TEXT, WHOLE, MissingColumnsError, record
 from tenderloom.session import rows_per_task, shuffle_partitions
-from tenderloom.storage import materialize
+from tenderloom.storage import is_mounted, materialize
 
 _BATCH_ROWS = 10_000
-_LAST_ROW_ID = 2**63 - 1
+_FIRST_ROW_ID, _LAST_ROW_ID = -(2**63), 2**63 - 1
 _RANGE = record(file=TEXT, first=WHOLE, last=WHOLE, problem=TEXT)
 _ARROW_RANGE = pa.schema({"file": pa.string(), "first": pa.int64(), "last": pa.int64(), "problem": pa.string()})
 
@@ -33,54 +35,80 @@ def scan_database(
 
     ``columns`` gives the database's name for fields that it names differently; ``rowid`` is always
     there. Every value is read as text and then cast, so identifiers keep their zeros and money its cents;
-    what does not fit is null. Fails before reading any rows if a file lacks the table or a column.
+    what does not fit is null. A file that lacks the table or a column fails the read.
     """
-    sources = [(columns or {}).get(name, name) for name in schema.names]
-    names, range_rows, tasks = schema.names, rows_per_task(spark), shuffle_partitions(spark)
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri in batch["file_path"].to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_ranges(uri, table, sources, range_rows)), _ARROW_RANGE)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = ", ".join(f"CAST({_quote(source)} AS TEXT)" for source in sources)
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            with _open(part["file"]) as database:
-                query = f"SELECT {cells} FROM {_quote(table)} WHERE _rowid_ BETWEEN :first AND :last"
-                cursor = database.execute(query, part)
-                while rows := cursor.fetchmany(_BATCH_ROWS):
-                    yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], names)
-
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    ranges = materialize(files.mapInArrow(plan, _RANGE), "row_ranges")
-    if faulty := ranges.where(F.isnotnull("problem")).first():
-        raise MissingColumnsError(f"{faulty.file} {faulty.problem}")
-    text = ranges.repartition(tasks).mapInArrow(read, record(**dict.fromkeys(names, TEXT)))
+    reader = _TableReader(table, {name: (columns or {}).get(name, name) for name in schema.names}, rows_per_task(spark))
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"), "content")
+    as_text = record(**dict.fromkeys(schema.names, TEXT))
+    if is_mounted(spark, path):
+        ranges = materialize(files.select("file").mapInArrow(reader.plan_ranges, _RANGE), "row_ranges")
+        if faulty := ranges.where(F.isnotnull("problem")).first():
+            raise MissingColumnsError(faulty.problem)
+        text = ranges.repartition(shuffle_partitions(spark)).mapInArrow(reader.read_ranges, as_text)
+    else:
+        text = files.mapInArrow(reader.read_contents, as_text)
     return text.select(*[column(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
 
 
-def _ranges(uri: str, table: str, sources: Sequence[str], range_rows: int) -> Iterator[dict]:
-    """A file's row id ranges of ``range_rows`` rows each, whatever their gaps; or else what it lacks."""
-    with _open(uri) as database:
-        present = {name.lower() for (name,) in database.execute("SELECT name FROM pragma_table_xinfo(?)", [table])}
-        if missing := [source for source in sources if source.lower() not in present | {"rowid"}]:
-            lacking = f"the columns {', '.join(missing)} of table {table}" if present else f"the table {table}"
-            yield {"file": uri, "problem": f"lacks {lacking}"}
-            return
-        next_start = f"SELECT _rowid_ FROM {_quote(table)} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
-        start = database.execute(next_start, [-_LAST_ROW_ID - 1, 0]).fetchone()
+@dataclass(frozen=True)
+class _TableReader:
+    """The part that runs in tasks. ``columns`` goes from each field to its name in the database."""
+
+    table: str
+    columns: Mapping[str, str]
+    range_rows: int
+
+    def plan_ranges(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _records(files):
+            with _open_mounted(file["file"]) as database:
+                problem = self._problem(database, file["file"])
+                parts = [{"problem": problem}] if problem else self._ranges(database)
+                yield pa.RecordBatch.from_pylist([file | part for part in parts], _ARROW_RANGE)
+
+    def read_ranges(self, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _records(ranges):
+            with _open_mounted(part["file"]) as database:
+                yield from self._rows(database, part["first"], part["last"])
+
+    def read_contents(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _records(files):
+            with closing(sqlite3.connect(":memory:")) as database:
+                database.deserialize(file["content"])
+                if problem := self._problem(database, file["file"]):
+                    raise MissingColumnsError(problem)
+                yield from self._rows(database, _FIRST_ROW_ID, _LAST_ROW_ID)
+
+    def _problem(self, database: sqlite3.Connection, file: str) -> str | None:
+        declared = database.execute("SELECT name FROM pragma_table_xinfo(?)", [self.table])
+        if not (present := {name.lower() for (name,) in declared}):
+            return f"{file} lacks the table {self.table}"
+        missing = [name for name in self.columns.values() if name.lower() not in present | {"rowid"}]
+        return f"{file} lacks the columns {', '.join(missing)} of table {self.table}" if missing else None
+
+    def _ranges(self, database: sqlite3.Connection) -> Iterator[dict[str, int]]:
+        """Row id ranges of ``range_rows`` rows each, whatever gaps the ids have."""
+        next_start = f"SELECT _rowid_ FROM {_quote(self.table)} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
+        start = database.execute(next_start, [_FIRST_ROW_ID, 0]).fetchone()
         while start:
-            following = database.execute(next_start, [start[0], range_rows]).fetchone()
-            yield {"file": uri, "first": start[0], "last": following[0] - 1 if following else _LAST_ROW_ID}
+            following = database.execute(next_start, [start[0], self.range_rows]).fetchone()
+            yield {"first": start[0], "last": following[0] - 1 if following else _LAST_ROW_ID}
             start = following
 
+    def _rows(self, database: sqlite3.Connection, first: int, last: int) -> Iterator[pa.RecordBatch]:
+        cells = ", ".join(f"CAST({_quote(name)} AS TEXT)" for name in self.columns.values())
+        query = f"SELECT {cells} FROM {_quote(self.table)} WHERE _rowid_ BETWEEN ? AND ?"
+        cursor = database.execute(query, [first, last])
+        while rows := cursor.fetchmany(_BATCH_ROWS):
+            yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], list(self.columns))
 
-def _open(uri: str) -> closing[sqlite3.Connection]:
-    location = urlparse(uri)
-    if location.scheme != "file":
-        raise ValueError(f"{uri} is not on a mounted file system, which SQLite needs")
-    return closing(sqlite3.connect(f"{Path(unquote(location.path)).as_uri()}?mode=ro&immutable=1", uri=True))
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _open_mounted(uri: str) -> closing[sqlite3.Connection]:
+    read_only = f"{Path(unquote(urlparse(uri).path)).as_uri()}?mode=ro&immutable=1"
+    return closing(sqlite3.connect(read_only, uri=True))
 
 
 def _quote(name: str) -> str:

@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on an ordinary file system, which libraries other than Hadoop's can open."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

@@ -100,6 +100,15 @@ def test_databases_are_read_once_over_gaps_and_left_unchanged(spark, databases,
     assert file_contents(databases) == before
 
 
+def test_databases_on_a_store_that_is_not_mounted_give_the_same_rows(spark, databases):
+    mounted = rows_of(scan_database(spark, str(databases), "Order Lines", LINE, LINE_COLUMNS))
+    with session_settings(spark, {"fs.viewfs.mounttable.store.link./data": databases.parent.as_uri()}):
+        remote = f"viewfs://store/data/{databases.name}"
+        assert rows_of(scan_database(spark, remote, "Order Lines", LINE, LINE_COLUMNS)) == mounted
+        with pytest.raises(PythonException, match="lacks the table Orders"):
+            scan_database(spark, remote, "Orders", LINE).collect()
+
+
 @pytest.mark.parametrize(("table", "lacking"), [("Orders", "the table Orders"), ("Order Lines", "row_id, number, day")])
 def test_a_database_without_the_table_or_a_column_is_refused(spark, databases, table, lacking):
     with pytest.raises(MissingColumnsError, match=lacking):
