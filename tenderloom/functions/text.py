@@ -1,5 +1,7 @@
 """Text cells. *Blank* means null or the empty string; a space is a value."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,9 +10,13 @@ ColumnOrName = Column | str
 
 def column(source: ColumnOrName) -> Column:
     """A column by its literal name, which may hold slashes, dots, spaces or backticks."""
-    if isinstance(source, Column):
-        return source
-    return F.col("`" + source.replace("`", "``") + "`")
+    return source if isinstance(source, Column) else _named(source)
+
+
+@lru_cache(maxsize=4096)
+def _named(name: str) -> Column:
+    # Making a column takes three calls into the JVM, and a release refers to each of its paths many times.
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def is_present(text: ColumnOrName) -> Column:
