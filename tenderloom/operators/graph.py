@@ -1,5 +1,6 @@
 """Connected components and distances from a set of sources, for graphs of any size and depth."""
 
+import itertools
 import math
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.operators.joins import join_matched, join_rollup, join_unmatched, stack
-from tenderloom.operators.skew import hot_keys, spread_join
+from tenderloom.operators.skew import hot_keys
 from tenderloom.session import rows_per_task, shuffle_partitions
 from tenderloom.storage import materialize
 
@@ -66,48 +67,55 @@ def nearest_sources(links: DataFrame) -> DataFrame:
     """Within each ``graph``, the fewest links from any source to each node that one reaches.
 
     ``links`` has the text columns ``graph``, ``parent`` and ``node``; a null parent marks ``node`` as a
-    source. Returns ``graph``, ``node``, ``distance`` and ``source``, the smallest one on ties. Graphs
-    counted to fit one task are searched in place, many per task, whatever their depth. Larger ones
-    are searched by joins, one level per pass.
+    source. Returns ``graph``, ``node``, ``distance`` and ``source``, the smallest one on ties.
+
+    Graphs that are counted to fit one task are searched in place, many per task, whatever their depth.
+    Larger ones advance by joins, one level per pass, and shed the links they have used until they fit too.
     """
-    spark = links.sparkSession
-    links = materialize(links.select("graph", "parent", "node").distinct(), "links")
-    sizes = links.groupBy("graph").agg(F.count("*").alias("links"))
-    total, largest = sizes.agg(F.sum("links"), F.max("links")).fillna(0).first()
+    limit = rows_per_task(links.sparkSession)
+    unexplored = links.select("graph", "parent", "node", F.when(F.isnull("parent"), F.col("node")).alias("source"))
     found = []
-    if largest > rows_per_task(spark):
-        large = sizes.where(F.col("links") > rows_per_task(spark))
-        found.append(_search_by_joins(materialize(join_matched(links, large, ["graph"]), "large_graphs")))
-        links = join_unmatched(links, large, ["graph"])
-    batches = max(shuffle_partitions(spark), math.ceil(total / rows_per_task(spark)))
-    batched = links.withColumn("batch", F.pmod(F.xxhash64("graph"), F.lit(batches))).groupBy("batch")
-    return stack([batched.applyInPandas(_search, "graph string, node string, distance int, source string"), *found])
+    for distance in itertools.count():
+        distinct = unexplored.groupBy("graph", "parent", "node").agg(F.min("source").alias("source"))
+        links = materialize(distinct, "links")
+        sizes = links.groupBy("graph").agg(F.count("*").alias("links"), F.count("source").alias("frontier"))
+        total, largest = sizes.agg(F.sum("links"), F.max("links")).fillna(0).first()
+        large = sizes.where(F.col("links") > limit)
+        small = links if largest <= limit else join_unmatched(links, large, ["graph"])
+        found.append(_search_in_place(small, math.ceil(total / limit), distance))
+        if largest <= limit:
+            return stack(found)
+
+        growing = materialize(join_matched(links, large.where(F.col("frontier") > 0), ["graph"]), "large_graphs")
+        frontier = growing.where(F.isnull("parent")).drop("parent")
+        found.append(frontier.withColumn("distance", F.lit(distance)))
+        unexplored = _advance(growing.where(F.isnotnull("parent")).drop("source"), frontier)
+
+
+def _advance(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Drop the edges into the frontier, and turn those out of it into the next frontier."""
+    onward = join_unmatched(edges, frontier, ["graph", "node"])
+    hubs = hot_keys(edges, ["graph", "parent"])
+    offered = join_rollup(onward, frontier.withColumnRenamed("node", "parent"), ["graph", "parent"], hubs)
+    return offered.withColumn("parent", F.when(F.isnull("source"), F.col("parent")))
+
+
+def _search_in_place(links: DataFrame, batches: int, distance_so_far: int) -> DataFrame:
+    batch = F.pmod(F.xxhash64("graph"), F.lit(max(batches, shuffle_partitions(links.sparkSession))))
+    batched = links.withColumn("batch", batch).groupBy("batch")
+    found = batched.applyInPandas(_search, "graph string, node string, distance int, source string")
+    return found.withColumn("distance", F.col("distance") + distance_so_far)
 
 
 def _search(links: pd.DataFrame) -> pd.DataFrame:
     children, frontier, reached = defaultdict(list), {}, {}
-    for graph, parent, node in zip(links["graph"], links["parent"], links["node"]):
+    for graph, parent, node, source in zip(links["graph"], links["parent"], links["node"], links["source"]):
         if isinstance(parent, str):
             children[graph, parent].append((graph, node))
         else:
-            frontier[graph, node] = (0, node)
+            frontier[graph, node] = (0, source)
     while frontier:
         reached |= frontier
         offers = [(child, (steps + 1, source)) for key, (steps, source) in frontier.items() for child in children[key]]
         frontier = {child: offer for child, offer in sorted(offers, reverse=True) if child not in reached}
     return pd.DataFrame([key + way for key, way in reached.items()], columns=["graph", "node", "distance", "source"])
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    edges = links.where(F.isnotnull("parent"))
-    hubs = hot_keys(edges, ["graph", "parent"])
-    sources = links.where(F.isnull("parent"))
-    frontier = sources.select("graph", "node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        offers = spread_join(edges, frontier.withColumnRenamed("node", "parent"), ["graph", "parent"], left_hot=hubs)
-        distance = F.lit(len(levels)).alias("distance")
-        best = offers.groupBy("graph", "node").agg(distance, F.min("source").alias("source"))
-        frontier = materialize(best.join(stack(levels), ["graph", "node"], "left_anti"), "frontier")
-        levels.append(frontier)
-    return stack(levels)

@@ -98,9 +98,13 @@ def place_features(features: DataFrame, settings: RegionSettings) -> DataFrame:
 
 def district_codes(features: DataFrame, settings: RegionSettings) -> DataFrame:
     """The distinct ``region_code`` of the finest layer's regions."""
-    placed = place_features(features, settings)
-    districts = placed.where(F.isnull("rejection") & (F.col("geo_type") == settings.district_type))
-    return districts.select(F.col("code").alias("region_code")).distinct()
+    return stack(
+        features.where(F.col("layer") == layer.name)
+        .select(template_code(layer.code_template, "props").alias("region_code"))
+        .where(is_present("region_code"))
+        for layer in settings.layers
+        if layer.geo_type == settings.district_type
+    ).distinct()
 
 
 def link_regions(children: DataFrame, parents: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -30,12 +30,14 @@ def test_no_edges_give_no_components(spark):
 
 def test_small_and_large_graphs_are_searched_alike(spark, as_if_large):
     links = [(None, "q"), (None, "p"), ("q", "a"), ("p", "a"), ("a", "b"), ("b", "a"), ("b", "q"), ("x", "y")]
-    padding = [("large", "q", f"n{n:02}") for n in range(40)]
-    rows = [(graph, *link) for graph in ("large", "small") for link in links] + padding + [("rootless", "a", "b")]
-    found = rows_of(nearest_sources(text_frame(spark, ["graph", "parent", "node"], *rows)))
-    expected = [("a", 1, "p"), ("b", 2, "p"), ("p", 0, "p"), ("q", 0, "q")]
-    reached = [(graph, *way) for graph in ("large", "small") for way in expected]
-    assert found == sorted(reached + [("large", node, 1, "q") for _, _, node in padding])
+    graphs, crowd = ("small", "shrinks", "stays large", "mostly unreached"), [f"n{n:02}" for n in range(40)]
+    rows = [(graph, *link) for graph in graphs for link in links] + [("rootless", "a", "b")]
+    rows += [(graph, hirer, node) for graph, hirer in zip(graphs[1:], "qbx") for node in crowd]
+
+    ways = [("a", 1, "p"), ("b", 2, "p"), ("p", 0, "p"), ("q", 0, "q")]
+    expected = [(graph, *way) for graph in graphs for way in ways]
+    expected += [("shrinks", node, 1, "q") for node in crowd] + [("stays large", node, 3, "p") for node in crowd]
+    assert rows_of(nearest_sources(text_frame(spark, ["graph", "parent", "node"], *rows))) == sorted(expected)
 
 
 def test_a_deep_graph_takes_one_pass(spark):
