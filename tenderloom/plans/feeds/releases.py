@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tenderloom.functions.aggregates import first_known
 from tenderloom.functions.identifiers import composite_id
 from tenderloom.functions.parsing import iso_date, plain_number
-from tenderloom.functions.text import blank_to_null, first_non_empty, is_present, set_when_present
-from tenderloom.operators.joins import join_lookup, join_unmatched
+from tenderloom.functions.text import blank_to_null, column, first_non_empty, is_present, set_when_present
+from tenderloom.operators.joins import join_lookup, join_matched, join_unmatched
 from tenderloom.operators.lookups import Lookups, expand_milestones
 from tenderloom.operators.skew import hot_keys, spread_join
 from tenderloom.plans.feeds import schema
 from tenderloom.plans.feeds.assembly import PROCESS, ReleaseAssembly, ReleaseSettings
+from tenderloom.plans.feeds.links import ContractLinks
 from tenderloom.plans.feeds.orders import (
     agreement_order_spans,
     earliest_quotes,
@@ -24,10 +25,11 @@ from tenderloom.plans.feeds.orders import (
     requisition_order_totals,
     without_requisition,
 )
-from tenderloom.plans.feeds.parties import ContractLinks, process_parties
+from tenderloom.plans.feeds.parties import process_parties
 from tenderloom.plans.feeds.rows import (
     Tables,
     of_feed,
+    outline_children,
     payment_tag,
     status_as_of,
     task_tag,
@@ -37,9 +39,6 @@ from tenderloom.plans.feeds.rows import (
     with_tender_labels,
 )
 
-UNNUMBERED_CONTRACT = "(unnumbered)"
-"""Stands in as the contract id for call-offs that match their process on an empty contract number."""
-
 _ORDER_AS_CONTRACT = {"first_created": "start_date", "last_delivery": "end_date"}
 
 
@@ -134,12 +133,12 @@ def limited_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     lines = tables["po_lines"].where(is_present("purchasing_doc"))
     orders = requisition_order_totals(requisitions, lines).where(F.col("line_rows") > 0)
     contracts = orders.withColumnsRenamed({"feed_total": "contract_amount"} | _ORDER_AS_CONTRACT)
-    items = ContractLinks(requisitions).attach(lines, "purchasing_doc", hot_keys(lines, ["purchasing_doc"]))
+    items = join_matched(lines, requisitions.select(F.col("contract_key").alias("purchasing_doc")), ["purchasing_doc"])
 
-    assembly = ReleaseAssembly(lookups, settings)
+    assembly = ReleaseAssembly(lookups, settings, ContractLinks(requisitions, [lines.select("purchasing_doc")]))
     assembly.add(_processes(requisitions, lookups), "req_nbr", schema.REQUISITION | schema.PARTY_SLOTS)
     assembly.add(_awards(requisitions, contracts), "req_nbr", schema.LIMITED_ORDER)
-    assembly.add(with_item_details(items, lookups), "req_nbr", schema.LIMITED_LINE, order="row_id")
+    assembly.add_to_contract(with_item_details(items, lookups), "purchasing_doc", schema.LIMITED_LINE, order="row_id")
     return assembly.releases()
 
 
@@ -161,41 +160,30 @@ def outline_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     quotes = spread_join(
         earliest_quotes(tables["quotes"]), requisitions.select("req_nbr").distinct(), ["req_nbr"], left_hot=quote_hot
     )
+    by_contract = [child for child in outline_children(tables).values() if child.parent_key == "contract_key"]
+    links = ContractLinks(requisitions, [child.rows.select(child.key) for child in by_contract])
 
-    assembly = ReleaseAssembly(lookups, settings)
+    assembly = ReleaseAssembly(lookups, settings, links)
     assembly.add(dated, "req_nbr", schema.REQUISITION | {"started": "started"})
     assembly.add(processes, "req_nbr", dict(zip(schema.PARTY, ("buyer_id", "bureau_name", "buyer_roles"))))
     assembly.add(process_parties(tables), "req_nbr", schema.PARTY)
     assembly.add(quotes, "req_nbr", schema.QUOTE)
     valued = awards.withColumn("contract_amount", plain_number(first_non_empty("amount", "original_amount")))
     assembly.add(valued, "req_nbr", schema.AGREEMENT)
-    _add_contract_children(assembly, tables, ContractLinks(requisitions), lookups)
+    _add_contract_children(assembly, tables, lookups)
     status = status_as_of("tender/status", F.col("started"), settings.package.run_date)
     return assembly.releases({"tender/status": status})
 
 
-def _add_contract_children(assembly: ReleaseAssembly, tables: Tables, links: ContractLinks, lookups: Lookups) -> None:
+def _add_contract_children(assembly: ReleaseAssembly, tables: Tables, lookups: Lookups) -> None:
     """Add what hangs on a contract number: items, milestones, call-offs, payments and tasks."""
-    items = tables["contracts"].where(is_present("purchasing_doc"))
-    linked_items = links.attach(items, "purchasing_doc", hot_keys(items, ["purchasing_doc"]))
-    assembly.add(linked_items, "req_nbr", schema.AGREEMENT_ITEM, order="row_id")
-    assembly.add(expand_milestones(linked_items, "milestone_codes", lookups), "req_nbr", schema.MILESTONE, "row_id")
-
-    lines = tables["po_lines"].where(F.isnotnull("outline_agreement") & is_present("purchasing_doc"))
-    line_hot = hot_keys(lines, ["outline_agreement"])
-    numbered = F.coalesce(blank_to_null("contract_key"), F.lit(UNNUMBERED_CONTRACT))
-    call_offs, call_off_lines = (
-        links.attach(rows, "outline_agreement", line_hot).withColumn("contract_key", numbered)
-        for rows in (agreement_order_spans(lines), lines)
-    )
-    assembly.add(call_offs, "req_nbr", schema.CALL_OFF)
-    assembly.add(with_item_details(call_off_lines, lookups), "req_nbr", schema.CALL_OFF_LINE, order="row_id")
+    contracts, lines, payments, tasks = (tables[name] for name in ("contracts", "po_lines", "payments", "task_orders"))
+    milestones = expand_milestones(contracts, "milestone_codes", lookups).where(is_present("purchasing_doc"))
+    assembly.add_to_contract(contracts, "purchasing_doc", schema.AGREEMENT_ITEM, "row_id")
+    assembly.add_to_contract(milestones, "purchasing_doc", schema.MILESTONE, "row_id")
+    assembly.add_to_contract(agreement_order_spans(lines), "outline_agreement", schema.CALL_OFF)
+    assembly.add_to_contract(with_item_details(lines, lookups), "outline_agreement", schema.CALL_OFF_LINE, "row_id")
 
-    # These two tables have no row numbers. Exact repeats go first, and content breaks the remaining ties.
-    payments, tasks = (
-        links.attach(table.distinct(), "contract_number", hot_keys(table, ["contract_number"]))
-        for table in (tables["payments"], tables["task_orders"])
-    )
     transactions = with_payment_details(payments, lookups).withColumns(
         {
             "transaction_id": composite_id(*map(blank_to_null, ("contract_number", "observation_id", "date_paid"))),
@@ -203,7 +191,9 @@ def _add_contract_children(assembly: ReleaseAssembly, tables: Tables, links: Con
             "payment_tag": payment_tag(),
         }
     )
-    as_reported = F.struct("reported_at", F.xxhash64(*tables["payments"].columns))
-    assembly.add(transactions, "req_nbr", schema.PAYMENT, order=as_reported)
-    primes_first = F.struct(~F.col("prime_or_sub").eqNullSafe("Prime"), F.xxhash64(*tables["task_orders"].columns))
-    assembly.add(tasks.withColumn("task_tag", task_tag()), "req_nbr", schema.TASK, order=primes_first)
+    numbered_tasks = tasks.where(is_present("contract_number")).withColumn("task_tag", task_tag())
+    # These two tables have no row numbers, so a hash of the content breaks the remaining ties.
+    as_reported = F.struct("reported_at", F.xxhash64(*map(column, payments.columns)))
+    primes_first = F.struct(~F.col("prime_or_sub").eqNullSafe("Prime"), F.xxhash64(*map(column, tasks.columns)))
+    assembly.add_to_contract(transactions, "contract_number", schema.PAYMENT, as_reported)
+    assembly.add_to_contract(numbered_tasks, "contract_number", schema.TASK, primes_first)

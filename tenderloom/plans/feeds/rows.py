@@ -20,6 +20,7 @@ from tenderloom.operators.lookups import Lookups
 from tenderloom.operators.mapping import distinct_rows
 from tenderloom.operators.ordered import order_by_process
 from tenderloom.operators.skew import hot_keys
+from tenderloom.plans.feeds.columns import DIRECT_COLUMNS, LIMITED_COLUMNS, OUTLINE_COLUMNS, UNDEFINED_COLUMNS
 from tenderloom.plans.feeds.orders import (
     agreement_order_spans,
     earliest_quotes,
@@ -40,22 +41,6 @@ UNIT_CODES = {"M4": "USD", "NAR": "EA"}
 FANOUT_BANDS = (0, 100_000, 200_000, 250_000, 500_000, 1_000_000, 15_000_000, 100_000_000)
 MAX_FLAT_ROWS = 1_000_000
 
-_REQUISITION_COLUMNS = """req_nbr contract_key title status main_category award_criteria procurement_method
-    submission_method bureau_abbr bureau_name prequal_code prequal_value_1 prequal_value_2 po_date vendor_id""".split()
-UNDEFINED_COLUMNS = [*_REQUISITION_COLUMNS, "vendor_name"]
-_LIMITED_LINE_COLUMNS = """purchasing_doc item line_vendor_id order_total first_created last_delivery created_on
-    delivery_date quantity invoiced_value short_text unit_code unit_name material_group material_description
-    outline_agreement""".split()
-LIMITED_COLUMNS = _REQUISITION_COLUMNS + _LIMITED_LINE_COLUMNS
-DIRECT_COLUMNS = """purchasing_doc item outline_agreement vendor_id vendor_name main_category procurement_method
-    submission_method order_total first_created last_delivery created_on delivery_date quantity invoiced_value
-    short_text business_area bureau_name unit_code unit_name unit_scheme material_group material_description
-    payer_tag payee_tag""".split()
-OUTLINE_COLUMNS = """req_nbr contract_key title tender_status main_category award_criteria submission_method
-    bureau_name method_details contract_item valid_from valid_to milestone_codes contract_amount observation_key
-    amount_paid payment_tag certification_title order_doc order_item quantity first_created last_delivery unit_code
-    material_description task_number task_tag tenderer_id quote_number estimate_amount""".split()
-
 
 def of_feed(requisitions: DataFrame, feed: str) -> DataFrame:
     """The requisitions that were routed to one feed."""
@@ -163,6 +148,9 @@ def limited_feed(tables: Tables, columns: Sequence[str] = LIMITED_COLUMNS, dedup
         .withColumnRenamed("vendor_id", "line_vendor_id")
         .drop("procurement_method")
     )
+    if hot:
+        # An order that many requisitions name would otherwise multiply its repeated lines by all of them.
+        lines = _only(lines, {"contract_key", "order_unit", "material_group", *columns}).distinct()
     pairs = join_child(join_rollup(headers, totals, ["contract_key"], hot), lines, ["contract_key"], hot)
     return order_by_process(distinct_rows(with_item_details(pairs, lookups), columns), "req_nbr")
 
@@ -202,14 +190,27 @@ def outline_feed(
     Processes that the stored :func:`outline_fanout` marks as excluded are left out, and so are those in
     ``exclude``. The nested releases carry them all.
     """
-    lookups, po_lines = Lookups(tables["lookups"]), tables["po_lines"]
+    lookups = Lookups(tables["lookups"])
     methods = lookups.entries("method", code="po_type_code", description="method_details")
     candidates = exclude_keys(of_feed(tables["requisitions"], "outline"), "req_nbr", exclude)
     kept = join_rollup(candidates, fanout.select("req_nbr", "excluded"), ["req_nbr"]).where(~F.col("excluded"))
     parents = join_lookup(_requisition_rows(kept, lookups), methods, "po_type_code")
+    parents = _only(parents, {"row_id", "req_nbr", "contract_key", "status", "po_date", "amount", *columns})
+    flat = join_children_flat(parents, _described_children(tables, lookups, columns), "req_nbr")
+    return flat.withColumns(
+        {
+            "tender_status": status_as_of("status", F.least("po_date", "valid_from"), as_of),
+            "contract_amount": first_non_empty("amount", "original_amount"),
+            "payment_tag": payment_tag("paid_as"),
+            "task_tag": task_tag("tasked_as"),
+        }
+    ).select(*map(column, columns))
 
-    call_offs = po_lines.where(F.isnotnull("outline_agreement"))
-    spanned = join_rollup(call_offs, agreement_order_spans(po_lines), ["outline_agreement", "purchasing_doc"])
+
+def _described_children(tables: Tables, lookups: Lookups, columns: Sequence[str]) -> Children:
+    """The outline children with their lookups, cut down to ``columns`` and what the derived ones need."""
+    call_offs = tables["po_lines"].where(F.isnotnull("outline_agreement"))
+    spanned = join_rollup(call_offs, agreement_order_spans(call_offs), ["outline_agreement", "purchasing_doc"])
     described = {
         "contracts": tables["contracts"].withColumnRenamed("item", "contract_item"),
         "payments": with_payment_details(tables["payments"], lookups).withColumnRenamed("subcontractor_tag", "paid_as"),
@@ -220,20 +221,10 @@ def outline_feed(
         "quotes": tables["quotes"],
     }
     needed = {*columns, "valid_from", "original_amount", "vendor_type", "paid_as", "prime_or_sub", "tasked_as"}
-    children = {
+    return {
         kind: Child(_only(child.rows, {child.key, *needed}), child.key, child.parent_key)
         for kind, child in outline_children(described).items()
     }
-    parents = _only(parents, {"row_id", "req_nbr", "contract_key", "status", "po_date", "amount", *needed})
-    flat = join_children_flat(parents, children, "req_nbr")
-    return flat.withColumns(
-        {
-            "tender_status": status_as_of("status", F.least("po_date", "valid_from"), as_of),
-            "contract_amount": first_non_empty("amount", "original_amount"),
-            "payment_tag": payment_tag("paid_as"),
-            "task_tag": task_tag("tasked_as"),
-        }
-    ).select(*map(column, columns))
 
 
 def _only(df: DataFrame, names: Collection[str]) -> DataFrame:

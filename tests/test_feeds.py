@@ -13,11 +13,22 @@ from tenderloom.operators.lookups import Lookups
 from tenderloom.plans.feeds import figures, queries, rows, schema
 from tenderloom.plans.feeds.assembly import feed_to_releases
 from tenderloom.plans.feeds.publishing import FEED_TABLES, FeedJob, feed_publication, publish_feeds
+from tenderloom.plans.feeds.releases import limited_releases
 from tenderloom.plans.feeds.sql import LIMITED_FEED
 from tenderloom.schemas import MissingColumnsError, type_at
+from tenderloom.session import ROWS_PER_TASK_SETTING
 from tenderloom.sources.inputs import TableInput, TableSource
 from tenderloom.sources.tables import read_tables
-from tests.support import assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
+from tenderloom.storage import materialize
+from tests.support import (
+    assert_matches_sql,
+    file_contents,
+    frame,
+    physical_plan,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 DAY, MIDNIGHT = date(2024, 5, 6), "2024-05-06T00:00:00Z"
 REQUEST = {"bureau_abbr": "PK", "category": "Supplies", "status": "Posted", "vendor_id": "V1", "vendor_name": "One"}
@@ -268,6 +279,24 @@ def test_a_giant_process_is_profiled_and_nested_without_its_product(spark, town)
     assert max(map(max, sizes)) == 500
 
 
+def test_copies_of_a_line_are_not_multiplied_by_the_processes_that_share_it(spark, town):
+    """Joined before they are reduced, these rows would make two billion pairs."""
+
+    def copies(table, times, **cells):
+        return frame(spark, table, cells).withColumn("row_id", F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+    requests = copies("requisitions", 10_000, feed="limited", contract_key="L")
+    tables = {
+        "requisitions": materialize(requests.withColumn("req_nbr", F.col("row_id").cast("string")), "requisitions"),
+        "po_lines": materialize(copies("po_lines", 200_000, **LINE, purchasing_doc="L"), "po_lines"),
+        **read_tables(spark, town, "lookups"),
+    }
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        assert rows.limited_feed(tables).count() == 10_000
+        releases = limited_releases(tables, queries.EXAMPLE_SETTINGS)
+        assert rows_of(releases.groupBy("elements").count()) == [(4, 10_000)]
+
+
 def test_lookups_are_broadcast_only_while_they_are_small(spark, town, as_if_large):
     tables = read_tables(spark, town, "po_lines", "lookups")
     for limit, broadcast in ((10**6, True), (10, False)):
