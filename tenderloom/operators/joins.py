@@ -48,10 +48,16 @@ def join_matched(df: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKey
     return spread_join(df, wanted, on, "left_semi", left_hot=hot)
 
 
-def join_child(parent: DataFrame, child: DataFrame, on: Sequence[str], parent_hot: HotKeys | None = None) -> DataFrame:
+def join_child(
+    parent: DataFrame,
+    child: DataFrame,
+    on: Sequence[str],
+    parent_hot: HotKeys | None = None,
+    child_hot: HotKeys | None = None,
+) -> DataFrame:
     """Pair each parent with each of its children. A childless parent stays, with nulls."""
     parent_hot = hot_keys(parent, on) if parent_hot is None else parent_hot
-    child_hot = hot_keys(child.dropna(subset=list(on)), on)
+    child_hot = hot_keys(child.dropna(subset=list(on)), on) if child_hot is None else child_hot
     if not child_hot:
         return spread_join(parent, child, on, "left", left_hot=parent_hot)
     # An outer join cannot repeat its outer side, so the childless parents are found separately.

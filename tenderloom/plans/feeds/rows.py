@@ -15,7 +15,7 @@ from tenderloom.functions.codes import classify_by_set, tag_when
 from tenderloom.functions.identifiers import concat_key
 from tenderloom.functions.text import cast_to_text, column, first_non_empty
 from tenderloom.operators.children import Child, Children, join_children_flat, profile_fanout
-from tenderloom.operators.joins import join_child, join_lookup, join_rollup, join_translated_key
+from tenderloom.operators.joins import join_child, join_lookup, join_matched, join_rollup, join_translated_key
 from tenderloom.operators.lookups import Lookups
 from tenderloom.operators.mapping import distinct_rows
 from tenderloom.operators.ordered import order_by_process
@@ -140,18 +140,20 @@ def limited_feed(tables: Tables, columns: Sequence[str] = LIMITED_COLUMNS, dedup
         "first_created",
         "last_delivery",
     )
-    hot = hot_keys(limited, ["contract_key"])
-    headers = _only(_requisition_rows(limited, lookups), {"req_nbr", "contract_key", *columns}).distinct()
     lines = (
         tables["po_lines"]
+        .where(F.isnotnull("purchasing_doc"))
         .withColumn("contract_key", F.col("purchasing_doc"))
-        .withColumnRenamed("vendor_id", "line_vendor_id")
-        .drop("procurement_method")
+        .withColumnsRenamed({"vendor_id": "line_vendor_id", "vendor_name": "line_vendor_name"})
+        .drop("row_id", "procurement_method")
     )
-    if hot:
-        # An order that many requisitions name would otherwise multiply its repeated lines by all of them.
-        lines = _only(lines, {"contract_key", "order_unit", "material_group", *columns}).distinct()
-    pairs = join_child(join_rollup(headers, totals, ["contract_key"], hot), lines, ["contract_key"], hot)
+    key = ["contract_key"]
+    often_named, long_orders = hot_keys(limited, key), hot_keys(lines, key)
+
+    # Both sides lose their repeats before they are paired, or the repeats would be multiplied.
+    headers = _only(_requisition_rows(limited, lookups), {"req_nbr", *key, *columns}).distinct()
+    items = _only(join_matched(lines, limited, key, long_orders), {"order_unit", "material_group", *key, *columns})
+    pairs = join_child(join_rollup(headers, totals, key, often_named), items.distinct(), key, often_named, long_orders)
     return order_by_process(distinct_rows(with_item_details(pairs, lookups), columns), "req_nbr")
 
 
