@@ -12,10 +12,14 @@ from tenderloom.functions.aggregates import quotient
 from tenderloom.functions.parsing import midnight_text
 from tenderloom.schemas import TEXT, WHOLE, record
 from tenderloom.session import shuffle_partitions
+from tenderloom.storage import input_sizes
 
 ELEMENTS_PER_PLACE = 20
 """In :func:`package_by_weight`, a release takes one place in its package per this many elements."""
 
+# Every lane ends in a part-filled package, so each should get enough stored input to fill a few.
+_LANE_INPUT_BYTES = 256 * 1024
+
 
 def today() -> datetime.date:
     """The current date in UTC."""
@@ -77,10 +81,10 @@ def package_releases(releases: DataFrame, settings: PackageSettings, series: str
 def package_by_weight(releases: DataFrame, settings: PackageSettings) -> DataFrame:
     """Package releases that have no prescribed order and differ widely in their number of ``elements``.
 
-    Releases are dealt by ``id`` into one lane per shuffle partition and packed within their lane, which
-    takes a single shuffle. Large releases count for several, so package size is bounded in bytes too.
+    Releases are dealt by ``id`` into lanes, at most one per shuffle partition, and packed within their lane,
+    which takes a single shuffle. Large releases count for several, so package size is bounded in bytes too.
     """
-    lanes = shuffle_partitions(releases.sparkSession)
+    lanes = min(shuffle_partitions(releases.sparkSession), 1 + max(input_sizes(releases)) // _LANE_INPUT_BYTES)
     places = F.ceil(F.col("elements") / ELEMENTS_PER_PLACE)
     so_far = Window.partitionBy("lane").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
