@@ -146,35 +146,37 @@ def outline_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     """Releases for every outline process, with all of its firms, bids, agreements and their execution."""
     lookups = Lookups(tables["lookups"], first_only=True)
     requisitions = of_feed(tables["requisitions"], "outline").where(is_present("req_nbr"))
-    agreements = tables["contracts"].groupBy(F.col("purchasing_doc").alias("contract_key"))
-    terms = agreements.agg(
-        *_first_texts("status", "original_amount"),
-        F.min("valid_from").alias("start_date"),
-        F.max("valid_to").alias("end_date"),
-    )
-    awards = _awards(requisitions, terms)
-    started = awards.groupBy("req_nbr").agg(F.min("start_date").alias("start_date"))
-    processes = _processes(requisitions, lookups)
-    dated = processes.join(started, "req_nbr", "left").withColumn("started", F.least("po_date", "start_date"))
-    quote_hot = hot_keys(tables["quotes"], ["req_nbr"])
-    quotes = spread_join(
-        earliest_quotes(tables["quotes"]), requisitions.select("req_nbr").distinct(), ["req_nbr"], left_hot=quote_hot
-    )
+    agreements, processes = _agreements(requisitions, tables["contracts"]), _processes(requisitions, lookups)
+    first_starts = agreements.groupBy("req_nbr").agg(F.min("start_date").alias("start_date"))
+    dated = processes.join(first_starts, "req_nbr", "left").withColumn("started", F.least("po_date", "start_date"))
+    much_quoted = hot_keys(tables["quotes"], ["req_nbr"])
+    quotes = join_matched(earliest_quotes(tables["quotes"]), requisitions, ["req_nbr"], much_quoted)
     by_contract = [child for child in outline_children(tables).values() if child.parent_key == "contract_key"]
     links = ContractLinks(requisitions, [child.rows.select(child.key) for child in by_contract])
 
     assembly = ReleaseAssembly(lookups, settings, links)
+    # "started" is no release path. It is carried along only to settle the status after recoding.
     assembly.add(dated, "req_nbr", schema.REQUISITION | {"started": "started"})
-    assembly.add(processes, "req_nbr", dict(zip(schema.PARTY, ("buyer_id", "bureau_name", "buyer_roles"))))
-    assembly.add(process_parties(tables), "req_nbr", schema.PARTY)
+    assembly.add(processes, "req_nbr", schema.BUYER_PARTY)
+    assembly.add(process_parties(tables), "req_nbr", schema.FIRM_PARTY)
     assembly.add(quotes, "req_nbr", schema.QUOTE)
-    valued = awards.withColumn("contract_amount", plain_number(first_non_empty("amount", "original_amount")))
-    assembly.add(valued, "req_nbr", schema.AGREEMENT)
+    assembly.add(agreements, "req_nbr", schema.AGREEMENT)
     _add_contract_children(assembly, tables, lookups)
     status = status_as_of("tender/status", F.col("started"), settings.package.run_date)
     return assembly.releases({"tender/status": status})
 
 
+def _agreements(requisitions: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each process's outline agreements, with their terms taken over all of their items."""
+    terms = contracts.groupBy(F.col("purchasing_doc").alias("contract_key")).agg(
+        *_first_texts("status", "original_amount"),
+        F.min("valid_from").alias("start_date"),
+        F.max("valid_to").alias("end_date"),
+    )
+    amount = plain_number(first_non_empty("amount", "original_amount"))
+    return _awards(requisitions, terms).withColumn("contract_amount", amount)
+
+
 def _add_contract_children(assembly: ReleaseAssembly, tables: Tables, lookups: Lookups) -> None:
     """Add what hangs on a contract number: items, milestones, call-offs, payments and tasks."""
     contracts, lines, payments, tasks = (tables[name] for name in ("contracts", "po_lines", "payments", "task_orders"))
