@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tenderloom.functions.arrays import using
 from tenderloom.functions.text import ColumnOrName, column
-from tenderloom.operators.skew import suits_one_task
 from tenderloom.session import rows_per_task, shuffle_partitions
 from tenderloom.storage import materialize
 
@@ -137,7 +136,7 @@ def _flattened(value: Column, data_type: DataType) -> list[Column]:
 def _sample_cuts(positions: DataFrame) -> list[Row]:
     """Evenly spaced cuts in the groups that are longer than a block: the ``group`` and ``position`` as JSON."""
     spark = positions.sparkSession
-    if suits_one_task(positions) or (rows := positions.count()) <= rows_per_task(spark):
+    if (rows := positions.count()) <= rows_per_task(spark):
         return []
     partitions = min(math.ceil(rows / rows_per_task(spark)), shuffle_partitions(spark))
     sample_size = _SAMPLES_PER_BLOCK * min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)

@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 from tenderloom.functions.arrays import literal_array
 from tenderloom.functions.text import column
 from tenderloom.session import rows_per_task, shuffle_partitions
-from tenderloom.storage import input_sizes
 
 HotKeys = Mapping[int, int]
 """For each hot key's hash, the number of slices that its rows are cut into."""
 
-_STORED_BYTES_PER_ROW = 40
 _SAMPLED_ROWS_PER_TASK = 32
 _SLICES_PER_PARTITION = 4
 
 
-def suits_one_task(df: DataFrame) -> bool:
-    """Whether every input is so small that looking for skew would take longer than suffering it."""
-    return max(input_sizes(df)) <= _STORED_BYTES_PER_ROW * rows_per_task(df.sparkSession)
-
-
 def key_hash(keys: Sequence[str]) -> Column:
     """The hash by which :data:`HotKeys` names a key."""
     return F.xxhash64(*map(column, keys))
@@ -40,8 +33,6 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     A slice is what one task should take, or a quarter of an average shuffle partition if that is more.
     So however large the table, there are at most four hot keys per partition to collect.
     """
-    if suits_one_task(df):
-        return {}
     task_rows = rows_per_task(df.sparkSession)
     most_slices = _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
@@ -76,15 +67,15 @@ def spread_join(
         left_hot = hot_keys(left, on)
     salts = []
     if left_hot:
-        left, right = _salt(left, right, on, left_hot, "_left_slice")
+        left, right = salt(left, right, on, left_hot, "_left_slice")
         salts.append("_left_slice")
     if right_hot:
-        right, left = _salt(right, left, on, right_hot, "_right_slice")
+        right, left = salt(right, left, on, right_hot, "_right_slice")
         salts.append("_right_slice")
     return left.join(right, [*on, *salts], how).drop(*salts)
 
 
-def _salt(
+def salt(
     sliced: DataFrame, repeated: DataFrame, on: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each hot row of ``sliced`` in one slice, and its partners in ``repeated`` in all of them."""

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from tenderloom.session import build_session
+from tenderloom.session import build_session, session_settings
 from tests.mangling import mangle_tables
-from tests.support import AS_IF_LARGE, session_settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,9 @@ from tenderloom.operators.joins import join_child, join_matched
 from tenderloom.operators.ordered import OrderedGroups, earliest_per_key, row_ordinal
 from tenderloom.operators.pieces import collect_in_pieces
 from tenderloom.operators.skew import hot_keys, spread_join
-from tests.support import physical_plan, rows_of, session_settings
+from tenderloom.session import session_settings
+from tenderloom.storage import input_sizes, materialize
+from tests.support import physical_plan, rows_of
 
 ROWS = 600
 
@@ -44,6 +46,12 @@ def test_only_large_keys_are_hot(skewed, as_if_large):
     assert len(hot_keys(skewed, ["key"])) == 2
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    table = materialize(spark.range(20_000_000).select(F.lit("only").alias("key")), "one_key")
+    assert sum(input_sizes(table)) < 1_000_000
+    assert min(hot_keys(table, ["key"]).values()) >= 8
+
+
 def test_small_inputs_get_a_plain_join(skewed, sparse):
     assert "slice" not in physical_plan(spread_join(skewed, sparse, ["key"]))
 

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tenderloom.schemas import DAY, MONEY, TEXT, WHOLE, MissingColumnsError, record
+from tenderloom.session import session_settings
 from tenderloom.sources.databases import scan_database
 from tenderloom.sources.delimited import scan_csv_by_year, sink_csv_by_year
 from tenderloom.sources.geojson import describe_geometries, scan_geojson
@@ -21,7 +22,7 @@ from tenderloom.sources.tables import read_table
 from tenderloom.sources.workbooks import next_column, scan_workbooks
 from tenderloom.storage import exists, materialize, scratch_scope, shared_folder
 from tests.files import text_row, write_database, write_workbook
-from tests.support import file_contents, rows_of, session_settings, text_frame
+from tests.support import file_contents, rows_of, text_frame
 
 
 def test_csv_returns_every_character(spark, tmp_path):
