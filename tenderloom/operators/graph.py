@@ -4,37 +4,35 @@ import itertools
 import math
 from collections import defaultdict
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.operators.joins import join_matched, join_rollup, join_unmatched, stack
-from tenderloom.operators.skew import hot_keys
+from tenderloom.operators.skew import HotKeys, hot_keys, spread_join
 from tenderloom.session import rows_per_task, shuffle_partitions
-from tenderloom.storage import materialize
+from tenderloom.storage import Generations, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Group the nodes that undirected ``edges`` (text columns ``a`` and ``b``) connect.
+    """Group the nodes that undirected ``edges`` (columns ``a`` and ``b`` of one type) connect.
 
     Returns ``node`` and ``component``, which is some node of the group, for each node with an edge to
-    another. Each pass merges every node into its neighbour of lowest hash. That halves a chain and
-    collapses a hub at once, so the passes are logarithmic in number and shrink as they go. Contraction
-    stops when the remaining edges are counted to fit one task.
+    another. Each pass merges every node into the node of lowest hash within two steps. That collapses a
+    hub at once and cuts a chain to a third, so the passes are logarithmic in number and shrink as they go.
     """
-    limit = rows_per_task(edges.sparkSession)
-    remaining, merges = materialize(_simple(edges), "edges"), []
-    while not merges or remaining.count() > limit:
-        merged = materialize(_lowest_neighbours(remaining, seed=len(merges)), "merges")
-        merges.append(merged)
-        hot = {end: hot_keys(remaining, [end]) for end in ("a", "b")}
-        for end in hot:
-            moved = join_rollup(remaining, merged.toDF(end, "component"), [end], hot[end])
+    graphs = Generations("edges")
+    remaining, merges = graphs.advance(_simple(edges)), []
+    while not merges or not remaining.isEmpty():
+        arcs = remaining.union(remaining.select("b", "a"))
+        hubs = hot_keys(arcs, ["a"])
+        merges.append(merged := materialize(_lowest_nearby(arcs, hubs, seed=len(merges)), "merges"))
+        for end in ("a", "b"):
+            moved = join_rollup(remaining, merged.toDF(end, "component"), [end], hubs)
             remaining = moved.withColumn(end, F.col("component")).drop("component")
-        remaining = materialize(_simple(remaining), "edges")
+        remaining = graphs.advance(_simple(remaining))
 
-    components = remaining.groupBy().applyInPandas(_label_remainder, "node string, component string")
+    components = merges.pop()
     for merged in reversed(merges):
         resolved = join_rollup(merged, components.toDF("component", "root"), ["component"])
         components = resolved.select("node", F.coalesce("root", "component").alias("component"))
@@ -46,21 +44,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(arcs: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     lower_end = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
-
-
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    """Components of a small graph: hook each edge's higher root under its lower one, flatten, repeat."""
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    ends, root = codes.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    offers = arcs.groupBy("b").agg(F.min(lower_end).alias("offer"))
+    offered = spread_join(arcs, offers, ["b"], left_hot=hubs)
+    return offered.groupBy(F.col("a").alias("node")).agg(F.min("offer")["id"].alias("component"))
 
 
 def nearest_sources(links: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders that every executor can reach, and intermediate tables kept in them."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,8 +9,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderloom.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ONE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
@@ -30,6 +36,12 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -58,11 +70,11 @@ def input_sizes(df: DataFrame) -> list[int]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a one-process session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not _ONE_PROCESS_MASTER.fullmatch(spark.sparkContext.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="tenderloom-")
     spark.conf.set(CHECKPOINT_SETTING, folder)
@@ -115,3 +127,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     jobs, and gives later passes column pruning and a true size to plan joins by.
     """
     return store(df, scratch_path(df.sparkSession, label))
+
+
+class Generations:
+    """The successive states of an iterative job, of which only the newest takes up disk."""
+
+    def __init__(self, label: str):
+        self._label, self._path = label, None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, then free the shuffles behind ``df`` and the table of the previous call."""
+        spark, previous = df.sparkSession, self._path
+        self._path = scratch_path(spark, self._label)
+        with session_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+            stored = store(df, self._path)
+        if previous:
+            file_system, location = _locate(spark, previous)
+            file_system.delete(location, True)
+        return stored
