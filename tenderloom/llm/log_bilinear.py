@@ -20,13 +20,17 @@ _IMPOSSIBLE = -1e30
 class Architecture:
     """The shape of a model, which tells ``branching ** 2`` units apart, and how it learns."""
 
-    branching: int = 64
+    branching: int = 32
     dimensions: int = 16
     context: int = 3
-    noise_samples: int = 8
+    noise_samples: int = 4
     learning_rate: float = 0.1
     seed: int = 0
 
+    def __post_init__(self):
+        if self.dimensions % 2:
+            raise ValueError("The number of dimensions must be even")
+
     @property
     def units(self) -> int:
         """The number of units, which as a unit number stands for the void before a text."""
@@ -47,11 +51,13 @@ class _Bundles(NamedTuple):
     """Both choices of some tokens, in equal bundles that each belong to one node, for batched matrix products.
 
     Node 0 chooses the class, and node ``c + 1`` the member of class ``c``. Padding has a token past the last.
+    Counted through all bundles, token ``t`` chooses its class in cell ``t`` and its member in ``member_cells[t]``.
     """
 
     nodes: np.ndarray
     tokens: np.ndarray
     choices: np.ndarray
+    member_cells: np.ndarray
 
 
 class LogBilinear:
@@ -74,13 +80,13 @@ class LogBilinear:
         outputs = self._outputs.reshape(-1, self._shape.branching, self._shape.dimensions)
         logs = np.empty(bundles.tokens.shape, np.float32)
         for start in range(0, len(logs), _BUNDLES_AT_ONCE):
-            nodes, tokens, choices = (part[start : start + _BUNDLES_AT_ONCE] for part in bundles)
+            nodes, tokens, choices = (part[start : start + _BUNDLES_AT_ONCE] for part in bundles[:3])
             scores = outputs[nodes] @ predicted.take(tokens, axis=0).transpose(0, 2, 1)
             scores += self._log_priors[nodes, :, None]
             scores -= scores.max(axis=1, keepdims=True)
             chosen = np.take_along_axis(scores, choices[:, None], axis=1)[:, 0]
             logs[start : start + _BUNDLES_AT_ONCE] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return np.bincount(bundles.tokens.ravel(), logs.ravel(), len(units) + 1)[:-1]
+        return logs.ravel()[: len(units)] + logs.ravel()[bundles.member_cells]
 
     def learn(self, contexts: np.ndarray, units: np.ndarray, chance: np.random.Generator) -> None:
         """Take one AdaGrad step towards telling each true choice from the noise that its bundle shares."""
@@ -96,8 +102,8 @@ class LogBilinear:
         noise_errors = -self._seems_true(predicted @ noise_vectors.transpose(0, 2, 1))
         for_outputs = _sum_rows(true_rows, true_errors * predicted, len(self._outputs))
         for_outputs += _sum_rows(noise_rows, noise_errors.transpose(0, 2, 1) @ predicted, len(self._outputs))
-        errors = true_errors * true_vectors + noise_errors @ noise_vectors
-        errors = _sum_rows(bundles.tokens, errors, len(units) + 1)[:-1]
+        errors = (true_errors * true_vectors + noise_errors @ noise_vectors).reshape(-1, shape.dimensions)
+        errors = errors[: len(units)] + errors.take(bundles.member_cells, axis=0)
         for_inputs = _sum_rows(contexts.T, errors * self._positions[:, None], len(self._inputs))
 
         gradient = np.vstack([for_inputs, np.einsum("ptd,td->pd", embedded, errors), for_outputs])
@@ -118,16 +124,20 @@ class LogBilinear:
         by_class = np.argsort(classes.astype(np.int16), kind="stable")
         counts = np.append(len(units), np.bincount(classes, minlength=self._shape.branching))
         bundle_bounds = bounds_of(-(-counts // size))
-        cells = np.repeat(bundle_bounds[:-1] * size, counts) + ranks_within(bounds_of(counts))
-        tokens, choices = np.full(bundle_bounds[-1] * size, len(units)), np.zeros(bundle_bounds[-1] * size, np.int64)
-        tokens[cells] = np.append(np.arange(len(units)), by_class)
-        choices[cells] = np.append(classes, members[by_class])
-        return _Bundles(owners_of(bundle_bounds), tokens.reshape(-1, size), choices.reshape(-1, size))
+        cells, member_cells = bundle_bounds[-1] * size, np.empty(len(units), np.int64)
+        member_cells[by_class] = np.repeat(bundle_bounds[1:-1] * size, counts[1:]) + ranks_within(bounds_of(counts[1:]))
+        tokens, choices = np.full(cells, len(units)), np.zeros(cells, np.int64)
+        tokens[: len(units)] = tokens[member_cells] = np.arange(len(units))
+        choices[: len(units)], choices[member_cells] = classes, members
+        return _Bundles(owners_of(bundle_bounds), tokens.reshape(-1, size), choices.reshape(-1, size), member_cells)
 
 
 def _sum_rows(rows: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
-    """A matrix of ``size`` rows, each the sum of the vectors that ``rows`` assigns to it."""
-    width = vectors.shape[-1]
-    sums = np.zeros(size * width, np.float32)
-    np.add.at(sums, (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), vectors.ravel())
-    return sums.reshape(size, width)
+    """A matrix of ``size`` rows, each the sum of the vectors that ``rows`` assigns to it.
+
+    Scattering costs by the element, so neighbouring numbers are added as one complex number.
+    """
+    pairs = vectors.shape[-1] // 2
+    sums = np.zeros(size * pairs, np.complex64)
+    np.add.at(sums, (rows.reshape(-1, 1) * pairs + np.arange(pairs)).ravel(), vectors.ravel().view(np.complex64))
+    return sums.view(np.float32).reshape(size, -1)
