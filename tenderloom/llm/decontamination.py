@@ -110,7 +110,8 @@ def flag_contaminated(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     figures = {"n_overlaps": F.count("*"), "matched_words": F.sum("matched_words")}
     overlaps = find_overlaps(rows, benchmark, rule).groupBy("doc_id")
     found = overlaps.agg(*[figure.alias(name) for name, figure in figures.items()])
-    flagged = documents(rows).select("doc_id").join(found, "doc_id", "left").fillna(0, list(figures))
+    ids = rows.select(F.col("doc_id").cast("long")).dropna().distinct()
+    flagged = ids.join(found, "doc_id", "left").fillna(0, list(figures))
     return flagged.select("doc_id", (F.col("n_overlaps") > 0).alias("contaminated"), *figures)
 
 

@@ -70,12 +70,6 @@ class Words:
         """A 64-bit hash of each word."""
         return hash_ranges(self.data, self.starts, self.ends)
 
-    def strings(self) -> pa.Array:
-        """The words as an Arrow array."""
-        content = np.frombuffer(self.data, np.uint8)[self.in_word]
-        offsets = bounds_of(self.ends - self.starts)
-        return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(offsets), pa.py_buffer(content))
-
     def window_starts(self, length: int) -> np.ndarray:
         """The words that begin a window of ``length`` words within one text."""
         last_owners = self.owners[length - 1 :]
