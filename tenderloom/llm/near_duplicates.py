@@ -87,9 +87,10 @@ def near_duplicate_classes(
     vectors = steps.advance(tally.receive(answers, partial(_vectors, rule=rule, corpus_size=corpus_size), _VECTORS))
 
     digest = ["digest", "second_digest"]
-    firsts = vectors.groupBy(*digest).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    firsts = vectors.groupBy(*digest).agg(F.min("doc_id").alias("node"))
     copies = materialize(join_rollup(vectors.select("doc_id", *digest), firsts, digest).drop(*digest), "copies")
-    originals = vectors.drop(*digest).join(copies.where(F.col("doc_id") == F.col("node")), "doc_id")
+    first_vector = F.min_by(F.struct(*vectors.drop(*digest).columns), "doc_id").alias("vector")
+    originals = vectors.groupBy(*digest).agg(first_vector, F.count("*").alias("copies")).select("vector.*", "copies")
     sketches = steps.advance(originals.mapInArrow(lambda batches: _sketches(batches, rule, corpus_size), _SKETCHES))
 
     components = materialize(connected_components(_links(sketches, rule.threshold, tile_elements)), "components")

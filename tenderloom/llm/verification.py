@@ -42,7 +42,8 @@ def verified_links(entries: DataFrame, sketches: DataFrame, threshold: float, ti
         .withColumn("tile", F.explode(F.when(probe, F.array_union(as_entry, as_probe)).otherwise(as_entry)))
         .select("group", "tile", "doc_id", "label", (probe & (F.expr("tile div width") == own_row)).alias("probe"))
     )
-    tiles = placed.join(sketches.drop("bands"), "doc_id").groupBy("group", "tile")
+    # Hashing the narrow side spares the wide one a sort.
+    tiles = placed.hint("shuffle_hash").join(sketches.drop("bands"), "doc_id").groupBy("group", "tile")
     return tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "a long, own_share double, b long")
 
 
