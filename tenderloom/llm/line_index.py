@@ -78,7 +78,7 @@ class LineIndex:
         """
         docs = documents(rows)
         lines = materialize(self._lines(docs), "lines")
-        foreign = self._shared(lines).where(F.col("doc_id") != F.col("owner")) if self._log.current() else lines.limit(0)
+        foreign = self._foreign(lines) if self._log.current() else lines.limit(0)
         dropped = foreign.groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("dropped"))
 
         def without_dropped(parts: Column) -> Column:
@@ -103,14 +103,14 @@ class LineIndex:
     def _newest(self, table: str, keys: list[str]) -> DataFrame:
         return latest_per_key(self._log.read(table), keys, [BATCH]).drop(BATCH)
 
-    def _shared(self, lines: DataFrame) -> DataFrame:
-        """The lines whose key is shared, with its ``owner``. A crowded shard is probed in several slices."""
+    def _foreign(self, lines: DataFrame) -> DataFrame:
+        """The shared lines that another document owns. A crowded shard is probed in several slices."""
         sharded, filters = self._sharded(lines), self._newest("filters", ["shard"])
         sides = salt(sharded, filters, ["shard"], hot_keys(sharded, ["shard"]), "slice")
         probes, filters = (side.groupBy("shard", "slice") for side in sides)
         likely = probes.cogroup(filters).applyInArrow(_probe, _LINES)
         counts = self._newest("counts", _KEY).where(F.col("holders") >= 2)
-        return spread_join(likely, counts, _KEY, left_hot=hot_keys(lines, _KEY))
+        return spread_join(likely, counts, _KEY, left_hot=hot_keys(lines, _KEY)).where("doc_id != owner")
 
     def _change(self, leaving: DataFrame, arriving: DataFrame) -> None:
         arriving = arriving.select("doc_id", *_KEY, F.lit(1).alias("change"))

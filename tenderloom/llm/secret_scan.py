@@ -86,7 +86,8 @@ def label_samples(rows: DataFrame, max_documents: int = 2_000) -> DataFrame:
     sample: its digest in one of the alphabets that keys are written in.
     """
     docs = documents(rows)
-    runs = docs.join(sample_by_id(docs.select("doc_id"), max_documents), "doc_id").select(_runs("text", _SHORTEST_SAMPLE))
+    chosen = sample_by_id(docs.select("doc_id"), max_documents)
+    runs = docs.join(chosen, "doc_id").select(_runs("text", _SHORTEST_SAMPLE))
     ordinary = runs.where(F.regexp_count("run", F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")) <= 1).distinct()
     base64 = F.rtrim(F.base64(F.unhex(F.md5("run"))), F.lit("="))
     style = F.pmod(F.hash("run"), F.lit(4))

@@ -45,7 +45,8 @@ QUALITY_MEASURES = rf"""
         FROM ({_LINES}) WHERE regexp_matches(line, '[^ \t-\r]') GROUP BY doc_id
     ),
     repeats AS (
-        SELECT doc_id, count(*) FILTER (covered) AS repeats FROM ({_covered_words(5, "doc_id, content")}) GROUP BY doc_id
+        SELECT doc_id, count(*) FILTER (covered) AS repeats
+        FROM ({_covered_words(5, "doc_id, content")}) GROUP BY doc_id
     )
     SELECT doc_id, len({_WORDS}) AS n_words,
            length(regexp_replace(coalesce(text, ''), '[ \t-\r]', '', 'g')) AS word_chars,
