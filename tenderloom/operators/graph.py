@@ -1,18 +1,14 @@
 """Connected components and distances from a set of sources, for graphs of any size and depth."""
 
-import itertools
-import math
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.operators.joins import join_matched, join_rollup, join_unmatched, stack
+from tenderloom.operators.joins import join_rollup, join_unmatched, stack
 from tenderloom.operators.skew import HotKeys, hot_keys, spread_join
-from tenderloom.session import rows_per_task, shuffle_partitions
 from tenderloom.storage import Generations, materialize
 
+_LONGEST_WAY = 2**31 - 1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Group the nodes that undirected ``edges`` (columns ``a`` and ``b`` of one type) connect.
@@ -57,53 +53,33 @@ def nearest_sources(links: DataFrame) -> DataFrame:
     ``links`` has the text columns ``graph``, ``parent`` and ``node``; a null parent marks ``node`` as a
     source. Returns ``graph``, ``node``, ``distance`` and ``source``, the smallest one on ties.
 
-    Graphs that are counted to fit one task are searched in place, many per task, whatever their depth.
-    Larger ones advance by joins, one level per pass, and shed the links they have used until they fit too.
+    Each pass settles the nodes that no shorter way can reach, and hands their distances on. A link from a
+    node with only one way in takes over that way, so chains of any depth halve with every pass.
     """
-    limit = rows_per_task(links.sparkSession)
-    unexplored = links.select("graph", "parent", "node", F.when(F.isnull("parent"), F.col("node")).alias("source"))
-    found = []
-    for distance in itertools.count():
-        distinct = unexplored.groupBy("graph", "parent", "node").agg(F.min("source").alias("source"))
-        links = materialize(distinct, "links")
-        sizes = links.groupBy("graph").agg(F.count("*").alias("links"), F.count("source").alias("frontier"))
-        total, largest = sizes.agg(F.sum("links"), F.max("links")).fillna(0).first()
-        large = sizes.where(F.col("links") > limit)
-        small = links if largest <= limit else join_unmatched(links, large, ["graph"])
-        found.append(_search_in_place(small, math.ceil(total / limit), distance))
-        if largest <= limit:
-            return stack(found)
-
-        growing = materialize(join_matched(links, large.where(F.col("frontier") > 0), ["graph"]), "large_graphs")
-        frontier = growing.where(F.isnull("parent")).drop("parent")
-        found.append(frontier.withColumn("distance", F.lit(distance)))
-        unexplored = _advance(growing.where(F.isnotnull("parent")).drop("source"), frontier)
-
-
-def _advance(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Drop the edges into the frontier, and turn those out of it into the next frontier."""
-    onward = join_unmatched(edges, frontier, ["graph", "node"])
-    hubs = hot_keys(edges, ["graph", "parent"])
-    offered = join_rollup(onward, frontier.withColumnRenamed("node", "parent"), ["graph", "parent"], hubs)
-    return offered.withColumn("parent", F.when(F.isnull("source"), F.col("parent")))
-
-
-def _search_in_place(links: DataFrame, batches: int, distance_so_far: int) -> DataFrame:
-    batch = F.pmod(F.xxhash64("graph"), F.lit(max(batches, shuffle_partitions(links.sparkSession))))
-    batched = links.withColumn("batch", batch).groupBy("batch")
-    found = batched.applyInPandas(_search, "graph string, node string, distance int, source string")
-    return found.withColumn("distance", F.col("distance") + distance_so_far)
-
-
-def _search(links: pd.DataFrame) -> pd.DataFrame:
-    children, frontier, reached = defaultdict(list), {}, {}
-    for graph, parent, node, source in zip(links["graph"], links["parent"], links["node"], links["source"]):
-        if isinstance(parent, str):
-            children[graph, parent].append((graph, node))
-        else:
-            frontier[graph, node] = (0, source)
-    while frontier:
-        reached |= frontier
-        offers = [(child, (steps + 1, source)) for key, (steps, source) in frontier.items() for child in children[key]]
-        frontier = {child: offer for child, offer in sorted(offers, reverse=True) if child not in reached}
-    return pd.DataFrame([key + way for key, way in reached.items()], columns=["graph", "node", "distance", "source"])
+    node, parent, distance = ["graph", "node"], F.col("parent"), F.col("distance")
+    source = F.when(parent.isNull(), F.col("node"))
+    ways = links.withColumns({"distance": parent.isNotNull().cast("long"), "source": source})
+    found, passes = [ways.limit(0)], Generations("ways")
+    while True:
+        useful = ways.where(~parent.eqNullSafe(F.col("node")) & (distance <= _LONGEST_WAY)).groupBy(*node, "parent")
+        shortest = useful.agg(F.min(F.struct("distance", "source")).alias("way"))
+        ways = passes.advance(shortest.select(*node, "parent", "way.*"))
+        (nearest,) = ways.where(parent.isNull()).agg(F.min("distance")).first()
+        if nearest is None:
+            return stack(found).select(*node, distance.cast("int"), "source")
+
+        choices = ways.groupBy(*node).agg(
+            F.min(F.struct("parent", "distance", "source")).alias("way"),
+            ((F.count("*") == 1) | (F.count("parent") == 0)).alias("is_certain"),
+        )
+        is_nearest = F.isnull("way.parent") & (F.col("way.distance") == nearest)
+        known = materialize(choices.where(F.col("is_certain") | is_nearest).select(*node, "way.*"), "known_ways")
+        found.append(known.where(parent.isNull()))
+
+        above, hubs = known.toDF("graph", "parent", "above", "further", "via"), hot_keys(ways, ["graph", "parent"])
+        ways = join_rollup(join_unmatched(ways, found[-1], node), above, ["graph", "parent"], hubs).select(
+            *node,
+            F.when(F.isnull("further"), parent).otherwise(F.col("above")).alias("parent"),
+            (distance + F.coalesce("further", F.lit(0))).alias("distance"),
+            F.coalesce("via", "source").alias("source"),
+        )

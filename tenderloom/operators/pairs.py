@@ -77,23 +77,30 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     thirds instead, of which two edits leave one intact (Li, Deng, Wang and Feng, 2011).
     """
     length = F.length("text")
+    left, right = (materialize(side.withColumn("name", F.xxhash64("text")), "texts") for side in (left, right))
     left_signed = _signed(
-        "left_text",
+        "left_name",
         _deletions(left.where(length <= LONG_TEXT + MAX_EDITS)),
         _thirds(left.where(length > LONG_TEXT - MAX_EDITS), slack=MAX_EDITS),
     )
     right_signed = _signed(
-        "right_text",
+        "right_name",
         _deletions(right.where(length <= LONG_TEXT)),
         _thirds(right.where(length > LONG_TEXT), slack=0),
     )
-    candidates = left_signed.join(right_signed.hint("merge"), "signature").drop("signature").distinct()
-    measured = candidates.withColumn("distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
-    return measured.where(F.col("distance") >= 0)
+    met = spread_join(left_signed, right_signed, ["signature"], right_hot=hot_keys(right_signed, ["signature"]))
+    pairs = candidates = materialize(met.drop("signature").distinct(), "candidate_texts")
+    for side, texts in (("left", left), ("right", right)):
+        name = f"{side}_name"
+        spelled = texts.select("name", "text").toDF(name, f"{side}_text")
+        pairs = spread_join(pairs, spelled, [name], left_hot=hot_keys(candidates, [name]))
+    distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("distance")
+    return pairs.select("left_text", "right_text", distance).where(F.col("distance") >= 0)
 
 
 def _signed(name: str, *parts: DataFrame) -> DataFrame:
-    return stack(parts).withColumnRenamed("text", name)
+    """Each text's distinct signatures, beside its hash instead of itself."""
+    return materialize(stack(parts).distinct().withColumnRenamed("name", name), "signatures")
 
 
 def _without(text: str, place: str) -> Column:
@@ -102,10 +109,10 @@ def _without(text: str, place: str) -> Column:
 
 
 def _deletions(texts: DataFrame) -> DataFrame:
-    once = texts.select("text", F.explode(F.sequence(F.lit(1), F.length("text") + 1)).alias("first"))
+    once = texts.withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
     once = once.withColumn("shorter", _without("text", "first"))
     twice = once.withColumn("second", F.explode(F.sequence("first", F.length("shorter") + 1)))
-    return twice.select("text", F.xxhash64(_without("shorter", "second")).alias("signature"))
+    return twice.select("name", F.xxhash64(_without("shorter", "second")).alias("signature"))
 
 
 def _thirds(texts: DataFrame, slack: int) -> DataFrame:
@@ -116,4 +123,4 @@ def _thirds(texts: DataFrame, slack: int) -> DataFrame:
     start, end = quotient(F.col("third") * length, 3), quotient((F.col("third") + 1) * length, 3)
     part = F.col("text").substr((start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
     signature = F.xxhash64(length, "third", part).alias("signature")
-    return varied.where(start + F.col("shift") >= 0).select("text", signature)
+    return varied.where(start + F.col("shift") >= 0).select("name", signature)

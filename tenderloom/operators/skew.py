@@ -37,8 +37,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     most_slices = _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     counts = df.select(key_hash(keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
-    large = counts.where(F.col("count") > fraction * task_rows).orderBy(F.desc("count"), "key")
-    sampled = dict(large.limit(most_slices + 1).collect())
+    large = counts.where(F.col("count") > fraction * task_rows).coalesce(math.ceil(fraction * most_slices))
+    sampled = dict(large.orderBy(F.desc("count"), "key").limit(most_slices + 1).collect())
     slice_size = max(fraction * task_rows, sampled.pop(None, 0) / most_slices)
     return {key: math.ceil(count / slice_size) for key, count in sampled.items() if count > slice_size}
 

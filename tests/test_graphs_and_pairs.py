@@ -40,7 +40,7 @@ def test_small_and_large_graphs_are_searched_alike(spark, as_if_large):
     assert rows_of(nearest_sources(text_frame(spark, ["graph", "parent", "node"], *rows))) == sorted(expected)
 
 
-def test_a_deep_graph_takes_one_pass(spark):
+def test_a_deep_chain_is_searched_by_doubling(spark):
     links = [("g", str(n - 1) if n else None, str(n)) for n in range(500)]
     found = nearest_sources(text_frame(spark, ["graph", "parent", "node"], *links))
     assert rows_of(found, "distance", "node") == [(n, str(n)) for n in range(500)]
