@@ -1,6 +1,7 @@
 """Monthly readings, which arrive wide, late and corrected, to one value per district, month and indicator."""
 
 from collections.abc import Collection, Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tenderloom.operators.joins import join_rollup
 from tenderloom.operators.mapping import long_form
 from tenderloom.plans.indicators.catalog import DEFAULT_ALLOWLIST, select_indicators
 from tenderloom.plans.regions.tree import RegionSettings, district_codes
-from tenderloom.schemas import FLAG, REAL, TEXT, WHOLE, record
+from tenderloom.schemas import REAL, TEXT, WHOLE, record
+from tenderloom.session import side_by_side
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import TABLE_SCHEMAS
 from tenderloom.storage import next_run_path
@@ -20,11 +22,7 @@ from tenderloom.storage import next_run_path
 DISTRICT_MONTH = ("region_code", "time_period")
 VALUE_KEY = (*DISTRICT_MONTH, "slug")
 
-_KEY_TYPES = dict.fromkeys(VALUE_KEY, TEXT)
-_DELIVERY = record(**_KEY_TYPES, row_id=WHOLE, reading=REAL)
-_REVISED_VALUE = record(
-    **_KEY_TYPES, reading=REAL, first_reading=REAL, last_row_id=WHOLE, deliveries=WHOLE, revised=FLAG
-)
+_DELIVERY = record(**dict.fromkeys(VALUE_KEY, TEXT), row_id=WHOLE, reading=REAL)
 
 
 class ReadingRules:
@@ -46,15 +44,15 @@ class ReadingRules:
         listed = select_indicators(catalog, allowlist).where(F.col("slug").isin(offered)).select("slug")
         selected = {slug for (slug,) in listed.collect()}
         self.slugs = [name for name in offered if name in selected]
-        self._districts = district_codes(features, regions or RegionSettings())
+        self.districts = district_codes(features, regions or RegionSettings())
 
     def in_known_districts(self, rows: DataFrame) -> DataFrame:
         """The rows of known districts. Meant for aggregated rows, of which no district has many."""
-        return rows.join(self._districts, "region_code", "left_semi")
+        return rows.join(self.districts, "region_code", "left_semi")
 
     def with_rejection(self, readings: DataFrame) -> DataFrame:
         """Add the ``reason`` why a row is not accepted; null if it is."""
-        matched = join_rollup(readings, self._districts.withColumn("known", F.lit(True)), ["region_code"])
+        matched = join_rollup(readings, self.districts.withColumn("known", F.lit(True)), ["region_code"])
         reason = F.when(F.isnull("known"), "unknown_region").when(period_start("time_period").isNull(), "bad_period")
         return matched.select(*map(column, readings.columns), reason.alias("reason"))
 
@@ -91,42 +89,46 @@ def load_observations(readings: DataFrame, rules: ReadingRules) -> DataFrame:
     return values.select(*VALUE_KEY, period_start("time_period").alias("period_start"), "reading")
 
 
+def _set_aside(readings: DataFrame, rules: ReadingRules, folder: str) -> None:
+    rules.rejected(readings).write.parquet(next_run_path(readings.sparkSession, f"{folder}/rejected_readings"))
+
+
 def import_values(readings: DataFrame, rules: ReadingRules, folder: str) -> DataFrame:
-    """Store the readings' months in ``folder``, replacing those months, and return the stored values."""
-    spark, observations = readings.sparkSession, load_observations(readings, rules)
-    rules.rejected(readings).write.parquet(next_run_path(spark, f"{folder}/rejected_readings"))
-    table = StoredTable(spark, f"{folder}/values", observations.schema, VALUE_KEY, "time_period")
-    table.replace(observations)
+    """Merge the readings into ``folder`` value by value, and return all that is stored. A later import wins."""
+    observations = load_observations(readings, rules)
+    table = StoredTable(readings.sparkSession, f"{folder}/values", observations.schema, VALUE_KEY, "time_period")
+    steps = [lambda: _set_aside(readings, rules, folder), lambda: table.upsert(observations)]
+    side_by_side(readings.sparkSession, call, steps)
     return table.read()
 
 
 class RevisedValues:
     """A folder that takes batches of late and corrected readings, in any order, and tracks revisions.
 
-    ``deliveries`` keeps every value received under its ``row_id``, so a replay adds nothing. The months
-    that a batch touches are then worked out again from it; other months are not read or written.
+    ``deliveries`` keeps every value received under its ``row_id``, so a replay adds nothing, and a load neither
+    reads nor changes what is stored. Rows that are not accepted go to ``rejected_readings``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ReadingRules):
-        self._rules = rules
-        self._deliveries = StoredTable(spark, f"{folder}/deliveries", _DELIVERY, ["row_id", "slug"], "time_period")
-        self._values = StoredTable(spark, f"{folder}/revised_values", _REVISED_VALUE, VALUE_KEY, "time_period")
+        self._folder, self._rules = folder, rules
+        self._deliveries = StoredTable(spark, f"{folder}/deliveries", _DELIVERY, [*VALUE_KEY, "row_id"], "time_period")
 
     def load(self, batch: DataFrame) -> None:
-        """Merge a batch of wide readings. If this stops midway, loading the batch again completes it."""
+        """Merge a batch of wide readings."""
+        _set_aside(batch, self._rules, self._folder)
         accepted = self._rules.with_rejection(batch).where(F.isnull("reason"))
-        delivered = self._rules.values(accepted, [*DISTRICT_MONTH, "row_id"])
-        months = self._deliveries.upsert(delivered, merge=lambda rows: rows.distinct())
-        if months:
-            history = self._deliveries.read(months).groupBy(*VALUE_KEY)
-            values = history.agg(
+        self._deliveries.upsert(self._rules.values(accepted, [*DISTRICT_MONTH, "row_id"]))
+
+    def read(self) -> DataFrame:
+        """Each value as last and first delivered."""
+        values = (
+            self._deliveries.read()
+            .groupBy(*VALUE_KEY)
+            .agg(
                 F.max_by("reading", "row_id").alias("reading"),
                 F.min_by("reading", "row_id").alias("first_reading"),
                 F.max("row_id").alias("last_row_id"),
                 F.count("*").alias("deliveries"),
             )
-            self._values.replace(values.withColumn("revised", F.col("reading") != F.col("first_reading")))
-
-    def read(self) -> DataFrame:
-        """The stored values."""
-        return self._values.read()
+        )
+        return values.withColumn("revised", F.col("reading") != F.col("first_reading"))

@@ -1,12 +1,14 @@
 """The current version of each notice row, across worksheet exports that overlap and correct each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderloom.operators.ordered import latest_per_key
 from tenderloom.plans.notices.cells import with_facts
-from tenderloom.schemas import TEXT, WHOLE, record
+from tenderloom.schemas import TEXT, WHOLE
 from tenderloom.session import side_by_side
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import ROW_POSITION
@@ -14,7 +16,6 @@ from tenderloom.sources.tables import ROW_POSITION
 NOTICE_KEY = ("publication_id", "lot_id", "supplier_key")
 
 _DELIVERY_KEY = (*NOTICE_KEY, "source_file")
-_DELIVERY = record(**dict.fromkeys(_DELIVERY_KEY, TEXT), rows=WHOLE)
 
 
 def current_rows(notices: DataFrame) -> DataFrame:
@@ -25,41 +26,35 @@ def current_rows(notices: DataFrame) -> DataFrame:
 class NoticeStore:
     """A folder that keeps :func:`current_rows` up to date as batches of whole exports arrive.
 
-    ``current`` has all cells of each winning row and its number of ``versions``. Those are summed from
-    ``deliveries``, the row count per key and file, which a file that is loaded again does not change.
-    Every step gives the same result when repeated, so a load that stopped is finished by running it again.
+    ``deliveries`` has, per key and export, all cells of the last row and the number of rows. A load reads nothing
+    that is stored, and a file that is loaded again only restates its own rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, export_schema: StructType):
         stored_schema = StructType(list(export_schema)).add("supplier_key", TEXT).add("versions", WHOLE)
-        self._current = StoredTable(spark, f"{folder}/current", stored_schema, NOTICE_KEY)
-        self._deliveries = StoredTable(spark, f"{folder}/deliveries", _DELIVERY, _DELIVERY_KEY)
+        self._deliveries = StoredTable(spark, f"{folder}/deliveries", stored_schema, _DELIVERY_KEY)
         self._quarantine = StoredTable(spark, f"{folder}/quarantine", export_schema, ROW_POSITION)
 
     def load(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update its known ones. Batches may come in any order."""
-        side_by_side(batch.sparkSession, lambda step: step(batch), [self._set_aside, self._update])
+        rows = with_facts(batch.where(F.isnotnull("publication_id"))).withColumn("versions", F.lit(1))
+        updates = {
+            self._deliveries: _last_with_versions(rows, _DELIVERY_KEY),
+            self._quarantine: batch.where(F.isnull("publication_id")),
+        }
+        side_by_side(batch.sparkSession, lambda table: table.upsert(updates[table]), updates)
 
     def read(self) -> DataFrame:
-        """The stored table."""
-        return self._current.read()
+        """All cells of each key's winning row, and its number of ``versions``."""
+        return _last_with_versions(self._deliveries.read(), NOTICE_KEY)
 
     def quarantined(self) -> DataFrame:
         """The loaded rows that have no publication id."""
         return self._quarantine.read()
 
-    def _set_aside(self, batch: DataFrame) -> None:
-        self._quarantine.upsert(batch.where(F.isnull("publication_id")))
-
-    def _update(self, batch: DataFrame) -> None:
-        rows = with_facts(batch.where(F.isnotnull("publication_id")))
-        touched = self._deliveries.upsert(rows.groupBy(*_DELIVERY_KEY).agg(F.count("*").alias("rows")))
-        # As a struct the key matches on its null parts too, and the join reuses both sides' partitioning.
-        key = F.struct(*NOTICE_KEY).alias("key")
-        recounts = self._deliveries.read(touched).groupBy(key).agg(F.sum("rows").alias("recount"))
-
-        def merge(candidates: DataFrame) -> DataFrame:
-            winners = latest_per_key(candidates.select("*", key), ["key"], ROW_POSITION)
-            return winners.join(recounts, "key", "left").withColumn("versions", F.coalesce("recount", "versions"))
 
-        self._current.upsert(rows.withColumn("versions", F.lit(None).cast(WHOLE)), merge)
+def _last_with_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # As a struct the key matches on its null parts too, and the join reuses both sides' partitioning.
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    totals = keyed.groupBy("_key").agg(F.sum("versions").alias("versions"))
+    return latest_per_key(keyed.drop("versions"), ["_key"], ROW_POSITION).join(totals, "_key").drop("_key")

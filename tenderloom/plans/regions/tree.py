@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tenderloom.operators.joins import join_rollup, stack
 from tenderloom.operators.ordered import latest_per_key, row_ordinal
 from tenderloom.operators.skew import HotKeys, hot_keys
 from tenderloom.schemas import FLAG, TEXT, WHOLE, record
+from tenderloom.session import side_by_side
 from tenderloom.sources.geojson import scan_geojson
 from tenderloom.sources.stored import StoredTable
 from tenderloom.storage import materialize, next_run_path, store
@@ -23,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 REGION_KEY = ("geo_type", "code")
 _PARENT_KEY = ("parent_type", "parent_code")
+_WANTED_KEY = ("wanted_type", "wanted_code")
 
 REGION_TABLE = record(
     geo_type=TEXT,
@@ -31,6 +34,8 @@ REGION_TABLE = record(
     parent_type=TEXT,
     parent_code=TEXT,
     orphan=FLAG,
+    wanted_type=TEXT,
+    wanted_code=TEXT,
     positions=WHOLE,
     simple_positions=WHOLE,
     geometry=MULTIPOLYGON,
@@ -108,13 +113,22 @@ def district_codes(features: DataFrame, settings: RegionSettings) -> DataFrame:
 
 
 def link_regions(children: DataFrame, parents: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add each child's ``parent_name``. A child whose parent is not there loses it and is an ``orphan``."""
+    """Add each child's ``parent_name``.
+
+    A child whose parent is not there has none and is an ``orphan``. ``wanted_type`` and ``wanted_code`` still name it.
+    """
     known = parents.select(*REGION_KEY, "region_name", F.lit(False)).toDF(*_PARENT_KEY, "parent_name", "orphan")
     found = F.isnotnull("orphan")
-    links = {name: F.when(found, F.col(name)) for name in _PARENT_KEY}
+    links = {name: F.when(found, F.col(name)) for name in _PARENT_KEY} | dict(zip(_WANTED_KEY, map(F.col, _PARENT_KEY)))
     return join_rollup(children, known, _PARENT_KEY, hot).withColumns(links | {"orphan": ~found})
 
 
+def _adopted(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored orphans whose parent is among ``arrivals``, unless they arrive again themselves."""
+    waiting = stored.where("orphan").drop("orphan").withColumns(dict(zip(_PARENT_KEY, map(F.col, _WANTED_KEY))))
+    return link_regions(waiting, arrivals).where(~F.col("orphan")).join(arrivals, list(REGION_KEY), "left_anti")
+
+
 def build_regions(features: DataFrame, settings: RegionSettings, known: DataFrame | None = None) -> DataFrame:
     """The root and one region per type and code, from its last feature, linked to their parents.
 
@@ -143,7 +157,7 @@ def import_regions(features: DataFrame, settings: RegionSettings, folder: str) -
     """Insert or update the features' regions in ``folder``, and return the stored table.
 
     Features that were rejected or have no usable geometry are kept in ``feature_problems``, per run. A
-    region without usable geometry is still imported.
+    region without usable geometry is still imported. A parent that comes late adopts its stored orphans.
     """
     spark = features.sparkSession
     table = region_table(spark, folder)
@@ -162,10 +176,13 @@ def import_regions(features: DataFrame, settings: RegionSettings, folder: str) -
     problem = F.coalesce("rejection", F.when(F.isnull("geometry"), "unusable_geometry")).alias("problem")
     problems = place_features(prepared, settings).select(*prepared.drop("simple_geometry").columns, problem)
     report = next_run_path(spark, f"{folder}/feature_problems")
-    if faulty := store(problems.where(F.isnotnull("problem")), report).count():
-        logger.warning("%d features were rejected or have no usable geometry; see %s", faulty, report)
 
     counts = {"positions": "geometry", "simple_positions": "simple_geometry"}
-    regions = build_regions(prepared, settings, table.read() if table.exists() else None)
-    table.upsert(regions.withColumns({n: F.array_size(positions_of(of)).cast(WHOLE) for n, of in counts.items()}))
+    stored = table.read() if table.exists() else None
+    regions = build_regions(prepared, settings, stored)
+    regions = regions.withColumns({name: F.array_size(positions_of(of)).cast(WHOLE) for name, of in counts.items()})
+    changes = regions if stored is None else stack([regions, _adopted(stored, regions)])
+    steps = [lambda: store(problems.where(F.isnotnull("problem")), report).count(), lambda: table.upsert(changes)]
+    if faulty := side_by_side(spark, call, steps)[0]:
+        logger.warning("%d features were rejected or have no usable geometry; see %s", faulty, report)
     return table.read()

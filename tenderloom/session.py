@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,5 +70,5 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     If one fails, the others still run to their end before the error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        results = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [result.result() for result in results]

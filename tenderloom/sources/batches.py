@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tenderloom.storage import create_marker, list_names, store
+from tenderloom.storage import create_marker, list_names
 
 BATCH = "_batch"
 """The column that tells which batch a row came with. Later batches have higher numbers."""
@@ -24,9 +25,15 @@ class Batch:
     folder: str
     number: int
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store this batch's rows of ``table``, and return a scan of them."""
-        return store(rows.withColumn(BATCH, F.lit(self.number)), f"{self.folder}/{table}").drop(BATCH)
+    def write(self, table: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
+        """Store this batch's rows of ``table``, in a folder per value of ``folder_by``; return a scan of them."""
+        path, numbered = f"{self.folder}/{table}", rows.withColumn(BATCH, F.lit(self.number))
+        if folder_by:
+            name = f"by_{folder_by}"
+            numbered.withColumn(name, F.col(folder_by)).hint("rebalance", name).write.partitionBy(name).parquet(path)
+        else:
+            numbered.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
 
 class BatchLog:
@@ -45,14 +52,14 @@ class BatchLog:
 
     def obsolete(self) -> list[str]:
         """The folders of superseded and unfinished batches, which their owner may delete between runs."""
-        needed = {_COMMITS, *self.current()}
+        needed = set(self.current())
         names = [name for name in list_names(self._spark, self._folder) if name[0].isdecimal()]
         return [f"{self._folder}/{name}" for name in names if name not in needed]
 
-    def read(self, table: str) -> DataFrame | None:
-        """The rows of ``table`` in all current batches, with :data:`BATCH`; None before the first batch."""
-        paths = [f"{self._folder}/{name}/{table}" for name in self.current()]
-        return self._spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths) if paths else None
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of ``table`` in all current batches, with :data:`BATCH`. Before the first, give the ``schema``."""
+        reader = self._spark.read.schema(StructType(list(schema)).add(BATCH, "integer")) if schema else self._spark.read
+        return reader.parquet(*[f"{self._folder}/{name}/{table}" for name in self.current()], recursiveFileLookup=True)
 
     @contextmanager
     def batch(self, *, snapshot: bool = False) -> Iterator[Batch]:

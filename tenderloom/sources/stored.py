@@ -1,82 +1,62 @@
-"""A partitioned Parquet table that is updated by key."""
+"""A Parquet table that is updated by key, at the cost of the update rather than of the table."""
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tenderloom.schemas import WHOLE
-from tenderloom.session import shuffle_partitions
-from tenderloom.sources.partitioned import partition_writer
-from tenderloom.storage import create_marker, exists, list_names
+from tenderloom.functions.text import column
+from tenderloom.operators.ordered import latest_per_key
+from tenderloom.sources.batches import BATCH, BatchLog
+from tenderloom.storage import read_text, write_text
 
-_BUCKET = "bucket"
-_BUCKET_MARKER = "_buckets-"
-_SERIAL_DIGITS = 3
+_ROWS, _DESCRIPTION = "rows", "_table.json"
 
 
 class StoredTable:
     """The table at ``path``, with one row per value of ``keys``. Null is a key value of its own.
 
-    An update reads and rewrites only the partitions that it has rows for. These are the values of the
-    non-null ``partition`` column if one is named, such as a month. Otherwise they are hash buckets of
-    the first key without its last characters: keys here are serial numbers, so a batch of new ones
-    falls in a few buckets instead of all. The bucket count is fixed when the table is first written.
+    An update is appended as a batch, whole or not at all, and readers take each key's newest row. No file is ever
+    rewritten. :meth:`compact` folds the batches into one whenever that suits. A batch has a folder per value of
+    ``partition``, if one is named.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partition: str | None = None
     ):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._partition = partition or _BUCKET
-        self._bucketed = partition is None
+        self.spark, self.schema, self.keys = spark, schema.toNullable(), list(keys)
+        self._log, self._partition = BatchLog(spark, path), partition
 
-    def exists(self) -> bool:
-        """Whether the table's folder has been created."""
-        return exists(self.spark, self.path)
-
-    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        schema = StructType(list(self.schema)).add(_BUCKET, WHOLE) if self._bucketed else self.schema
-        rows = self.spark.read.schema(schema).parquet(*([self.path] if self.exists() else []))
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(list(partitions)))
-        return rows.select(*self.schema.names)
-
-    def partitions_of(self, rows: DataFrame) -> list[object]:
-        """The partitions that ``rows`` fall in."""
-        return [value for (value,) in rows.select(self._partition_value).distinct().collect()]
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
-        placed = rows.select(*self.schema.names).withColumn(self._partition, self._partition_value)
-        partition_writer(placed.hint("rebalance", self._partition), self._partition).parquet(self.path)
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """The table that was written to ``path``, with the columns and keys of its last batch."""
+        if not (batches := BatchLog(spark, path).current()):
+            raise FileNotFoundError(f"There is no stored table at {path}")
+        described = json.loads(read_text(spark, f"{path}/{batches[-1]}/{_DESCRIPTION}"))
+        return cls(spark, path, StructType.fromJson(described["schema"]), described["keys"], described["partition"])
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> list[object]:
-        """Insert new keys and update known ones; return the partitions touched.
-
-        By default ``changes`` has one row per key, which replaces the stored one. Otherwise ``merge``
-        reduces the stored and the new rows, stacked, to one row per key.
-        """
-        touched = self.partitions_of(changes)
-        if touched:
-            stored, changes = self.read(touched), changes.select(*self.schema.names)
-            if merge:
-                self.replace(merge(stored.unionByName(changes)))
-            else:
-                same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
-                self.replace(stored.join(changes, same_key, "left_anti").unionByName(changes))
-        return touched
-
-    @cached_property
-    def _partition_value(self) -> Column:
-        if not self._bucketed:
-            return F.col(self._partition)
-        markers = [name for name in list_names(self.spark, self.path) if name.startswith(_BUCKET_MARKER)]
-        buckets = int(markers[0].removeprefix(_BUCKET_MARKER)) if markers else shuffle_partitions(self.spark)
-        if not markers:
-            create_marker(self.spark, f"{self.path}/{_BUCKET_MARKER}{buckets}")
-        key = F.col(self.keys[0]).cast("string")
-        return F.pmod(F.xxhash64(F.left(key, F.length(key) - _SERIAL_DIGITS)), F.lit(buckets))
+    def exists(self) -> bool:
+        """Whether any batch has been committed."""
+        return bool(self._log.current())
+
+    def read(self) -> DataFrame:
+        """The current rows. A table that was never written is empty. Filters on the keys reach the files."""
+        rows = self._log.read(_ROWS, self.schema)
+        return (latest_per_key(rows, self.keys, [BATCH]) if len(self._log.current()) > 1 else rows).drop(BATCH)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert new keys and replace the rows of known ones. ``changes`` has one row per key."""
+        self._commit(changes, snapshot=False)
+
+    def compact(self) -> list[str]:
+        """Restate the table as one batch. Returns the folders that no new reader needs."""
+        if len(self._log.current()) > 1:
+            self._commit(self.read(), snapshot=True)
+        return self._log.obsolete()
+
+    def _commit(self, rows: DataFrame, snapshot: bool) -> None:
+        description = {"schema": self.schema.jsonValue(), "keys": self.keys, "partition": self._partition}
+        with self._log.batch(snapshot=snapshot) as batch:
+            batch.write(_ROWS, rows.select(*map(column, self.schema.names)), self._partition)
+            write_text(self.spark, f"{batch.folder}/{_DESCRIPTION}", json.dumps(description))

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,21 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names anything."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def input_root(spark: SparkSession, pattern: str) -> str:
+    """The deepest folder that holds all that a path or glob names, written as Spark lists its files."""
+    file_system, location = _locate(spark, pattern)
+    root = file_system.makeQualified(location)
+    while re.search(r"[*?\[{]", root.toString()) or file_system.isFile(root):
+        root = root.getParent()
+    return root.toString().rstrip("/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -63,6 +78,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file and its folders. Fails if the file is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def archive(spark: SparkSession, path: str, folder: str) -> None:
+    """Keep what is at ``path``, if anything, under its own name in ``folder`` instead."""
+    (file_system, location), (_, shelf) = _locate(spark, path), _locate(spark, folder)
+    if file_system.exists(location) and not (file_system.mkdirs(shelf) and file_system.rename(location, shelf)):
+        raise OSError(f"{path} could not be archived in {folder}")
+
+
 def input_sizes(df: DataFrame) -> list[int]:
     """The stored bytes of each input of ``df``, known without running a job. Huge where Spark cannot tell."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
@@ -91,9 +127,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
+def report_path(spark: SparkSession, label: str) -> str:
+    """An unused path under the shared folder that outlasts the session, for a report that was given no place."""
+    return f"{shared_folder(spark).rstrip('/')}/reports/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block as soon as it ends.
+    """Remove the scratch folders that are made within the block as soon as it ends.
 
     For jobs whose result is written by then, so that a long-lived session does not pile up their tables.
     """

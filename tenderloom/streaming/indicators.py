@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tenderloom.plans.indicators.readings import DISTRICT_MONTH, ReadingRules, with_valid_period
 from tenderloom.sources.partitioned import partition_writer
 from tenderloom.sources.stored import StoredTable
-from tenderloom.streaming.running import RunningStream, StreamFolder, start_upserts
+from tenderloom.streaming.running import RunningStream, StreamFolder, sift, start_upserts
 
 
 def stream_latest_indicators(readings: DataFrame, folder: StreamFolder, rules: ReadingRules) -> RunningStream:
     """Keep each district's newest value of every indicator, and the number of months that have one."""
-    values = rules.values(with_valid_period(readings), [*DISTRICT_MONTH, "row_id"])
+    accepted = sift(with_valid_period(readings), rules.districts, "left_semi")
+    values = rules.values(accepted, [*DISTRICT_MONTH, "row_id"])
     latest = values.groupBy("region_code", "slug").agg(
         F.max("time_period").alias("time_period"),
         F.max_by("reading", F.struct("time_period", "row_id")).alias("reading"),
@@ -24,4 +25,4 @@ def stream_latest_indicators(readings: DataFrame, folder: StreamFolder, rules: R
         partition_writer(rejected, "batch").parquet(folder.quarantine_path)
 
     quarantine = folder.writer(readings, "quarantine").foreachBatch(set_aside).start()
-    return RunningStream([start_upserts(latest, table, folder, keep=rules.in_known_districts), quarantine], table.read)
+    return RunningStream([start_upserts(latest, table, folder), quarantine], table.read)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tenderloom.operators.mapping import ColumnMapping
 from tenderloom.operators.years import YEAR, year_label
-from tenderloom.plans.notices.conversion import DEFAULT_MAPPING, build_releases, flatten_notices
+from tenderloom.plans.notices.conversion import DEFAULT_MAPPING, build_releases, flatten_notices, published_paths
+from tenderloom.plans.notices.schema import NOTICE_RELEASE
 from tenderloom.plans.tenders.records import current, publication_span, tender_rows
+from tenderloom.schemas import require_paths
 from tenderloom.sources.partitioned import scan_json_by_year
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import ROW_POSITION
@@ -21,6 +23,7 @@ def stream_notice_releases(
     A row's place in its year is not known until all rows are in, so ids are built from its place in its
     workbook instead. That needs no state and no shuffle, and a late row changes no earlier id.
     """
+    require_paths(NOTICE_RELEASE, published_paths(mapping))
     place = F.concat_ws(":", *[F.col(part).cast("string") for part in ROW_POSITION])
     placed = flatten_notices(notices, mapping).withColumn("ordinal", place)
     releases = build_releases(placed, keep=[*ROW_POSITION, YEAR])

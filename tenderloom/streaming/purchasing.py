@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from tenderloom.functions.aggregates import money_or_zero
 from tenderloom.functions.parsing import iso_date
 from tenderloom.functions.text import is_present
-from tenderloom.plans.feeds.orders import order_totals, without_requisition
+from tenderloom.plans.feeds.orders import order_totals
 from tenderloom.sources.stored import StoredTable
-from tenderloom.streaming.running import RunningStream, StreamFolder, first_arrivals, start_upserts
+from tenderloom.streaming.running import RunningStream, StreamFolder, first_arrivals, sift, start_upserts
 
 LATE_AFTER_DAYS = 45
 
 
 def stream_direct_order_totals(po_lines: DataFrame, folder: StreamFolder, requisitions: DataFrame) -> RunningStream:
-    """Keep the totals of the orders that bypassed requisition. Orders, not lines, are checked for one."""
-    totals = order_totals(po_lines)
+    """Keep the totals of the orders that bypassed requisition. Other orders leave no state."""
+    totals = order_totals(sift(po_lines, requisitions.select("contract_key").toDF("purchasing_doc"), "left_anti"))
     table = StoredTable(po_lines.sparkSession, folder.table_path, totals.schema, ["purchasing_doc"])
-    query = start_upserts(totals, table, folder, keep=lambda orders: without_requisition(orders, requisitions))
-    return RunningStream([query], table.read)
+    return RunningStream([start_upserts(totals, table, folder)], table.read)
 
 
 def stream_monthly_payments(payments: DataFrame, folder: StreamFolder) -> RunningStream:

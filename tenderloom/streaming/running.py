@@ -5,11 +5,20 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tenderloom.session import session_settings
 from tenderloom.sources.stored import StoredTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of the Parquet files that appear in ``inbox``, taken a bounded number of files at a time."""
@@ -30,6 +39,16 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates()
 
 
+def sift(rows: DataFrame, keys: DataFrame, how: str, slices: int = 8) -> DataFrame:
+    """The ``left_semi`` or ``left_anti`` join of a stream with a table of ``keys``.
+
+    Hot keys cannot be looked for ahead of a stream, so every key is spread over ``slices`` by ``row_id``.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.hash("row_id"), F.lit(slices)))
+    repeated = keys.distinct().withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return sliced.join(repeated, repeated.columns, how).drop("_slice")
+
+
 @dataclass(frozen=True)
 class StreamFolder:
     """Where a stream keeps its output and progress.
@@ -75,25 +94,12 @@ class RunningStream:
         return self.read()
 
 
-def start_upserts(
-    aggregate: DataFrame,
-    table: StoredTable,
-    folder: StreamFolder,
-    keep: Callable[[DataFrame], DataFrame] = lambda changes: changes,
-) -> StreamingQuery:
-    """After each batch, store the rows of ``aggregate`` that changed, or those of them that ``keep`` keeps.
+def start_upserts(aggregate: DataFrame, table: StoredTable, folder: StreamFolder) -> StreamingQuery:
+    """After each batch, store the rows of ``aggregate`` that changed. Its state is kept on disk.
 
     Each row is a key's whole new state rather than an increment, so a batch that is replayed after a
     stop writes the same rows again.
     """
-
-    def upsert(changes: DataFrame, _batch_id: int) -> None:
-        changes.persist()
-        try:
-            # Spark requires every state partition to be consumed, also when ``keep`` needs none of them.
-            changes.count()
-            table.upsert(keep(changes))
-        finally:
-            changes.unpersist()
-
-    return folder.writer(aggregate, "table").outputMode("update").foreachBatch(upsert).start()
+    writer = folder.writer(aggregate, "table").outputMode("update")
+    with session_settings(aggregate.sparkSession, _STATE_ON_DISK):
+        return writer.foreachBatch(lambda changes, _batch_id: table.upsert(changes)).start()

@@ -105,3 +105,16 @@ def test_import_builds_the_tree_and_a_second_import_updates_it(spark, tmp_path):
         ("02", "Found", "01"),
         ("PY", "Country", None),
     ]
+
+
+def test_a_late_department_adopts_its_stored_orphans(spark, tmp_path):
+    def imported(*rows):
+        regions = import_regions(frame(spark, "boundary_features", *rows), RegionSettings(), str(tmp_path))
+        return rows_of(regions.where("geo_type = 'SUB DISTRICT'"), "code", "parent_code", "orphan", "positions")
+
+    imported(feature("districts", "01", "a"), feature("districts", "02", "b"), feature("districts", "01", "moves"))
+    assert imported(feature("departments", "01"), feature("districts", "03", "moves")) == [
+        ("a", "01", False, 6),
+        ("b", None, True, 6),
+        ("moves", None, True, 6),
+    ]

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,7 +65,7 @@ def test_an_old_notice_arriving_late_does_not_turn_a_tender_back(deliver):
     ]
 
 
-def test_order_totals_grow_over_deliveries(spark, deliver):
+def test_order_totals_grow_over_deliveries_with_state_on_disk_for_direct_orders_only(spark, deliver, folder):
     def line(order, value, day):
         return {"purchasing_doc": order, "gross_value": Decimal(value), "created_on": date(2020, 1, day)}
 
@@ -74,6 +75,9 @@ def test_order_totals_grow_over_deliveries(spark, deliver):
         ("a", 2, 3, date(2020, 1, 3), None),
         ("b", 1, 4, date(2020, 1, 1), None),
     ]
+    progress = f"{folder.path}/progress/table"
+    assert "RocksDBStateStoreProvider" in Path(progress, "offsets", "0").read_text()
+    assert rows_of(spark.read.format("statestore").load(progress), "key.*") == [("a",), ("b",)]
 
 
 def test_a_resent_payment_counts_once_and_a_late_one_in_its_month(spark, deliver, folder):
