@@ -5,6 +5,7 @@ is one unit of work. SQLite cannot read part of a file on other stores, such as
 file is opened in the memory of one task and may not exceed 2 GB.
 """
 
+import logging
 import sqlite3
 from collections.abc import Iterator, Mapping
 from contextlib import closing
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderloom.functions.text import column
+from tenderloom.functions.text import column, is_present
 from tenderloom.schemas import TEXT, WHOLE, MissingColumnsError, record
 from tenderloom.session import rows_per_task, shuffle_partitions
-from tenderloom.storage import is_mounted, materialize
+from tenderloom.storage import has_match, is_mounted, materialize, report_path, store
+
+logger = logging.getLogger(__name__)
 
 _BATCH_ROWS = 10_000
 _FIRST_ROW_ID, _LAST_ROW_ID = -(2**63), 2**63 - 1
@@ -28,17 +31,30 @@ _RANGE = record(file=TEXT, first=WHOLE, last=WHOLE, problem=TEXT)
 _ARROW_RANGE = pa.schema({"file": pa.string(), "first": pa.int64(), "last": pa.int64(), "problem": pa.string()})
 
 
+class OpenDatabaseError(RuntimeError):
+    """A database has changes in a log beside it, which a read of the file alone would miss."""
+
+
 def scan_database(
-    spark: SparkSession, path: str, table: str, schema: StructType, columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: StructType,
+    columns: Mapping[str, str] | None = None,
+    report: str | None = None,
 ) -> DataFrame:
-    """Read ``table`` from all files at ``path`` (a file, folder or glob), typed by ``schema``.
+    """Extract ``table`` from all files at ``path`` (a file, folder or glob), typed by ``schema``.
 
     ``columns`` gives the database's name for fields that it names differently; ``rowid`` is always
-    there. Every value is read as text and then cast, so identifiers keep their zeros and money its cents;
-    what does not fit is null. A file that lacks the table or a column fails the read.
+    there. Every value is read as text and then cast, so identifiers keep their zeros and money its cents.
+    What does not fit is null, and its row is kept as text in the table at ``report``, with a warning. A file that
+    lacks the table or a column, or that has a write-ahead log with changes in it, fails the read.
     """
     reader = _TableReader(table, {name: (columns or {}).get(name, name) for name in schema.names}, rows_per_task(spark))
-    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"), "content")
+    for logs in (f"{path}-wal", f"{path}/*-wal"):
+        if has_match(spark, logs) and (log := _files(spark, logs).where(F.col("length") > 0).select("file").first()):
+            raise OpenDatabaseError(f"{log.file} holds changes; close or checkpoint its database first")
+    files = _files(spark, path).where(~F.col("file").rlike(r"-(wal|shm)\z")).select("file", "content")
     as_text = record(**dict.fromkeys(schema.names, TEXT))
     if is_mounted(spark, path):
         ranges = materialize(files.select("file").mapInArrow(reader.plan_ranges, _RANGE), "row_ranges")
@@ -47,7 +63,20 @@ def scan_database(
         text = ranges.repartition(shuffle_partitions(spark)).mapInArrow(reader.read_ranges, as_text)
     else:
         text = files.mapInArrow(reader.read_contents, as_text)
-    return text.select(*[column(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+    return _typed(materialize(text, "extract"), schema, report or report_path(spark, "failed_casts"))
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).withColumn("file", F.col("_metadata.file_path"))
+
+
+def _typed(text: DataFrame, schema: StructType, report: str) -> DataFrame:
+    values = {field.name: column(field.name).try_cast(field.dataType) for field in schema}
+    lost = [F.when(is_present(name) & value.isNull(), name) for name, value in values.items()]
+    faulty = text.withColumn("failed_columns", F.array_compact(F.array(*lost))).where(F.size("failed_columns") > 0)
+    if not faulty.isEmpty():
+        logger.warning("%d rows have values that do not fit their type; see %s", store(faulty, report).count(), report)
+    return text.withColumns(values)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ class TableInput:
     The end of ``path`` gives the format: ``.csv``, ``.xlsx``, a database suffix, or else Parquet. Globs
     are allowed. ``table`` is the database table or worksheet. ``columns`` gives the source's name for
     columns that it names differently. Those that it lacks are given as ``constants`` or listed as ``empty``.
-    Files without a ``row_id`` get one in file order.
+    Files without a ``row_id`` get one in file order. The ``line_end`` of CSV files is detected unless given.
     """
 
     path: str
@@ -35,6 +35,7 @@ class TableInput:
     columns: Mapping[str, str] = field(default_factory=dict)
     constants: Mapping[str, object] = field(default_factory=dict)
     empty: Sequence[str] = ()
+    line_end: str | None = None
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Open the input as the declared table ``name``, failing if it lacks a column."""
@@ -55,7 +56,8 @@ class TableInput:
             declared = {self.columns.get(key, key) for key in TABLE_SCHEMAS[name].names}
             other_type = EXTRA_COLUMN_TYPES.get(name, TEXT)
             types = {header: TEXT if header in declared else other_type for header in csv_headers(spark, self.path)}
-            rows, position = with_file_position(scan_csv(spark, self.path, record(**types))), ["file", "line"]
+            cells = scan_csv(spark, self.path, record(**types), self.line_end)
+            rows, position = with_file_position(cells), ["file", "line"]
         else:
             return spark.read.parquet(self.path)
         if "row_id" in TABLE_SCHEMAS[name].names and self.columns.get("row_id", "row_id") not in rows.columns:

@@ -199,6 +199,8 @@ TABLE_SCHEMAS = {
         visible_on_platform=TEXT,
     ),
     "indicator_readings": record(row_id=WHOLE, region_code=TEXT, time_period=TEXT),
+    "feed_mappings": record(row_id=WHOLE, feed=TEXT, source=TEXT, source_field=TEXT, target_path=TEXT, value_type=TEXT),
+    "release_schemas": record(row_id=WHOLE, kind=TEXT, schema_name=TEXT, schema_json=TEXT),
 }
 
 # The type of further columns: worksheets may have unmapped cells, and readings have one per indicator.

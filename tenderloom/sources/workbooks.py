@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.operators.mapping import header_key
 from tenderloom.schemas import TEXT, WHOLE, record
+from tenderloom.storage import input_root
 
 _BATCH_ROWS = 5_000
 
@@ -33,13 +34,13 @@ def scan_workbooks(
 ) -> DataFrame:
     """Read the named ``sheet``, or the first, of every workbook at ``path`` (a file, folder or glob).
 
-    Returns ``source_file`` (the file's name), ``source_row`` (the sheet's row number) and one text column
-    per header, null where a cell is empty. Date cells are written day first. ``headers`` default to those
-    of the first workbook by name. Workbooks may order, pad or capitalise them differently, but one that
-    lacks any fails the read.
+    Returns ``source_file`` (the file's path below the input's folder), ``source_row`` (the sheet's row number)
+    and one text column per header, null where a cell is empty. Date cells are written day first. ``headers``
+    default to those of the first workbook by path. Workbooks may order, pad or capitalise them differently,
+    but one that lacks any fails the read.
     """
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    files = listing.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    files = listing.select(F.substr("path", F.lit(len(input_root(spark, path)) + 2)).alias("file_name"), "content")
     if headers is None:
         (first_name,) = files.agg(F.min("file_name")).first()
         if first_name is None:

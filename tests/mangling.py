@@ -32,6 +32,7 @@ _HOT_COLUMNS = {
     "quotes": ("req_nbr", "tenderer_id"),
     "indicator_readings": ("region_code",),
 }
+_SETTINGS = ("column_mappings", "feed_mappings", "release_schemas")
 _MAY_REPEAT = ("payments", "task_orders", "quotes")
 
 
@@ -46,7 +47,7 @@ def mangle_tables(source: str, target: Path, seed: int) -> str:
             commonest = statistics.mode(values)
             for row in chance.sample(rows, len(rows) // 3):
                 row[hot_column] = commonest
-        if name != "column_mappings":
+        if name not in _SETTINGS:
             fixed = _NEVER_NULL | ({"title"} if name == "indicator_catalog" else set())
             for field in table.schema:
                 if field.name not in fixed:
