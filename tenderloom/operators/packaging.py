@@ -12,13 +12,12 @@ from tenderloom.functions.aggregates import quotient
 from tenderloom.functions.parsing import midnight_text
 from tenderloom.schemas import TEXT, WHOLE, record
 from tenderloom.session import shuffle_partitions
-from tenderloom.storage import input_sizes
 
 ELEMENTS_PER_PLACE = 20
 """In :func:`package_by_weight`, a release takes one place in its package per this many elements."""
 
-# Every lane ends in a part-filled package, so each should get enough stored input to fill a few.
-_LANE_INPUT_BYTES = 256 * 1024
+# Every lane ends in a part-filled package, so each should get enough releases to fill a few.
+_PACKAGES_PER_LANE = 3
 
 
 def today() -> datetime.date:
@@ -62,7 +61,11 @@ def package_schema(release_schema: StructType) -> StructType:
 
 
 def package_releases(releases: DataFrame, settings: PackageSettings, series: str, ordinal: str) -> DataFrame:
-    """One package per ``series`` and run of ``max_releases`` ordinals, holding ``release`` in that order."""
+    """One package per ``series`` and run of ``max_releases`` ordinals, holding ``release`` in that order.
+
+    A ``release`` is a struct, or JSON text.
+    """
+    is_text = releases.schema["release"].dataType == TEXT
     grouped = releases.groupBy(series, quotient(ordinal, settings.max_releases).alias("packageNumber"))
     return grouped.agg(F.sort_array(F.collect_list(F.struct(ordinal, "release")))["release"].alias("releases")).select(
         series,
@@ -74,22 +77,23 @@ def package_releases(releases: DataFrame, settings: PackageSettings, series: str
         F.lit(settings.license).cast("string").alias("license"),
         F.lit(settings.publication_policy).cast("string").alias("publicationPolicy"),
         "packageNumber",
-        "releases",
+        F.transform("releases", lambda text: F.parse_json(text)).alias("releases") if is_text else "releases",
     )
 
 
 def package_by_weight(releases: DataFrame, settings: PackageSettings) -> DataFrame:
     """Package releases that have no prescribed order and differ widely in their number of ``elements``.
 
-    Releases are dealt by ``id`` into lanes, at most one per shuffle partition, and packed within their lane,
-    which takes a single shuffle. Large releases count for several, so package size is bounded in bytes too.
+    Releases are dealt by ``id`` into lanes of a few packages each, and packed within their lane, which takes a
+    single shuffle. Large releases count for several, so package size is bounded in bytes too. The packages depend
+    on the releases alone, not on how their input is stored or partitioned.
     """
-    lanes = min(shuffle_partitions(releases.sparkSession), 1 + max(input_sizes(releases)) // _LANE_INPUT_BYTES)
     places = F.ceil(F.col("elements") / ELEMENTS_PER_PLACE)
+    lanes = 1 + (releases.agg(F.sum(places)).first()[0] or 0) // (_PACKAGES_PER_LANE * settings.max_releases)
     so_far = Window.partitionBy("lane").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         releases.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(lanes)).cast("int"))
-        .repartitionById(lanes, "lane")
+        .repartitionById(min(lanes, shuffle_partitions(releases.sparkSession)), "lane")
         .withColumn("place", F.sum(places).over(so_far) - places)
     )
     packages = package_releases(placed, settings, "lane", "place")

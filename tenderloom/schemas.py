@@ -34,6 +34,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
 
+class UnknownPathError(ValueError):
+    """A mapping sends cells to a place that the documents cannot have."""
+
+
 def record(**fields: DataType) -> StructType:
     """A struct of nullable fields, in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
@@ -67,6 +71,12 @@ def type_at(schema: DataType, path: str) -> DataType | None:
     return current
 
 
+def require_paths(schema: DataType, paths: Iterable[str]) -> None:
+    """Raise an error that lists every one of ``paths`` whose cells ``schema`` would lose."""
+    if unknown := sorted({path for path in paths if type_at(schema, path) is None}):
+        raise UnknownPathError(f"The release schema has no place for the mapped paths {', '.join(unknown)}")
+
+
 def narrow_schema(schema: DataType, paths: Iterable[str]) -> DataType:
     """The part of ``schema`` that leads to or lies below ``paths``, so that readers skip the rest."""
     paths = list(paths)

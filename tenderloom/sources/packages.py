@@ -4,36 +4,72 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
+from tenderloom.functions.aggregates import quotient
 from tenderloom.operators.packaging import package_schema
-from tenderloom.schemas import TEXT
+from tenderloom.schemas import REAL, TEXT, record
 from tenderloom.sources.partitioned import partition_writer
+from tenderloom.storage import list_names
+
+RUNS = "_runs"
+STARTED, COMPLETE, EMPTY = "started", "complete", "empty"
 
 _DAMAGE = "_damaged_text"
+_FOLDER_ENTRIES = 1_000
 
 
 def sink_packages(packages: DataFrame, folder: str, section: str) -> None:
-    """Write each package as a file, in one folder per value of the ``section`` column."""
+    """Write each package as a file, below one folder per value of the ``section`` column.
+
+    Two more levels by package number keep every folder to a thousand entries, and each is committed by one rename.
+    """
+    thousands = quotient("packageNumber", _FOLDER_ENTRIES)
+    ranges = {"million": quotient(thousands, _FOLDER_ENTRIES), "thousand": thousands % _FOLDER_ENTRIES}
     # Sections finish one by one, so a success marker for the whole folder would mislead.
     options = {"maxRecordsPerFile": 1, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    partition_writer(packages, section).options(**options).json(folder)
+    partition_writer(packages.withColumns(ranges), section, *ranges).options(**options).json(folder)
+
+
+def section_states(spark: SparkSession, folder: str) -> dict[str, tuple[int, str]]:
+    """For each section in the folder's record of runs, its latest run and how far that got."""
+    entries = [entry.split(".", 2) for entry in list_names(spark, f"{folder}/{RUNS}")]
+    entries.sort(key=lambda entry: (int(entry[0]), entry[1] != STARTED))
+    return {name: (int(run), state) for run, state, name in entries}
 
 
 def scan_sections(
-    spark: SparkSession, folder: str, section: str, names: Sequence[str], release_schema: StructType
+    spark: SparkSession, folder: str, section: str, names: Sequence[str], release_schema: StructType | None
 ) -> DataFrame:
-    """Read the named sections of what :func:`sink_packages` wrote. A damaged package is an error."""
-    reader = spark.read.schema(package_schema(release_schema).add(section, TEXT)).option("mode", "FAILFAST")
-    if names:
-        reader = reader.option("basePath", folder)
-    return reader.json([f"{folder}/{section}={name}" for name in names])
+    """Read the named sections of what :func:`sink_packages` wrote. A damaged package is an error.
+
+    Without a ``release_schema``, one more pass finds every field that the releases have.
+    """
+    paths = [f"{folder}/{section}={name}" for name in names]
+    if release_schema is None and paths:
+        found = spark.read.json(paths, recursiveFileLookup=True, mode="FAILFAST")
+        release_schema = _with_exact_numbers(found.schema["releases"].dataType.elementType)
+    reader = spark.read.schema(package_schema(release_schema or record(ocid=TEXT)).add(section, TEXT))
+    return (reader.option("basePath", folder) if names else reader).json(paths, mode="FAILFAST")
+
+
+def _with_exact_numbers(found: DataType) -> DataType:
+    # Spark's own preference for decimals would also turn ids that look like numbers into numbers.
+    if isinstance(found, ArrayType):
+        return ArrayType(_with_exact_numbers(found.elementType))
+    if isinstance(found, StructType):
+        return record(**{field.name: _with_exact_numbers(field.dataType) for field in found})
+    return DecimalType(38, 18) if found == REAL else found
 
 
 def _scan_documents(spark: SparkSession, folder: str, release_schema: StructType) -> DataFrame:
+    paths = [folder]
+    if withdrawn := {name for name, (_, state) in section_states(spark, folder).items() if state != COMPLETE}:
+        names = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+        paths = [f"{folder}/{name}" for name in names if name.partition("=")[2] not in withdrawn]
     schema = package_schema(release_schema).add(_DAMAGE, TEXT)
     documents = spark.read.schema(schema).json(
-        folder, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord=_DAMAGE
+        paths, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord=_DAMAGE
     )
     readable = F.col(_DAMAGE).isNull() & F.col("releases").isNotNull()
     return documents.withColumns({"file": F.col("_metadata.file_path"), "readable": readable}).drop(_DAMAGE)
@@ -42,7 +78,8 @@ def _scan_documents(spark: SparkSession, folder: str, release_schema: StructType
 def scan_releases(spark: SparkSession, folder: str, release_schema: StructType) -> DataFrame:
     """One row per ``release`` in any publisher's packages below ``folder``, with the package's fields.
 
-    Documents may span many lines. Those listed by :func:`unreadable_documents` give no rows.
+    Documents may span many lines. Those listed by :func:`unreadable_documents` give no rows, and nor do
+    the sections that the folder's record of runs, if it has one, does not show as complete.
     """
     documents = _scan_documents(spark, folder, release_schema).where("readable")
     return documents.withColumn("release", F.explode("releases")).drop("releases", "readable")

@@ -7,9 +7,9 @@ from tenderloom.operators.years import YEAR, year_label, year_of_label
 from tenderloom.schemas import TEXT
 
 
-def partition_writer(df: DataFrame, partition: str) -> DataFrameWriter:
+def partition_writer(df: DataFrame, *partition: str) -> DataFrameWriter:
     """A writer that replaces the partitions that ``df`` has rows for, and leaves all else in the folder."""
-    return df.write.partitionBy(partition).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return df.write.partitionBy(*partition).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def with_year_folder(schema: StructType) -> StructType:

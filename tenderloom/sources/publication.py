@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tenderloom.functions.codes import recode_codelist
-from tenderloom.sources.packages import scan_sections, sink_packages
-from tenderloom.storage import any_entry, create_marker, exists, list_names
-
-STARTED, COMPLETE, EMPTY = "started", "complete", "empty"
+from tenderloom.sources.packages import COMPLETE, EMPTY, RUNS, STARTED, scan_sections, section_states, sink_packages
+from tenderloom.storage import archive, create_marker, exists
 
 
 class Publication:
@@ -34,20 +32,21 @@ class Publication:
     def write(self, names: Sequence[str], packages: DataFrame, rejected: DataFrame | None = None) -> None:
         """Replace the named sections by ``packages``, keeping any ``rejected`` input rows beside them.
 
-        The sections count as unpublished until all of this is done.
+        The sections count as unpublished until all of this is done. Their earlier packages are not deleted, but
+        kept in ``_retired``, where no reader looks.
         """
         for name in names:
             self.record(name, STARTED)
         if rejected is not None:
             rejected.write.parquet(self.quarantine_path(names[0], self.run))
-        earlier = {name: self._any_package(name) for name in names}
+        folders = {name: f"{self.folder}/{self.section}={name}" for name in names}
+        for folder in folders.values():
+            archive(self.spark, folder, f"{self.folder}/_retired/before-run-{self.run}")
         sink_packages(packages, self.folder, self.section)
-        for name, package in earlier.items():
-            # Spark leaves a section alone if it has nothing to put there, so old packages must be disowned.
-            written = not exists(self.spark, package) if package else self._any_package(name)
-            self.record(name, COMPLETE if written else EMPTY)
+        for name, folder in folders.items():
+            self.record(name, COMPLETE if exists(self.spark, folder) else EMPTY)
 
-    def read(self, release_schema: StructType) -> DataFrame:
+    def read(self, release_schema: StructType | None = None) -> DataFrame:
         """The packages of all complete sections, with the section and ``written_by_run``."""
         runs = {name: run for name, (run, state) in self._states().items() if state == COMPLETE}
         packages = scan_sections(self.spark, self.folder, self.section, list(runs), release_schema)
@@ -59,12 +58,7 @@ class Publication:
 
     def record(self, name: str, state: str) -> None:
         """Note that this run has brought a section to ``state``."""
-        create_marker(self.spark, f"{self.folder}/_runs/{self.run:06d}.{state}.{name}")
-
-    def _any_package(self, name: str) -> str | None:
-        return any_entry(self.spark, f"{self.folder}/{self.section}={name}")
+        create_marker(self.spark, f"{self.folder}/{RUNS}/{self.run:06d}.{state}.{name}")
 
     def _states(self) -> dict[str, tuple[int, str]]:
-        entries = [entry.split(".", 2) for entry in list_names(self.spark, f"{self.folder}/_runs")]
-        entries.sort(key=lambda entry: (int(entry[0]), entry[1] != STARTED))
-        return {name: (int(run), state) for run, state, name in entries}
+        return section_states(self.spark, self.folder)

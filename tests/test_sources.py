@@ -2,6 +2,9 @@
 
 import json
 import random
+import sqlite3
+from collections import Counter
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -12,17 +15,17 @@ from pyspark.sql import functions as F
 
 from tenderloom.schemas import DAY, MONEY, TEXT, WHOLE, MissingColumnsError, record
 from tenderloom.session import session_settings
-from tenderloom.sources.databases import scan_database
+from tenderloom.sources.databases import OpenDatabaseError, scan_database
 from tenderloom.sources.delimited import scan_csv_by_year, sink_csv_by_year
 from tenderloom.sources.geojson import describe_geometries, scan_geojson
 from tenderloom.sources.inputs import TableInput
-from tenderloom.sources.packages import scan_releases, unreadable_documents
+from tenderloom.sources.packages import scan_releases, sink_packages, unreadable_documents
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import read_table
 from tenderloom.sources.workbooks import next_column, scan_workbooks
 from tenderloom.storage import exists, materialize, scratch_scope, shared_folder
 from tests.files import text_row, write_database, write_workbook
-from tests.support import file_contents, rows_of, text_frame
+from tests.support import file_contents, physical_plan, rows_of, text_frame
 
 
 def test_csv_returns_every_character(spark, tmp_path):
@@ -71,6 +74,15 @@ def test_workbooks_are_read_as_text_with_their_position(spark, tmp_path):
         scan_workbooks(spark, str(tmp_path), "Data", ["other"]).collect()
 
 
+def test_workbooks_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for year in ("2021", "2022"):
+        (tmp_path / year).mkdir()
+        write_workbook(tmp_path / year / "export.xlsx", [text_row(["Year"]), text_row([year])])
+    both = [("2021/export.xlsx", 2, "2021"), ("2022/export.xlsx", 2, "2022")]
+    for path, rows in {"": both, "/*/*.xlsx": both, "/2021/export.xlsx": [("export.xlsx", 2, "2021")]}.items():
+        assert rows_of(scan_workbooks(spark, f"{tmp_path}{path}", "Data", ["Year"])) == rows
+
+
 def test_column_letters_roll_over():
     assert list(map(next_column, ["", "A", "Z", "AZ", "ZZ"])) == ["A", "B", "AA", "BA", "AAA"]
 
@@ -101,6 +113,21 @@ def test_databases_are_read_once_over_gaps_and_left_unchanged(spark, databases,
     assert file_contents(databases) == before
 
 
+def test_values_that_do_not_fit_their_type_are_reported(spark, databases, tmp_path):
+    scan_database(spark, str(databases), "Order Lines", LINE, LINE_COLUMNS, str(tmp_path / "report"))
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert rows_of(report, "row_id", "day", "failed_columns") == [("7", "?", ["day"])]
+
+
+def test_a_database_with_changes_in_its_log_is_refused(spark, databases):
+    with closing(sqlite3.connect(databases / "odd.db", isolation_level=None)) as database:
+        database.execute("PRAGMA journal_mode = WAL")
+        database.execute('DELETE FROM "Order Lines"')
+        for path in (databases, databases / "*.db"):
+            with pytest.raises(OpenDatabaseError, match="odd.db-wal"):
+                scan_database(spark, str(path), "Order Lines", LINE, LINE_COLUMNS)
+
+
 def test_databases_on_a_store_that_is_not_mounted_give_the_same_rows(spark, databases):
     mounted = rows_of(scan_database(spark, str(databases), "Order Lines", LINE, LINE_COLUMNS))
     with session_settings(spark, {"fs.viewfs.mounttable.store.link./data": databases.parent.as_uri()}):
@@ -164,6 +191,32 @@ def test_upserts_match_null_keys_and_survive_a_new_partition_count(spark, tmp_pa
         assert upsert(*renewed) == [(None, "p", "kept"), *renewed]
 
 
+def test_an_upsert_leaves_earlier_files_alone_and_a_stopped_one_changes_nothing(spark, tmp_path):
+    def rows(step, value):
+        return spark.range(0, 20_000, step).withColumn("value", value)
+
+    table = StoredTable(spark, str(tmp_path), rows(1, F.lit("old")).schema, ["id"])
+    table.upsert(rows(1, F.lit("old")))
+    base = file_contents(tmp_path)
+    table.upsert(rows(10, F.lit("new")))
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(rows(1, F.when(F.col("id") < 19_999, "lost").otherwise(F.raise_error("stopped"))))
+    assert base.items() < file_contents(tmp_path).items()
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 2_000), ("old", 18_000)]
+
+    assert len(table.compact()) == 3
+    compacted = StoredTable.open(spark, str(tmp_path)).read()
+    assert "Exchange" not in physical_plan(compacted)
+    assert rows_of(compacted.groupBy("value").count()) == [("new", 2_000), ("old", 18_000)]
+
+
+def test_packages_are_filed_by_ranges_of_their_number(spark, tmp_path):
+    numbers = spark.range(1).select(F.explode(F.lit([0, 999, 1_000, 2_003_000])).alias("packageNumber"))
+    sink_packages(numbers.withColumn("year", F.lit("2020")), str(tmp_path), "year")
+    folders = Counter(str(file.parent.relative_to(tmp_path / "year=2020")) for file in tmp_path.rglob("*.json"))
+    assert folders == {"million=0/thousand=0": 2, "million=0/thousand=1": 1, "million=2/thousand=3": 1}
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
@@ -175,7 +228,8 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     assert exists(spark, before[0]) and not exists(spark, within[0])
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
