@@ -1,12 +1,13 @@
-"""Checking nested documents against a JSON Schema, with Spark expressions.
+"""JSON Schemas: patching them, typing documents by them, and checking documents with Spark expressions.
 
 The keywords are those that release schemas use: ``$ref`` within the schema, ``type``, ``required``,
-``properties``, ``items``, ``enum``, ``format`` (date-time and uri), ``pattern``, ``minLength``,
-``minimum``, ``maximum``, ``minItems`` and ``uniqueItems``. Arrays of objects must also not repeat an
-``id``, as releases are merged by it. A null field counts as absent, and undeclared fields are allowed.
+``properties``, ``additionalProperties`` (false), ``items``, ``enum``, ``format`` (date-time and uri), ``pattern``,
+``minLength``, ``maxLength``, ``minimum``, ``maximum``, ``minItems`` and ``uniqueItems``. Arrays of objects must
+also not repeat an ``id``, as releases are merged by it. A null field counts as absent.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
 from tenderloom.functions.parsing import iso_date
-from tenderloom.schemas import TEXT, record
+from tenderloom.schemas import FLAG, MONEY, TEXT, WHOLE, record
 
 JsonSchema = Mapping[str, object]
 
@@ -40,13 +41,61 @@ def patch_schema(schema: object, patch: object) -> object:
     return kept | {key: patch_schema(base.get(key), value) for key, value in patch.items() if value is not None}
 
 
+def patched_schema(documents: Iterable[str]) -> JsonSchema:
+    """The first of some JSON texts, with each later one applied as a patch."""
+    return reduce(patch_schema, map(json.loads, documents))
+
+
+def document_type(schema: JsonSchema, cells: Mapping[str, DataType]) -> tuple[StructType, list[str]]:
+    """The type of the documents that path-named ``cells`` make under ``schema``, and the paths that it lacks.
+
+    The schema decides what is an array, a number or a flag. Cells at paths that it lacks keep their own type.
+    """
+    undeclared = []
+
+    def typed(node: JsonSchema | None, below: Mapping[str, str]) -> DataType:
+        """``below`` goes from each cell's whole path to the rest of it from this node on."""
+        node = _resolved(node, schema) if node is not None else None
+        kinds, ends_here = _declared_types(node or {}), [path for path, rest in below.items() if not rest]
+        if ends_here:
+            undeclared.extend(ends_here if node is None else ())
+            return _leaf_type(kinds, cells[ends_here[0]])
+        steps = {path: rest.partition("/") for path, rest in below.items()}
+        if "array" in kinds or any(step.isdecimal() for step, _, _ in steps.values()):
+            within = {path: rest if step.isdecimal() else below[path] for path, (step, _, rest) in steps.items()}
+            return ArrayType(typed((node or {}).get("items"), within))
+        fields: dict[str, dict[str, str]] = {}
+        for path, (step, _, rest) in steps.items():
+            fields.setdefault(step, {})[path] = rest
+        return record(**{name: typed((node or {}).get("properties", {}).get(name), fields[name]) for name in fields})
+
+    return typed(schema, {path: path for path in cells}), undeclared
+
+
+def _leaf_type(kinds: Sequence[str], given: DataType) -> DataType:
+    number = given if isinstance(given, NumericType) else MONEY
+    choices = {"string": TEXT, "array": ArrayType(TEXT), "number": number, "integer": WHOLE, "boolean": FLAG}
+    return next((data_type for kind, data_type in choices.items() if kind in kinds), given)
+
+
+def _resolved(node: JsonSchema, root: JsonSchema) -> JsonSchema:
+    while "$ref" in node:
+        node = reduce(lambda inner, step: inner[step], node["$ref"].split("/")[1:], root)
+    return node
+
+
+def _declared_types(node: JsonSchema) -> Sequence[str]:
+    return [node["type"]] if isinstance(node.get("type"), str) else node.get("type", [])
+
+
 def schema_violations(df: DataFrame, document: str, schema: JsonSchema, keep: Sequence[str]) -> DataFrame:
     """One row per rule that a ``document`` breaks: the ``keep`` columns, ``path``, ``rule`` and ``value``."""
     found = _findings(F.col(document), df.schema[document].dataType, F.lit(""), schema, schema)
     # A column of its own: Spark 4.1 miscounts a generator's output when it prunes the fields that it reads.
     listed = df.select(*keep, found.alias("findings"))
     # The outer form keeps Spark from evaluating every rule a second time to skip valid documents.
-    return listed.select(*keep, F.inline_outer("findings")).where(F.col("rule").isNotNull())
+    broken = listed.select(*keep, F.inline_outer("findings")).where(F.col("rule").isNotNull())
+    return broken.withColumn("path", F.substr("path", F.lit(2)))
 
 
 def _findings(top: Column, top_type: DataType, top_path: Column, top_node: JsonSchema, root: JsonSchema) -> Column:
@@ -57,19 +106,20 @@ def _findings(top: Column, top_type: DataType, top_path: Column, top_node: JsonS
         singles.append(F.when(broken, F.struct(F.concat(top_path, F.lit(path)), F.lit(rule), shown).cast(_FINDING)))
 
     def visit(value: Column, data_type: DataType, path: str, node: JsonSchema) -> None:
-        while "$ref" in node:
-            node = reduce(lambda inner, step: inner[step], node["$ref"].split("/")[1:], root)
+        node = _resolved(node, root)
         for rule, broken in _rules(value, data_type, node):
-            is_nested = isinstance(data_type, StructType | ArrayType)
-            report(value.isNotNull() & broken, path, rule, F.to_json(value) if is_nested else value)
+            report(value.isNotNull() & broken, path, rule, _shown(value, data_type))
 
         if isinstance(data_type, StructType):
             for name in node.get("required", ()):
                 absent = value[name].isNull() if name in data_type.names else F.lit(True)
                 report(value.isNotNull() & absent, f"{path}/{name}", "required", F.lit(None))
-            for name, inner in node.get("properties", {}).items():
-                if name in data_type.names:
-                    visit(value[name], data_type[name].dataType, f"{path}/{name}", inner)
+            for field in data_type:
+                member, place = value[field.name], f"{path}/{field.name}"
+                if field.name in node.get("properties", {}):
+                    visit(member, field.dataType, place, node["properties"][field.name])
+                elif node.get("additionalProperties") is False:
+                    report(member.isNotNull(), place, "additionalProperties", _shown(member, field.dataType))
         elif isinstance(data_type, ArrayType) and "items" in node:
 
             def of_element(element: Column, index: Column) -> Column:
@@ -83,9 +133,13 @@ def _findings(top: Column, top_type: DataType, top_path: Column, top_node: JsonS
     return F.concat(own, *in_arrays) if in_arrays else own
 
 
+def _shown(value: Column, data_type: DataType) -> Column:
+    return F.to_json(value) if isinstance(data_type, StructType | ArrayType) else value
+
+
 def _rules(value: Column, data_type: DataType, node: JsonSchema) -> Iterator[tuple[str, Column]]:
     """The node's own rules, each with the condition under which a non-null value breaks it."""
-    allowed = [node["type"]] if isinstance(node.get("type"), str) else node.get("type")
+    allowed = _declared_types(node)
     if allowed and not any(isinstance(data_type, _JSON_TYPES.get(name, ())) for name in allowed):
         yield "type", F.lit(True)
     if isinstance(data_type, StringType):
@@ -93,6 +147,8 @@ def _rules(value: Column, data_type: DataType, node: JsonSchema) -> Iterator[tup
             yield "enum", ~value.isin([code for code in node["enum"] if isinstance(code, str)])
         if "minLength" in node:
             yield "minLength", F.length(value) < node["minLength"]
+        if "maxLength" in node:
+            yield "maxLength", F.length(value) > node["maxLength"]
         if "pattern" in node:
             yield "pattern", ~value.rlike(node["pattern"])
         if node.get("format") == "date-time":

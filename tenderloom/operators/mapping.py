@@ -32,16 +32,17 @@ def header_key(header: str) -> str:
     return header.strip().upper()
 
 
-def mapped_cells(headers: Iterable[str], mapping: ColumnMapping) -> dict[str, Column]:
-    """The cell that feeds each target path.
-
-    A header takes the last mapping row that matches it, or else its own name in upper case. Where
-    several headers feed one path, the first non-null cell in mapping order is taken.
-    """
+def target_paths(headers: Iterable[str], mapping: ColumnMapping) -> dict[str, str]:
+    """Each header's path, in mapping order: that of the last row that matches it, or else its name in upper case."""
     targets = {header_key(header): (rank, path) for rank, (header, path) in enumerate(mapping)}
     placed = [(*targets.get(header_key(header), (len(mapping), header.upper())), header) for header in headers]
+    return {header: path for _, path, header in sorted(placed)}
+
+
+def mapped_cells(headers: Iterable[str], mapping: ColumnMapping) -> dict[str, Column]:
+    """The cell that feeds each of the :func:`target_paths`: of several, the first that is not null."""
     sources: dict[str, list[Column]] = {}
-    for _, path, header in sorted(placed):
+    for header, path in target_paths(headers, mapping).items():
         sources.setdefault(path, []).append(column(header))
     return {path: cells[0] if len(cells) == 1 else F.coalesce(*cells) for path, cells in sources.items()}
 
@@ -95,8 +96,12 @@ def assign_columns(
     return df.withColumns(assigned).drop(*drop)
 
 
+def date_columns(df: DataFrame) -> list[str]:
+    """The columns with "date" in their name."""
+    return [name for name in df.columns if "date" in name.lower()]
+
+
 def normalize_dates(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Rewrite day-first dates as timestamp text, by default in every column with "date" in its name."""
-    if names is None:
-        names = [name for name in df.columns if "date" in name.lower()]
+    """Rewrite day-first dates as timestamp text, by default in all :func:`date_columns`."""
+    names = date_columns(df) if names is None else names
     return df.withColumns({name: midnight_text(day_first_date(name)) for name in names})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, StringType, StructField, StructType
 
+from tenderloom.functions.arrays import null_if_empty
 from tenderloom.functions.parsing import midnight_text, plain_number
 from tenderloom.functions.text import column
 from tenderloom.schemas import type_at
@@ -18,7 +19,7 @@ LIST_SEPARATOR = ";"
 def cast_by_schema(df: DataFrame, schema: StructType, skip: Collection[str] = ()) -> DataFrame:
     """Give each path-named column the type that ``schema`` declares; what does not convert is null.
 
-    Text is read as a plain number or split into a list at semicolons, and dates become timestamp text.
+    Text is read as a plain number or as its non-empty parts between semicolons, and dates become timestamp text.
     """
     typed = {}
     for field in df.schema:
@@ -32,7 +33,7 @@ def _convert(value: Column, given: DataType, wanted: DataType) -> Column:
     if isinstance(given, StringType) and isinstance(wanted, NumericType):
         return plain_number(value, wanted)
     if isinstance(given, StringType) and isinstance(wanted, ArrayType):
-        return F.split(value, LIST_SEPARATOR).try_cast(wanted)
+        return null_if_empty(F.array_remove(F.split(value, LIST_SEPARATOR), "")).try_cast(wanted)
     if isinstance(given, DateType) and isinstance(wanted, StringType):
         return midnight_text(value)
     return value.try_cast(wanted)
@@ -72,7 +73,7 @@ def nest(data_type: DataType, cells: Mapping[str, Column], never_empty: bool = F
 def unflatten_paths(df: DataFrame, schema: StructType, keep: Sequence[str] = (), name: str = "release") -> DataFrame:
     """Replace the path-named columns by one document of type ``schema``, beside the ``keep`` columns.
 
-    Columns for which the schema has no place are left out.
+    Columns for which the schema has no place are left out; ``require_paths`` guards a mapping against that.
     """
     cells = {path: column(path) for path in df.columns if type_at(schema, path) is not None}
     if not cells:

@@ -5,11 +5,12 @@ at a time. Each section is a single projection that reads only mapped cells, so
 used alone or in any order. Numbering the rows is the only shuffle.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from tenderloom.functions.codes import NO, equals_to_flag, flag_to_code, flag_to_text, recode_codelist, yes_no_to_bool
 from tenderloom.functions.identifiers import award_id, cell_digest, prefix_id, release_id, release_tags
@@ -22,17 +23,31 @@ from tenderloom.functions.text import (
     sentinel_to_null,
     set_when_present,
 )
-from tenderloom.operators.mapping import ColumnMapping, assign_columns, header_key, normalize_dates, rename_by_mapping
-from tenderloom.operators.nesting import merge_slots, unflatten_paths
+from tenderloom.operators.conformance import JsonSchema, document_type
+from tenderloom.operators.mapping import (
+    ColumnMapping,
+    assign_columns,
+    date_columns,
+    header_key,
+    long_form,
+    normalize_dates,
+    rename_by_mapping,
+)
+from tenderloom.operators.nesting import cast_by_schema, merge_slots, unflatten_paths
 from tenderloom.operators.ordered import row_ordinal
 from tenderloom.operators.years import YEAR, split_by_year
 from tenderloom.plans.notices import vocabulary
 from tenderloom.plans.notices.schema import NOTICE_RELEASE
-from tenderloom.schemas import require_columns
+from tenderloom.schemas import require_columns, require_paths, type_at
 from tenderloom.sources.tables import NOTICE_PATHS, ROW_POSITION
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_MAPPING: ColumnMapping = tuple(NOTICE_PATHS.items())
 
+WITHHELD_PATHS = ("sources/imported",)
+"""Mapped paths that are not published. Any other that the schema lacks is an error."""
+
 _BUYER, _SUPPLIER = "parties/0", "parties/1"
 _LOT = "tender/lots/id"
 _DURATION = "tender/contractPeriod/durationInDays"
@@ -200,14 +215,9 @@ def bid_statistics(flat: DataFrame) -> DataFrame:
     return flat.withColumns(added)
 
 
-def build_releases(
-    numbered: DataFrame,
-    schema: StructType = NOTICE_RELEASE,
-    prefix: str = vocabulary.OCID_PREFIX,
-    keep: Sequence[str] = (*ROW_POSITION, YEAR, "ordinal"),
-) -> DataFrame:
-    """Complete all sections of flat rows that have an ``ordinal``, and nest them as ``release``."""
-    complete = (
+def complete_rows(numbered: DataFrame, prefix: str = vocabulary.OCID_PREFIX) -> DataFrame:
+    """Complete all sections of flat rows that have an ``ordinal``."""
+    return (
         numbered.transform(release_ids, prefix)
         .transform(fixed_fields)
         .transform(release_periods)
@@ -217,7 +227,21 @@ def build_releases(
         .transform(derive_awards)
         .transform(bid_statistics)
     )
-    return unflatten_paths(complete, schema, keep)
+
+
+def build_releases(
+    numbered: DataFrame,
+    schema: StructType = NOTICE_RELEASE,
+    prefix: str = vocabulary.OCID_PREFIX,
+    keep: Sequence[str] = (*ROW_POSITION, YEAR, "ordinal"),
+) -> DataFrame:
+    """:func:`complete_rows`, nested as ``release``."""
+    return unflatten_paths(complete_rows(numbered, prefix), schema, keep)
+
+
+def published_paths(mapping: ColumnMapping, withheld: Collection[str] = WITHHELD_PATHS) -> list[str]:
+    """The paths whose cells must reach the releases."""
+    return list(dict.fromkeys(path for _, path in mapping if path not in withheld))
 
 
 def notices_to_releases(
@@ -225,6 +249,38 @@ def notices_to_releases(
     mapping: ColumnMapping = DEFAULT_MAPPING,
     schema: StructType = NOTICE_RELEASE,
     prefix: str = vocabulary.OCID_PREFIX,
+    withheld: Collection[str] = WITHHELD_PATHS,
 ) -> DataFrame:
     """One ``release`` per worksheet row, repeats included, with its position, year and ordinal."""
+    require_paths(schema, published_paths(mapping, withheld))
     return build_releases(number_rows(flatten_notices(notices, mapping)), schema, prefix)
+
+
+def release_type(notices: DataFrame, mapping: ColumnMapping, standard: JsonSchema) -> StructType:
+    """The type of the releases under a JSON Schema. Mapped paths that it lacks are logged, and published as text."""
+    flat = flatten_notices(notices, mapping).withColumn("ordinal", F.lit(0))
+    unpublished = set(flat.columns) - set(published_paths(mapping))
+    cells = {cell.name: cell.dataType for cell in complete_rows(flat).schema if cell.name not in unpublished}
+    schema, undeclared = document_type(standard, cells)
+    if undeclared:
+        logger.warning("The release schema does not declare %s", ", ".join(undeclared))
+    return schema
+
+
+def untyped_cells(notices: DataFrame, mapping: ColumnMapping, schema: StructType = NOTICE_RELEASE) -> DataFrame:
+    """Each filled ``cell`` that is lost because it is not the date, number or flag that its ``path`` holds."""
+    flat = flatten_notices(notices, mapping)
+    dates, amount = date_columns(flat), f"{_SUBCONTRACTING}/value/amount"
+    paths = [path for path in published_paths(mapping) if path in flat.columns]
+    paths = [path for path in paths if path in dates or isinstance(type_at(schema, path), NumericType | BooleanType)]
+    original = flat.withColumns({"ordinal": F.lit(0), "_cells": F.array(*map(column, paths))})
+
+    def lost(place: int, path: str) -> Column:
+        cell, is_null = F.col("_cells")[place], column(path).isNull()
+        if path == amount:
+            is_null &= column(f"{_SUBCONTRACTING}/minimumPercentage").isNull() & (cell != vocabulary.UNKNOWN)
+        return F.when(is_null, cell)
+
+    cells = {path: lost(place, path) for place, path in enumerate(paths)}
+    typed = cast_by_schema(complete_rows(original), schema)
+    return long_form(typed, ROW_POSITION, cells, "path", "cell").where(F.isnotnull("cell"))

@@ -1,39 +1,62 @@
 """The notice jobs on a folder of tables. Jobs that write use a scratch folder unless given ``output``."""
 
 import datetime
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from tenderloom.functions.aggregates import first_known
 from tenderloom.functions.text import column
-from tenderloom.operators import mapping, merging, nesting
-from tenderloom.operators.conformance import JsonSchema, schema_violations
+from tenderloom.operators import mapping, nesting
+from tenderloom.operators.conformance import JsonSchema, patched_schema, schema_violations
+from tenderloom.operators.flattening import leaf_values
 from tenderloom.operators.packaging import PackageSettings
 from tenderloom.operators.years import YEAR, EmptyYearError, split_by_year
 from tenderloom.plans.notices import conversion, publishing, quality
-from tenderloom.plans.notices.cells import with_facts
+from tenderloom.plans.notices.documents import merge_publications
 from tenderloom.plans.notices.schema import NOTICE_RELEASE
-from tenderloom.plans.notices.standard import EXTENSIONS, release_standard
-from tenderloom.schemas import TEXT, WHOLE, narrow_schema, record, records
+from tenderloom.schemas import TEXT, WHOLE, narrow_schema, record
 from tenderloom.sources.delimited import scan_csv_by_year, sink_csv_by_year
 from tenderloom.sources.partitioned import scan_json_by_year, sink_json_by_year
 from tenderloom.sources.tables import NOTICE_PATHS, ROW_POSITION, read_table
-from tenderloom.storage import scratch_path, store
+from tenderloom.storage import scratch_path, store, write_text
 
 logger = logging.getLogger(__name__)
 
+# The extensions of the standard that notice releases use.
+_EXTENSIONS = (
+    *("covered-by", "bid-opening", "tender-classification", "legal-basis", "other-requirements", "techniques"),
+    *("bids", "party-scale", "lots", "release-sources", "european-forms", "organization-classification"),
+)
+
 EXAMPLE_SETTINGS = PackageSettings(
     publisher="Example Tender Office",
     uri="https://notices.example/releases",
     run_date=datetime.date(2025, 1, 1),
-    extensions=tuple(f"https://extensions.example/{name}/extension.json" for name in EXTENSIONS),
+    extensions=tuple(f"https://extensions.example/{name}/extension.json" for name in _EXTENSIONS),
 )
 """Placeholder publisher details, used when the caller gives none."""
 
+EXAMPLE_PATCH = """{"definitions": {
+    "Tender": {"properties": {
+        "notes": {"type": "array", "items": {"type": "object", "properties": {"text": {"type": "string"}}}},
+        "procedure": {"properties": {"features": {"type": "array", "items": {"type": "string"}}}}
+    }},
+    "Value": {"properties": {"tax": {"type": "number"}}}
+}}"""
+EXAMPLE_EXTRA_MAPPING = (("remarks", "tender/notes/text"),)
+"""A publisher's own extension: one new field and two retyped ones, and the cell that fills the new field."""
+
+
+def read_standard(spark: SparkSession, data_dir: str, patches: Sequence[str] = ()) -> JsonSchema:
+    """The release schema of a folder with all its patches applied, and then the caller's."""
+    documents = sorted(read_table(spark, data_dir, "release_schemas").select("row_id", "schema_json").collect())
+    return patched_schema([*[text for _, text in documents], *patches])
+
 
 def read_worksheet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, mapping.ColumnMapping]:
     """The notices of a folder, and their column mapping."""
@@ -123,10 +146,47 @@ def validate_notices(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def validate_release_schema(spark: SparkSession, data_dir: str, standard: JsonSchema | None = None) -> DataFrame:
-    """Convert all rows and list each rule of the standard that a release breaks, with its worksheet row."""
-    releases = conversion.notices_to_releases(*read_worksheet(spark, data_dir))
-    identified = releases.withColumn("release_id", F.col("release.id"))
-    return schema_violations(identified, "release", standard or release_standard(), [*ROW_POSITION, "release_id"])
+    """Convert all rows and list each ``rule`` of the standard that a release breaks, with its worksheet row.
+
+    A cell that never reaches its release, because it is no date, number or flag, is listed as ``unreadable``.
+    """
+    worksheet, standard = read_worksheet(spark, data_dir), standard or read_standard(spark, data_dir)
+    schema = conversion.release_type(*worksheet, standard)
+    broken = schema_violations(conversion.notices_to_releases(*worksheet, schema), "release", standard, ROW_POSITION)
+    lost = conversion.untyped_cells(*worksheet, schema).withColumnRenamed("cell", "value")
+    return broken.unionByName(lost.withColumn("rule", F.lit("unreadable")))
+
+
+def nest_by_json_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    patches: Sequence[str] = (EXAMPLE_PATCH,),
+    extra_mapping: mapping.ColumnMapping = EXAMPLE_EXTRA_MAPPING,
+) -> DataFrame:
+    """Write releases that the patched JSON Schema nests and types, and list every scalar in them but their ids.
+
+    The new folder ``output`` gets ``schema.json``, ``releases`` by year, and the table ``untyped_cells``.
+    """
+    output, standard = output or scratch_path(spark, "nested"), read_standard(spark, data_dir, patches)
+    notices, column_mapping = read_worksheet(spark, data_dir)
+    worksheet = notices, [*column_mapping, *extra_mapping]
+    schema = conversion.release_type(*worksheet, standard)
+    write_text(spark, f"{output}/schema.json", json.dumps(standard, indent=2))
+    if lost := store(conversion.untyped_cells(*worksheet, schema), f"{output}/untyped_cells").count():
+        logger.warning("%d cells could not be typed; see %s/untyped_cells", lost, output)
+    sink_json_by_year(releases := conversion.notices_to_releases(*worksheet, schema), f"{output}/releases")
+
+    def of_type(kind: str, data_type: str) -> Column:
+        return F.when(F.col("type") == kind, F.col("value").cast(data_type))
+
+    leaves = leaf_values(scan_json_by_year(spark, f"{output}/releases", releases.schema), "release", ROW_POSITION)
+    values = _named(
+        text_value=of_type("string", "string"),
+        number_value=of_type("number", "double"),
+        flag_value=of_type("boolean", "boolean"),
+    )
+    return leaves.where(F.col("path") != "id").select(*ROW_POSITION, "path", *values)
 
 
 def stage_notices_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -137,11 +197,14 @@ def stage_notices_csv(spark: SparkSession, data_dir: str, output: str | None = N
     renamed = mapping.rename_by_mapping(split_by_year(notices, "publication_date"), column_mapping, keep)
     sink_csv_by_year(renamed, output)
     staged = scan_csv_by_year(spark, output, renamed.schema)
+    paths = mapping.target_paths(notices.columns, column_mapping)
+    cells = {header: column(path) for header, path in paths.items()}
     shown = ("buyer_name", "tender_title", "tender_description", "lot_id", "supplier_id", "supplier_name")
     return staged.select(
         *keep,
-        *_named(publication_id="id", tender_key="ocid"),
-        *_named(**{name: NOTICE_PATHS[name] for name in (*shown, "subcontract_amount")}),
+        cells["publication_id"].alias("publication_id"),
+        F.coalesce(cells["tender_ref"], cells["tender_ref_2"]).alias("tender_key"),
+        *_named(**{name: cells[name] for name in (*shown, "subcontract_amount")}),
         F.size(F.array_compact(F.array(*map(column, staged.drop(*keep).columns)))).alias("filled_cells"),
     )
 
@@ -279,29 +342,4 @@ def unflatten_paths(spark: SparkSession, data_dir: str, schema: StructType = NOT
 
 def merge_rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per publication, with its distinct lots and suppliers."""
-    rows = with_facts(read_table(spark, data_dir, "notices"))
-    schema = record(
-        lots=records(id=TEXT, title=TEXT), suppliers=records(id=TEXT, name=TEXT, relatedLots=ArrayType(TEXT))
-    )
-    headers = rows.groupBy("publication_id").agg(
-        F.count("*").alias("row_count"),
-        *[first_known(name, "position").alias(name) for name in ("tender_title", "buyer_name")],
-    )
-    paths = {
-        "lots/id": "lot_id",
-        "lots/title": "lot_title",
-        "suppliers/id": "supplier_key",
-        "suppliers/name": "supplier_name",
-        "suppliers/relatedLots": "lot_id",
-    }
-    details = rows.select("publication_id", "position", *_named(**paths))
-    merged = merging.merge_rows_by_id([headers, details], "publication_id", "position", schema, max_elements=None)
-
-    def with_lot_list(supplier: Column) -> Column:
-        return supplier.withField("relatedLots", F.coalesce(supplier["relatedLots"], F.array()))
-
-    return merged.select(
-        *headers.columns,
-        F.coalesce("lots", F.array()).alias("lots"),
-        F.coalesce(F.transform("suppliers", with_lot_list), F.array()).alias("suppliers"),
-    )
+    return merge_publications(read_table(spark, data_dir, "notices"))

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tenderloom.operators.conformance import patch_schema, schema_violations
+from tenderloom.operators.flattening import linked_tables
 from tenderloom.operators.mapping import project_aliases, rename_by_mapping
 from tenderloom.operators.merging import merge_rows_by_id
 from tenderloom.operators.nesting import unflatten_paths
 from tenderloom.operators.packaging import ELEMENTS_PER_PLACE, PackageSettings, package_by_weight
+from tenderloom.plans.notices.tables import profile_tables
 from tenderloom.schemas import FLAG, MONEY, TEXT, record, records
+from tenderloom.session import session_settings
+from tenderloom.storage import materialize
 from tests.support import rows_of, text_frame
 
 ORDER = record(
@@ -101,6 +105,30 @@ def test_packages_are_bounded_in_releases_and_in_weight(spark):
     assert all(sum(release.elements > 1 for release in package.releases) <= 2 for package in packages)
 
 
+def test_packages_depend_on_the_releases_alone(spark):
+    releases = spark.range(100).select("id", F.lit(1).alias("elements"), F.struct("id").alias("release"))
+    settings = PackageSettings("Someone", "https://example.org", date(2025, 1, 1), max_releases=5)
+    padded = materialize(releases.withColumn("padding", F.expr("sequence(id * 9999, id * 9999 + 9999)")), "padded")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        stored_otherwise = rows_of(package_by_weight(padded, settings), "packageNumber", "releases")
+    assert rows_of(package_by_weight(releases, settings), "packageNumber", "releases") == stored_otherwise
+
+
+def test_flat_tables_link_elements_whose_ids_are_missing_or_repeat(spark):
+    lots = [{"id": "A", "items": [{"price": 1.5}, {"price": 1.5}]}, {"id": "A", "codes": ["y", "x"]}, {}]
+    order = json.dumps({"title": "T", "detail": {"lots": lots}})
+    texts = text_frame(spark, ["_row", "json"], ("r", order), ("s", "{}"))
+    tables = linked_tables(texts.withColumn("order", F.from_json("json", ORDER)), "order", "orders")
+    assert rows_of(tables["detail/lots"], "_row", "codes") == [("r.0", None), ("r.1", "y;x"), ("r.2", None)]
+    assert rows_of(tables["detail/lots/items"], "_parent_row", "_position") == [("r.0", 0), ("r.0", 1)]
+    assert rows_of(profile_tables(tables)) == [
+        ("detail/lots", "codes", 3, 1, 1, None),
+        ("detail/lots", "id", 3, 2, 1, None),
+        ("detail/lots/items", "price", 2, 2, 1, 3.0),
+        ("orders", "title", 2, 1, 1, None),
+    ]
+
+
 def test_package_settings_need_a_publisher():
     with pytest.raises(ValueError, match="publisher"):
         PackageSettings("", "https://example.org")
@@ -130,17 +158,17 @@ def test_each_broken_rule_is_reported_at_its_path(spark):
     shape = "date string, url string, kind string, count string, tags array<string>"
     parsed = texts.withColumn("document", F.from_json("json", f"{shape}, lots array<struct<id string, share double>>"))
     assert rows_of(schema_violations(parsed, "document", schema, ["name"]), "name", "path", "rule") == [
-        ("bad", "/count", "type"),
-        ("bad", "/date", "format"),
-        ("bad", "/kind", "enum"),
-        ("bad", "/kind", "pattern"),
-        ("bad", "/lots", "uniqueIds"),
-        ("bad", "/lots", "uniqueItems"),
-        ("bad", "/lots/0/id", "required"),
-        ("bad", "/lots/0/share", "maximum"),
-        ("bad", "/lots/1/id", "minLength"),
-        ("bad", "/lots/1/share", "minimum"),
-        ("bad", "/tags", "minItems"),
-        ("bad", "/url", "format"),
-        ("bare", "/kind", "required"),
+        ("bad", "count", "type"),
+        ("bad", "date", "format"),
+        ("bad", "kind", "enum"),
+        ("bad", "kind", "pattern"),
+        ("bad", "lots", "uniqueIds"),
+        ("bad", "lots", "uniqueItems"),
+        ("bad", "lots/0/id", "required"),
+        ("bad", "lots/0/share", "maximum"),
+        ("bad", "lots/1/id", "minLength"),
+        ("bad", "lots/1/share", "minimum"),
+        ("bad", "tags", "minItems"),
+        ("bad", "url", "format"),
+        ("bare", "kind", "required"),
     ]

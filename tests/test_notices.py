@@ -5,16 +5,18 @@ import re
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tenderloom.operators.years import EmptyYearError, filter_year
 from tenderloom.plans.notices import conversion, queries, sql, vocabulary
+from tenderloom.plans.notices.documents import merge_publications
 from tenderloom.plans.notices.exports import NOTICE_KEY, NoticeStore
 from tenderloom.plans.notices.publishing import describe_years, publish_notices, yearly_publication
 from tenderloom.plans.notices.reading import list_published_releases
-from tenderloom.schemas import TEXT, WHOLE, MissingColumnsError, record
-from tenderloom.sources.publication import COMPLETE
+from tenderloom.schemas import TEXT, WHOLE, MissingColumnsError, UnknownPathError, record
+from tenderloom.sources.packages import COMPLETE
 from tests.support import assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
 
 AWARD_NOTICE = {
@@ -139,21 +141,85 @@ def test_a_year_filter_reaches_the_scan(spark, small_dir):
 def test_conversion_takes_the_callers_schema_and_needs_its_columns(spark):
     notices = frame(spark, "notices", AWARD_NOTICE)
     schema = record(ocid=TEXT, tender=record(id=WHOLE))
-    assert conversion.notices_to_releases(notices, schema=schema, prefix="p").first().release == ("p-T1", (7,))
+    with pytest.raises(UnknownPathError, match="tender/title"):
+        conversion.notices_to_releases(notices, schema=schema)
+    others = {path for _, path in conversion.DEFAULT_MAPPING} - {"ocid", "tender/id"}
+    narrow = conversion.notices_to_releases(notices, schema=schema, prefix="p", withheld=others)
+    assert narrow.first().release == ("p-T1", (7,))
     with pytest.raises(MissingColumnsError, match="awards/suppliers/id"):
         conversion.notices_to_releases(notices.drop("supplier_id"))
 
 
-def test_schema_check_reports_what_the_standard_forbids(spark, tmp_path):
-    mapping = [{"source_header": header, "target_path": path} for header, path in conversion.DEFAULT_MAPPING]
+@pytest.fixture
+def worksheet(small_dir, tmp_path):
+    """Writes notices to a data folder, with the default mapping after any ``changes``, and the release schema."""
+
+    def write(*notices, **changes):
+        paths = dict(conversion.DEFAULT_MAPPING) | changes
+        mapping = [{"source_header": header, "target_path": path} for header, path in paths.items()]
+        schemas = pq.read_table(f"{small_dir}/release_schemas.parquet").to_pylist()
+        return write_tables(tmp_path / "data", notices=notices, column_mappings=mapping, release_schemas=schemas)
+
+    return write
+
+
+def test_schema_check_reports_what_the_standard_forbids_and_what_casting_loses(spark, worksheet):
+    valid = AWARD_NOTICE | {"tender_title": "Roads", "buyer_type": "Council", "cpv2_code": "45000000-7"}
     faults = {"supplier_name": None, "subcontract_amount": "150%", "bid_count": "some", "notice_url": "no url"}
-    data = write_tables(tmp_path, notices=[AWARD_NOTICE, AWARD_NOTICE | faults], column_mappings=mapping)
+    more = {"tender_end": "31-2-2020", "has_fees": "ja", "buyer_street_2": "Rear", "tender_description": "x" * 2_001}
+    data = worksheet(valid, valid | faults, valid | more | {"subcontract_amount": "Onbekend"})
     assert rows_of(queries.validate_release_schema(spark, data), "source_row", "path", "rule", "value") == [
-        (3, "/awards/0/id", "required", None),
-        (3, "/awards/0/subcontracting/maximumPercentage", "maximum", "1.5"),
-        (3, "/awards/0/subcontracting/minimumPercentage", "maximum", "1.5"),
-        (3, "/bids/statistics/0/value", "required", None),
-        (3, "/tender/documents/0/url", "format", "no url"),
+        (3, "awards/0/id", "required", None),
+        (3, "awards/0/subcontracting/maximumPercentage", "maximum", "1.5"),
+        (3, "awards/0/subcontracting/minimumPercentage", "maximum", "1.5"),
+        (3, "bids/statistics/0/value", "required", None),
+        (3, "bids/statistics/2/value", "unreadable", "some"),
+        (3, "parties/1/id", "required", None),
+        (3, "parties/1/roles", "required", None),
+        (3, "tender/documents/0/url", "pattern", "no url"),
+        (4, "parties/0/address/streetAddressDetails", "additionalProperties", "Rear"),
+        (4, "tender/description", "maxLength", "x" * 2_001),
+        (4, "tender/hasParticipationFees", "unreadable", "ja"),
+        (4, "tender/tenderPeriod/endDate", "unreadable", "31-2-2020"),
+    ]
+
+
+def test_a_patch_adds_and_retypes_fields(spark, worksheet, tmp_path, caplog):
+    cells = {"remarks": "Soon", "keywords": ";a; b;;", "estimate_tax": "1.005", "award_tax": "high", "is_digital": "Ja"}
+    data, output = worksheet({"publication_id": "1", "buyer_street_2": "Rear", **cells}), tmp_path / "out"
+    scalars = queries.nest_by_json_schema(spark, data, str(output)).drop("source_file", "source_row")
+    assert rows_of(scalars) == [
+        ("initiationType", "tender", None, None),
+        ("parties/0/address/streetAddressDetails", "Rear", None, None),
+        ("parties/0/roles/0", "buyer", None, None),
+        ("tag/0", "tender", None, None),
+        ("tender/bidOpening/description", vocabulary.OPENING_PUBLIC, None, None),
+        ("tender/deliveryAddresses/0/id", "1", None, None),
+        ("tender/documents/0/documentType", "tenderNotice", None, None),
+        ("tender/documents/0/id", "1", None, None),
+        ("tender/id", "1", None, None),
+        ("tender/isDigital", None, None, True),
+        ("tender/notes/0/text", "Soon", None, None),
+        ("tender/procedure/features/0", "a", None, None),
+        ("tender/procedure/features/1", " b", None, None),
+        ("tender/value/tax", None, 1.01, None),
+    ]
+    assert "does not declare parties/0/address/streetAddressDetails" in caplog.text
+    assert rows_of(spark.read.parquet(f"{output}/untyped_cells"), "path", "cell") == [("awards/value/tax", "high")]
+    assert "notes" in json.loads((output / "schema.json").read_text())["definitions"]["Tender"]["properties"]
+
+
+def test_staging_follows_a_changed_mapping(spark, worksheet):
+    data = worksheet(AWARD_NOTICE, buyer_name="buyer/legal.name", tender_ref_2="tender/other")
+    assert rows_of(queries.stage_notices_csv(spark, data), "tender_key", "buyer_name") == [("T1", "Town")]
+
+
+def test_a_publication_with_very_many_rows_merges_to_a_small_document(spark):
+    row = F.col("source_row")
+    copies = frame(spark, "notices", AWARD_NOTICE).withColumn("source_row", F.explode(F.expr("sequence(1L, 300000L)")))
+    varied = copies.withColumns({"lot_id": (row % 2).cast("string"), "lot_title": row.cast("string")})
+    assert rows_of(merge_publications(varied), "row_count", "lots", "suppliers") == [
+        (300_000, [("0", "2"), ("1", "1")], [("Acme", "Acme", ["0", "1"])])
     ]
 
 
@@ -186,6 +252,7 @@ def test_a_stopped_publication_is_resumed_and_a_year_can_be_replaced(spark, tmp_
     with pytest.raises(Stop):
         publish(dying, commit_rows=1)
     assert published() == [(2018, 2, 3, 1)]
+    assert list_published_releases(spark, str(folder), str(tmp_path / "unreadable so far")).count() == 3
     first_year = file_contents(folder / "pub_year=2018")
 
     assert publish(opened(), resume=True) == ["2019", "2020", "undated"]
@@ -198,7 +265,7 @@ def test_a_stopped_publication_is_resumed_and_a_year_can_be_replaced(spark, tmp_
     assert file_contents(folder) == finished
 
     assert publish(opened(), queries.EXAMPLE_SETTINGS, year=2019) == ["2019"]
-    (package,) = [json.loads(file.read_text()) for file in (folder / "pub_year=2019").glob("*.json")]
+    (package,) = [json.loads(file.read_text()) for file in (folder / "pub_year=2019").rglob("*.json")]
     assert [release["tender"]["id"] for release in package["releases"]] == ["3", "4", "5"]
     assert (package["version"], len(package["extensions"])) == ("1.1", 12)
     assert file_contents(folder / "pub_year=2018") == first_year
