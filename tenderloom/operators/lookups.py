@@ -68,6 +68,20 @@ def recode_with_passthrough(
     return recoded
 
 
+def recode_values(df: DataFrame, lookups: Lookups, lists: Collection[str], passthrough: Collection[str]) -> DataFrame:
+    """Like :func:`recode_with_passthrough`, for rows of ``path`` and ``value``; those left without a value go.
+
+    Each list recodes the path that it is named by, less the leading slash.
+    """
+    usable = lookups.table.where(F.col("list_name").isin(list(lists)) & is_present("code") & is_present("title"))
+    codes = earliest_per_key(usable, ["list_name", "code"], ["row_id"]).select("list_name", "code", "title")
+    named = df.withColumn("_list", F.concat(F.lit("/"), "path"))
+    coded = named.join(lookups.join_side(codes.toDF("_list", "value", "_code")), ["_list", "value"], "left")
+    is_strict = F.col("_list").isin([name for name in lists if name not in passthrough])
+    recoded = coded.withColumn("value", F.coalesce("_code", F.when(~is_strict, F.col("value"))))
+    return recoded.dropna(subset="value").drop("_list", "_code")
+
+
 def expand_milestones(df: DataFrame, cell: str, lookups: Lookups) -> DataFrame:
     """One row per code in a multi-code ``cell``: ``milestone_nr`` from 1, code, title and description.
 

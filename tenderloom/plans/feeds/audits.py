@@ -9,6 +9,7 @@ from tenderloom.operators.joins import stack
 from tenderloom.operators.lookups import Lookups
 from tenderloom.operators.mapping import long_form
 from tenderloom.plans.feeds.rows import UNIT_CODES, Tables
+from tenderloom.storage import materialize
 
 # For each table: the name under which a column's values are counted, and that column.
 CONTRACT_NUMBER_PLACES = {
@@ -77,6 +78,7 @@ def heavy_contract_keys(tables: Tables, one_in: int = 500) -> DataFrame:
     """
     keyed = _values(tables, CHILD_KEYS, "source_table", "contract_number")
     counts = keyed.groupBy("source_table", "contract_number").agg(F.count("*").alias("estimated_rows"))
+    counts = materialize(counts, "key_counts")
     one_row_per_table = counts.groupBy("source_table").agg(F.sum("estimated_rows").alias("keyed_rows"))
     return counts.join(F.broadcast(one_row_per_table), "source_table").where(
         F.col("estimated_rows") * one_in >= F.col("keyed_rows")

@@ -1,4 +1,4 @@
-"""The feed job: run any of the four feeds from its settings into a publication folder, with restart."""
+"""The feed job: run any feed from its settings into a publication folder, with restart."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -7,15 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderloom.functions.text import is_present
+from tenderloom.functions.text import column, is_present
 from tenderloom.operators.packaging import package_by_weight
 from tenderloom.plans.feeds import releases
 from tenderloom.plans.feeds.assembly import ReleaseSettings
+from tenderloom.plans.feeds.mapped import MappedFeed, Selector
 from tenderloom.plans.feeds.rows import Tables, of_feed
 from tenderloom.session import side_by_side
 from tenderloom.sources.inputs import TableSource
 from tenderloom.sources.publication import Publication
-from tenderloom.storage import scratch_scope
+from tenderloom.storage import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -35,16 +36,39 @@ FEED_RELEASES: dict[str, Callable[[Tables, ReleaseSettings], DataFrame]] = {
 
 @dataclass(frozen=True)
 class FeedJob:
-    """One feed's settings: where its tables are, where its packages go, and how its releases are built."""
+    """One feed's settings: where its tables are, where its packages go, and how its releases are built.
+
+    The four feeds have built-in documents. If ``mapped``, the table ``feed_mappings`` sets their content instead.
+    A feed with a ``selector`` may have any name, and is always mapped.
+    """
 
     feed: str
     source: TableSource
     output: str
     settings: ReleaseSettings
+    mapped: bool = False
+    selector: Selector | None = None
 
     def __post_init__(self):
-        if self.feed not in FEED_TABLES:
-            raise ValueError(f"Unknown feed {self.feed!r}; choose from {', '.join(FEED_TABLES)}")
+        if not self.selector and self.feed not in FEED_TABLES:
+            raise ValueError(f"The feed {self.feed!r} needs a selector; built in are {', '.join(FEED_TABLES)}")
+
+    def open(self, spark: SparkSession) -> tuple[Callable[[], DataFrame], DataFrame]:
+        """Check the tables and the mapping. Returns how to build the releases, and the rows that name no process."""
+        names = {*(self.selector.tables if self.selector else FEED_TABLES[self.feed]), "lookups"}
+        if not (self.mapped or self.selector):
+            tables = self.source.read(spark, sorted(names))
+            return lambda: FEED_RELEASES[self.feed](tables, self.settings), self._unidentified(tables)
+        tables = self.source.read(spark, sorted({*names, "feed_mappings"}))
+        feed = MappedFeed(self.feed, tables, self.settings, self.selector)
+        return lambda: materialize(feed.releases(), "releases"), self._unidentified(tables)
+
+    def _unidentified(self, tables: Tables) -> DataFrame:
+        if self.selector:
+            return self.selector.rows(tables).where(~is_present(column(self.selector.process).cast("string")))
+        if self.feed == "direct":
+            return tables["po_lines"].where(~is_present("purchasing_doc"))
+        return of_feed(tables["requisitions"], self.feed).where(~is_present("req_nbr"))
 
 
 def feed_publication(spark: SparkSession, folder: str) -> Publication:
@@ -52,13 +76,6 @@ def feed_publication(spark: SparkSession, folder: str) -> Publication:
     return Publication(spark, folder, "feed")
 
 
-def unidentified_rows(feed: str, tables: Tables) -> DataFrame:
-    """The feed's source rows that name no process, and so cannot be published."""
-    if feed == "direct":
-        return tables["po_lines"].where(~is_present("purchasing_doc"))
-    return of_feed(tables["requisitions"], feed).where(~is_present("req_nbr"))
-
-
 def publish_feeds(spark: SparkSession, jobs: Sequence[FeedJob], *, resume: bool = False) -> list[str]:
     """Publish the feeds side by side as one run, and return the names of those written.
 
@@ -67,15 +84,14 @@ def publish_feeds(spark: SparkSession, jobs: Sequence[FeedJob], *, resume: bool
     """
     publications = {job.output: feed_publication(spark, job.output) for job in jobs}
     pending = [job for job in jobs if not (resume and job.feed in publications[job.output].completed())]
-    inputs = side_by_side(spark, lambda job: job.source.read(spark, FEED_TABLES[job.feed]), pending)
+    inputs = side_by_side(spark, lambda job: (job, *job.open(spark)), pending)
 
-    def publish(job: FeedJob, tables: Tables) -> str:
+    def publish(job: FeedJob, build: Callable[[], DataFrame], unidentified: DataFrame) -> str:
         publication = publications[job.output]
         with scratch_scope(spark):
-            packages = package_by_weight(FEED_RELEASES[job.feed](tables, job.settings), job.settings.package)
-            section = packages.withColumn("feed", F.lit(job.feed))
-            publication.write([job.feed], section, unidentified_rows(job.feed, tables))
+            packages = package_by_weight(build(), job.settings.package)
+            publication.write([job.feed], packages.withColumn("feed", F.lit(job.feed)), unidentified)
         logger.info("Run %d published the %s feed in %s", publication.run, job.feed, job.output)
         return job.feed
 
-    return side_by_side(spark, lambda opened: publish(*opened), zip(pending, inputs))
+    return side_by_side(spark, lambda opened: publish(*opened), inputs)

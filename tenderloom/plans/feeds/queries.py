@@ -3,26 +3,28 @@
 import datetime
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderloom.functions.aggregates import array_total
 from tenderloom.operators import children, lookups
-from tenderloom.operators.joins import stack
 from tenderloom.operators.mapping import ColumnMapping, project_aliases
 from tenderloom.operators.packaging import PackageSettings
 from tenderloom.plans.feeds import assembly, audits, export, figures, orders, parties, rows
 from tenderloom.plans.feeds.assembly import ReleaseSettings
-from tenderloom.plans.feeds.publishing import FEED_RELEASES, FEED_TABLES, FeedJob, feed_publication, publish_feeds
+from tenderloom.plans.feeds.fields import published_fields
+from tenderloom.plans.feeds.publishing import FEED_TABLES, FeedJob, feed_publication, publish_feeds
 from tenderloom.plans.feeds.schema import CODED_PATHS, FLAT_LIMITED_FEED, PASSTHROUGH_LISTS
 from tenderloom.schemas import MONEY_TOTAL
-from tenderloom.session import side_by_side
+from tenderloom.settings import load_feed_jobs
 from tenderloom.sources.delimited import sink_csv
 from tenderloom.sources.inputs import TableSource
 from tenderloom.sources.publication import Publication
 from tenderloom.sources.tables import read_table, read_tables
-from tenderloom.storage import materialize, scratch_path, store
+from tenderloom.storage import materialize, report_path, scratch_path, store
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +40,11 @@ EXAMPLE_SETTINGS = ReleaseSettings(
 )
 """Placeholder publisher details, used when the caller gives none."""
 
+OVERSIZED_FROM = 1_000_000
+"""The number of flat rows from which the flat outline report leaves a process out."""
+
+BIDDING_SETTINGS = str(Path(__file__).with_name("bidding.toml"))
+
 _PROCESS_TABLES = ("requisitions", "contracts", "payments", "task_orders", "quotes")
 
 
@@ -57,20 +64,27 @@ def undefined_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outline_feed(
-    spark: SparkSession, data_dir: str, as_of: datetime.date = EXAMPLE_DATE, report: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime.date = EXAMPLE_DATE,
+    report: str | None = None,
+    max_flat_rows: int = OVERSIZED_FROM,
 ) -> DataFrame:
-    """Outline processes as flat rows, without the oversized ones. The table at ``report`` flags those."""
+    """Outline processes as flat rows, but for those of ``max_flat_rows`` or more.
+
+    The table at ``report`` lists those with their sizes. Without one it is kept in the shared folder's reports.
+    """
     tables = read_tables(spark, data_dir, *FEED_TABLES["outline"])
-    report = report or scratch_path(spark, "fanout")
-    fanout = store(rows.outline_fanout(tables), report)
-    if excluded := fanout.where("excluded").count():
+    report = report or report_path(spark, "excluded_processes")
+    oversized = store(rows.outline_fanout(tables, max_flat_rows).where("excluded"), report)
+    if excluded := oversized.count():
         logger.warning("%d oversized processes are left out of the flat outline feed; see %s", excluded, report)
-    return rows.outline_feed(tables, fanout, as_of)
+    return rows.outline_feed(tables, oversized, as_of)
 
 
-def profile_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_fanout(spark: SparkSession, data_dir: str, max_flat_rows: int = OVERSIZED_FROM) -> DataFrame:
     """How many flat rows each outline process would make, without making them."""
-    return rows.outline_fanout(read_tables(spark, data_dir, *_PROCESS_TABLES, "po_lines"))
+    return rows.outline_fanout(read_tables(spark, data_dir, *_PROCESS_TABLES, "po_lines"), max_flat_rows)
 
 
 def join_children_nested(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -216,12 +230,25 @@ def publish_all_feeds(
 
 
 def map_feeds_to_full_releases(
-    spark: SparkSession, data_dir: str, settings: ReleaseSettings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: ReleaseSettings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """The complete JSON document of every release of the four feeds, with each feed column at its path."""
-    tables = read_tables(spark, data_dir, *FEED_TABLES["outline"])
-    releases = side_by_side(spark, lambda build: build(tables, settings), FEED_RELEASES.values())
-    return stack(_as_json(built).select(F.lit(feed).alias("feed"), "*") for feed, built in zip(FEED_RELEASES, releases))
+    """Publish the four feeds with every column that ``feed_mappings`` maps, and return the published fields."""
+    output = output or scratch_path(spark, "packages")
+    publish_feeds(spark, [FeedJob(feed, TableSource(data_dir), output, settings, mapped=True) for feed in FEED_TABLES])
+    return published_fields(feed_publication(spark, output))
+
+
+def publish_configured_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings_file: str = BIDDING_SETTINGS,
+    run_date: datetime.date = EXAMPLE_DATE,
+) -> DataFrame:
+    """Publish the feeds of a settings file from this folder of tables, and return the published fields."""
+    output, jobs = output or scratch_path(spark, "packages"), load_feed_jobs(settings_file, run_date)
+    publish_feeds(spark, [replace(job, source=replace(job.source, path=data_dir), output=output) for job in jobs])
+    return published_fields(feed_publication(spark, output))
 
 
 def feed_to_releases(
@@ -233,10 +260,7 @@ def feed_to_releases(
     """The flat limited feed merged into JSON releases by any ``mapping``, to try a mapping out."""
     code_lists = lookups.Lookups(read_table(spark, data_dir, "lookups"))
     flat = materialize(limited_feed(spark, data_dir), "limited_feed")
-    return _as_json(assembly.feed_to_releases(flat, "req_nbr", mapping, code_lists, settings))
-
-
-def _as_json(releases: DataFrame) -> DataFrame:
+    releases = assembly.feed_to_releases(flat, "req_nbr", mapping, code_lists, settings)
     document = F.to_json("release").alias("release_json")
     return releases.select("release.ocid", F.col("id").alias("release_id"), "elements", document)
 

@@ -5,6 +5,8 @@ child is reduced at its own grain and only then attached to its process, so the
 child counts rather than their product, and no process is too large to publish.
 """
 
+from operator import call
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,11 @@ from tenderloom.functions.aggregates import first_known
 from tenderloom.functions.identifiers import composite_id
 from tenderloom.functions.parsing import iso_date, plain_number
 from tenderloom.functions.text import blank_to_null, column, first_non_empty, is_present, set_when_present
-from tenderloom.operators.joins import join_lookup, join_matched, join_unmatched
+from tenderloom.operators.joins import join_lookup, join_matched, join_rollup, join_unmatched
 from tenderloom.operators.lookups import Lookups, expand_milestones
-from tenderloom.operators.skew import hot_keys, spread_join
+from tenderloom.operators.skew import hot_keys
 from tenderloom.plans.feeds import schema
-from tenderloom.plans.feeds.assembly import PROCESS, ReleaseAssembly, ReleaseSettings
+from tenderloom.plans.feeds.assembly import ReleaseAssembly, ReleaseSettings
 from tenderloom.plans.feeds.links import ContractLinks
 from tenderloom.plans.feeds.orders import (
     agreement_order_spans,
@@ -25,11 +27,11 @@ from tenderloom.plans.feeds.orders import (
     requisition_order_totals,
     without_requisition,
 )
-from tenderloom.plans.feeds.parties import process_parties
+from tenderloom.plans.feeds.parties import linked_parties
 from tenderloom.plans.feeds.rows import (
     Tables,
+    contract_numbers,
     of_feed,
-    outline_children,
     payment_tag,
     status_as_of,
     task_tag,
@@ -38,7 +40,15 @@ from tenderloom.plans.feeds.rows import (
     with_payment_details,
     with_tender_labels,
 )
-
+from tenderloom.session import side_by_side
+from tenderloom.storage import materialize
+
+_BUYER_ENTRY = {
+    "code": "buyer_id",
+    "title": "bureau_name",
+    "description": "buyer_legal_name",
+    "ref_code": "buyer_identifier",
+}
 _ORDER_AS_CONTRACT = {"first_created": "start_date", "last_delivery": "end_date"}
 
 
@@ -70,8 +80,8 @@ def _processes(requisitions: DataFrame, lookups: Lookups) -> DataFrame:
         )
         .withColumnRenamed("bureau_abbr", "buyer_id")
     )
-    bureaus = lookups.entries("bureau", code="buyer_id", title="bureau_name")
-    methods = lookups.entries("method", code="po_type_code", description="method_details")
+    bureaus = lookups.entries("bureau", **_BUYER_ENTRY)
+    methods = lookups.entries("method", code="po_type_code", description="method_details", ref_code="method_type")
     return join_lookup(join_lookup(firsts, bureaus, "buyer_id"), methods, "po_type_code").withColumns(
         {
             "buyer_roles": _roles("buyer_id", F.lit("buyer")),
@@ -83,12 +93,13 @@ def _processes(requisitions: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def _awards(requisitions: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each process's use of ``contracts`` (one row per ``contract_key``), with its vendor and order date."""
-    linked = requisitions.where(F.isnotnull("contract_key"))
+    """Each process's use of a contract number, with its vendor, order date and any row of ``contracts``."""
+    linked = requisitions.where(is_present("req_nbr") & F.isnotnull("contract_key"))
     awards = linked.groupBy("contract_key", "req_nbr").agg(
         *_first_vendor(), *_first_texts("amount"), F.min("po_date").alias("award_date")
     )
-    return spread_join(awards, contracts, ["contract_key"], left_hot=hot_keys(linked, ["contract_key"]))
+    known = contracts.withColumn("contract_id", F.col("contract_key"))
+    return join_rollup(awards, known, ["contract_key"], hot_keys(linked, ["contract_key"]))
 
 
 def undefined_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
@@ -109,7 +120,7 @@ def direct_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
         {"business_area": "buyer_id", "purchasing_doc": "contract_key", "order_total": "contract_amount"}
         | _ORDER_AS_CONTRACT
     )
-    areas = lookups.entries("business_area", code="buyer_id", title="bureau_name")
+    areas = lookups.entries("business_area", **_BUYER_ENTRY)
     described = join_lookup(named, areas, "buyer_id").withColumns(
         {
             "award_date": F.col("start_date"),
@@ -123,8 +134,7 @@ def direct_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     assembly = ReleaseAssembly(lookups, settings)
     assembly.add(described, "contract_key", schema.DIRECT_ORDER)
     assembly.add(with_item_details(direct_lines, lookups), "purchasing_doc", schema.DIRECT_LINE, order="row_id")
-    # Every release of a very long order has to name the contract that its items belong to.
-    return assembly.releases({"contracts/0/id": F.col(PROCESS)})
+    return assembly.releases()
 
 
 def limited_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
@@ -134,40 +144,48 @@ def limited_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     orders = requisition_order_totals(requisitions, lines).where(F.col("line_rows") > 0)
     contracts = orders.withColumnsRenamed({"feed_total": "contract_amount"} | _ORDER_AS_CONTRACT)
     items = join_matched(lines, requisitions.select(F.col("contract_key").alias("purchasing_doc")), ["purchasing_doc"])
+    awards = materialize(_awards(requisitions, contracts), "awards")
 
-    assembly = ReleaseAssembly(lookups, settings, ContractLinks(requisitions, [lines.select("purchasing_doc")]))
+    assembly = ReleaseAssembly(lookups, settings, ContractLinks(awards, [lines.select("purchasing_doc")]))
     assembly.add(_processes(requisitions, lookups), "req_nbr", schema.REQUISITION | schema.PARTY_SLOTS)
-    assembly.add(_awards(requisitions, contracts), "req_nbr", schema.LIMITED_ORDER)
+    assembly.add(awards, "req_nbr", schema.LIMITED_ORDER)
     assembly.add_to_contract(with_item_details(items, lookups), "purchasing_doc", schema.LIMITED_LINE, order="row_id")
     return assembly.releases()
 
 
 def outline_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
-    """Releases for every outline process, with all of its firms, bids, agreements and their execution."""
+    """Releases for every outline process, with all of its firms, bids, agreements and their execution.
+
+    What several sections draw on is worked out once and stored: the agreements, the quotes and the processes.
+    """
     lookups = Lookups(tables["lookups"], first_only=True)
     requisitions = of_feed(tables["requisitions"], "outline").where(is_present("req_nbr"))
-    agreements, processes = _agreements(requisitions, tables["contracts"]), _processes(requisitions, lookups)
-    first_starts = agreements.groupBy("req_nbr").agg(F.min("start_date").alias("start_date"))
-    dated = processes.join(first_starts, "req_nbr", "left").withColumn("started", F.least("po_date", "start_date"))
-    much_quoted = hot_keys(tables["quotes"], ["req_nbr"])
-    quotes = join_matched(earliest_quotes(tables["quotes"]), requisitions, ["req_nbr"], much_quoted)
-    by_contract = [child for child in outline_children(tables).values() if child.parent_key == "contract_key"]
-    links = ContractLinks(requisitions, [child.rows.select(child.key) for child in by_contract])
+
+    def stored_processes() -> DataFrame:
+        first_starts = agreements.groupBy("req_nbr").agg(F.min("start_date").alias("start_date"))
+        dated = _processes(requisitions, lookups).join(first_starts, "req_nbr", "left")
+        return materialize(dated.withColumn("started", F.least("po_date", "start_date")), "processes")
+
+    steps = [
+        lambda: materialize(_agreements(requisitions, tables["contracts"]), "agreements"),
+        lambda: materialize(join_matched(tables["quotes"], requisitions, ["req_nbr"]), "quotes"),
+    ]
+    agreements, quotes = side_by_side(requisitions.sparkSession, call, steps)
+    steps = [stored_processes, lambda: ContractLinks(agreements, contract_numbers(tables))]
+    processes, links = side_by_side(requisitions.sparkSession, call, steps)
 
     assembly = ReleaseAssembly(lookups, settings, links)
-    # "started" is no release path. It is carried along only to settle the status after recoding.
-    assembly.add(dated, "req_nbr", schema.REQUISITION | {"started": "started"})
-    assembly.add(processes, "req_nbr", schema.BUYER_PARTY)
-    assembly.add(process_parties(tables), "req_nbr", schema.FIRM_PARTY)
-    assembly.add(quotes, "req_nbr", schema.QUOTE)
+    assembly.add(processes, "req_nbr", schema.REQUISITION | schema.BUYER_PARTY | {"_started": "started"})
+    assembly.add(linked_parties(tables, requisitions, quotes, links), "req_nbr", schema.FIRM_PARTY)
+    assembly.add(earliest_quotes(quotes), "req_nbr", schema.QUOTE)
     assembly.add(agreements, "req_nbr", schema.AGREEMENT)
     _add_contract_children(assembly, tables, lookups)
-    status = status_as_of("tender/status", F.col("started"), settings.package.run_date)
-    return assembly.releases({"tender/status": status})
+    status = status_as_of("tender/status", F.col("_started"), settings.package.run_date)
+    return assembly.releases({"tender/status": status}, settings.max_elements)
 
 
 def _agreements(requisitions: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each process's outline agreements, with their terms taken over all of their items."""
+    """Each process's awards, with the terms of its outline agreement, if known, taken over all of its items."""
     terms = contracts.groupBy(F.col("purchasing_doc").alias("contract_key")).agg(
         *_first_texts("status", "original_amount"),
         F.min("valid_from").alias("start_date"),

@@ -8,26 +8,28 @@ taken before it.
 import datetime
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.codes import classify_by_set, tag_when
 from tenderloom.functions.identifiers import concat_key
 from tenderloom.functions.text import cast_to_text, column, first_non_empty
 from tenderloom.operators.children import Child, Children, join_children_flat, profile_fanout
-from tenderloom.operators.joins import join_child, join_lookup, join_matched, join_rollup, join_translated_key
+from tenderloom.operators.joins import (
+    join_child,
+    join_lookup,
+    join_matched,
+    join_rollup,
+    join_translated_key,
+    join_unmatched,
+)
 from tenderloom.operators.lookups import Lookups
 from tenderloom.operators.mapping import distinct_rows
 from tenderloom.operators.ordered import order_by_process
 from tenderloom.operators.skew import hot_keys
 from tenderloom.plans.feeds.columns import DIRECT_COLUMNS, LIMITED_COLUMNS, OUTLINE_COLUMNS, UNDEFINED_COLUMNS
-from tenderloom.plans.feeds.orders import (
-    agreement_order_spans,
-    earliest_quotes,
-    order_totals,
-    requisition_order_totals,
-    without_requisition,
-)
+from tenderloom.plans.feeds.orders import earliest_quotes, order_totals, requisition_order_totals, without_requisition
+from tenderloom.storage import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -37,9 +39,16 @@ SUBMISSION_METHODS = {"electronicSubmission": ("open", "selective"), "written":
 # Standard unit code to the order unit that it stands for.
 UNIT_CODES = {"M4": "USD", "NAR": "EA"}
 
-# The lower bounds of the size bands for a process's flat rows, and the size from which it is left out.
+# The lower bounds of the size bands for a process's flat rows.
 FANOUT_BANDS = (0, 100_000, 200_000, 250_000, 500_000, 1_000_000, 15_000_000, 100_000_000)
-MAX_FLAT_ROWS = 1_000_000
+
+# The column by which each table's rows hang on an outline contract.
+_CONTRACT_NUMBERS = {
+    "contracts": "purchasing_doc",
+    "payments": "contract_number",
+    "task_orders": "contract_number",
+    "po_lines": "outline_agreement",
+}
 
 
 def of_feed(requisitions: DataFrame, feed: str) -> DataFrame:
@@ -78,8 +87,10 @@ def with_item_details(lines: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def with_payment_details(payments: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add each payment's observation key and certification title."""
-    certifications = lookups.entries("certification", code="certification_code", title="certification_title")
+    """Add each payment's observation key and certification."""
+    certifications = lookups.entries(
+        "certification", code="certification_code", title="certification_title", description="certification_description"
+    )
     keyed = payments.withColumn("observation_key", concat_key("observation_id", "date_paid"))
     return join_lookup(keyed, certifications, "certification_code")
 
@@ -104,26 +115,31 @@ def exclude_keys(df: DataFrame, key: str, values: Collection[str]) -> DataFrame:
     return df.where(F.isnotnull(key) & ~F.col(key).isin(list(values)))
 
 
-def _requisition_rows(requisitions: DataFrame, lookups: Lookups) -> DataFrame:
+def requisition_rows(requisitions: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the labels and the bureau that every requisition feed shows, and write the limits as text."""
     bureaus = lookups.entries("bureau", code="bureau_abbr", title="bureau_name")
     rows = join_lookup(with_tender_labels(requisitions), bureaus, "bureau_abbr")
     return rows.withColumns({name: cast_to_text(name) for name in ("prequal_value_1", "prequal_value_2")})
 
 
-def direct_feed(tables: Tables, columns: Sequence[str] = DIRECT_COLUMNS) -> DataFrame:
-    """The distinct order lines that bypassed requisition, with their order's totals and lookups."""
-    lookups = Lookups(tables["lookups"])
+def direct_lines(tables: Tables, lookups: Lookups) -> DataFrame:
+    """The order lines that bypassed requisition, with all their columns, their order's totals and lookups."""
     # Requisitions are compared with orders rather than lines, so the lines take part in one join only.
     orders = without_requisition(order_totals(tables["po_lines"]), tables["requisitions"])
     lines = join_rollup(tables["po_lines"], orders, ["purchasing_doc"])
     direct = with_order_labels(lines.where(F.isnull("purchasing_doc") | F.isnotnull("line_rows")))
     areas = lookups.entries("business_area", code="business_area", title="bureau_name")
-    return distinct_rows(join_lookup(with_item_details(direct, lookups), areas, "business_area"), columns)
+    return join_lookup(with_item_details(direct, lookups), areas, "business_area")
+
+
+def direct_feed(tables: Tables, columns: Sequence[str] = DIRECT_COLUMNS) -> DataFrame:
+    """The distinct :func:`direct_lines`."""
+    return distinct_rows(direct_lines(tables, Lookups(tables["lookups"])), columns)
 
 
 def undefined_feed(tables: Tables, columns: Sequence[str] = UNDEFINED_COLUMNS) -> DataFrame:
     """The distinct requisitions without a contract route, with their bureau, in process order."""
-    rows = _requisition_rows(of_feed(tables["requisitions"], "undefined"), Lookups(tables["lookups"]))
+    rows = requisition_rows(of_feed(tables["requisitions"], "undefined"), Lookups(tables["lookups"]))
     return order_by_process(distinct_rows(rows, columns), "req_nbr")
 
 
@@ -151,12 +167,17 @@ def limited_feed(tables: Tables, columns: Sequence[str] = LIMITED_COLUMNS, dedup
     often_named, long_orders = hot_keys(limited, key), hot_keys(lines, key)
 
     # Both sides lose their repeats before they are paired, or the repeats would be multiplied.
-    headers = _only(_requisition_rows(limited, lookups), {"req_nbr", *key, *columns}).distinct()
+    headers = _only(requisition_rows(limited, lookups), {"req_nbr", *key, *columns}).distinct()
     items = _only(join_matched(lines, limited, key, long_orders), {"order_unit", "material_group", *key, *columns})
     pairs = join_child(join_rollup(headers, totals, key, often_named), items.distinct(), key, often_named, long_orders)
     return order_by_process(distinct_rows(with_item_details(pairs, lookups), columns), "req_nbr")
 
 
+def contract_numbers(tables: Tables) -> list[DataFrame]:
+    """The contract number column of each of ``tables`` that hangs on an outline contract."""
+    return [tables[name].select(number) for name, number in _CONTRACT_NUMBERS.items() if name in tables]
+
+
 def outline_children(tables: Tables) -> Children:
     """How the five kinds of children attach to an outline requisition. Only first quotes count."""
     return {
@@ -168,7 +189,7 @@ def outline_children(tables: Tables) -> Children:
     }
 
 
-def outline_fanout(tables: Tables, max_flat_rows: int = MAX_FLAT_ROWS) -> DataFrame:
+def outline_fanout(tables: Tables, max_flat_rows: int) -> DataFrame:
     """Per outline process: its children, the flat rows they would make, and whether that is too many."""
     processes = of_feed(tables["requisitions"], "outline").where(F.isnotnull("req_nbr"))
     children = outline_children(tables)
@@ -182,23 +203,24 @@ def outline_fanout(tables: Tables, max_flat_rows: int = MAX_FLAT_ROWS) -> DataFr
 
 def outline_feed(
     tables: Tables,
-    fanout: DataFrame,
+    oversized: DataFrame,
     as_of: datetime.date,
     columns: Sequence[str] = OUTLINE_COLUMNS,
     exclude: Collection[str] = (),
 ) -> DataFrame:
     """Outline requisitions times their five kinds of children, in process order. Repeats stay.
 
-    Processes that the stored :func:`outline_fanout` marks as excluded are left out, and so are those in
-    ``exclude``. The nested releases carry them all.
+    Only the processes that the caller names are left out: those in the ``req_nbr`` column of ``oversized``,
+    which :func:`outline_fanout` helps to choose, and those in ``exclude``. The nested releases carry them all.
     """
     lookups = Lookups(tables["lookups"])
     methods = lookups.entries("method", code="po_type_code", description="method_details")
     candidates = exclude_keys(of_feed(tables["requisitions"], "outline"), "req_nbr", exclude)
-    kept = join_rollup(candidates, fanout.select("req_nbr", "excluded"), ["req_nbr"]).where(~F.col("excluded"))
-    parents = join_lookup(_requisition_rows(kept, lookups), methods, "po_type_code")
-    parents = _only(parents, {"row_id", "req_nbr", "contract_key", "status", "po_date", "amount", *columns})
-    flat = join_children_flat(parents, _described_children(tables, lookups, columns), "req_nbr")
+    kept = join_unmatched(candidates, oversized, ["req_nbr"])
+    parents = join_lookup(requisition_rows(kept, lookups), methods, "po_type_code")
+    needed = {"req_nbr", "contract_key", "status", "po_date", "amount", *columns}
+    parents = materialize(_only(parents, needed), "outline_requisitions")
+    flat = join_children_flat(parents, _described_children(tables, parents, lookups, columns), "req_nbr")
     return flat.withColumns(
         {
             "tender_status": status_as_of("status", F.least("po_date", "valid_from"), as_of),
@@ -209,10 +231,15 @@ def outline_feed(
     ).select(*map(column, columns))
 
 
-def _described_children(tables: Tables, lookups: Lookups, columns: Sequence[str]) -> Children:
+def _described_children(tables: Tables, parents: DataFrame, lookups: Lookups, columns: Sequence[str]) -> Children:
     """The outline children with their lookups, cut down to ``columns`` and what the derived ones need."""
-    call_offs = tables["po_lines"].where(F.isnotnull("outline_agreement"))
-    spanned = join_rollup(call_offs, agreement_order_spans(call_offs), ["outline_agreement", "purchasing_doc"])
+    agreements = parents.select(F.col("contract_key").alias("outline_agreement"))
+    call_offs = join_matched(tables["po_lines"], agreements, ["outline_agreement"])
+    order, numbered = Window.partitionBy("outline_agreement", "purchasing_doc"), F.isnotnull("purchasing_doc")
+    spans = {"first_created": F.min("created_on"), "last_delivery": F.max("delivery_date")}
+    spanned = call_offs.withColumns({name: F.when(numbered, span.over(order)) for name, span in spans.items()})
+    keys = {"outline_agreement", "purchasing_doc", "item", "order_unit", "material_group"}
+    spanned = materialize(_only(spanned, {*keys, *columns}), "call_offs")
     described = {
         "contracts": tables["contracts"].withColumnRenamed("item", "contract_item"),
         "payments": with_payment_details(tables["payments"], lookups).withColumnRenamed("subcontractor_tag", "paid_as"),

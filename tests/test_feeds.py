@@ -8,27 +8,20 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tenderloom.operators.children import join_children_nested
+from tenderloom.operators.children import Child, join_children_flat, join_children_nested, pack_children
 from tenderloom.operators.lookups import Lookups
 from tenderloom.plans.feeds import figures, queries, rows, schema
 from tenderloom.plans.feeds.assembly import feed_to_releases
 from tenderloom.plans.feeds.publishing import FEED_TABLES, FeedJob, feed_publication, publish_feeds
-from tenderloom.plans.feeds.releases import limited_releases
+from tenderloom.plans.feeds.releases import limited_releases, outline_releases, undefined_releases
 from tenderloom.plans.feeds.sql import LIMITED_FEED
-from tenderloom.schemas import MissingColumnsError, type_at
-from tenderloom.session import ROWS_PER_TASK_SETTING
+from tenderloom.schemas import MissingColumnsError, UnknownPathError, type_at
+from tenderloom.session import ROWS_PER_TASK_SETTING, session_settings
 from tenderloom.sources.inputs import TableInput, TableSource
+from tenderloom.sources.packages import scan_releases
 from tenderloom.sources.tables import read_tables
-from tenderloom.storage import materialize
-from tests.support import (
-    assert_matches_sql,
-    file_contents,
-    frame,
-    physical_plan,
-    rows_of,
-    session_settings,
-    write_tables,
-)
+from tenderloom.storage import materialize, scratch_scope
+from tests.support import assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
 
 DAY, MIDNIGHT = date(2024, 5, 6), "2024-05-06T00:00:00Z"
 REQUEST = {"bureau_abbr": "PK", "category": "Supplies", "status": "Posted", "vendor_id": "V1", "vendor_name": "One"}
@@ -90,7 +83,7 @@ def published(spark, town, tmp_path_factory):
 
 
 def only_package(folder, feed):
-    (file,) = (folder / f"feed={feed}").glob("*.json")
+    (file,) = (folder / f"feed={feed}").rglob("*.json")
     return json.loads(file.read_text())
 
 
@@ -183,7 +176,7 @@ def test_splitting_a_process_over_releases_changes_no_figure(spark, town, publis
     one_by_one = replace(queries.EXAMPLE_SETTINGS, max_elements=1)
     split = queries.publish_outline_releases(spark, town, str(tmp_path), one_by_one)
     assert rows_of(split) == rows_of(figures.outline_figures(feed_publication(spark, str(published[0]))))
-    files = tmp_path.glob("feed=*/*.json")
+    files = tmp_path.glob("feed=*/**/*.json")
     ids = [release["id"] for file in files for release in json.loads(file.read_text())["releases"]]
     # The process, four parties, two milestones, and one each of the ten other kinds of element.
     assert len(ids) == len(set(ids)) == 1 + 4 + 2 + 10
@@ -192,6 +185,8 @@ def test_splitting_a_process_over_releases_changes_no_figure(spark, town, publis
 def test_a_feed_that_has_become_empty_no_longer_shows_its_old_packages(spark, town, small_dir, tmp_path):
     assert not queries.publish_undefined_releases(spark, small_dir, str(tmp_path)).isEmpty()
     assert queries.publish_undefined_releases(spark, town, str(tmp_path)).isEmpty()
+    assert not (tmp_path / "feed=undefined").exists()
+    assert scan_releases(spark, str(tmp_path), schema.FEED_RELEASE).isEmpty()
 
 
 def test_all_sources_are_checked_before_any_feed_is_written(spark, town, tmp_path):
@@ -217,11 +212,55 @@ def test_a_flat_feed_can_be_mapped_by_the_caller(spark, town):
     assert [item.id for item in contract["items"]] == ["010", "020"]
 
 
-def test_the_listed_documents_are_the_published_ones(spark, town, published):
-    listed = rows_of(queries.map_feeds_to_full_releases(spark, town), "feed", "release_json")
-    assert {feed: [json.loads(text)] for feed, text in listed} == {
-        feed: only_package(published[0], feed)["releases"] for feed in ("direct", "limited", "outline")
-    }
+def test_a_path_that_the_schema_lacks_is_refused(spark, town):
+    requisitions, lookups = read_tables(spark, town, "requisitions", "lookups").values()
+    mapping = {"tender/description": "title"}
+    with pytest.raises(UnknownPathError, match="tender/description"):
+        feed_to_releases(requisitions, "req_nbr", mapping, Lookups(lookups), queries.EXAMPLE_SETTINGS)
+
+
+def test_a_long_order_is_one_release_with_all_its_sections(spark, tmp_path):
+    supplied = LINE | {"vendor_id": "V1"}
+    lines = [supplied | {"purchasing_doc": order, "item": str(n)} for order in "DL" for n in range(2_500)]
+    source = TableSource(write_tables(tmp_path / "data", **TOWN | {"po_lines": lines}))
+    feeds = ("direct", "limited")
+    publish_feeds(spark, [FeedJob(feed, source, str(tmp_path), queries.EXAMPLE_SETTINGS) for feed in feeds])
+    for feed in feeds:
+        (release,) = only_package(tmp_path, feed)["releases"]
+        assert len(release["contracts"][0]["items"]) == 2_500 and {"parties", "awards"} <= release.keys()
+
+
+@pytest.mark.parametrize(("feed", "build"), [("undefined", undefined_releases), ("outline", outline_releases)])
+def test_a_buyer_that_supplies_is_one_party_and_an_award_needs_no_contract(spark, tmp_path, feed, build):
+    request = {"feed": feed, "req_nbr": "1", "contract_key": "X", "amount": "7", "po_type_code": "T"}
+    lookups = [
+        {"list_name": "bureau", "code": "PK", "description": "Parks Board", "ref_code": "B7"},
+        {"list_name": "method", "code": "T", "ref_code": "M2"},
+    ]
+    data = write_tables(tmp_path, requisitions=[request | {"bureau_abbr": "PK", "vendor_id": "PK"}], lookups=lookups)
+    releases = build(read_tables(spark, data, *FEED_TABLES[feed]), queries.EXAMPLE_SETTINGS)
+    (release,) = [json.loads(text) for (text,) in releases.select(F.to_json("release")).collect()]
+    identifier = {"id": "B7", "legalName": "Parks Board"}
+    assert release["parties"] == [{"id": "PK", "identifier": identifier, "roles": ["buyer", "supplier"]}]
+    assert release["tender"]["procurementMethodTypeID"] == "M2" and "contracts" not in release
+    assert [award["value"] for award in release.get("awards", [])] == [dollars(7)] * (feed == "outline")
+
+
+def test_excluded_processes_are_reported_beyond_the_scratch_tables(spark, town, caplog):
+    with scratch_scope(spark):
+        assert queries.outline_feed(spark, town, max_flat_rows=2).isEmpty()
+    assert rows_of(spark.read.parquet(caplog.records[-1].args[1]), "req_nbr", "flat_rows") == [("1", 2)]
+
+
+def test_a_long_child_list_is_packed_in_pieces_even_if_its_rows_are_equal(spark):
+    def kind(name, size):
+        return Child(spark.range(size).select(F.lit("k").alias("key"), (F.col("id") % 3).alias(name)), "key", "key")
+
+    parent, children = spark.range(2).withColumn("key", F.lit("k")), {"few": kind("a", 3), "many": kind("b", 600)}
+    sizes = rows_of(pack_children(parent, children, 50).select(F.size("few"), F.size("many")))
+    assert len(sizes) == 2 * 12 and all(few == 3 and many <= 51 for few, many in sizes)
+    combinations = join_children_flat(parent, children, "id", 50).groupBy("id", "a", "b").count()
+    assert rows_of(combinations) == [(row, a, b, 200) for row in range(2) for a in range(3) for b in range(3)]
 
 
 def test_merging_the_flat_feed_keeps_each_of_its_items_once(spark, mangled_dir):
@@ -244,7 +283,7 @@ def test_flat_feeds_ascend_by_process(spark, mangled_dir, feed):
 def test_flat_feeds_carry_the_callers_own_columns(spark, town):
     tables, own = read_tables(spark, town, *FEED_TABLES["outline"]), "Cost Ctr. #"
     tables["po_lines"] = tables["po_lines"].withColumn(own, F.concat(F.lit("for "), "purchasing_doc"))
-    fanout = rows.outline_fanout(tables)
+    fanout = rows.outline_fanout(tables, 1_000).where("excluded")
     assert rows_of(rows.direct_feed(tables, [own])) == [(None,), ("for D",)]
     assert rows_of(rows.limited_feed(tables, ["req_nbr", own, "order_total"])) == [("", None, None), ("1", "for L", 60)]
     # Two bureau entries times two payments, and repeats stay in this feed.
@@ -271,7 +310,7 @@ def test_a_giant_process_is_profiled_and_nested_without_its_product(spark, town)
     }
     product = 8_000 * 8_001 * 8_002 * 8_003 * 8_004
     assert product > 2**64
-    assert rows_of(rows.outline_fanout(tables), "flat_rows", "band_floor", "excluded") == [(product, 10**8, True)]
+    assert rows_of(rows.outline_fanout(tables, 1), "flat_rows", "band_floor", "excluded") == [(product, 10**8, True)]
 
     children = rows.outline_children(tables)
     sizes = rows_of(join_children_nested(tables["requisitions"], children, 500).select(*map(F.size, children)))
