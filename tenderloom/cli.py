@@ -9,28 +9,35 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderloom.operators.conformance import patched_schema
 from tenderloom.operators.mapping import ColumnMapping, load_mapping
 from tenderloom.operators.packaging import PackageSettings, today
 from tenderloom.operators.years import EmptyYearError
 from tenderloom.plans.feeds import queries as feed_queries
-from tenderloom.plans.feeds.publishing import FEED_TABLES, publish_feeds
+from tenderloom.plans.feeds.fields import diff_publications
+from tenderloom.plans.feeds.publishing import feed_publication, publish_feeds
 from tenderloom.plans.indicators import queries as indicator_queries
 from tenderloom.plans.indicators.importing import run_import
 from tenderloom.plans.indicators.readings import ReadingRules
 from tenderloom.plans.models import queries as model_queries
 from tenderloom.plans.notices import queries as notice_queries
-from tenderloom.plans.notices.conversion import DEFAULT_MAPPING
+from tenderloom.plans.notices.conversion import DEFAULT_MAPPING, release_type
 from tenderloom.plans.notices.exports import NoticeStore
 from tenderloom.plans.notices.publishing import publish_notices, yearly_publication
+from tenderloom.plans.notices.schema import NOTICE_RELEASE
+from tenderloom.plans.notices.tables import flatten_publication
 from tenderloom.plans.notices.vocabulary import OCID_PREFIX
 from tenderloom.plans.regions import queries as region_queries
 from tenderloom.plans.spending import queries as spending_queries
 from tenderloom.plans.tenders import queries as tender_queries
-from tenderloom.schemas import MissingColumnsError
+from tenderloom.schemas import MissingColumnsError, UnknownPathError
 from tenderloom.session import build_session
 from tenderloom.settings import load_feed_jobs, load_import_job
+from tenderloom.sources.databases import OpenDatabaseError
 from tenderloom.sources.inputs import TableInput, open_worksheets
+from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import TABLE_SCHEMAS, read_table
+from tenderloom.storage import read_text
 from tenderloom.streaming.indicators import stream_latest_indicators
 from tenderloom.streaming.notices import stream_notice_releases, stream_tender_state
 from tenderloom.streaming.purchasing import stream_direct_order_totals, stream_monthly_payments
@@ -73,7 +80,10 @@ def _publish_notices(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     worksheet = open_worksheets(spark, args.input, args.sheet), _mapping(spark, args)
     publication = yearly_publication(spark, args.output)
-    publish_notices(*worksheet, publication, settings, year=args.year, resume=args.resume, prefix=args.prefix)
+    documents = [read_text(spark, path) for path in args.schema]
+    schema = release_type(*worksheet, patched_schema(documents)) if documents else NOTICE_RELEASE
+    options = {"year": args.year, "resume": args.resume, "schema": schema, "prefix": args.prefix}
+    publish_notices(*worksheet, publication, settings, **options)
 
 
 def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,6 +100,20 @@ def _import_indicators(spark: SparkSession, args: argparse.Namespace) -> None:
     run_import(spark, load_import_job(args.settings))
 
 
+def _diff_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    publications = feed_publication(spark, args.old), feed_publication(spark, args.new)
+    diff_publications(*publications, f"{args.output}/fields").write.parquet(f"{args.output}/processes")
+
+
+def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
+    opened = feed_publication if args.feeds else yearly_publication
+    flatten_publication(opened(spark, args.publication), args.output)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(*StoredTable.open(spark, args.table).compact(), sep="\n")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     folder = StreamFolder(args.output, args.interval)
 
@@ -171,14 +195,28 @@ def _parser() -> argparse.ArgumentParser:
     notices.add_argument("--prefix", default=OCID_PREFIX, help="the publisher's ocid prefix")
     notices.add_argument("--max-releases", type=int, default=PackageSettings.max_releases, help="per package")
     notices.add_argument("--year", type=int, help="replace only this year")
+    notices.add_argument("--schema", action="append", default=[], help="a JSON Schema file; repeat it for each patch")
 
     command("load-exports", _load_exports, "merge worksheet exports into a table of current rows", worksheets)
 
     feeds = command("publish-feeds", _publish_feeds, "publish the purchasing feeds", run)
     feeds.add_argument("settings", help="a TOML file")
-    feeds.add_argument("--feed", action="append", choices=FEED_TABLES, help="only this feed; may be repeated")
+    feeds.add_argument("--feed", action="append", help="only this feed; may be repeated")
+
+    diff = command("diff-feeds", _diff_feeds, "compare two publications of the feeds, field by field")
+    diff.add_argument("old", help="the earlier publication folder")
+    diff.add_argument("new", help="the later publication folder")
+    diff.add_argument("--output", required=True, help="a new folder for the tables processes and fields")
+
+    flatten = command("flatten", _flatten, "turn a publication into linked flat tables")
+    flatten.add_argument("publication", help="a folder of packages by year")
+    flatten.add_argument("--feeds", action="store_true", help="the packages are by feed instead")
+    flatten.add_argument("--output", required=True, help="a new folder for the tables")
+
+    compact = command("compact", _compact, "fold a stored table's batches, and list the folders that may then go")
+    compact.add_argument("table", help="the table's folder")
 
-    imports = command("import-indicators", _import_indicators, "import map layers, catalog and readings")
+    imports = command("import-indicators", _import_indicators, "import map layers and datasets of readings")
     imports.add_argument("settings", help="a TOML file")
 
     stream = command("stream", _stream, "process arriving files, going on from saved progress", mapping)
@@ -204,5 +242,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tenderloom").setLevel(logging.INFO)
     try:
         args.job(SparkSession.getActiveSession() or build_session(), args)
-    except (EmptyYearError, MissingColumnsError, FileNotFoundError) as error:
+    except (EmptyYearError, MissingColumnsError, UnknownPathError, OpenDatabaseError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error

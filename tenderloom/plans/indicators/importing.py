@@ -1,14 +1,28 @@
-"""The import job: map layers, catalog and readings into one folder of tables."""
+"""The import job: map layers, and each dataset's catalog and readings, into one folder of tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenderloom.operators.joins import stack
+from tenderloom.operators.skew import spread_join
 from tenderloom.plans.indicators.catalog import DEFAULT_ALLOWLIST, import_catalog
-from tenderloom.plans.indicators.readings import ReadingRules, import_values
-from tenderloom.plans.regions.tree import RegionSettings, import_regions, read_layers
+from tenderloom.plans.indicators.readings import VALUE_KEY, ReadingRules, import_values
+from tenderloom.plans.regions.tree import RegionSettings, import_regions, read_layers, region_table
+from tenderloom.session import side_by_side
 from tenderloom.sources.inputs import TableInput
+from tenderloom.sources.stored import StoredTable
+from tenderloom.storage import has_match
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A catalog of indicators and their readings. Datasets share the regions and nothing else."""
+
+    catalog: TableInput
+    readings: TableInput
 
 
 @dataclass(frozen=True)
@@ -16,16 +30,43 @@ class ImportJob:
     """The inputs of an import, and the folder that it keeps up to date. Each layer needs its ``path``."""
 
     regions: RegionSettings
-    catalog: TableInput
-    readings: TableInput
+    datasets: Mapping[str, Dataset]
     output: str
     allowlist: Sequence[str] = DEFAULT_ALLOWLIST
 
+    def folder_of(self, dataset: str) -> str:
+        """Where a dataset's ``catalog``, ``values`` and ``rejected_readings`` are kept."""
+        return f"{self.output}/datasets/{dataset}"
+
 
 def run_import(spark: SparkSession, job: ImportJob) -> None:
-    """Write ``regions``, ``catalog`` and ``values``. All inputs are opened first, and a rerun doubles nothing."""
-    features = read_layers(spark, job.regions)
-    catalog, readings = job.catalog.read(spark, "indicator_catalog"), job.readings.read(spark, "indicator_readings")
+    """Update ``regions`` and every dataset. All inputs are opened first, and a rerun doubles nothing."""
+    inputs = [*job.regions.layers, *[part for own in job.datasets.values() for part in (own.catalog, own.readings)]]
+    if absent := [part.path for part in inputs if not has_match(spark, part.path)]:
+        raise FileNotFoundError(f"These inputs are absent: {', '.join(absent)}")
+
+    def opened(name: str) -> tuple[str, DataFrame, DataFrame]:
+        own = job.datasets[name]
+        return name, own.catalog.read(spark, "indicator_catalog"), own.readings.read(spark, "indicator_readings")
+
+    def load(name: str, catalog: DataFrame, readings: DataFrame) -> None:
+        rules = ReadingRules(readings.columns, catalog, features, job.regions, job.allowlist)
+        import_catalog(catalog, job.folder_of(name), job.allowlist)
+        import_values(readings, rules, job.folder_of(name))
+
+    features, datasets = read_layers(spark, job.regions), side_by_side(spark, opened, job.datasets)
     import_regions(features, job.regions, job.output)
-    import_catalog(catalog, job.output, job.allowlist)
-    import_values(readings, ReadingRules(readings.columns, catalog, features, job.regions, job.allowlist), job.output)
+    side_by_side(spark, lambda dataset: load(*dataset), datasets)
+
+
+def imported_values(spark: SparkSession, job: ImportJob) -> DataFrame:
+    """Every stored reading of the job's datasets, with its region's name and parent and its indicator's."""
+
+    def described(dataset: str) -> DataFrame:
+        folder = job.folder_of(dataset)
+        values, catalog = (StoredTable.open(spark, f"{folder}/{name}") for name in ("values", "catalog"))
+        return spread_join(values.read(), catalog.read(), ["slug"]).withColumn("dataset", F.lit(dataset))
+
+    districts = region_table(spark, job.output).read().where(F.col("geo_type") == job.regions.district_type)
+    placed = stack(map(described, job.datasets)).join(districts.withColumnRenamed("code", "region_code"), "region_code")
+    return placed.select("dataset", *VALUE_KEY, "reading", "region_name", "parent_code", "title", "parent_slug")

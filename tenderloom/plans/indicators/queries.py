@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.operators.lookups import Lookups
-from tenderloom.plans.indicators import catalog, risk, views
+from tenderloom.plans.indicators import catalog, maps, risk, views
 from tenderloom.plans.indicators.readings import ReadingRules, current_readings, import_values, load_observations
-from tenderloom.plans.regions.tree import RegionSettings, build_regions
+from tenderloom.plans.regions.tree import RegionSettings, build_regions, import_regions
 from tenderloom.sources.inputs import read_table_or_csv
 from tenderloom.sources.tables import read_table
 from tenderloom.storage import scratch_path
@@ -80,3 +80,14 @@ def risk_classes(spark: SparkSession, data_dir: str, locale: str = "gn", fallbac
     """Each risk score's class, labelled in ``locale`` where a label exists and else in ``fallback``."""
     lookups = Lookups(read_table(spark, data_dir, "lookups"))
     return risk.risk_classes(composite_risk(spark, data_dir), lookups, [locale, fallback])
+
+
+def export_risk_map(
+    spark: SparkSession, data_dir: str, output: str | None = None, period: str | None = None, locale: str = "gn"
+) -> DataFrame:
+    """Write a month's risk map, one GeoJSON layer per department, and describe its features as read back."""
+    output, features = output or scratch_path(spark, "risk_map"), read_table(spark, data_dir, "boundary_features")
+    regions = import_regions(features, _REGIONS, scratch_path(spark, "region_import"))
+    districts = regions.where(regions["geo_type"] == _REGIONS.district_type)
+    maps.write_risk_map(districts, risk_classes(spark, data_dir, locale), period or views.DEFAULT_PERIOD, output)
+    return maps.describe_risk_map(spark, output)

@@ -35,7 +35,8 @@ def composite_risk(
     factor_weights: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Score each factor from its indicators, and ``risk_score`` from the factors, within each month."""
-    complete = with_indicators(wide, [criterion.name for criteria in factors.values() for criterion in criteria])
+    names = [criterion.name for criteria in factors.values() for criterion in criteria]
+    complete = materialize(with_indicators(wide, names), "readings")
     # The second step compares scores for equality with their extremes, so both must come from one result.
     scored = materialize(topsis(complete, "time_period", factors).select(*DISTRICT_MONTH, *factors), "factor_scores")
     overall = [Criterion(name, weight=(factor_weights or {}).get(name, 1.0)) for name in factors]

@@ -1,39 +1,66 @@
-"""Job settings from TOML files. The keys are the fields of the settings classes; see ``examples``."""
+"""Job settings from TOML files. The keys are the fields of the settings classes; see ``examples``.
+
+Relative paths in a file are taken from the folder that the file is in.
+"""
 
 import datetime
+import posixpath
 import tomllib
+from collections.abc import Mapping
 from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import SparkSession
 
 from tenderloom.operators.packaging import PackageSettings
 from tenderloom.plans.feeds.assembly import ReleaseSettings
+from tenderloom.plans.feeds.mapped import Selector
 from tenderloom.plans.feeds.publishing import FeedJob
-from tenderloom.plans.indicators.importing import ImportJob
+from tenderloom.plans.indicators.importing import Dataset, ImportJob
 from tenderloom.plans.regions.tree import Layer, RegionSettings
 from tenderloom.sources.inputs import TableInput, TableSource
+from tenderloom.storage import read_text
+
+
+class _SettingsFile:
+    """A local file, or one on any store that the active session can reach."""
+
+    def __init__(self, path: str):
+        is_local = not urlparse(path).scheme
+        text = Path(path).read_text(encoding="utf-8") if is_local else read_text(SparkSession.active(), path)
+        self.values, self._folder = tomllib.loads(text), posixpath.dirname(Path(path).resolve() if is_local else path)
+
+    def resolve(self, path: str) -> str:
+        return path if urlparse(path).scheme else posixpath.join(self._folder, path)
+
+    def located(self, table: Mapping[str, object]) -> dict[str, object]:
+        return {**table, "path": self.resolve(table["path"])}
 
 
 def load_feed_jobs(path: str, run_date: datetime.date) -> list[FeedJob]:
     """One job per ``[feeds.<name>]`` table. What a feed does not set comes from the top of the file."""
-    shared = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    jobs = []
-    for feed, own in shared.pop("feeds").items():
+    file, jobs = _SettingsFile(path), []
+    for feed, own in file.values.pop("feeds").items():
         package, releases, inputs = (
-            shared.get(section, {}) | own.get(section, {}) for section in ("package", "releases", "inputs")
+            file.values.get(section, {}) | own.get(section, {}) for section in ("package", "releases", "inputs")
         )
-        places = shared | own
-        tables = {name: [TableInput(**part) for part in parts] for name, parts in inputs.items()}
+        given = file.values | own
+        tables = {name: [TableInput(**file.located(part)) for part in parts] for name, parts in inputs.items()}
+        source, output = TableSource(file.resolve(given["source"]), tables), file.resolve(given["output"])
         settings = ReleaseSettings(PackageSettings(run_date=run_date, **package), **releases)
-        jobs.append(FeedJob(feed, TableSource(places["source"], tables), places["output"], settings))
+        selector = Selector(**given["selector"]) if "selector" in given else None
+        jobs.append(FeedJob(feed, source, output, settings, given.get("mapped", False), selector))
     return jobs
 
 
 def load_import_job(path: str) -> ImportJob:
-    """The settings of a region and indicator import."""
-    given = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    layers = tuple(Layer(**layer) for layer in given.pop("layers"))
-    return ImportJob(
-        regions=RegionSettings(layers, **given.pop("regions", {})),
-        catalog=TableInput(**given.pop("catalog")),
-        readings=TableInput(**given.pop("readings")),
-        **given,
-    )
+    """The settings of an import of regions, and of any number of ``[datasets.<name>]``."""
+    file = _SettingsFile(path)
+    given = file.values
+    layers = tuple(Layer(**file.located(layer)) for layer in given.pop("layers"))
+    datasets = {
+        name: Dataset(**{role: TableInput(**file.located(table)) for role, table in inputs.items()})
+        for name, inputs in given.pop("datasets", {}).items()
+    }
+    regions = RegionSettings(layers, **given.pop("regions", {}))
+    return ImportJob(regions, datasets, file.resolve(given.pop("output")), **given)

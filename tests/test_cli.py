@@ -8,6 +8,7 @@ import pytest
 
 from tenderloom.cli import main, reports
 from tenderloom.settings import load_feed_jobs, load_import_job
+from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import NOTICE_PATHS, TABLE_SCHEMAS
 from tests.files import text_row, write_database, write_workbook
 from tests.support import frame, rows_of, write_tables
@@ -18,7 +19,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def releases_in(folder):
-    return [release for file in folder.glob("*.json") for release in json.loads(file.read_text())["releases"]]
+    return [release for file in folder.rglob("*.json") for release in json.loads(file.read_text())["releases"]]
 
 
 def example_at(name, folder):
@@ -28,7 +29,7 @@ def example_at(name, folder):
     return str(folder / name)
 
 
-def test_workbooks_with_their_own_headers_are_published(tmp_path):
+def test_workbooks_with_their_own_headers_are_published(spark, tmp_path):
     headers = {cell: f"Kolom {number}. ({cell[:3]})" for number, cell in enumerate(NOTICE_PATHS)}
     row = {"publication_id": "007", "tender_ref": "T", "publication_date": "03-02-2020", "tender_title": "Roads & ways"}
     write_workbook(tmp_path / "export.xlsx", [text_row(list(headers.values())), text_row(list(map(row.get, headers)))])
@@ -44,6 +45,16 @@ def test_workbooks_with_their_own_headers_are_published(tmp_path):
     with pytest.raises(SystemExit, match="2021"):
         main([*command, "--year", "2021"])
 
+    (tmp_path / "mapping.csv").write_text("Field,Remark,Path\n" + mapping.replace("tender/title", "tender/names/text"))
+    with pytest.raises(SystemExit, match="no place for the mapped paths tender/names/text"):
+        main(command)
+    (tmp_path / "base.json").write_text('{"properties": {"tag": {"type": "array"}}}')
+    (tmp_path / "patch.json").write_text('{"properties": {"tender": {"properties": {"names": {"type": "array"}}}}}')
+    main([*command, "--schema", f"{tmp_path}/base.json", "--schema", f"{tmp_path}/patch.json"])
+    main(["flatten", f"{tmp_path}/out", "--output", f"{tmp_path}/flat"])
+    names = spark.read.parquet(f"{tmp_path}/flat/tender.names")
+    assert rows_of(names) == [("2020.0.0.0", "2020.0.0", 0, "Roads & ways")]
+
 
 def test_a_feed_is_published_from_a_database_by_the_example_settings(tmp_path):
     write_tables(tmp_path / "purchasing")
@@ -57,7 +68,8 @@ def test_a_feed_is_published_from_a_database_by_the_example_settings(tmp_path):
 
 def test_feeds_inherit_the_settings_that_they_do_not_override():
     jobs = {job.feed: job for job in load_feed_jobs(str(EXAMPLES / "feeds.toml"), date(2025, 1, 1))}
-    assert list(jobs) == ["direct", "limited", "outline", "undefined"]
+    assert list(jobs) == ["direct", "limited", "outline", "undefined", "tasks"]
+    assert jobs["undefined"].mapped and jobs["tasks"].selector.tables == ["task_orders"]
     assert (jobs["outline"].settings.max_elements, jobs["outline"].settings.prefix) == (1000, "ocds-abc123")
     assert jobs["limited"].source.inputs == {}
 
@@ -69,19 +81,30 @@ def test_layers_catalog_and_readings_are_imported_by_the_example_settings(spark,
     shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
     collection = json.dumps({"features": [{"properties": properties, "geometry": shape}]})
     files = {layer.path: collection for layer in job.regions.layers}
-    files[job.catalog.path] = "slug,title,description,category,parent,unit,visible_on_platform\ndry-days,Días,,,,d,y\n"
-    files[job.readings.path.replace("*", "1")] = "region_code,time_period,dry-days\n01-7,2026_03,1\n01-7,2026_03,2\n"
+    fire = job.datasets["wildfire"]
+    files[fire.catalog.path] = "slug,title,description,category,parent,unit,visible_on_platform\ndry-days,Días,,,,d,y\n"
+    files[fire.readings.path.replace("*", "1")] = "region_code,time_period,dry-days\n01-7,2026_03,1\n01-7,2026_03,2\n"
+    with pytest.raises(SystemExit, match="absent: .*departments.geojson"):
+        main(["import-indicators", settings])
+    assert not Path(job.output).exists()
     for path, text in files.items():
         Path(path).parent.mkdir(exist_ok=True)
         Path(path).write_text(text, encoding="utf-8")
 
     main(["import-indicators", settings])
-    regions, catalog, values = (spark.read.parquet(f"{job.output}/{name}") for name in ("regions", "catalog", "values"))
+    folders = [f"{job.output}/{name}" for name in ("regions", "datasets/wildfire/catalog", "datasets/wildfire/values")]
+    regions, catalog, values = (StoredTable.open(spark, folder).read() for folder in folders)
     tree = [("01", "XX", 4), ("01-7", "01", 4), ("XX", None, None)]
     assert rows_of(regions, "code", "parent_code", "positions") == tree
     assert rows_of(catalog, "slug", "title", "unit_name") == [("dry-days", "Días", "d")]
     assert rows_of(values, "region_code", "time_period", "slug", "reading") == [("01-7", "2026_03", "dry-days", 2.0)]
 
+    Path(fire.catalog.path).write_text(files[fire.catalog.path] + "rain,Rain,,,,mm,y\n", encoding="utf-8")
+    Path(fire.readings.path.replace("*", "1")).write_text("region_code,time_period,rain\n01-7,2026_03,9\n")
+    main(["import-indicators", settings])
+    main(["compact", folders[2]])
+    assert rows_of(StoredTable.open(spark, folders[2]).read(), "slug", "reading") == [("dry-days", 2.0), ("rain", 9.0)]
+
 
 def test_a_report_takes_parameters_and_is_written_as_a_table(spark, small_dir, tmp_path):
     assert "read_worksheet" not in reports()
@@ -97,5 +120,6 @@ def test_exports_are_loaded_and_streamed(spark, tmp_path):
     frame(spark, "notices", {"publication_id": "1", "tender_ref": "T", "notice_type": "call"}).write.parquet(str(inbox))
     main(["load-exports", "--input", str(inbox), "--output", f"{tmp_path}/store"])
     main(["stream", "tender_state", "--inbox", str(inbox), "--output", f"{tmp_path}/state"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/store/current"), "publication_id", "versions") == [("1", 1)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/state/table"), "stage") == [("call",)]
+    exports, state = (StoredTable.open(spark, f"{tmp_path}/{name}") for name in ("store/deliveries", "state/table"))
+    assert rows_of(exports.read(), "publication_id", "versions") == [("1", 1)]
+    assert rows_of(state.read(), "stage") == [("call",)]

@@ -1,10 +1,13 @@
 """Hand-worked cases for the indicator catalog, the stored readings and the risk scores."""
 
+import json
+
 import pytest
 
 from tenderloom.operators.topsis import Criterion, topsis
 from tenderloom.plans.indicators import catalog, queries
-from tenderloom.plans.indicators.readings import RevisedValues
+from tenderloom.plans.indicators.readings import RevisedValues, import_values
+from tenderloom.plans.indicators.risk import INDICATORS
 from tests.support import file_contents, frame, rows_of, text_frame, write_tables
 
 
@@ -83,7 +86,7 @@ def test_a_replayed_batch_restores_nothing_and_other_months_are_untouched(spark,
     readings, rules = queries.read_readings(spark, country)
     stored = RevisedValues(spark, str(tmp_path), rules)
     stored.load(readings.where("row_id != 1"))
-    march = file_contents(tmp_path / "revised_values" / "time_period=2026_03")
+    first_load = file_contents(tmp_path / "deliveries")
     for _ in range(2):
         stored.load(readings.where("row_id = 1"))
     assert rows_of(stored.read().drop("region_code")) == [
@@ -91,7 +94,21 @@ def test_a_replayed_batch_restores_nothing_and_other_months_are_untouched(spark,
         ("2025_12", "rainfall", 5.0, 5.0, 1, 1, False),
         ("2026_03", "heat", 4.0, 4.0, 2, 1, False),
     ]
-    assert march and file_contents(tmp_path / "revised_values" / "time_period=2026_03") == march
+    assert first_load.items() < file_contents(tmp_path / "deliveries").items()
+    assert len(list(tmp_path.glob("deliveries/*/rows/by_time_period=2026_03"))) == 1
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_readings/run-1")
+    assert rows_of(rejected, "row_id", "reason") == [(4, "unknown_region"), (5, "bad_period")]
+
+
+def test_a_one_cell_correction_keeps_the_rest_of_its_month(spark, country, tmp_path):
+    readings, rules = queries.read_readings(spark, country)
+    import_values(readings, rules, str(tmp_path))
+    correction = frame(spark, "indicator_readings", reading("1a", "2025_12", heat=7.0))
+    assert rows_of(import_values(correction, rules, str(tmp_path)), "time_period", "slug", "reading") == [
+        ("2025_12", "heat", 7.0),
+        ("2025_12", "rainfall", 5.0),
+        ("2026_03", "heat", 4.0),
+    ]
 
 
 def test_drill_down_into_one_month_and_department(spark, country):
@@ -115,3 +132,28 @@ def test_topsis_by_hand_in_any_unit(spark, unit):
     typed = cells.withColumns({"heat": cells.heat.cast("double") * unit, "rain": cells.rain.cast("double")})
     scored = topsis(typed, "month", {"score": [Criterion("heat"), Criterion("rain", higher_is_riskier=False)]})
     assert dict(rows_of(scored, "name", "score")) == pytest.approx({"a": 1 / 1.2, "b": 0.2 / 1.2, "c": None, "d": 0.5})
+
+
+def test_the_risk_map_has_a_collection_per_department_and_keeps_unscored_districts(spark, tmp_path):
+    ring = [[0, 0], [0.5, 0], [1, 0], [1, 2], [0, 0]]
+    shapes = {"01a": json.dumps({"type": "Polygon", "coordinates": [ring]}), "01b": "{", "99z": None}
+    features = [{"layer": "departments", "props": {"dept_code": "01"}}] + [
+        {"layer": "districts", "props": {"dept_code": code[:2], "district_code": code}, "geometry_json": shape}
+        for code, shape in shapes.items()
+    ]
+    alike = dict.fromkeys(INDICATORS, 1.0)
+    data = write_tables(
+        tmp_path / "data",
+        boundary_features=features,
+        indicator_catalog=[entry(slug, slug) for slug in INDICATORS],
+        indicator_readings=[reading("01a", "2025_12", **alike | {"heat": 2.0}), reading("01b", "2025_12", **alike)],
+        lookups=[{"list_name": "risk_label", "code": "5", "ref_code": "es", "title": "Muy alto"}],
+    )
+    assert rows_of(queries.export_risk_map(spark, data, str(tmp_path / "map"), "2025_12", "es")) == [
+        ("01a", "01", None, "2025_12", 1.0, 5, "Muy alto", 1, 1, 4, 0, 0, 1, 2),
+        ("01b", "01", None, "2025_12", 0.0, 1, None, 0, 0, 0, *[None] * 4),
+        ("99z", None, None, "2025_12", None, None, None, 0, 0, 0, *[None] * 4),
+    ]
+    department, orphans = (json.loads(file.read_text()) for file in sorted((tmp_path / "map").rglob("*.json")))
+    assert (department["type"], len(department["features"])) == ("FeatureCollection", 2)
+    assert orphans["features"][0]["geometry"] is None
