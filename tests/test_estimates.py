@@ -29,6 +29,17 @@ def test_firm_counts_are_exact_while_the_sketches_have_room(spark, mangled_dir):
     assert_matches_sql(approx_distinct_suppliers(spark, mangled_dir), EXACT_DISTINCT_FIRMS, mangled_dir)
 
 
+def test_firm_counts_stay_within_five_percent_when_the_sketches_are_full(spark, tmp_path):
+    number = F.explode(F.sequence(F.lit(0), F.lit(99_999)))
+    rows = frame(spark, "notices", {"cpv_code": "45", "buyer_id": "B"}).withColumn("source_row", number)
+    cells = {"supplier_id": "string(source_row % 60000)", "publication_date": "'1-1-' || (2020 + source_row div 50000)"}
+    rows.withColumns({name: F.expr(text) for name, text in cells.items()}).write.parquet(f"{tmp_path}/notices.parquet")
+    assert rows_of(approx_distinct_suppliers(spark, str(tmp_path)), "pub_year", "award_rows", "suppliers") == [
+        (None, 100_000, pytest.approx(60_000, rel=0.05)),
+        *[(year, 50_000, pytest.approx(50_000, rel=0.05)) for year in (2020, 2021)],
+    ]
+
+
 def test_quantiles_are_values_of_the_group_at_nearly_the_right_rank(spark, large_dir):
     lines = pq.read_table(f"{large_dir}/po_lines.parquet", columns=["material_group", "gross_value"]).to_pydict()
     groups = defaultdict(list)
