@@ -38,8 +38,8 @@ from tenderloom.storage import materialize
 _STEM_BYTES, _BYTES_PER_WORD = 6, 16
 _FOLDS = 3
 _MARGINS = np.arange(2, 14)
-# Zstandard stores a block as it is unless it shrinks by some bytes. With this in front, every window does.
-_LEAD_IN = bytes(32)
+# Zstandard stores a block as it is unless it shrinks by some bytes, and starts no match in its last bytes.
+_PADDING = bytes(32)
 _RIDGE, _NEWTON_STEPS = 0.1, 30
 
 
@@ -133,7 +133,7 @@ def window_savings(texts: pa.Array, dictionaries: Dictionaries, window_words: in
     starts = words.bounds[owners] + ranks_within(bounds) * window_words
     ends, content = np.minimum(starts + window_words, words.bounds[owners + 1]), codes.tobytes()
     ranges = zip((starts * _BYTES_PER_WORD).tolist(), (ends * _BYTES_PER_WORD).tolist())
-    windows = [_LEAD_IN + content[start:end] for start, end in ranges]
+    windows = [content[start:end] + _PADDING for start, end in ranges]
     ordinary, toxic = (
         np.fromiter(map(len, map(_compressor(dictionary).compress, windows)), np.int64) for dictionary in dictionaries
     )
@@ -145,7 +145,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     search = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, window_log=18, hash_log=17, chain_log=16, search_log=3, min_match=6
     )
-    dictionary = zstandard.ZstdCompressionDict(_LEAD_IN + content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(_PADDING + content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=search)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
 
