@@ -6,6 +6,7 @@ identifiers. A long run of key-like characters is a secret if the first model ex
 
 import math
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,7 +38,7 @@ RANDOM = "random"
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _CODES = 128
-_SMOOTHING = 0.5
+_PRIOR_WEIGHT = 32
 _SHORTEST_SAMPLE = 6
 
 
@@ -62,20 +63,21 @@ class RandomnessModel:
 def train_randomness(samples: DataFrame) -> RandomnessModel:
     """Count both Markov models over all of ``samples`` (``sample``, ``is_random``). Rows with a null are ignored.
 
-    One count per class and pair of characters is collected. A class without samples finds all characters equally
-    likely, so with no samples at all nothing looks random.
+    One count per class and pair of characters is collected. After a rare character, a class falls back on how
+    often it has each character at all, and without samples on even chances. So with none, nothing looks random.
     """
     runs = samples.dropna(subset="is_random").select(F.col("is_random").cast("boolean"), _runs("sample", 1))
     counted = runs.select("is_random", F.explode(_transitions(F.col("run"))).alias("step")).groupBy("is_random", "step")
-    counts = {(is_random, step): count for is_random, step, count in counted.count().collect()}
-
-    ratios = [0.0] * _CODES**2
-    for previous in (0, *map(ord, _ALPHABET)):
-        steps = [_CODES * previous + ord(character) for character in _ALPHABET]
-        for is_random, sign in ((True, 1), (False, -1)):
-            smoothed = [counts.get((is_random, step), 0) + _SMOOTHING for step in steps]
-            for step, count in zip(steps, smoothed):
-                ratios[step] += sign * math.log(count / sum(smoothed))
+    counts = Counter({(is_random, *divmod(step, _CODES)): n for is_random, step, n in counted.count().collect()})
+
+    ratios, codes = [0.0] * _CODES**2, list(map(ord, _ALPHABET))
+    for is_random, sign in ((True, 1), (False, -1)):
+        overall = [1 + sum(counts[is_random, previous, code] for previous in (0, *codes)) for code in codes]
+        prior = [_PRIOR_WEIGHT * count / sum(overall) for count in overall]
+        for previous in (0, *codes):
+            smoothed = [counts[is_random, previous, code] + assumed for code, assumed in zip(codes, prior)]
+            for code, count in zip(codes, smoothed):
+                ratios[_CODES * previous + code] += sign * math.log(count / sum(smoothed))
     return RandomnessModel([round(ratio, 4) for ratio in ratios])
 
 
