@@ -74,9 +74,11 @@ def nearest_sources(links: DataFrame) -> DataFrame:
         )
         is_nearest = F.isnull("way.parent") & (F.col("way.distance") == nearest)
         known = materialize(choices.where(F.col("is_certain") | is_nearest).select(*node, "way.*"), "known_ways")
+        # A link may have taken over a way from a node that was settled in any earlier pass.
+        above = stack([known, *found]).toDF("graph", "parent", "above", "further", "via")
         found.append(known.where(parent.isNull()))
 
-        above, hubs = known.toDF("graph", "parent", "above", "further", "via"), hot_keys(ways, ["graph", "parent"])
+        hubs = hot_keys(ways, ["graph", "parent"])
         ways = join_rollup(join_unmatched(ways, found[-1], node), above, ["graph", "parent"], hubs).select(
             *node,
             F.when(F.isnull("further"), parent).otherwise(F.col("above")).alias("parent"),

@@ -123,6 +123,7 @@ def direct_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     areas = lookups.entries("business_area", **_BUYER_ENTRY)
     described = join_lookup(named, areas, "buyer_id").withColumns(
         {
+            "contract_id": F.col("contract_key"),
             "award_date": F.col("start_date"),
             "buyer_roles": _roles("buyer_id", F.lit("buyer"), set_when_present("payer_tag", "payer")),
             "vendor_roles": _roles("vendor_id", F.lit("supplier"), F.col("payee_tag")),
