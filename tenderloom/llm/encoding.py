@@ -1,23 +1,27 @@
 """Encoding texts with a ``tokenizers`` model, which is shown each distinct word only once."""
 
+import codecs
 import json
-import os
+import re
 import string
-from itertools import chain
+import struct
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tenderloom.llm.hashing import bounds_of
-from tenderloom.llm.words import WHITESPACE, is_among, utf8_bytes
+from tenderloom.llm.words import PUNCTUATION, WHITESPACE, is_among, utf8_bytes
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 # No character that starts with one of these bytes is white space.
 _TWO_BYTE_LEADS = bytes(range(0xC3, 0xE0))
-_REMEMBERED_BYTES = 32 << 20
-_PIECES_AT_ONCE = 4_096
+_ONE_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 1_000_000, 32
+
+# A byte-level model spells visible Latin-1 bytes as themselves, and the others as the code points from 256 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(chr(256 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n) for n in range(256))
 
 
 class Encoder:
@@ -28,58 +32,61 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _is_plain_byte_level(json.loads(definition))
+        settings = json.loads(definition)
+        self._model, self._may_cut = self._tokenizer.model, _is_plain_byte_level(settings)
+        reserved = "".join(added["content"] for added in settings["added_tokens"])
+        self._marks = PUNCTUATION.translate(None, reserved.encode())
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, packed as ``id_type``."""
         data, bounds = utf8_bytes(texts)
-        is_cut = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data, self._marks) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._tokenize(numbered.dictionary[known:].to_pylist())])
-        if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._pieces, self._ids = numbered.dictionary, ids
-
-        stream, offsets = utf8_bytes(ids.take(numbered.indices[known:]).view(pa.large_string()))
+        numbered = pieces.dictionary_encode()
+        ids = [self._known.get(piece) or self._tokenize(piece) for piece in np.asarray(numbered.dictionary)]
+        stream, offsets = utf8_bytes(pa.array(ids, pa.large_binary()).take(numbered.indices).view(pa.large_string()))
         edges = offsets[np.searchsorted(cuts, bounds)].tolist()
         return [stream[start:end] for start, end in zip(edges, edges[1:])]
 
-    def _tokenize(self, pieces: list[str]) -> pa.Array:
-        parts = (pieces[start : start + _PIECES_AT_ONCE] for start in range(0, len(pieces), _PIECES_AT_ONCE))
-        encodings = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        ids = [encoding.ids for encoding in chain.from_iterable(encodings)]
-        offsets = bounds_of(np.fromiter(map(len, ids), np.int64)) * self.id_type.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.fromiter(chain.from_iterable(ids), self.id_type))]
-        return pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers)
-
-
-def _safe_cuts(data: bytes) -> np.ndarray:
-    """Where white space follows anything else, or a comma or full stop follows an ASCII letter or digit."""
+    def _tokenize(self, piece: str) -> bytes:
+        if self._may_cut and _ONE_LATIN_WORD.fullmatch(piece):
+            # The splitter would leave it whole, and takes twice as long to find that out as the merges do.
+            spelled, _ = codecs.charmap_decode(piece.encode(), "strict", _SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
+        if len(piece) <= _REMEMBERED_LENGTH and len(self._known) < _REMEMBERED_PIECES:
+            self._known[piece] = packed
+        return packed
+
+
+def _safe_cuts(data: bytes, marks: bytes) -> np.ndarray:
+    """Where white space begins, where one of ``marks`` follows an ASCII word, and where one starts a line."""
     follows_solid = is_among(data, _VISIBLE_ASCII)[:-1].copy()
     follows_solid[1:] |= is_among(data, _TWO_BYTE_LEADS)[:-2]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = follows_solid & is_among(data, WHITESPACE)[1:]
-    is_cut[1:-1] |= is_among(data, _ALPHANUMERIC)[:-1] & is_among(data, b",.")[1:]
+    in_word = is_among(data, _ALPHANUMERIC)
+    is_cut[1:-1] |= is_cut[:-2] & is_among(data, b"\n")[:-1] & in_word[1:] | in_word[:-1] & is_among(data, marks)[1:]
     return is_cut
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
+    def needs_context(added: dict) -> bool:
+        reaches_out = added["lstrip"] or added["rstrip"] or added["single_word"]
+        return reaches_out or added["content"].isalpha() or bool(re.search(r"\s", added["content"]))
+
     splitter = settings["pre_tokenizer"] or {}
-    reaching_tokens = [
-        token
-        for token in settings["added_tokens"]
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r,.")
-    ]
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return is_byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or reaching_tokens)
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return False
+    return not settings["normalizer"] and not any(map(needs_context, settings["added_tokens"]))

@@ -21,7 +21,7 @@ from tenderloom.llm.weighted_sampling import WeightedSampler
 from tenderloom.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, prose, words_of
 
-PIECES = [*"ab1 .,'\n\t\0é😀я  \u0085", "'s", "  ", "abcdefgh", "<|endoftext|>"]
+PIECES = [*"ab1 .,!$'\n\r\t\0é😀я  \u0085", "'s", "  ", "abcdefgh", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1)
 REPEATABLY = settings(deadline=None, derandomize=True, database=None)
 
