@@ -32,6 +32,7 @@ from tenderloom.operators.mapping import (
     long_form,
     normalize_dates,
     rename_by_mapping,
+    target_paths,
 )
 from tenderloom.operators.nesting import cast_by_schema, merge_slots, unflatten_paths
 from tenderloom.operators.ordered import row_ordinal
@@ -239,9 +240,10 @@ def build_releases(
     return unflatten_paths(complete_rows(numbered, prefix), schema, keep)
 
 
-def published_paths(mapping: ColumnMapping, withheld: Collection[str] = WITHHELD_PATHS) -> list[str]:
-    """The paths whose cells must reach the releases."""
-    return list(dict.fromkeys(path for _, path in mapping if path not in withheld))
+def published_paths(sheet: DataFrame, mapping: ColumnMapping, withheld: Collection[str] = WITHHELD_PATHS) -> list[str]:
+    """The paths that the worksheet's cells are mapped to, and that must reach the releases."""
+    mapped = {path for _, path in mapping}.difference(withheld)
+    return [path for path in dict.fromkeys(target_paths(sheet.columns, mapping).values()) if path in mapped]
 
 
 def notices_to_releases(
@@ -252,14 +254,14 @@ def notices_to_releases(
     withheld: Collection[str] = WITHHELD_PATHS,
 ) -> DataFrame:
     """One ``release`` per worksheet row, repeats included, with its position, year and ordinal."""
-    require_paths(schema, published_paths(mapping, withheld))
+    require_paths(schema, published_paths(notices, mapping, withheld))
     return build_releases(number_rows(flatten_notices(notices, mapping)), schema, prefix)
 
 
 def release_type(notices: DataFrame, mapping: ColumnMapping, standard: JsonSchema) -> StructType:
     """The type of the releases under a JSON Schema. Mapped paths that it lacks are logged, and published as text."""
     flat = flatten_notices(notices, mapping).withColumn("ordinal", F.lit(0))
-    unpublished = set(flat.columns) - set(published_paths(mapping))
+    unpublished = set(flat.columns) - set(published_paths(notices, mapping))
     cells = {cell.name: cell.dataType for cell in complete_rows(flat).schema if cell.name not in unpublished}
     schema, undeclared = document_type(standard, cells)
     if undeclared:
@@ -271,7 +273,7 @@ def untyped_cells(notices: DataFrame, mapping: ColumnMapping, schema: StructType
     """Each filled ``cell`` that is lost because it is not the date, number or flag that its ``path`` holds."""
     flat = flatten_notices(notices, mapping)
     dates, amount = date_columns(flat), f"{_SUBCONTRACTING}/value/amount"
-    paths = [path for path in published_paths(mapping) if path in flat.columns]
+    paths = [path for path in published_paths(notices, mapping) if path in flat.columns]
     paths = [path for path in paths if path in dates or isinstance(type_at(schema, path), NumericType | BooleanType)]
     original = flat.withColumns({"ordinal": F.lit(0), "_cells": F.array(*map(column, paths))})
 

@@ -23,7 +23,7 @@ def stream_notice_releases(
     A row's place in its year is not known until all rows are in, so ids are built from its place in its
     workbook instead. That needs no state and no shuffle, and a late row changes no earlier id.
     """
-    require_paths(NOTICE_RELEASE, published_paths(mapping))
+    require_paths(NOTICE_RELEASE, published_paths(notices, mapping))
     place = F.concat_ws(":", *[F.col(part).cast("string") for part in ROW_POSITION])
     placed = flatten_notices(notices, mapping).withColumn("ordinal", place)
     releases = build_releases(placed, keep=[*ROW_POSITION, YEAR])

@@ -5,6 +5,7 @@ import re
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tenderloom.plans.notices.publishing import describe_years, publish_notices,
 from tenderloom.plans.notices.reading import list_published_releases
 from tenderloom.schemas import TEXT, WHOLE, MissingColumnsError, UnknownPathError, record
 from tenderloom.sources.packages import COMPLETE
-from tests.support import assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
+from tests.support import arrow_table, assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
 
 AWARD_NOTICE = {
     "publication_id": "007",
@@ -158,13 +159,17 @@ def worksheet(small_dir, tmp_path):
         paths = dict(conversion.DEFAULT_MAPPING) | changes
         mapping = [{"source_header": header, "target_path": path} for header, path in paths.items()]
         schemas = pq.read_table(f"{small_dir}/release_schemas.parquet").to_pylist()
-        return write_tables(tmp_path / "data", notices=notices, column_mappings=mapping, release_schemas=schemas)
+        data = write_tables(tmp_path / "data", column_mappings=mapping, release_schemas=schemas)
+        remarks = pa.array([notice.get("remarks") for notice in notices], pa.string())
+        pq.write_table(arrow_table("notices", notices).append_column("remarks", remarks), f"{data}/notices.parquet")
+        return data
 
     return write
 
 
 def test_schema_check_reports_what_the_standard_forbids_and_what_casting_loses(spark, worksheet):
     valid = AWARD_NOTICE | {"tender_title": "Roads", "buyer_type": "Council", "cpv2_code": "45000000-7"}
+    valid |= {"notice_url": "https://notices.example/7"}
     faults = {"supplier_name": None, "subcontract_amount": "150%", "bid_count": "some", "notice_url": "no url"}
     more = {"tender_end": "31-2-2020", "has_fees": "ja", "buyer_street_2": "Rear", "tender_description": "x" * 2_001}
     data = worksheet(valid, valid | faults, valid | more | {"subcontract_amount": "Onbekend"})
