@@ -161,19 +161,16 @@ def outline_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     """
     lookups = Lookups(tables["lookups"], first_only=True)
     requisitions = of_feed(tables["requisitions"], "outline").where(is_present("req_nbr"))
+    agreements = materialize(_agreements(requisitions, tables["contracts"]), "agreements")
 
-    def stored_processes() -> DataFrame:
+    def processes_and_quotes() -> tuple[DataFrame, DataFrame]:
         first_starts = agreements.groupBy("req_nbr").agg(F.min("start_date").alias("start_date"))
         dated = _processes(requisitions, lookups).join(first_starts, "req_nbr", "left")
-        return materialize(dated.withColumn("started", F.least("po_date", "start_date")), "processes")
-
-    steps = [
-        lambda: materialize(_agreements(requisitions, tables["contracts"]), "agreements"),
-        lambda: materialize(join_matched(tables["quotes"], requisitions, ["req_nbr"]), "quotes"),
-    ]
-    agreements, quotes = side_by_side(requisitions.sparkSession, call, steps)
-    steps = [stored_processes, lambda: ContractLinks(agreements, contract_numbers(tables))]
-    processes, links = side_by_side(requisitions.sparkSession, call, steps)
+        stored = materialize(dated.withColumn("started", F.least("po_date", "start_date")), "processes")
+        return stored, materialize(join_matched(tables["quotes"], stored, ["req_nbr"]), "quotes")
+
+    steps = [processes_and_quotes, lambda: ContractLinks(agreements, contract_numbers(tables))]
+    (processes, quotes), links = side_by_side(requisitions.sparkSession, call, steps)
 
     assembly = ReleaseAssembly(lookups, settings, links)
     assembly.add(processes, "req_nbr", schema.REQUISITION | schema.BUYER_PARTY | {"_started": "started"})

@@ -1,6 +1,7 @@
 """The feeds' order, their releases as documents, and their publication."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tenderloom import storage
 from tenderloom.operators.children import Child, join_children_flat, join_children_nested, pack_children
 from tenderloom.operators.lookups import Lookups
 from tenderloom.plans.feeds import figures, queries, rows, schema
@@ -246,6 +248,15 @@ def test_a_buyer_that_supplies_is_one_party_and_an_award_needs_no_contract(spark
     assert [award["value"] for award in release.get("awards", [])] == [dollars(7)] * (feed == "outline")
 
 
+def test_outline_releases_scan_the_requisitions_three_times_and_keep_their_plans_small(spark, town, monkeypatch):
+    plans, store = [], storage.store
+    monkeypatch.setattr(storage, "store", lambda df, path: plans.append(physical_plan(df)) or store(df, path))
+    releases = outline_releases(read_tables(spark, town, *FEED_TABLES["outline"]), queries.EXAMPLE_SETTINGS)
+    plans.append(physical_plan(releases))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bfeed#", "".join(plans))) == 3
+    assert max(plan.count(" Exchange ") for plan in plans) <= 14
+
+
 def test_excluded_processes_are_reported_beyond_the_scratch_tables(spark, town, caplog):
     with scratch_scope(spark):
         assert queries.outline_feed(spark, town, max_flat_rows=2).isEmpty()
