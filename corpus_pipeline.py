@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderloom.llm.corpus import keep_documents, read_corpus_table
+from tenderloom.llm.corpus import drop_documents, read_corpus_table
 from tenderloom.llm.decontamination import flag_contaminated
 from tenderloom.llm.mixing import mixed_documents
 from tenderloom.llm.near_duplicates import near_duplicate_classes
@@ -24,18 +24,18 @@ from tenderloom.storage import scratch_path, scratch_scope, store
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive, or outside its language's perplexity band."""
-    return keep_documents(docs, judge_quality(docs), F.col("kept"))
+    return drop_documents(docs, judge_quality(docs).where(~F.col("kept")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of exact and near copies, keep the one with the smallest ``doc_id``."""
-    return keep_documents(docs, near_duplicate_classes(docs), ~F.col("is_duplicate"))
+    return drop_documents(docs, near_duplicate_classes(docs).where("is_duplicate"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
     flags = flag_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    return keep_documents(docs, flags, ~F.col("contaminated"))
+    return drop_documents(docs, flags.where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tenderloom.llm.hashing import bounds_of, run_bounds
 from tenderloom.operators.ordered import latest_per_key
 from tenderloom.schemas import require_columns
+from tenderloom.storage import materialize
 
 BLOCK_BYTES = 2 << 20
 """The text in a block, unless one text is longer. Working on a block takes some tens of times its size."""
 
+MAX_BROADCAST_IDS = 4_000_000
+"""The most document ids that are sent to every executor: 32 MB, and a few times that as a hash table."""
+
 TABLE_COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source"),
     "benchmark": ("item_id", "text"),
@@ -49,10 +53,16 @@ def documents(rows: DataFrame, *labels: str) -> DataFrame:
     return one_row_per_id(rows.select(*id_and_text(), *[F.col(label).cast("string") for label in labels]))
 
 
-def keep_documents(rows: DataFrame, verdicts: DataFrame, keep: Column) -> DataFrame:
-    """The documents, with all their columns, whose row in ``verdicts`` meets ``keep``."""
-    unique, kept = one_row_per_id(rows), verdicts.where(keep).select(F.col("doc_id").alias("kept_id"))
-    return unique.join(kept, unique["doc_id"] == kept["kept_id"], "left_semi")
+def drop_documents(rows: DataFrame, rejected: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``.
+
+    The rejected ids are counted first. Up to ``max_broadcast_ids`` of them go to the texts, which then stay where
+    they are; with more, both sides are shuffled. The result is the same.
+    """
+    unique, ids = one_row_per_id(rows), materialize(rejected.select(F.col("doc_id").alias("rejected_id")), "rejected")
+    if ids.count() <= max_broadcast_ids:
+        ids = F.broadcast(ids)
+    return unique.join(ids, unique["doc_id"] == ids["rejected_id"], "left_anti")
 
 
 def in_fold(folds: int, fold: int) -> Column:
