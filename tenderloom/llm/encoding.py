@@ -17,7 +17,7 @@ _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 # No character that starts with one of these bytes is white space.
 _TWO_BYTE_LEADS = bytes(range(0xC3, 0xE0))
 _ONE_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 1_000_000, 32
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 340_000, 32
 
 # A byte-level model spells visible Latin-1 bytes as themselves, and the others as the code points from 256 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]

@@ -23,9 +23,12 @@ from tenderloom.llm.encoding import Encoder
 from tenderloom.llm.hashing import bounds_of
 from tenderloom.llm.token_files import TokenFile, TokenFileWriter
 from tenderloom.operators.ordered import OrderedGroups
+from tenderloom.session import session_settings
 from tenderloom.storage import any_entry, full_uri, materialize, store
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 1 << 20
+# A batch is held several times over outside the heap, just when sorting the texts has filled the heap.
+_ONE_BLOCK_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES)}
 _FILES = "file string, first_doc_id long, last_doc_id long, documents long, tokens long"
 
 
@@ -58,7 +61,8 @@ def write_tokens(
 
     file_count = max(math.ceil(text_bytes(docs) / file_text_bytes), spark.sparkContext.defaultParallelism)
     ordered = docs.repartitionByRange(file_count, "doc_id").sortWithinPartitions("doc_id", "text")
-    files = materialize(ordered.mapInArrow(write, _FILES), "token_files")
+    with session_settings(spark, _ONE_BLOCK_PER_BATCH):
+        files = materialize(ordered.mapInArrow(write, _FILES), "token_files")
     placed = OrderedGroups(files, [], ["first_doc_id"]).running_total(files, "tokens", "start")
     return store(placed.withColumn("start", F.col("start") - F.col("tokens")), f"{folder}/manifest")
 
