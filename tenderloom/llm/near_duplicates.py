@@ -7,6 +7,9 @@
 4. The rest are sketched by consistent weighted sampling, and bucketed by bands of samples.
 5. A bucket's members are verified against its most central one. Where that leaves them in several classes, those
    outside the largest class are verified against all members. So no candidate link is lost, and no pairs are listed.
+
+Steps 4 and 5 run twice. The first run weighs all shingles alike, and finds the *families* of copies. The second
+weighs a shingle by the number of families that hold it, so that no family discounts its own text, however large.
 """
 
 from collections.abc import Iterator
@@ -39,12 +42,14 @@ from tenderloom.llm.words import Words, hash_windows
 from tenderloom.operators.graph import connected_components
 from tenderloom.operators.joins import join_rollup
 from tenderloom.operators.skew import hot_keys, spread_join
-from tenderloom.storage import Generations, materialize
+from tenderloom.storage import Generations, materialize, scratch_path, scratch_scope, store
 
 _VECTORS = (
     "doc_id long, digest long, second_digest long, unique long, shingles array<long>, counts array<int>, "
     "frequencies array<long>"
 )
+_ORIGINALS = "doc_id long, copies long, unique long, shingles array<long>, counts array<int>, frequencies array<long>"
+_COMMON = "array<struct<place: int, families: long>>"
 _SKETCHES = "doc_id long, size int, total double, own_share double, shingles binary, weights binary, bands array<long>"
 _COUNT_BITS = np.uint64(32)
 
@@ -54,8 +59,9 @@ class NearCopies:
     """What counts as a near copy, and how candidates are found.
 
     A shingle is ``shingle_words`` lower-cased words. It weighs its count in the document times
-    ``ln(1 + 1 / (share + idf_smoothing))``, where ``share`` is the part of all documents that hold it. The smoothing
-    discounts what is common across the corpus, without letting a family of copies discount its own text.
+    ``ln(1 + 1 / (share + idf_smoothing))``, where ``share`` is the part of all families that hold it. A family
+    is a class by the same ``threshold`` under even weights, or a document without such copies. So exact copies
+    never change a weight. The smoothing keeps the weights of all rare shingles nearly equal.
 
     With the default bands a pair at the threshold is a candidate with a probability above 0.9999.
     """
@@ -68,7 +74,7 @@ class NearCopies:
     seed: int = 0
 
     def idf(self, frequencies: np.ndarray | int, corpus_size: int) -> np.ndarray:
-        """The weight of one occurrence of shingles that so many documents hold."""
+        """The weight of one occurrence of shingles that so many of ``corpus_size`` families hold."""
         return np.log1p(1 / (frequencies / corpus_size + self.idf_smoothing))
 
 
@@ -82,18 +88,20 @@ def near_duplicate_classes(
     a ``doc_id`` are one document; rows without one are left out; other columns are ignored.
     """
     docs, steps = documents(rows), Generations("vectors")
-    corpus_size, tally = docs.count(), Tally(docs, layout)
+    tally = Tally(docs, layout)
     answers = steps.advance(tally.send(docs, partial(_shingles, length=rule.shingle_words)))
-    vectors = steps.advance(tally.receive(answers, partial(_vectors, rule=rule, corpus_size=corpus_size), _VECTORS))
+    vectors = steps.advance(tally.receive(answers, partial(_vectors, threshold=rule.threshold), _VECTORS))
 
     digest = ["digest", "second_digest"]
     firsts = vectors.groupBy(*digest).agg(F.min("doc_id").alias("node"))
     copies = materialize(join_rollup(vectors.select("doc_id", *digest), firsts, digest).drop(*digest), "copies")
     first_vector = F.min_by(F.struct(*vectors.drop(*digest).columns), "doc_id").alias("vector")
     originals = vectors.groupBy(*digest).agg(first_vector, F.count("*").alias("copies")).select("vector.*", "copies")
-    sketches = steps.advance(originals.mapInArrow(lambda batches: _sketches(batches, rule, corpus_size), _SKETCHES))
+    originals = steps.advance(originals.mapInArrow(_without_private, _ORIGINALS))
 
-    components = materialize(connected_components(_links(sketches, rule.threshold, tile_elements)), "components")
+    families = _components(originals.withColumn("common", F.array().cast(_COMMON)), rule, 1, tile_elements)
+    corpus_size = docs.count() - copies.where("doc_id != node").count() - families.where("node != component").count()
+    components = _components(steps.advance(_with_common(originals, families)), rule, corpus_size, tile_elements)
     named = join_rollup(components, components.groupBy("component").agg(F.min("node").alias("first")), ["component"])
     classes = docs.select("doc_id").join(join_rollup(copies, named, ["node"]), "doc_id", "left")
     class_id = F.coalesce("first", "node", "doc_id")
@@ -116,13 +124,15 @@ def _shingles(rows: pa.RecordBatch, length: int) -> Block:
     return Block(np.asarray(rows["doc_id"]), np.maximum(words.counts - length + 1, 1), records)
 
 
-def _vectors(block: Block, rule: NearCopies, corpus_size: int) -> dict:
-    """The shared shingles and the number of ``unique`` ones, for documents that share enough to have a near copy."""
+def _vectors(block: Block, threshold: float) -> dict:
+    """The shared shingles and the number of ``unique`` ones, for documents that share enough to have a near copy.
+
+    No shingle weighs more than a unique one, so what shares too little by count does so under any weights.
+    """
     owners, counts = np.divmod(block.records["place"].astype(np.int64), 1 << int(_COUNT_BITS))
     keys, frequencies = block.records["key"].copy(), block.records["count"].astype(np.int64)
     bounds = np.searchsorted(owners, np.arange(len(block.sizes) + 1))
     unique = block.sizes - segment_sums(counts, bounds)
-    shared = segment_sums(counts * rule.idf(frequencies, corpus_size), bounds, np.float64)
     own_mark = np.where(unique > 0, mix(unsigned(block.doc_ids)), np.uint64(0))
     columns = {
         "doc_id": block.doc_ids,
@@ -133,26 +143,71 @@ def _vectors(block: Block, rule: NearCopies, corpus_size: int) -> dict:
         "counts": lists_of(counts.astype(np.int32), bounds),
         "frequencies": lists_of(frequencies, bounds),
     }
-    hopeful = reaches(shared, shared + unique * rule.idf(1, corpus_size), rule.threshold)
+    hopeful = reaches(block.sizes - unique, block.sizes, threshold)
     return {name: pa.array(column).filter(hopeful) for name, column in columns.items()}
 
 
+def _without_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the shingles found only in a vector's own copies as ``unique`` too."""
+    for batch in batches:
+        for rows in cut_by_size(batch, pc.list_value_length(batch["shingles"]), TILE_ELEMENTS):
+            bounds = bounds_of(np.asarray(pc.list_value_length(rows["shingles"])))
+            lists = {name: np.asarray(rows[name].flatten()) for name in ("shingles", "counts", "frequencies")}
+            is_shared = lists["frequencies"] > np.asarray(rows["copies"])[owners_of(bounds)]
+            sizes = np.asarray(rows["unique"]) + segment_sums(lists["counts"], bounds)
+            shared, left = segment_sums(lists["counts"] * is_shared, bounds), bounds_of(segment_sums(is_shared, bounds))
+            columns = {"doc_id": rows["doc_id"], "copies": rows["copies"], "unique": sizes - shared}
+            columns |= {name: lists_of(values[is_shared], left) for name, values in lists.items()}
+            yield pa.record_batch(columns)
+
+
+def _with_common(originals: DataFrame, families: DataFrame) -> DataFrame:
+    """Add ``common``: the ``place`` of each shingle that several ``families`` hold, and their number.
+
+    That is the document frequency less each family's further holders. A document that is not represented in
+    ``originals`` has no copy, and so already counts as one family.
+    """
+    members = originals.join(families.toDF("doc_id", "family").hint("shuffle_hash"), "doc_id", "left")
+    elements = F.inline(F.arrays_zip("shingles", "frequencies")).alias("shingle", "frequency")
+    held = members.select(F.coalesce("family", "doc_id").alias("family"), "copies", elements)
+    further = held.groupBy("shingle", "frequency", "family").agg((F.sum("copies") - 1).alias("further"))
+    by_shingle = further.where(F.col("frequency") - F.col("further") > 1).groupBy("shingle", "frequency")
+    counted = by_shingle.agg((F.col("frequency") - F.sum("further")).alias("families")).drop("frequency")
+    counted = Generations("common").advance(counted)
+
+    places = originals.select("doc_id", F.posexplode("shingles").alias("place", "shingle"))
+    found = spread_join(places, counted.hint("shuffle_hash"), ["shingle"])
+    common = found.groupBy("doc_id").agg(F.collect_list(F.struct("place", "families")).alias("common"))
+    joined = originals.drop("frequencies").join(common, "doc_id", "left")
+    return joined.withColumn("common", F.coalesce("common", F.array().cast(_COMMON)))
+
+
+def _components(originals: DataFrame, rule: NearCopies, corpus_size: int, tile_elements: int) -> DataFrame:
+    """The ``component`` of each ``node`` that has a near copy."""
+    spark = originals.sparkSession
+    result = scratch_path(spark, "components")
+    with scratch_scope(spark):
+        sketches = originals.mapInArrow(lambda batches: _sketches(batches, rule, corpus_size), _SKETCHES)
+        links = _links(materialize(sketches, "sketches"), rule.threshold, tile_elements)
+        return store(connected_components(links), result)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], rule: NearCopies, corpus_size: int) -> Iterator[pa.RecordBatch]:
-    """Weigh and sketch the distinct vectors. Shingles found only in a vector's own copies are private too."""
+    """Weigh and sketch the distinct vectors. A shingle that is not listed as ``common`` is held by one family."""
     sampler = WeightedSampler(rule.bands * rule.band_samples, rule.seed)
     for batch in batches:
         for rows in cut_by_size(batch, pc.list_value_length(batch["shingles"]), TILE_ELEMENTS):
             bounds = bounds_of(np.asarray(pc.list_value_length(rows["shingles"])))
-            keys, frequencies = unsigned(rows["shingles"].flatten()), np.asarray(rows["frequencies"].flatten())
-            weights = (np.asarray(rows["counts"].flatten()) * rule.idf(frequencies, corpus_size)).astype(np.float32)
-            is_shared = frequencies > np.asarray(rows["copies"])[owners_of(bounds)]
-            shared = segment_sums(weights * is_shared, bounds, np.float64)
-            private = segment_sums(weights * ~is_shared, bounds, np.float64)
-            private += np.asarray(rows["unique"]) * rule.idf(1, corpus_size)
+            keys, common, holders = unsigned(rows["shingles"].flatten()), rows["common"].flatten(), np.ones(bounds[-1])
+            starts = np.repeat(bounds[:-1], np.asarray(pc.list_value_length(rows["common"])))
+            holders[starts + np.asarray(common.field("place"))] = np.asarray(common.field("families"))
+            weights = (np.asarray(rows["counts"].flatten()) * rule.idf(holders, corpus_size)).astype(np.float32)
+            shared = segment_sums(weights, bounds, np.float64)
+            private = np.asarray(rows["unique"]) * rule.idf(1, corpus_size)
 
             sketches = []
             for row in np.flatnonzero(reaches(shared, shared + private, rule.threshold)):
-                own = bounds[row] + np.flatnonzero(is_shared[bounds[row] : bounds[row + 1]])
+                own = slice(bounds[row], bounds[row + 1])
                 doc_id = rows["doc_id"][row].as_py()
                 sketches.append(_sketch(doc_id, keys[own], weights[own], private[row], sampler, rule.bands))
             if sketches:

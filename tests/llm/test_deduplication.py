@@ -27,16 +27,22 @@ def plain_classes(texts):
         words = words_of((text or "").lower())
         return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
 
+    def classes_by(weight):
+        classes = list(range(len(texts)))
+        for (a, first), (b, second) in combinations(enumerate(vectors), 2):
+            if (overlap := first & second) and weight(overlap) >= 0.8 * weight(first | second):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if known == high else known for known in classes]
+        return classes
+
     def weight(counts):
-        return sum(n * math.log1p(1 / (frequencies[shingle] / len(texts) + 0.02)) for shingle, n in counts.items())
+        return sum(n * math.log1p(1 / (frequencies[shingle] / corpus_size + 0.02)) for shingle, n in counts.items())
 
-    vectors, classes = list(map(shingles, texts)), list(range(len(texts)))
-    frequencies = Counter(shingle for vector in vectors for shingle in vector)
-    for (a, first), (b, second) in combinations(enumerate(vectors), 2):
-        if weight(first & second) >= 0.8 * weight(first | second):
-            low, high = sorted((classes[a], classes[b]))
-            classes = [low if known == high else known for known in classes]
-    return classes
+    vectors = list(map(shingles, texts))
+    families = classes_by(Counter.total)
+    held = {(shingle, family) for vector, family in zip(vectors, families) for shingle in vector}
+    frequencies, corpus_size = Counter(shingle for shingle, _ in held), len(set(families))
+    return classes_by(weight)
 
 
 def test_near_duplicate_classes_equal_brute_force_with_tiles_and_salts(spark, as_if_large):
@@ -53,6 +59,17 @@ def test_near_duplicate_classes_equal_brute_force_with_tiles_and_salts(spark, as
     assert len({expected[texts.index(text)] for text in chain}) == 1
 
 
+def test_a_family_of_a_third_of_the_rows_stays_whole_while_boilerplate_is_discounted(spark):
+    base, notice = prose(1, 200), prose(2, 100)
+    near = [with_words(base, dict.fromkeys((10 + n, 80 + n, 150 + n), f"edit{n}")) for n in range(20)]
+    mostly_notice = [f"{notice} {prose(10 + n, 10)}" for n in range(2)]
+    others = [f"{notice} {prose(20 + n // 2, 100)}" for n in range(78)]
+    texts = [*[base] * 20, *near, *mostly_notice, *others]
+    found = [class_id for _, class_id, _ in rows_of(near_duplicate_classes(corpus(spark, texts)))]
+    assert len(set(found[:40])) == 1
+    assert found == [*[0] * 40, 40, 41, *[42 + n // 2 * 2 for n in range(78)]] == plain_classes(texts)
+
+
 def test_repeated_passages_match_sql(spark, stored):
     words = words_of(prose(1, 120))
     first, second = words_of(prose(2, 20)), words_of(prose(3, 20))
