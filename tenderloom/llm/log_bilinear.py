@@ -20,10 +20,10 @@ _IMPOSSIBLE = -1e30
 class Architecture:
     """The shape of a model, which tells ``branching ** 2`` units apart, and how it learns."""
 
-    branching: int = 32
+    branching: int = 64
     dimensions: int = 16
     context: int = 3
-    noise_samples: int = 4
+    noise_samples: int = 8
     learning_rate: float = 0.1
     seed: int = 0
 

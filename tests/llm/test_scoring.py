@@ -40,6 +40,11 @@ def test_scores_do_not_depend_on_how_much_of_the_vocabulary_is_broadcast(spark,
     assert whole[0][4] == pytest.approx(whole[1][4]) and whole[0][5] > whole[0][4] > whole[1][5]
 
 
+def test_three_thousand_words_with_one_ending_each_get_a_unit_of_their_own(spark):
+    model = train_language_model(corpus(spark, [" ".join(f"w{n}ing" for n in range(3_000))]))
+    assert len(model.units.shortlist) == model.types == 3_001
+
+
 def plain_kneser_ney(sentences):
     """The textbook recursion for trigrams, as a function from a sentence to its log probability."""
 
