@@ -30,33 +30,40 @@ _OVERLAPS = "doc_id long, item long, first_word long, end_word long, matched_wor
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item shorter than that must occur whole and unchanged. One of fewer than ``min_item_words`` is too likely
-    to occur by chance, and never counts. Case and ASCII punctuation are ignored.
+    An item shorter than that must occur whole, with at most ``short_substitutions``. One of fewer than
+    ``min_item_words`` is too likely to occur by chance, and never counts. Case and ASCII punctuation are ignored.
 
-    The ``masks`` must be lossless: wherever the substitutions fall, some mask fits between them.
+    The ``masks`` must be lossless: wherever the substitutions fall, some mask fits between them. So must the
+    ``short_masks``, which pick fewer words and therefore serve the short items only.
     """
 
     window: int = 13
     substitutions: int = 2
     min_item_words: int = 8
     masks: tuple[str, ...] = ("11110111", "1100101111", "11011001011")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("111111", "11001111", "11110011")
 
     def __post_init__(self):
-        placings = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
-            for start in range(self.window - offsets[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placing.isdisjoint(changed) for placing in placings):
-                raise ValueError(f"The masks would miss an overlap with substitutions at {changed}")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError(f"No mask fits an item of {self.min_item_words} words")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        """The positions that each mask picks."""
-        return [[offset for offset, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
+        _require_lossless(self.masks, self.window, self.substitutions)
+        if self.min_item_words < self.window:
+            _require_lossless(self.short_masks, self.min_item_words, self.short_substitutions)
+
+
+def _offsets(mask: str) -> list[int]:
+    """The positions that a mask picks."""
+    return [offset for offset, mark in enumerate(mask) if mark == "1"]
+
+
+def _require_lossless(masks: tuple[str, ...], words: int, substitutions: int) -> None:
+    placings = [
+        {start + offset for offset in offsets}
+        for offsets in map(_offsets, masks)
+        for start in range(words - offsets[-1])
+    ]
+    for changed in combinations(range(words), substitutions):
+        if not any(placing.isdisjoint(changed) for placing in placings):
+            raise ValueError(f"The masks would miss an overlap of {words} words with substitutions at {changed}")
 
 
 def find_overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -70,12 +77,13 @@ def find_overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     texts = materialize(texts.withColumn("item", F.xxhash64("item_id", "text")), "benchmark")
     items = map_blocks(texts, lambda block: _seeded(block, "item", rule), f"item long, {_SEEDED}")
     items = materialize(items, "items")
+    has_short = not items.where(F.size("words") < rule.window).isEmpty()
     item_seeds = items.select("item", F.size("words").alias("length"), F.inline("seeds"))
     item_seeds = item_seeds.withColumnRenamed("place", "item_place")
     sieve = rows.sparkSession.sparkContext.broadcast(_sieve(item_seeds))
 
     def sift(block: pa.RecordBatch) -> dict:
-        return _seeded(block, "doc_id", rule, sieve.value)
+        return _seeded(block, "doc_id", rule, sieve.value, has_short)
 
     suspects = materialize(map_blocks(documents(rows), sift, f"doc_id long, {_SEEDED}"), "suspects")
     seeds = suspects.select("doc_id", F.inline("seeds"))
@@ -137,14 +145,21 @@ def _sieve_bits(seeds: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(np.uint64(1) << places.astype(np.uint64), axis=1)
 
 
-def _seeded(block: pa.RecordBatch, key: str, rule: OverlapRule, sieve: np.ndarray | None = None) -> dict:
-    """The word hashes and the seeds of those texts that have a seed, counting only seeds that pass ``sieve``."""
+def _seeded(
+    block: pa.RecordBatch, key: str, rule: OverlapRule, sieve: np.ndarray | None = None, has_short: bool = True
+) -> dict:
+    """The word hashes and the seeds of those texts that have a seed, counting only seeds that pass ``sieve``.
+
+    Without a sieve the texts are items, and each takes the masks for its length. Documents need the short masks
+    only if the benchmark ``has_short`` items.
+    """
     words = Words(pc.utf8_lower(block["text"]), WHITESPACE + PUNCTUATION)
     hashes, found = words.hashes(), []
-    for number, offsets in enumerate(rule.offsets):
+    for number, offsets in enumerate(map(_offsets, rule.masks + (rule.short_masks if has_short else ()))):
         seeds = hash_windows(hashes, offsets) + np.uint64(number)
         if sieve is None:
-            starts = np.arange(len(seeds))
+            suits = (words.counts >= rule.window) == (number < len(rule.masks))
+            starts = np.flatnonzero((suits & (words.counts >= rule.min_item_words))[words.owners[: len(seeds)]])
         else:
             starts = np.flatnonzero(cells := sieve[_sieve_cells(seeds)])
             starts = starts[_sieve_bits(seeds[starts]) & ~cells[starts] == 0]
@@ -174,7 +189,8 @@ def _verified(
     windows = np.minimum(np.asarray(lengths), rule.window)[owners]
     starts = np.flatnonzero(np.arange(len(same)) + windows <= bounds[owners + 1])
     ends, differences = starts + windows[starts], bounds_of(~same)
-    close = differences[ends] - differences[starts] <= np.where(ends - starts == rule.window, rule.substitutions, 0)
+    allowed = np.where(ends - starts == rule.window, rule.substitutions, rule.short_substitutions)
+    close = differences[ends] - differences[starts] <= allowed
 
     matched = np.flatnonzero(same & covered(starts[close], ends[close], len(same)))
     runs = run_bounds(owners[matched])

@@ -125,7 +125,7 @@ def test_insertions_and_deletions_move_the_ownership_of_lines(spark, tmp_path):
 
 def plain_overlaps(text, item):
     ours, theirs = (re.findall(r"[^\s!-/:-@\[-`{-~]+", (side or "").lower(), re.ASCII) for side in (text, item))
-    size, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), 0)
+    size, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), 1)
     return size >= 8 and any(
         sum(a != b for a, b in zip(ours[i : i + size], theirs[j : j + size])) <= allowed
         for i in range(len(ours) - size + 1)
@@ -142,10 +142,22 @@ def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, as_if
     benchmark = corpus(spark, items).withColumnRenamed("doc_id", "item_id")
     found = rows_of(find_overlaps(corpus(spark, texts), benchmark.union(benchmark.where(F.col("item_id") == 1))))
     expected = [(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if plain_overlaps(text, item)]
-    assert [row[:2] for row in found] == expected and len(expected) == 2 + 78 + 1
+    assert [row[:2] for row in found] == expected and len(expected) == 2 + 78 + 2
     assert found[:2] == [(0, 1, 2, 42, 40), (1, 1, 0, 20, 20)]
 
 
+def test_a_short_item_is_found_with_any_one_word_changed_but_not_with_two(spark):
+    items = {length: prose(length, length) for length in range(8, 13)}
+    cases = [(length, places) for length in items for n in range(3) for places in combinations(range(length), n)]
+    texts = [with_words(items[length], dict.fromkeys(places, "x")) for length, places in cases]
+    benchmark = spark.createDataFrame(pa.table({"item_id": list(items), "text": list(items.values())}))
+    found = find_overlaps(corpus(spark, [*texts, *[f"pad {text} pad" for text in texts]]), benchmark)
+    expected = [(doc_id, length) for doc_id, (length, places) in enumerate(cases * 2) if len(places) < 2]
+    assert rows_of(found, "doc_id", "item_id") == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("11111111",))
+    with pytest.raises(ValueError, match="would miss"):
+        OverlapRule(short_masks=("111111",))
