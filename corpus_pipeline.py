@@ -40,10 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its weight. A repeat keeps its ``doc_id``."""
-    mixed = mixed_documents(docs, production_mix(docs))
-    if "n_chars" not in docs.columns:
-        return mixed
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed_documents(docs, production_mix(docs))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str, output: str | None = None) -> DataFrame:

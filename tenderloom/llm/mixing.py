@@ -87,16 +87,13 @@ def plan_mix(
 def mixed_documents(rows: DataFrame, mix: Mix) -> DataFrame:
     """The rows with all their columns, each as often as the mix takes it.
 
-    Where the mix ends within a document, which happens once per source, that copy's text ends there too.
+    Where the mix ends within a document, which happens at most once per source, that copy is taken whole. So no
+    text is cut, and a source exceeds its planned words by less than one document.
     """
-    size, taken = F.col("size"), F.col("taken")
-    left = F.transform(F.sequence(taken, F.lit(1), -size), lambda words: F.when(words < size, words))
-    copies = mix.documents.where(taken > 0).select(F.col("doc_id").alias("copy_of"), F.explode(left).alias("words"))
+    repeats = F.explode(F.sequence(F.col("taken"), F.lit(1), -F.col("size")))
+    copies = mix.documents.where(F.col("taken") > 0).select(F.col("doc_id").alias("copy_of"), repeats)
     unique = one_row_per_id(rows)
-    opening = F.array_join(F.slice(F.regexp_extract_all(unique["text"], F.lit(r"\G\s*\S+"), 0), 1, copies["words"]), "")
-    text = F.when(copies["words"].isNull(), unique["text"]).otherwise(opening).alias("text")
-    cells = [text if name == "text" else unique["`" + name.replace("`", "``") + "`"] for name in unique.columns]
-    return unique.join(copies, unique["doc_id"] == copies["copy_of"]).select(*cells)
+    return unique.join(copies, unique["doc_id"] == copies["copy_of"]).select(unique["*"])
 
 
 def _sized(block: pa.RecordBatch) -> dict:

@@ -1,5 +1,6 @@
 """The source mix and the token files."""
 
+import math
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -42,13 +43,20 @@ def test_the_mix_meets_its_targets_in_every_stretch_and_on_any_partitioning(spar
 
     copied = Counter()
     for doc_id, text, _ in rows_of(mixed_documents(docs, mix)):
-        assert texts[doc_id].startswith(text)
+        assert text == texts[doc_id]
         copied[doc_id] += len(words_of(text))
-    assert copied == Counter({row[0]: row[4] for row in planned})
+    assert copied == {doc_id: math.ceil(taken / size) * size for doc_id, size, _, _, taken, _ in planned if taken}
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
         assert rows_of(plan_mix(docs.repartition(3), cycled(5, 2, 1), scale=1.5, block_words=20).pieces) == pieces
 
 
+def test_a_document_in_which_the_mix_ends_is_passed_on_whole(spark):
+    docs = corpus(spark, [text := prose(1, 100)], source=["a"])
+    mix = plan_mix(docs, {"a": 1}, scale=0.2, block_words=20)
+    assert rows_of(mix.documents, "taken") == [(20,)]
+    assert rows_of(mixed_documents(docs, mix)) == [(0, text, "a")]
+
+
 def test_a_source_without_a_weight_is_not_taken(spark):
     mix = plan_mix(corpus(spark, ["a b c", "d e f"], source=["wanted", "other"]), {"wanted": 1})
     assert rows_of(mix.documents, "doc_id", "target", "taken") == [(0, 6, 6), (1, 0, 0)]
