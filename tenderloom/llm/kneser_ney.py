@@ -60,11 +60,15 @@ class _Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The sorted hashes of the frequent words, and the stored ``entries`` of all languages' models."""
+    """The sorted hashes of the frequent words, and the stored ``entries`` of all languages' models.
+
+    ``familiar_words`` is a stored table, of any size, of the words that their language uses repeatedly.
+    """
 
     order: int
     frequent_words: Broadcast
     entries: DataFrame
+    familiar_words: DataFrame
 
 
 def with_language(docs: DataFrame) -> DataFrame:
@@ -75,7 +79,8 @@ def with_language(docs: DataFrame) -> DataFrame:
 def train_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 0.0005, min_count: int = 5) -> KneserNey:
     """Count all n-grams of ``docs`` (``text``, ``lang``) and estimate a model per language.
 
-    A word is frequent if it makes up ``min_share`` of its language's words and occurs ``min_count`` times.
+    A word is familiar if it occurs ``min_count`` times in its language, and frequent if it also makes up
+    ``min_share`` of that language's words.
     """
     if not 1 <= order <= _MAX_ORDER or min_share * ((1 << _TOKEN_BITS) - _FIRST_WORD) < 1:
         raise ValueError(f"An order of {order} with a min_share of {min_share} does not fit an n-gram in 64 bits")
@@ -85,7 +90,10 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 0.0005,
         words = Words(block["text"])
         return _counted(unsigned(block["language"])[words.owners], words.hashes())
 
-    frequent = _frequent_words(steps.advance(_count(docs, count_words)), min_share, min_count)
+    word_counts = steps.advance(_count(docs, count_words))
+    frequent = _frequent_words(word_counts, min_share, min_count)
+    familiar = _as_entries(word_counts.where(F.col("uses") >= min_count).withColumn("value", F.lit(1.0)))
+    familiar = materialize(familiar, "familiar_words")
 
     def count_grams(block: pa.RecordBatch) -> dict:
         grams, languages, _ = _grams(Words(block["text"]), unsigned(block["language"]), order, frequent)
@@ -93,8 +101,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 0.0005,
 
     terms = _additive_terms(steps.advance(_count(docs, count_grams)), order)
     summed = terms.groupBy("language", "gram").agg(F.sum("value").alias("value"), F.max("uses").alias("uses"))
-    entries = summed.mapInArrow(lambda batches: map(_keyed, batches), "key long, value double, uses long")
-    return KneserNey(order, frequent, steps.advance(entries))
+    return KneserNey(order, frequent, steps.advance(_as_entries(summed)), familiar)
 
 
 def log_probabilities(
@@ -125,6 +132,21 @@ def log_probabilities(
     return sums.withColumn("log_probability", F.when(F.col("found") > 0, F.col("total"))).drop("total", "found")
 
 
+def count_familiar_words(docs: DataFrame, model: KneserNey, head_entries: int = HEAD_ENTRIES) -> DataFrame:
+    """Per document: ``doc_id``, the ``n_infrequent`` words that count as their shape, and ``n_familiar`` of them."""
+    frequent = model.frequent_words
+
+    def describe(block: pa.RecordBatch) -> Features:
+        words, (hashes, _) = Words(block["text"]), frequent.value
+        keys = combine(unsigned(block["language"])[words.owners], words.hashes())
+        infrequent = SortedHashes(hashes).find(keys) == len(hashes)
+        owners = words.owners[infrequent]
+        return Features(keys[infrequent], owners, {"n_infrequent": np.bincount(owners, minlength=len(block))})
+
+    sums = sum_entries(with_language(docs), model.familiar_words, describe, "n_infrequent long", head_entries)
+    return sums.select("doc_id", "n_infrequent", F.col("found").alias("n_familiar"))
+
+
 def _mask(tokens: int) -> int:
     return (1 << _TOKEN_BITS * tokens) - 1
 
@@ -214,6 +236,10 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("language").agg(all_three.alias("discounts"))
 
 
+def _as_entries(grams: DataFrame) -> DataFrame:
+    return grams.mapInArrow(lambda batches: map(_keyed, batches), "key long, value double, uses long")
+
+
 def _keyed(rows: pa.RecordBatch) -> pa.RecordBatch:
     keys = combine(unsigned(rows["language"]), unsigned(rows["gram"]))
     return pa.record_batch({"key": signed(keys), "value": rows["value"], "uses": rows["uses"]})

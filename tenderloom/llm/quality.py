@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.llm.corpus import documents
 from tenderloom.llm.hashing import covered, mix, run_bounds, segment_sums
-from tenderloom.llm.kneser_ney import KneserNey, log_probabilities, train_kneser_ney
+from tenderloom.llm.kneser_ney import KneserNey, count_familiar_words, log_probabilities, train_kneser_ney
 from tenderloom.llm.words import Words, hash_windows, is_among
 from tenderloom.storage import materialize
 
@@ -19,7 +19,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_ENTROPY_DIGITS = 3
+_MEDIAN_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,10 @@ class QualityRules:
     it holds twice. Its perplexity must lie between the ``lower_power`` and the ``upper_power`` of the median
     perplexity in its language: lists and templates fall below that band, and garbled text above it. The
     perplexity of a few tokens is less sure, so both powers move outwards by ``slack / sqrt(tokens)``.
+
+    Perplexity sees only the shape of an infrequent word, so those words are also looked up in the corpus. The
+    language's median share of familiar ones says how many to expect, and a text needs ``min_familiarity`` of that
+    number, less ``slack * sqrt(expected)``.
     """
 
     min_words: int = 10
@@ -38,6 +42,7 @@ class QualityRules:
     lower_power: float = 0.75
     upper_power: float = 1.25
     slack: float = 1.5
+    min_familiarity: float = 0.5
 
 
 def judge_quality(rows: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None) -> DataFrame:
@@ -45,7 +50,8 @@ def judge_quality(rows: DataFrame, rules: QualityRules = QualityRules(), model:
 
     Returns ``doc_id``; ``n_words``; ``word_chars``, the code points in them; ``n_symbols``; ``n_dup_lines``, the
     lines with a word that equal an earlier one; ``n_repeat_words``; ``base_failed``, by the length and repetition
-    rules; ``kept``; and ``lang``, ``perplexity``, ``min_perplexity`` and ``max_perplexity``.
+    rules; ``kept``; ``lang``, ``perplexity``, ``min_perplexity`` and ``max_perplexity``; and ``n_familiar``, the
+    infrequent words that the corpus uses repeatedly, with the ``min_familiar`` that are needed.
 
     Without ``model`` one is trained on all of ``rows``. The medians are those of all documents that pass the base
     rules. A language that the model lacks has no band, and only the base rules apply. Null is a language of its
@@ -54,32 +60,42 @@ def judge_quality(rows: DataFrame, rules: QualityRules = QualityRules(), model:
     """
     docs = documents(rows, "lang")
     measure, measures = partial(_measure, window=rules.repeat_window), ", ".join(f"{name} long" for name in _COUNTS)
-    scored = log_probabilities(docs, model or train_kneser_ney(docs), measure, measures)
+    model = model or train_kneser_ney(docs)
+    scored = log_probabilities(docs, model, measure, measures).join(count_familiar_words(docs, model), "doc_id")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     verdicts = {
         "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
         "entropy": -F.col("log_probability") / F.col("n_tokens"),
+        "familiarity": F.try_divide("n_familiar", "n_infrequent"),
     }
     scored = materialize(scored.withColumns(verdicts), "scores")
 
     slack = rules.slack / F.sqrt("n_tokens")
     lowest, highest = F.col("median") * (rules.lower_power - slack), F.col("median") * (rules.upper_power + slack)
-    medians = _median_entropies(scored.where(~F.col("base_failed") & F.isnotnull("entropy")))
-    return scored.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("spoken")), "left").select(
+    expected = F.coalesce(F.col("usual_familiarity") * F.col("n_infrequent"), F.lit(0.0))
+    needed = F.greatest(rules.min_familiarity * expected - rules.slack * F.sqrt(expected), F.lit(0.0))
+    in_band = F.coalesce(F.col("entropy").between(lowest, highest), F.lit(True))
+    judged = scored
+    for figure, name in (("entropy", "median"), ("familiarity", "usual_familiarity")):
+        medians = _medians(scored.where(~F.col("base_failed") & F.isnotnull(figure)), figure).toDF("spoken", name)
+        judged = judged.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("spoken")), "left").drop("spoken")
+    return judged.select(
         "doc_id",
         *_COUNTS,
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(F.col("entropy").between(lowest, highest), F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & in_band & (F.col("n_familiar") >= needed)).alias("kept"),
         "lang",
         F.exp("entropy").alias("perplexity"),
         F.exp(lowest).alias("min_perplexity"),
         F.exp(highest).alias("max_perplexity"),
+        "n_familiar",
+        needed.alias("min_familiar"),
     )
 
 
-def _median_entropies(scored: DataFrame) -> DataFrame:
+def _medians(scored: DataFrame, figure: str) -> DataFrame:
     """One row per language of the model, from a histogram of all its documents."""
-    histogram = scored.groupBy(F.col("lang").alias("spoken"), F.round("entropy", _ENTROPY_DIGITS).alias("bin")).count()
+    histogram = scored.groupBy(F.col("lang").alias("spoken"), F.round(figure, _MEDIAN_DIGITS).alias("bin")).count()
     language = Window.partitionBy("spoken")
     past_half = 2 * F.sum("count").over(language.orderBy("bin")) >= F.sum("count").over(language)
     upper_half = histogram.withColumn("past_half", past_half).where("past_half")
