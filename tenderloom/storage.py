@@ -15,6 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ONE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 _FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A scan takes thousands of rows at a time, but never more than one row group.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
@@ -155,19 +161,20 @@ def next_run_path(spark: SparkSession, folder: str) -> str:
     return f"{folder}/run-{max(taken, default=0) + 1}"
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``df`` as a new Parquet table and return a scan of it. Fails if ``path`` exists."""
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, *, long_rows: bool = False) -> DataFrame:
     """Compute ``df`` once for several readers.
 
     The result lives in the shared folder, so it outlasts any executor, cuts the lineage of iterative
-    jobs, and gives later passes column pruning and a true size to plan joins by.
+    jobs, and gives later passes column pruning and a true size to plan joins by. ``long_rows``
+    are stored so that no reader holds many of them at once.
     """
-    return store(df, scratch_path(df.sparkSession, label))
+    return store(df, scratch_path(df.sparkSession, label), **(_SMALL_ROW_GROUPS if long_rows else {}))
 
 
 class Generations:
