@@ -1,6 +1,7 @@
-"""Preparing a text corpus for language-model training: scoring, filtering, deduplication, mixing and output.
+"""Preparing a text corpus for language-model training: scoring, filtering, deduplication, mixing and tokenizing.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless its docstring says otherwise:
+The prefix trie takes the turns of conversations. Every other operator takes a DataFrame with an integer ``doc_id``
+and a ``text``. Unless its docstring says otherwise:
 
 - a null text is an empty text, and a null language or source is a value like any other;
 - texts are processed whole, whatever their length;

@@ -23,6 +23,7 @@ TABLE_COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source"),
     "benchmark": ("item_id", "text"),
     "labels": ("doc_id", "toxic"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 

@@ -3,29 +3,40 @@
 The reports have one row per document. Texts and spans are given as digests, so that runs are cheap to compare.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderloom.llm.alignment import align_tokens, score_links
+from tenderloom.llm.bpe import decode_documents, encode_documents
+from tenderloom.llm.bpe_merges import MergeList
 from tenderloom.llm.corpus import in_fold, read_corpus_table, text_bytes
 from tenderloom.llm.decontamination import flag_contaminated
 from tenderloom.llm.line_index import LineIndex
 from tenderloom.llm.lm_scoring import score_documents, train_language_model
 from tenderloom.llm.mixing import Mix, cycled, plan_mix
 from tenderloom.llm.near_duplicates import near_duplicate_classes
+from tenderloom.llm.prefix_trie import build_trie, ending_digests
 from tenderloom.llm.quality import judge_quality
 from tenderloom.llm.secret_scan import PATTERN_RULES, RANDOM, find_secrets, label_samples, train_randomness
 from tenderloom.llm.substrings import remove_repeats
 from tenderloom.llm.token_output import audit_tokens, write_tokens
+from tenderloom.llm.tokenizer_pair import TokenizerPair
 from tenderloom.llm.toxicity import score_toxicity, train_toxicity
 from tenderloom.storage import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 TOXIC_FROM = 0.3
 
 
+def _model_path(name: str, tokenizer_dir: str | None) -> str:
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def production_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none used more than twice."""
     return plan_mix(docs, cycled(5, 2, 1), scale=1.5, max_epochs=2)
@@ -34,7 +45,7 @@ def production_mix(docs: DataFrame) -> Mix:
 def production_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files to ``output``, or to a scratch folder, and return their audit."""
     folder = output or scratch_path(docs.sparkSession, "tokens")
-    write_tokens(docs, folder, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", END_ID)
+    write_tokens(docs, folder, _model_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
     return audit_tokens(docs.sparkSession, folder)
 
 
@@ -109,3 +120,31 @@ def shared_lines(spark: SparkSession, data_dir: str, index_folder: str | None =
     index = LineIndex.create(spark, index_folder or scratch_path(spark, "line_index"), text_bytes(docs))
     index.insert(docs)
     return index.deduplicate(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of ids in each text, a digest of them, and a digest of the text that they decode to."""
+    merges = MergeList.load(_model_path(TOKENIZER_FILE, tokenizer_dir))
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), merges)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    described = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)})
+    return decode_documents(described, merges).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each text, and how usual those links are in the corpus."""
+    pair = TokenizerPair(*(_model_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_FILE)))
+    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links"
+    )
+
+
+def describe_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the ids of those that end there."""
+    trie = build_trie(turns, conversations)
+    nodes = trie.nodes.join(ending_digests(trie.endings).hint("merge"), "node", "left")
+    return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()}).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )

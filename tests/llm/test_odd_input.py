@@ -24,8 +24,10 @@ REPORTS = [
     queries.secret_spans,
     queries.repeated_passages,
     queries.shared_lines,
+    queries.bpe_round_trip,
+    queries.tokenizer_alignment,
 ]
-CLASHING = "kept kept_id class_id contaminated size taken words copy_of row _rank count key score start a.b".split()
+CLASHING = "kept kept_id class_id contaminated size taken words copy_of row _rank count key score ids a a.b".split()
 TEXTS = [prose(1, 80), prose(1, 80), prose(2, 20_000), *ODD_TEXTS]
 
 
