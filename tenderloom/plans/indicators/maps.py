@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderloom.sources.geojson import describe_geometries, scan_geojson
+from tenderloom.sources.geojson import describe_geometries, scan_geojson, sink_geojson
 
 _PROPERTIES = {
     "district_code": "string",
@@ -19,8 +19,7 @@ _PROPERTIES = {
 def write_risk_map(districts: DataFrame, classes: DataFrame, period: str, folder: str) -> None:
     """Write the stored ``districts`` with their simplified boundaries and risk ``classes`` to a new folder.
 
-    A district without a score or a boundary is still a feature. A collection is one document, so the simplified
-    boundaries of one department must fit in a task.
+    A district without a score or a boundary is still a feature.
     """
     named = districts.withColumnsRenamed(
         {"code": "district_code", "parent_code": "dept_code", "region_name": "district_name"}
@@ -34,14 +33,13 @@ def write_risk_map(districts: DataFrame, classes: DataFrame, period: str, folder
         F.struct(*_PROPERTIES).alias("properties"),
         F.when(F.size("simple_geometry") > 0, boundary).alias("geometry"),
     )
-    layers = scored.groupBy("dept_code").agg(F.sort_array(F.collect_list(feature)).alias("features"))
     department = F.coalesce("dept_code", F.lit("none")).alias("department")
-    documents = layers.select(department, F.lit("FeatureCollection").alias("type"), "features")
-    documents.write.partitionBy("department").options(maxRecordsPerFile=1, ignoreNullFields=False).json(folder)
+    features = scored.select(department, "district_code", feature.alias("feature"))
+    sink_geojson(features, folder, "department", "district_code")
 
 
 def describe_risk_map(spark: SparkSession, folder: str) -> DataFrame:
     """One row per written feature: its properties, and the size and bounds of its boundary."""
     properties = [F.col("props")[name].cast(kind).alias(name) for name, kind in _PROPERTIES.items()]
-    features = describe_geometries(scan_geojson(spark, folder, ["department"]).select(*properties, "geometry_json"))
+    features = describe_geometries(scan_geojson(spark, folder).select(*properties, "geometry_json"))
     return features.drop("geometry_type", "usable").fillna(0, ["polygons", "rings", "positions"])

@@ -1,16 +1,17 @@
-"""GeoJSON feature collections. A document is parsed by one task, so large layers come as many files."""
+"""GeoJSON feature collections of any size. A large document is read by many tasks, and written as a stream."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tenderloom.functions.geometry import positions_of
 from tenderloom.operators.boundaries import with_polygons
 from tenderloom.schemas import TEXT, record, records
+from tenderloom.sources.json_files import explode_chunks, folder_value, scan_chunks, sink_fragments
 
-_FEATURES = records(id=TEXT, properties=MapType(TEXT, TEXT), geometry=TEXT)
+_COLLECTION = record(features=records(id=TEXT, properties=MapType(TEXT, TEXT), geometry=TEXT))
 
 
 def scan_geojson(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -20,14 +21,19 @@ def scan_geojson(spark: SparkSession, path: str, folders: Sequence[str] = ()) ->
     ``props``, and ``geometry_json``, plus the columns named by ``folders`` of the form ``name=value``.
     The geometry stays text because its nesting depends on its type, which varies within a file.
     """
-    schema = record(features=_FEATURES, **dict.fromkeys(folders, TEXT))
-    documents = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
-    features = documents.select(
-        *folders, F.col("_metadata.file_path").alias("file"), F.posexplode("features").alias("feature_nr", "feature")
-    )
-    return features.select("*", "feature.*").drop("feature").withColumnsRenamed(
-        {"id": "feature_id", "properties": "props", "geometry": "geometry_json"}
-    )
+    chunks = scan_chunks(spark, [path], "features").select("*", *[folder_value(n, "file").alias(n) for n in folders])
+    features = explode_chunks(chunks, _COLLECTION, "features", "feature")
+    cells = features.select(*folders, "file", "position", "feature.*")
+    return cells.toDF(*folders, "file", "feature_nr", "feature_id", "props", "geometry_json")
+
+
+def sink_geojson(features: DataFrame, folder: str, layer: str, order: str) -> None:
+    """Write one collection per value of ``layer``, of the structs in ``feature`` sorted by the unique ``order``."""
+    neighbours = Window.partitionBy(layer).orderBy(order)
+    is_first, is_last = (shift(F.isnotnull(order)).over(neighbours).isNull() for shift in (F.lag, F.lead))
+    before = F.when(is_first, '{"type":"FeatureCollection","features":[').otherwise(",")
+    text = F.concat_ws("", before, F.to_json("feature", {"ignoreNullFields": "false"}), F.when(is_last, "]}"))
+    sink_fragments(features, folder, layer, [order], text)
 
 
 def describe_geometries(features: DataFrame) -> DataFrame:
