@@ -16,6 +16,7 @@ from tenderloom.operators.years import EmptyYearError
 from tenderloom.plans.feeds import queries as feed_queries
 from tenderloom.plans.feeds.fields import diff_publications
 from tenderloom.plans.feeds.publishing import feed_publication, publish_feeds
+from tenderloom.plans.feeds.records import compile_records
 from tenderloom.plans.indicators import queries as indicator_queries
 from tenderloom.plans.indicators.importing import run_import
 from tenderloom.plans.indicators.readings import ReadingRules
@@ -74,16 +75,18 @@ def _mapping(spark: SparkSession, args: argparse.Namespace) -> ColumnMapping:
     return load_mapping(TableInput(args.mapping, columns=columns).read(spark, "column_mappings"))
 
 
+def _package_settings(args: argparse.Namespace) -> PackageSettings:
+    links = {"extensions": args.extension, "license": args.license, "publication_policy": args.policy}
+    return PackageSettings(args.publisher, args.uri, args.run_date, max_releases=args.max_releases, **links)
+
+
 def _publish_notices(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = PackageSettings(
-        args.publisher, args.uri, args.run_date, extensions=args.extension, max_releases=args.max_releases
-    )
     worksheet = open_worksheets(spark, args.input, args.sheet), _mapping(spark, args)
     publication = yearly_publication(spark, args.output)
     documents = [read_text(spark, path) for path in args.schema]
     schema = release_type(*worksheet, patched_schema(documents)) if documents else NOTICE_RELEASE
     options = {"year": args.year, "resume": args.resume, "schema": schema, "prefix": args.prefix}
-    publish_notices(*worksheet, publication, settings, **options)
+    publish_notices(*worksheet, publication, _package_settings(args), **options)
 
 
 def _load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,6 +99,12 @@ def _publish_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_feeds(spark, jobs, resume=args.resume)
 
 
+def _compile_records(spark: SparkSession, args: argparse.Namespace) -> None:
+    if bare := [name for name, *folders in args.feed if not folders]:
+        raise SystemExit(f"--feed takes a name and then its folders, but got only {bare[0]}")
+    compile_records(spark, {name: folders for name, *folders in args.feed}, args.output, _package_settings(args))
+
+
 def _import_indicators(spark: SparkSession, args: argparse.Namespace) -> None:
     run_import(spark, load_import_job(args.settings))
 
@@ -176,8 +185,18 @@ def _parser() -> argparse.ArgumentParser:
     mapping.add_argument("--header-column", default="source_header", help="the mapping's column of headers")
     mapping.add_argument("--path-column", default="target_path", help="the mapping's column of paths")
 
-    run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--run-date", type=datetime.date.fromisoformat, default=today(), help="default: today in UTC")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--run-date", type=datetime.date.fromisoformat, default=today(), help="default: today in UTC")
+
+    packages = argparse.ArgumentParser(add_help=False)
+    packages.add_argument("--publisher", required=True)
+    packages.add_argument("--uri", required=True)
+    packages.add_argument("--license", help="the URL of the licence")
+    packages.add_argument("--policy", help="the URL of the publication policy")
+    packages.add_argument("--extension", action="append", default=[], help="an extension's URL; may be repeated")
+    packages.add_argument("--max-releases", type=int, default=PackageSettings.max_releases, help="per package")
+
+    run = argparse.ArgumentParser(add_help=False, parents=[dated])
     run.add_argument("--resume", action="store_true", help="skip what the output records as complete")
 
     parser = argparse.ArgumentParser(prog="tenderloom")
@@ -188,12 +207,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    notices = command("publish-notices", _publish_notices, "publish worksheets by year", worksheets, mapping, run)
-    notices.add_argument("--publisher", required=True)
-    notices.add_argument("--uri", required=True)
-    notices.add_argument("--extension", action="append", default=[], help="an extension's URL; may be repeated")
+    options = worksheets, mapping, packages, run
+    notices = command("publish-notices", _publish_notices, "publish worksheets by year", *options)
     notices.add_argument("--prefix", default=OCID_PREFIX, help="the publisher's ocid prefix")
-    notices.add_argument("--max-releases", type=int, default=PackageSettings.max_releases, help="per package")
     notices.add_argument("--year", type=int, help="replace only this year")
     notices.add_argument("--schema", action="append", default=[], help="a JSON Schema file; repeat it for each patch")
 
@@ -203,13 +219,19 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("settings", help="a TOML file")
     feeds.add_argument("--feed", action="append", help="only this feed; may be repeated")
 
+    records = command("compile-records", _compile_records, "merge release packages into records", packages, dated)
+    records.add_argument(
+        "--feed", nargs="+", action="append", required=True, metavar=("NAME", "FOLDER"), help="later feeds win"
+    )
+    records.add_argument("--output", required=True, help="the folder to create or update")
+
     diff = command("diff-feeds", _diff_feeds, "compare two publications of the feeds, field by field")
     diff.add_argument("old", help="the earlier publication folder")
     diff.add_argument("new", help="the later publication folder")
     diff.add_argument("--output", required=True, help="a new folder for the tables processes and fields")
 
     flatten = command("flatten", _flatten, "turn a publication into linked flat tables")
-    flatten.add_argument("publication", help="a folder of packages by year")
+    flatten.add_argument("publication", help="any publisher's folder of packages")
     flatten.add_argument("--feeds", action="store_true", help="the packages are by feed instead")
     flatten.add_argument("--output", required=True, help="a new folder for the tables")
 

@@ -4,20 +4,25 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tenderloom.functions.aggregates import quotient
 from tenderloom.functions.parsing import midnight_text
+from tenderloom.functions.text import ColumnOrName, column
+from tenderloom.operators.joins import stack
 from tenderloom.schemas import TEXT, WHOLE, record
-from tenderloom.session import shuffle_partitions
+from tenderloom.session import observe_totals, shuffle_partitions
+from tenderloom.storage import materialize
 
 ELEMENTS_PER_PLACE = 20
 """In :func:`package_by_weight`, a release takes one place in its package per this many elements."""
 
 # Every lane ends in a part-filled package, so each should get enough releases to fill a few.
 _PACKAGES_PER_LANE = 3
+_BYTES_PER_ELEMENT = 400
+_CLOSING = "]}"
 
 
 def today() -> datetime.date:
@@ -61,35 +66,24 @@ def package_schema(release_schema: StructType) -> StructType:
 
 
 def package_releases(releases: DataFrame, settings: PackageSettings, series: str, ordinal: str) -> DataFrame:
-    """One package per ``series`` and run of ``max_releases`` ordinals, holding ``release`` in that order.
-
-    A ``release`` is a struct, or JSON text.
-    """
-    is_text = releases.schema["release"].dataType == TEXT
+    """One package per ``series`` and run of ``max_releases`` ordinals, holding ``release`` in that order."""
     grouped = releases.groupBy(series, quotient(ordinal, settings.max_releases).alias("packageNumber"))
-    return grouped.agg(F.sort_array(F.collect_list(F.struct(ordinal, "release")))["release"].alias("releases")).select(
-        series,
-        F.lit(settings.uri).alias("uri"),
-        F.lit(settings.version).alias("version"),
-        F.lit(list(settings.extensions) or None).cast("array<string>").alias("extensions"),
-        midnight_text(F.lit(settings.run_date)).alias("publishedDate"),
-        F.struct(F.lit(settings.publisher).alias("name")).alias("publisher"),
-        F.lit(settings.license).cast("string").alias("license"),
-        F.lit(settings.publication_policy).cast("string").alias("publicationPolicy"),
-        "packageNumber",
-        F.transform("releases", lambda text: F.parse_json(text)).alias("releases") if is_text else "releases",
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(ordinal, "release")))["release"].alias("releases")
+    return grouped.agg(in_order).select(series, *_details(settings), "packageNumber", "releases")
 
 
-def package_by_weight(releases: DataFrame, settings: PackageSettings) -> DataFrame:
+def package_by_weight(releases: DataFrame, settings: PackageSettings, total_places: int | None = None) -> DataFrame:
     """Package releases that have no prescribed order and differ widely in their number of ``elements``.
 
     Releases are dealt by ``id`` into lanes of a few packages each, and packed within their lane, which takes a
     single shuffle. Large releases count for several, so package size is bounded in bytes too. The packages depend
-    on the releases alone, not on how their input is stored or partitioned.
+    on the releases alone, not on how their input is stored or partitioned. A caller who knows about how many
+    :func:`places_taken` they have in total saves a pass over them.
     """
-    places = F.ceil(F.col("elements") / ELEMENTS_PER_PLACE)
-    lanes = 1 + (releases.agg(F.sum(places)).first()[0] or 0) // (_PACKAGES_PER_LANE * settings.max_releases)
+    places = places_taken("elements")
+    if total_places is None:
+        total_places = releases.agg(F.sum(places)).first()[0] or 0
+    lanes = 1 + total_places // (_PACKAGES_PER_LANE * settings.max_releases)
     so_far = Window.partitionBy("lane").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         releases.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(lanes)).cast("int"))
@@ -98,3 +92,51 @@ def package_by_weight(releases: DataFrame, settings: PackageSettings) -> DataFra
     )
     packages = package_releases(placed, settings, "lane", "place")
     return packages.withColumn("packageNumber", F.col("packageNumber") * lanes + F.col("lane")).drop("lane")
+
+
+def places_taken(elements: ColumnOrName) -> Column:
+    """For how many releases one with this many elements counts in its package."""
+    return F.ceil(column(elements) / ELEMENTS_PER_PLACE)
+
+
+def elements_in(text: ColumnOrName) -> Column:
+    """The number of ordinary elements that would make a JSON text as long as this one."""
+    return F.ceil(F.octet_length(column(text)) / _BYTES_PER_ELEMENT)
+
+
+def store_documents(documents: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Compute JSON documents (``text``) once. Their total ``places`` and any other ``figures`` are taken on the way."""
+    measured, totals = observe_totals(documents, places=F.sum(places_taken(elements_in("text"))), **figures)
+    return materialize(measured, "documents", long_rows=True), totals()
+
+
+def package_texts(documents: DataFrame, settings: PackageSettings, array: str, total_places: int) -> DataFrame:
+    """The ``packageNumber`` and ``text`` of packages that hold JSON documents (``id``, ``text``) in their ``array``."""
+    weighed = documents.select("id", elements_in("text").alias("elements"), F.col("text").alias("release"))
+    text = F.concat(_opening(settings, array, "packageNumber"), F.array_join("releases", ","), F.lit(_CLOSING))
+    return package_by_weight(weighed, settings, total_places).select("packageNumber", text.alias("text"))
+
+
+def package_fragments(fragments: DataFrame, settings: PackageSettings, array: str) -> DataFrame:
+    """Add to each document's fragments (``id``, ``part``, ``text``) the two that make it a package of its own."""
+    documents = fragments.where(F.col("part") == 0)
+    ends = {-1: _opening(settings, array), 2**63 - 1: F.lit(_CLOSING)}
+    added = [documents.select("id", F.lit(part).alias("part"), text.alias("text")) for part, text in ends.items()]
+    return stack([fragments, *added])
+
+
+def _details(settings: PackageSettings) -> list[Column]:
+    return [
+        F.lit(settings.uri).alias("uri"),
+        F.lit(settings.version).alias("version"),
+        F.lit(list(settings.extensions) or None).cast("array<string>").alias("extensions"),
+        midnight_text(F.lit(settings.run_date)).alias("publishedDate"),
+        F.struct(F.lit(settings.publisher).alias("name")).alias("publisher"),
+        F.lit(settings.license).cast("string").alias("license"),
+        F.lit(settings.publication_policy).cast("string").alias("publicationPolicy"),
+    ]
+
+
+def _opening(settings: PackageSettings, array: str, *columns: str) -> Column:
+    empty = F.to_json(F.struct(*_details(settings), *columns, F.array().cast(ArrayType(TEXT)).alias(array)))
+    return F.rtrim(empty, F.lit(_CLOSING))

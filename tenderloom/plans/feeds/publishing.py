@@ -6,17 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderloom.functions.text import column, is_present
-from tenderloom.operators.packaging import package_by_weight
+from tenderloom.operators.fragments import merge_documents
+from tenderloom.operators.packaging import PackageSettings, package_fragments, package_texts, store_documents
 from tenderloom.plans.feeds import releases
 from tenderloom.plans.feeds.assembly import ReleaseSettings
 from tenderloom.plans.feeds.mapped import MappedFeed, Selector
 from tenderloom.plans.feeds.rows import Tables, of_feed
 from tenderloom.session import side_by_side
 from tenderloom.sources.inputs import TableSource
-from tenderloom.sources.publication import Publication
-from tenderloom.storage import materialize, scratch_scope
+from tenderloom.sources.publication import SCHEMAS, Publication
+from tenderloom.storage import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +36,19 @@ FEED_RELEASES: dict[str, Callable[[Tables, ReleaseSettings], DataFrame]] = {
 }
 
 
+@dataclass(frozen=True)
+class OpenFeed:
+    """A feed whose inputs have been checked.
+
+    ``build`` gives the ``id``, ``part`` and JSON ``text`` of its releases, whose ``schema`` is known if a mapping sets
+    it. The ``unidentified`` rows name no process.
+    """
+
+    build: Callable[[], DataFrame]
+    unidentified: DataFrame
+    schema: StructType | None = None
+
+
 @dataclass(frozen=True)
 class FeedJob:
     """One feed's settings: where its tables are, where its packages go, and how its releases are built.
@@ -53,15 +68,18 @@ class FeedJob:
         if not self.selector and self.feed not in FEED_TABLES:
             raise ValueError(f"The feed {self.feed!r} needs a selector; built in are {', '.join(FEED_TABLES)}")
 
-    def open(self, spark: SparkSession) -> tuple[Callable[[], DataFrame], DataFrame]:
-        """Check the tables and the mapping. Returns how to build the releases, and the rows that name no process."""
+    def open(self, spark: SparkSession) -> OpenFeed:
+        """Check the tables and the mapping."""
         names = {*(self.selector.tables if self.selector else FEED_TABLES[self.feed]), "lookups"}
         if not (self.mapped or self.selector):
             tables = self.source.read(spark, sorted(names))
-            return lambda: FEED_RELEASES[self.feed](tables, self.settings), self._unidentified(tables)
+            return OpenFeed(lambda: self._built_in(tables), self._unidentified(tables))
         tables = self.source.read(spark, sorted({*names, "feed_mappings"}))
         feed = MappedFeed(self.feed, tables, self.settings, self.selector)
-        return lambda: materialize(feed.releases(), "releases"), self._unidentified(tables)
+        return OpenFeed(feed.releases, self._unidentified(tables), feed.schema)
+
+    def _built_in(self, tables: Tables) -> DataFrame:
+        return FEED_RELEASES[self.feed](tables, self.settings).select("id", "part", F.to_json("release").alias("text"))
 
     def _unidentified(self, tables: Tables) -> DataFrame:
         if self.selector:
@@ -84,14 +102,31 @@ def publish_feeds(spark: SparkSession, jobs: Sequence[FeedJob], *, resume: bool
     """
     publications = {job.output: feed_publication(spark, job.output) for job in jobs}
     pending = [job for job in jobs if not (resume and job.feed in publications[job.output].completed())]
-    inputs = side_by_side(spark, lambda job: (job, *job.open(spark)), pending)
+    inputs = side_by_side(spark, lambda job: (job, job.open(spark)), pending)
 
-    def publish(job: FeedJob, build: Callable[[], DataFrame], unidentified: DataFrame) -> str:
+    def publish(job: FeedJob, feed: OpenFeed) -> str:
         publication = publications[job.output]
         with scratch_scope(spark):
-            packages = package_by_weight(build(), job.settings.package)
-            publication.write([job.feed], packages.withColumn("feed", F.lit(job.feed)), unidentified)
+            packages = _packages(feed.build(), job.settings.package)
+            with publication.replacing([job.feed]):
+                feed.unidentified.write.parquet(publication.quarantine_path(job.feed, publication.run))
+                publication.fill(job.feed, *packages)
+                if feed.schema:
+                    publication.keep_note(SCHEMAS, job.feed, feed.schema.jsonValue())
         logger.info("Run %d published the %s feed in %s", publication.run, job.feed, job.output)
         return job.feed
 
     return side_by_side(spark, lambda opened: publish(*opened), inputs)
+
+
+def _packages(parts: DataFrame, settings: PackageSettings) -> tuple[DataFrame, DataFrame | None]:
+    """The packages of ordinary releases, and the fragments of those that are too large for a row, if any are."""
+    stored, totals = store_documents(parts, last_part=F.max("part"))
+    if not totals["last_part"]:
+        return package_texts(stored, settings, "releases", totals["places"]), None
+    ranked = stored.withColumns({"rank": F.lit(0), "order": F.col("part")})
+    merged = merge_documents(ranked, stored.where(F.col("part") == 1))
+    return (
+        package_texts(merged.whole, settings, "releases", totals["places"]),
+        package_fragments(merged.fragments, settings, "releases"),
+    )

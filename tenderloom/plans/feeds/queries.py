@@ -13,7 +13,7 @@ from tenderloom.functions.aggregates import array_total
 from tenderloom.operators import children, lookups
 from tenderloom.operators.mapping import ColumnMapping, project_aliases
 from tenderloom.operators.packaging import PackageSettings
-from tenderloom.plans.feeds import assembly, audits, export, figures, orders, parties, rows
+from tenderloom.plans.feeds import assembly, audits, export, figures, orders, parties, records, rows
 from tenderloom.plans.feeds.assembly import ReleaseSettings
 from tenderloom.plans.feeds.fields import published_fields
 from tenderloom.plans.feeds.publishing import FEED_TABLES, FeedJob, feed_publication, publish_feeds
@@ -238,6 +238,18 @@ def map_feeds_to_full_releases(
     return published_fields(feed_publication(spark, output))
 
 
+def compile_feed_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: ReleaseSettings = EXAMPLE_SETTINGS
+) -> DataFrame:
+    """Publish the four mapped feeds, compile their packages into one record per process, and describe each record."""
+    output = output or scratch_path(spark, "packages")
+    source, releases, compiled = TableSource(data_dir), f"{output}/releases", f"{output}/records"
+    publish_feeds(spark, [FeedJob(feed, source, releases, settings, mapped=True) for feed in FEED_TABLES])
+    folders = {feed: feed_publication(spark, releases).folders(feed) for feed in FEED_TABLES}
+    records.compile_records(spark, folders, compiled, settings.package)
+    return records.record_figures(records.record_publication(spark, compiled))
+
+
 def publish_configured_feed(
     spark: SparkSession,
     data_dir: str,

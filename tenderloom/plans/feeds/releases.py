@@ -18,7 +18,7 @@ from tenderloom.operators.joins import join_lookup, join_matched, join_rollup, j
 from tenderloom.operators.lookups import Lookups, expand_milestones
 from tenderloom.operators.skew import hot_keys
 from tenderloom.plans.feeds import schema
-from tenderloom.plans.feeds.assembly import ReleaseAssembly, ReleaseSettings
+from tenderloom.plans.feeds.assembly import PROCESS, ReleaseAssembly, ReleaseSettings
 from tenderloom.plans.feeds.links import ContractLinks
 from tenderloom.plans.feeds.orders import (
     agreement_order_spans,
@@ -108,7 +108,7 @@ def undefined_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     assembly = ReleaseAssembly(lookups, settings)
     processes = _processes(of_feed(tables["requisitions"], "undefined"), lookups)
     assembly.add(processes, "req_nbr", schema.REQUISITION | schema.PARTY_SLOTS)
-    return assembly.releases()
+    return assembly.releases("undefined")
 
 
 def direct_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
@@ -135,7 +135,7 @@ def direct_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     assembly = ReleaseAssembly(lookups, settings)
     assembly.add(described, "contract_key", schema.DIRECT_ORDER)
     assembly.add(with_item_details(direct_lines, lookups), "purchasing_doc", schema.DIRECT_LINE, order="row_id")
-    return assembly.releases()
+    return assembly.releases("direct", {"contracts/0/id": F.col(PROCESS)})
 
 
 def limited_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
@@ -151,7 +151,7 @@ def limited_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     assembly.add(_processes(requisitions, lookups), "req_nbr", schema.REQUISITION | schema.PARTY_SLOTS)
     assembly.add(awards, "req_nbr", schema.LIMITED_ORDER)
     assembly.add_to_contract(with_item_details(items, lookups), "purchasing_doc", schema.LIMITED_LINE, order="row_id")
-    return assembly.releases()
+    return assembly.releases("limited")
 
 
 def outline_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
@@ -179,7 +179,7 @@ def outline_releases(tables: Tables, settings: ReleaseSettings) -> DataFrame:
     assembly.add(agreements, "req_nbr", schema.AGREEMENT)
     _add_contract_children(assembly, tables, lookups)
     status = status_as_of("tender/status", F.col("_started"), settings.package.run_date)
-    return assembly.releases({"tender/status": status}, settings.max_elements)
+    return assembly.releases("outline", {"tender/status": status})
 
 
 def _agreements(requisitions: DataFrame, contracts: DataFrame) -> DataFrame:

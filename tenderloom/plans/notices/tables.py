@@ -10,19 +10,21 @@ from tenderloom.operators.joins import stack
 from tenderloom.operators.mapping import long_form
 from tenderloom.session import side_by_side
 from tenderloom.sources.publication import Publication
-from tenderloom.storage import materialize, store
+from tenderloom.storage import full_uri, materialize, store
 
 
 def flatten_publication(publication: Publication, folder: str) -> dict[str, DataFrame]:
     """Write the table ``releases``, and one per array of objects in them, to a new folder. Returns them by name.
 
-    The fields are found in the packages, so extensions need no code. A release's ``_row`` is its section, package
-    number and position, which links the tables also where ids are missing or repeat.
+    The fields are found in the packages, which may be any publisher's, so extensions need no code. A release's
+    ``_row`` is its section, package number and position, or else its file and position, which links the tables also
+    where ids are missing or repeat. An oversized release has a row per piece, each with the ids that it repeats.
     """
-    spark = publication.spark
-    package = F.concat_ws(".", publication.section, "packageNumber").alias("package")
-    listed = publication.read().select(package, F.posexplode("releases").alias("position", "release"))
-    releases = materialize(listed.select(F.concat_ws(".", "package", "position").alias("_row"), "release"), "releases")
+    spark, pieces = publication.spark, publication.releases()
+    file = F.substr("file", F.lit(len(full_uri(spark, publication.folder).replace(":///", ":/")) + 2))
+    package = F.coalesce(F.concat(publication.section, F.lit("."), "packageNumber"), file)
+    row = F.concat_ws("+", F.concat_ws(".", package, "position"), "piece").alias("_row")
+    releases = materialize(pieces.select(row, "release"), "releases")
     tables = linked_tables(releases, "release", "releases")
     written = side_by_side(spark, lambda name: store(tables[name], f"{folder}/{name.replace('/', '.')}"), tables)
     return dict(zip(tables, written))

@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -64,6 +64,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def observe_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """``df``, to be written, and a way to get whole-number aggregates of it afterwards, without a job of their own.
+
+    Write it without a further shuffle: only in a job's last stage does a task that runs twice count once.
+    """
+    observation = Observation()
+    measured = df.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return measured, lambda: {name: observation.get.get(name) or 0 for name in totals}
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the independent Spark jobs of a few items at once, so one's stragglers overlap another's start.
 

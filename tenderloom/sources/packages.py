@@ -4,23 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType, VariantType
 
 from tenderloom.functions.aggregates import quotient
 from tenderloom.operators.packaging import package_schema
-from tenderloom.schemas import REAL, TEXT, record
+from tenderloom.schemas import REAL, TEXT, record, type_at
+from tenderloom.sources.json_files import explode_chunks, infer_schema, save_verbatim, scan_chunks
 from tenderloom.sources.partitioned import partition_writer
-from tenderloom.storage import list_names
+from tenderloom.storage import has_match, list_names
 
 RUNS = "_runs"
 STARTED, COMPLETE, EMPTY = "started", "complete", "empty"
 
+PIECE_KEYS = ("id", "ocid", "date")
+"""What every piece of an oversized release or record repeats."""
+
 _DAMAGE = "_damaged_text"
 _FOLDER_ENTRIES = 1_000
 
 
 def sink_packages(packages: DataFrame, folder: str, section: str) -> None:
-    """Write each package as a file, below one folder per value of the ``section`` column.
+    """Write each package, given as columns or as its ``text``, as a file below one folder per value of ``section``.
 
     Two more levels by package number keep every folder to a thousand entries, and each is committed by one rename.
     """
@@ -28,7 +32,11 @@ def sink_packages(packages: DataFrame, folder: str, section: str) -> None:
     ranges = {"million": quotient(thousands, _FOLDER_ENTRIES), "thousand": thousands % _FOLDER_ENTRIES}
     # Sections finish one by one, so a success marker for the whole folder would mislead.
     options = {"maxRecordsPerFile": 1, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    partition_writer(packages.withColumns(ranges), section, *ranges).options(**options).json(folder)
+    filed = packages.withColumns(ranges)
+    if "text" in packages.columns:
+        save_verbatim(partition_writer(filed.drop("packageNumber"), section, *ranges).options(**options), folder)
+    else:
+        partition_writer(filed, section, *ranges).options(**options).json(folder)
 
 
 def section_states(spark: SparkSession, folder: str) -> dict[str, tuple[int, str]]:
@@ -38,19 +46,37 @@ def section_states(spark: SparkSession, folder: str) -> dict[str, tuple[int, str
     return {name: (int(run), state) for run, state, name in entries}
 
 
-def scan_sections(
-    spark: SparkSession, folder: str, section: str, names: Sequence[str], release_schema: StructType | None
-) -> DataFrame:
-    """Read the named sections of what :func:`sink_packages` wrote. A damaged package is an error.
+def published_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Where the packages in any publisher's ``folder`` are. An absent folder is an error.
 
-    Without a ``release_schema``, one more pass finds every field that the releases have.
+    If the folder has a record of runs, the sections that it does not show as complete are left out.
     """
-    paths = [f"{folder}/{section}={name}" for name in names]
-    if release_schema is None and paths:
-        found = spark.read.json(paths, recursiveFileLookup=True, mode="FAILFAST")
-        release_schema = _with_exact_numbers(found.schema["releases"].dataType.elementType)
-    reader = spark.read.schema(package_schema(release_schema or record(ocid=TEXT)).add(section, TEXT))
-    return (reader.option("basePath", folder) if names else reader).json(paths, mode="FAILFAST")
+    if not has_match(spark, folder):
+        raise FileNotFoundError(f"There is no folder of packages at {folder}")
+    if withdrawn := {name for name, (_, state) in section_states(spark, folder).items() if state != COMPLETE}:
+        names = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+        return [f"{folder}/{name}" for name in names if name.partition("=")[2] not in withdrawn]
+    return [folder]
+
+
+def scan_release_pieces(spark: SparkSession, paths: Sequence[str], release_type: DataType | None = None) -> DataFrame:
+    """One row per ``release`` in packages of any size, with its ``file``, ``position``, ``uri`` and ``packageNumber``.
+
+    An oversized release gives several rows, as pieces that merge by id. A damaged package is an error. Without a
+    ``release_type``, one more pass finds every field that the releases have.
+    """
+    chunks = scan_chunks(spark, paths, "releases", PIECE_KEYS)
+    if release_type is None:
+        found = type_at(infer_schema(chunks), "releases/0")
+        release_type = _with_exact_numbers(found) if isinstance(found, StructType) else record(ocid=TEXT)
+    package = record(uri=TEXT, packageNumber=TEXT, releases=ArrayType(release_type))
+    return explode_chunks(chunks, package, "releases", "release")
+
+
+def scan_record_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like :func:`scan_release_pieces`, for each ``record`` of record packages, as a variant."""
+    package = record(records=ArrayType(VariantType()))
+    return explode_chunks(scan_chunks(spark, paths, "records", PIECE_KEYS), package, "records", "record")
 
 
 def _with_exact_numbers(found: DataType) -> DataType:
@@ -63,13 +89,9 @@ def _with_exact_numbers(found: DataType) -> DataType:
 
 
 def _scan_documents(spark: SparkSession, folder: str, release_schema: StructType) -> DataFrame:
-    paths = [folder]
-    if withdrawn := {name for name, (_, state) in section_states(spark, folder).items() if state != COMPLETE}:
-        names = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
-        paths = [f"{folder}/{name}" for name in names if name.partition("=")[2] not in withdrawn]
     schema = package_schema(release_schema).add(_DAMAGE, TEXT)
     documents = spark.read.schema(schema).json(
-        paths, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord=_DAMAGE
+        published_folders(spark, folder), multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord=_DAMAGE
     )
     readable = F.col(_DAMAGE).isNull() & F.col("releases").isNotNull()
     return documents.withColumns({"file": F.col("_metadata.file_path"), "readable": readable}).drop(_DAMAGE)

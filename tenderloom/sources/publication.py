@@ -5,14 +5,31 @@ so a stop at any moment leaves a record that can be trusted, and entries are onl
 at a time may write to a folder.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderloom.functions.codes import recode_codelist
-from tenderloom.sources.packages import COMPLETE, EMPTY, RUNS, STARTED, scan_sections, section_states, sink_packages
-from tenderloom.storage import archive, create_marker, exists
+from tenderloom.operators.packaging import package_schema
+from tenderloom.sources.json_files import folder_value, sink_fragments
+from tenderloom.sources.packages import (
+    COMPLETE,
+    EMPTY,
+    RUNS,
+    STARTED,
+    published_folders,
+    scan_release_pieces,
+    section_states,
+    sink_packages,
+)
+from tenderloom.storage import archive, create_marker, exists, read_text, write_text
+
+SCHEMAS = "schemas"
+"""The topic of the notes that give the type of a section's releases."""
 
 
 class Publication:
@@ -29,28 +46,62 @@ class Publication:
         """The sections whose latest run finished, each with the number of that run."""
         return {name: run for name, (run, state) in self._states().items() if state != STARTED}
 
-    def write(self, names: Sequence[str], packages: DataFrame, rejected: DataFrame | None = None) -> None:
-        """Replace the named sections by ``packages``, keeping any ``rejected`` input rows beside them.
+    def folders(self, name: str) -> list[str]:
+        """The folder of a section, if that is complete and has any packages."""
+        return [self._folder_of(name)] if COMPLETE in self._states().get(name, ()) else []
+
+    @contextmanager
+    def replacing(self, names: Sequence[str]) -> Iterator[None]:
+        """Empty the named sections, to be written anew in the block. They count as unpublished until it has ended.
 
-        The sections count as unpublished until all of this is done. Their earlier packages are not deleted, but
-        kept in ``_retired``, where no reader looks.
+        Their earlier packages are not deleted, but kept in ``_retired``, where no reader looks.
         """
         for name in names:
             self.record(name, STARTED)
-        if rejected is not None:
-            rejected.write.parquet(self.quarantine_path(names[0], self.run))
-        folders = {name: f"{self.folder}/{self.section}={name}" for name in names}
-        for folder in folders.values():
-            archive(self.spark, folder, f"{self.folder}/_retired/before-run-{self.run}")
-        sink_packages(packages, self.folder, self.section)
-        for name, folder in folders.items():
-            self.record(name, COMPLETE if exists(self.spark, folder) else EMPTY)
-
-    def read(self, release_schema: StructType | None = None) -> DataFrame:
-        """The packages of all complete sections, with the section and ``written_by_run``."""
+        for name in names:
+            archive(self.spark, self._folder_of(name), f"{self.folder}/_retired/before-run-{self.run}")
+        yield
+        for name in names:
+            self.record(name, COMPLETE if exists(self.spark, self._folder_of(name)) else EMPTY)
+
+    def write(self, names: Sequence[str], packages: DataFrame) -> None:
+        """Replace the named sections by ``packages``, which have the section as a column."""
+        with self.replacing(names):
+            sink_packages(packages, self.folder, self.section)
+
+    def fill(self, name: str, packages: DataFrame, fragments: DataFrame | None = None) -> None:
+        """Write a section that is being replaced. Oversized packages come as rows of ``id``, ``part`` and ``text``."""
+        sink_packages(packages.withColumn(self.section, F.lit(name)), self.folder, self.section)
+        if fragments is not None and not fragments.isEmpty():
+            named = fragments.withColumn("package", F.sha2("id", 256))
+            sink_fragments(named, f"{self._folder_of(name)}/oversized", "package", ["part"])
+
+    def read(self, release_schema: StructType) -> DataFrame:
+        """One row per package of the complete sections, with the section and ``written_by_run``."""
         runs = {name: run for name, (run, state) in self._states().items() if state == COMPLETE}
-        packages = scan_sections(self.spark, self.folder, self.section, list(runs), release_schema)
-        return packages.withColumn("written_by_run", recode_codelist(self.section, runs).cast("int"))
+        packages = self.spark.read.schema(package_schema(release_schema)).json(
+            list(map(self._folder_of, runs)), multiLine=True, recursiveFileLookup=True, mode="FAILFAST"
+        )
+        placed = packages.withColumn(self.section, folder_value(self.section, F.col("_metadata.file_path")))
+        return placed.withColumn("written_by_run", recode_codelist(self.section, runs).cast("int"))
+
+    def releases(self, release_schema: StructType | None = None, name: str | None = None) -> DataFrame:
+        """The releases of one complete section or of the whole folder, as :func:`scan_release_pieces` gives them.
+
+        The folder may be any publisher's; packages that lie in no section have a null one.
+        """
+        paths = published_folders(self.spark, self.folder) if name is None else self.folders(name)
+        releases = scan_release_pieces(self.spark, paths, release_schema)
+        return releases.withColumn(self.section, folder_value(self.section, "file") if name is None else F.lit(name))
+
+    def keep_note(self, topic: str, name: str, content: object) -> None:
+        """Keep something small that this run knows about ``name``, such as its row counts, where no reader looks."""
+        write_text(self.spark, f"{self.folder}/_{topic}/{name}/run-{self.run}", json.dumps(content, indent=1))
+
+    def note(self, topic: str, name: str, run: int) -> object:
+        """What :meth:`keep_note` kept in a run; None if it kept nothing."""
+        path = f"{self.folder}/_{topic}/{name}/run-{run}"
+        return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else None
 
     def quarantine_path(self, name: str, run: int) -> str:
         """Where a run keeps the rows that it could not publish in a section."""
@@ -60,5 +111,8 @@ class Publication:
         """Note that this run has brought a section to ``state``."""
         create_marker(self.spark, f"{self.folder}/{RUNS}/{self.run:06d}.{state}.{name}")
 
+    def _folder_of(self, name: str) -> str:
+        return f"{self.folder}/{self.section}={name}"
+
     def _states(self) -> dict[str, tuple[int, str]]:
         return section_states(self.spark, self.folder)
