@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,6 +33,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_setups_done: WeakKeyDictionary[SparkSession, set[Callable]] = WeakKeyDictionary()
+_setting_up = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -54,6 +59,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def once_per_session(spark: SparkSession, setup: Callable[[SparkSession], None]) -> None:
+    """Run ``setup`` unless it has run for this session. Other threads wait until it is done."""
+    with _setting_up:
+        if setup not in _setups_done.setdefault(spark, set()):
+            setup(spark)
+            _setups_done[spark].add(setup)
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are spread over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))

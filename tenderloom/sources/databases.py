@@ -1,38 +1,66 @@
-"""Tables in SQLite files, read in parallel and without changing the files.
+"""Tables in SQLite files on any store.
 
-On a file system that every executor has mounted, each file is cut into ranges of row ids, and every range
-is one unit of work. SQLite cannot read part of a file on other stores, such as HDFS or S3, so there each
-file is opened in the memory of one task and may not exceed 2 GB.
+Mounted files are read by the data source of :mod:`tenderloom.sources.sqlite`. SQLite cannot read part of a file on
+other stores, such as HDFS or S3, so there each file is opened in the memory of one task and may not exceed 2 GB.
 """
 
+import json
 import logging
 import sqlite3
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
-from dataclasses import dataclass
-from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderloom.functions.text import column, is_present
-from tenderloom.schemas import TEXT, WHOLE, MissingColumnsError, record
-from tenderloom.session import rows_per_task, shuffle_partitions
+from tenderloom.functions.text import column
+from tenderloom.schemas import TEXT, record
+from tenderloom.session import once_per_session
+from tenderloom.sources import sqlite
+from tenderloom.sources.sqlite import UNFIT, OpenDatabaseError, SQLiteSource, TableReader
 from tenderloom.storage import has_match, is_mounted, materialize, report_path, store
 
 logger = logging.getLogger(__name__)
 
-_BATCH_ROWS = 10_000
-_FIRST_ROW_ID, _LAST_ROW_ID = -(2**63), 2**63 - 1
-_RANGE = record(file=TEXT, first=WHOLE, last=WHOLE, problem=TEXT)
-_ARROW_RANGE = pa.schema({"file": pa.string(), "first": pa.int64(), "last": pa.int64(), "problem": pa.string()})
 
+class DatabaseTable:
+    """The ``table`` of all files at ``path`` (a file, folder or glob).
 
-class OpenDatabaseError(RuntimeError):
-    """A database has changes in a log beside it, which a read of the file alone would miss."""
+    ``columns`` gives the database's name for fields that it names differently; ``rowid`` is always there. A file
+    that has a write-ahead log with changes in it is refused, and one that lacks the table or a column fails the read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, table: str, columns: Mapping[str, str] | None = None):
+        for logs in (f"{path}-wal", f"{path}/*-wal"):
+            if has_match(spark, logs) and (log := _files(spark, logs).where("length > 0").select("file").first()):
+                raise OpenDatabaseError(log.file)
+        self._spark, self._files, self._is_mounted = spark, _files(spark, path), is_mounted(spark, path)
+        self._uris = sorted(uri for uri in self._files.inputFiles() if not uri.endswith(sqlite.LOG_SUFFIXES))
+        self._options = {"table": table, "columns": json.dumps(dict(columns or {}))}
+
+    def stored_names(self) -> list[str]:
+        """The table's columns as its first file names them."""
+        table = self._options["table"]
+        if self._is_mounted and self._uris:
+            with sqlite.open_file(self._uris[0]) as database:
+                return sqlite.column_names(database, table, self._uris[0])
+
+        def names(database: sqlite3.Connection, file: str) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"name": sqlite.column_names(database, table, file)})
+
+        return [name for (name,) in _in_memory(_files(self._spark, self._uris[:1]), names, record(name=TEXT)).collect()]
+
+    def open(self, schema: StructType, *, pushdown: bool = False) -> DataFrame:
+        """The fields of ``schema``, not yet read. With ``pushdown``, the frame is good for one scan only."""
+        reader = TableReader(schema, self._options)
+        if not (self._is_mounted and self._uris):
+            return _in_memory(self._files, reader.rows, schema)
+        with sqlite.open_file(self._uris[0]) as database:
+            reader.check(database, self._uris[0])
+        once_per_session(self._spark, sqlite.register_sqlite)
+        return self._spark.read.load(self._uris, SQLiteSource.name(), schema, pushdown=pushdown, **self._options)
 
 
 def scan_database(
@@ -42,103 +70,34 @@ def scan_database(
     schema: StructType,
     columns: Mapping[str, str] | None = None,
     report: str | None = None,
+    where: Column | str = "true",
 ) -> DataFrame:
-    """Extract ``table`` from all files at ``path`` (a file, folder or glob), typed by ``schema``.
+    """Extract the rows of a :class:`DatabaseTable` that meet ``where``, typed by ``schema``, for any number of passes.
 
-    ``columns`` gives the database's name for fields that it names differently; ``rowid`` is always
-    there. Every value is read as text and then cast, so identifiers keep their zeros and money its cents.
-    What does not fit is null, and its row is kept as text in the table at ``report``, with a warning. A file that
-    lacks the table or a column, or that has a write-ahead log with changes in it, fails the read.
+    A value that does not fit its type is null. Its row is kept as text in the table at ``report``, with a warning.
     """
-    reader = _TableReader(table, {name: (columns or {}).get(name, name) for name in schema.names}, rows_per_task(spark))
-    for logs in (f"{path}-wal", f"{path}/*-wal"):
-        if has_match(spark, logs) and (log := _files(spark, logs).where(F.col("length") > 0).select("file").first()):
-            raise OpenDatabaseError(f"{log.file} holds changes; close or checkpoint its database first")
-    files = _files(spark, path).where(~F.col("file").rlike(r"-(wal|shm)\z")).select("file", "content")
-    as_text = record(**dict.fromkeys(schema.names, TEXT))
-    if is_mounted(spark, path):
-        ranges = materialize(files.select("file").mapInArrow(reader.plan_ranges, _RANGE), "row_ranges")
-        if faulty := ranges.where(F.isnotnull("problem")).first():
-            raise MissingColumnsError(faulty.problem)
-        text = ranges.repartition(shuffle_partitions(spark)).mapInArrow(reader.read_ranges, as_text)
-    else:
-        text = files.mapInArrow(reader.read_contents, as_text)
-    return _typed(materialize(text, "extract"), schema, report or report_path(spark, "failed_casts"))
-
-
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).withColumn("file", F.col("_metadata.file_path"))
-
-
-def _typed(text: DataFrame, schema: StructType, report: str) -> DataFrame:
-    values = {field.name: column(field.name).try_cast(field.dataType) for field in schema}
-    lost = [F.when(is_present(name) & value.isNull(), name) for name, value in values.items()]
-    faulty = text.withColumn("failed_columns", F.array_compact(F.array(*lost))).where(F.size("failed_columns") > 0)
-    if not faulty.isEmpty():
-        logger.warning("%d rows have values that do not fit their type; see %s", store(faulty, report).count(), report)
-    return text.withColumns(values)
+    rows = DatabaseTable(spark, path, table, columns).open(StructType([*schema, UNFIT]), pushdown=True)
+    extract, unfit = materialize(rows.where(where), "extract"), F.col(UNFIT.name)
+    if not (faulty := extract.where(unfit.isNotNull())).isEmpty():
+        texts = [F.coalesce(unfit[name], column(name).cast(TEXT)).alias(name) for name in schema.names]
+        report = report or report_path(spark, "failed_casts")
+        kept = store(faulty.select(*texts, F.map_keys(unfit).alias("failed_columns")), report)
+        logger.warning("%d rows have values that do not fit their type; see %s", kept.count(), report)
+    return extract.drop(UNFIT.name)
 
 
-@dataclass(frozen=True)
-class _TableReader:
-    """The part that runs in tasks. ``columns`` goes from each field to its name in the database."""
-
-    table: str
-    columns: Mapping[str, str]
-    range_rows: int
-
-    def plan_ranges(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _records(files):
-            with _open_mounted(file["file"]) as database:
-                problem = self._problem(database, file["file"])
-                parts = [{"problem": problem}] if problem else self._ranges(database)
-                yield pa.RecordBatch.from_pylist([file | part for part in parts], _ARROW_RANGE)
+def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).withColumn("file", F.col("_metadata.file_path"))
 
-    def read_ranges(self, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _records(ranges):
-            with _open_mounted(part["file"]) as database:
-                yield from self._rows(database, part["first"], part["last"])
 
-    def read_contents(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _records(files):
+def _in_memory(
+    files: DataFrame, read: Callable[[sqlite3.Connection, str], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
             with closing(sqlite3.connect(":memory:")) as database:
                 database.deserialize(file["content"])
-                if problem := self._problem(database, file["file"]):
-                    raise MissingColumnsError(problem)
-                yield from self._rows(database, _FIRST_ROW_ID, _LAST_ROW_ID)
-
-    def _problem(self, database: sqlite3.Connection, file: str) -> str | None:
-        declared = database.execute("SELECT name FROM pragma_table_xinfo(?)", [self.table])
-        if not (present := {name.lower() for (name,) in declared}):
-            return f"{file} lacks the table {self.table}"
-        missing = [name for name in self.columns.values() if name.lower() not in present | {"rowid"}]
-        return f"{file} lacks the columns {', '.join(missing)} of table {self.table}" if missing else None
-
-    def _ranges(self, database: sqlite3.Connection) -> Iterator[dict[str, int]]:
-        """Row id ranges of ``range_rows`` rows each, whatever gaps the ids have."""
-        next_start = f"SELECT _rowid_ FROM {_quote(self.table)} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
-        start = database.execute(next_start, [_FIRST_ROW_ID, 0]).fetchone()
-        while start:
-            following = database.execute(next_start, [start[0], self.range_rows]).fetchone()
-            yield {"first": start[0], "last": following[0] - 1 if following else _LAST_ROW_ID}
-            start = following
-
-    def _rows(self, database: sqlite3.Connection, first: int, last: int) -> Iterator[pa.RecordBatch]:
-        cells = ", ".join(f"CAST({_quote(name)} AS TEXT)" for name in self.columns.values())
-        query = f"SELECT {cells} FROM {_quote(self.table)} WHERE _rowid_ BETWEEN ? AND ?"
-        cursor = database.execute(query, [first, last])
-        while rows := cursor.fetchmany(_BATCH_ROWS):
-            yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], list(self.columns))
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _open_mounted(uri: str) -> closing[sqlite3.Connection]:
-    read_only = f"{Path(unquote(urlparse(uri).path)).as_uri()}?mode=ro&immutable=1"
-    return closing(sqlite3.connect(read_only, uri=True))
-
+                yield from read(database, file["file"])
 
-def _quote(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+    databases = files.where(~F.right("file", F.lit(4)).isin(*sqlite.LOG_SUFFIXES))
+    return databases.select("file", "content").mapInArrow(read_each, schema)

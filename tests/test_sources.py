@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tenderloom.schemas import DAY, MONEY, TEXT, WHOLE, MissingColumnsError, record
 from tenderloom.session import session_settings
-from tenderloom.sources.databases import OpenDatabaseError, scan_database
+from tenderloom.sources.databases import scan_database
 from tenderloom.sources.delimited import scan_csv_by_year, sink_csv_by_year
 from tenderloom.sources.geojson import describe_geometries, scan_geojson
 from tenderloom.sources.inputs import TableInput
 from tenderloom.sources.packages import scan_releases, sink_packages, unreadable_documents
+from tenderloom.sources.sqlite import OpenDatabaseError
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import read_table
 from tenderloom.sources.workbooks import next_column, scan_workbooks
