@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tenderloom.functions.text import ColumnOrName, column
 
 
-def prefix_id(key: ColumnOrName, prefix: str) -> Column:
+def prefix_id(key: ColumnOrName, prefix: Column | str) -> Column:
     """A process id: the publisher's prefix, one hyphen and the key. A null key stays null."""
-    return F.concat(F.lit(prefix.removesuffix("-") + "-"), column(key))
+    return F.concat(F.regexp_replace(F.lit(prefix), r"-\z", ""), F.lit("-"), column(key))
 
 
 def award_id(supplier: ColumnOrName, serial: ColumnOrName, lot: ColumnOrName) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+WHITE_SPACE = " \t\r\n"
+
 
 def column(source: ColumnOrName) -> Column:
     """A column by its literal name, which may hold slashes, dots, spaces or backticks."""
@@ -62,9 +64,10 @@ def cast_to_text(number: ColumnOrName, decimals: int = 2) -> Column:
     return column(number).try_cast(f"decimal(38,{decimals})").cast("string")
 
 
-def split_codes(cell: ColumnOrName) -> Column:
-    """The codes of a cell that separates them by spaces, tabs or line breaks, in text order."""
-    return F.regexp_extract_all(column(cell), F.lit(r"[^ \t\r\n]+"), 0)
+def split_codes(cell: ColumnOrName, separators: str = WHITE_SPACE) -> Column:
+    """The codes of a cell that has any of the characters ``separators`` between them, in text order."""
+    escaped = "".join(rf"\x{{{ord(character):x}}}" for character in separators)
+    return F.regexp_extract_all(column(cell), F.lit(f"[^{escaped}]+"), 0)
 
 
 def clean_name(name: ColumnOrName) -> Column:
