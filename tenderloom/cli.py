@@ -13,6 +13,7 @@ from tenderloom.operators.conformance import patched_schema
 from tenderloom.operators.mapping import ColumnMapping, load_mapping
 from tenderloom.operators.packaging import PackageSettings, today
 from tenderloom.operators.years import EmptyYearError
+from tenderloom.plans import reconciliation
 from tenderloom.plans.feeds import queries as feed_queries
 from tenderloom.plans.feeds.fields import diff_publications
 from tenderloom.plans.feeds.publishing import feed_publication, publish_feeds
@@ -34,8 +35,8 @@ from tenderloom.plans.tenders import queries as tender_queries
 from tenderloom.schemas import MissingColumnsError, UnknownPathError
 from tenderloom.session import build_session
 from tenderloom.settings import load_feed_jobs, load_import_job
-from tenderloom.sources.databases import OpenDatabaseError
 from tenderloom.sources.inputs import TableInput, open_worksheets
+from tenderloom.sources.sqlite import OpenDatabaseError
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import TABLE_SCHEMAS, read_table
 from tenderloom.storage import read_text
@@ -47,6 +48,7 @@ from tenderloom.streaming.running import StreamFolder, arriving_files
 _QUERY_MODULES = (
     notice_queries,
     feed_queries,
+    reconciliation,
     region_queries,
     indicator_queries,
     tender_queries,

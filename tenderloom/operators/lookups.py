@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.functions.text import blank_to_null, column, is_present, split_codes
+from tenderloom.functions.text import WHITE_SPACE, blank_to_null, column, is_present, split_codes
 from tenderloom.operators.joins import join_lookup
 from tenderloom.operators.ordered import earliest_per_key
 from tenderloom.storage import input_sizes
@@ -82,12 +82,14 @@ def recode_values(df: DataFrame, lookups: Lookups, lists: Collection[str], passt
     return recoded.dropna(subset="value").drop("_list", "_code")
 
 
-def expand_milestones(df: DataFrame, cell: str, lookups: Lookups) -> DataFrame:
+def expand_milestones(
+    df: DataFrame, cell: str, lookups: Lookups, list_name: str = "milestone", separators: str = WHITE_SPACE
+) -> DataFrame:
     """One row per code in a multi-code ``cell``: ``milestone_nr`` from 1, code, title and description.
 
     Unknown codes stay, without title or description.
     """
-    codes = df.select("*", F.posexplode(split_codes(cell)).alias("milestone_nr", "code")).drop(cell)
-    earliest = earliest_per_key(lookups.rows("milestone"), ["code"], ["row_id"])
+    codes = df.select("*", F.posexplode(split_codes(cell, separators)).alias("milestone_nr", "code")).drop(cell)
+    earliest = earliest_per_key(lookups.rows(list_name), ["code"], ["row_id"])
     milestones = lookups.join_side(earliest.select("code", "title", "description"))
     return join_lookup(codes.withColumn("milestone_nr", F.col("milestone_nr") + 1), milestones, "code")

@@ -3,25 +3,35 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderloom.functions.text import column, is_present
+from tenderloom.functions.text import is_present
+from tenderloom.operators.documents import MappedField
 from tenderloom.operators.fragments import merge_documents
+from tenderloom.operators.lookups import Lookups
 from tenderloom.operators.packaging import PackageSettings, package_fragments, package_texts, store_documents
 from tenderloom.plans.feeds import releases
+from tenderloom.plans.feeds.accounts import FEED_INTAKES, feed_ledger, unidentified_rows
 from tenderloom.plans.feeds.assembly import ReleaseSettings
-from tenderloom.plans.feeds.mapped import MappedFeed, Selector
-from tenderloom.plans.feeds.rows import Tables, of_feed
+from tenderloom.plans.feeds.grains import FEED_GRAINS, Grains
+from tenderloom.plans.feeds.mapped import MappedFeed, load_feed_mapping
+from tenderloom.plans.feeds.rows import Tables
+from tenderloom.plans.feeds.selectors import Selector
 from tenderloom.session import side_by_side
+from tenderloom.sources.accounts import PUBLISHED, QUARANTINED, READ, keep_accounts, quarantine_and_count
 from tenderloom.sources.inputs import TableSource
 from tenderloom.sources.publication import SCHEMAS, Publication
 from tenderloom.storage import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+SELECTED = "selector"
+"""In the accounts of a feed with a selector, the name of the rows that it selects."""
+
 FEED_TABLES = {
     "direct": ("po_lines", "requisitions", "lookups"),
     "limited": ("requisitions", "po_lines", "lookups"),
@@ -41,20 +51,22 @@ class OpenFeed:
     """A feed whose inputs have been checked.
 
     ``build`` gives the ``id``, ``part`` and JSON ``text`` of its releases, whose ``schema`` is known if a mapping sets
-    it. The ``unidentified`` rows name no process.
+    it. The ``unidentified`` rows name no process, and the ``ledger`` counts what becomes of the rows of ``tables``.
     """
 
     build: Callable[[], DataFrame]
+    schema: StructType | None
     unidentified: DataFrame
-    schema: StructType | None = None
+    ledger: DataFrame
+    tables: Sequence[str]
 
 
 @dataclass(frozen=True)
 class FeedJob:
     """One feed's settings: where its tables are, where its packages go, and how its releases are built.
 
-    The four feeds have built-in documents. If ``mapped``, the table ``feed_mappings`` sets their content instead.
-    A feed with a ``selector`` may have any name, and is always mapped.
+    The four feeds have built-in documents. If ``mapped``, the table ``feed_mappings`` sets their content instead, and
+    a ``mapping`` takes the place of that table. A feed with a ``selector`` may have any name, and is always mapped.
     """
 
     feed: str
@@ -63,6 +75,7 @@ class FeedJob:
     settings: ReleaseSettings
     mapped: bool = False
     selector: Selector | None = None
+    mapping: Sequence[MappedField] = ()
 
     def __post_init__(self):
         if not self.selector and self.feed not in FEED_TABLES:
@@ -70,23 +83,32 @@ class FeedJob:
 
     def open(self, spark: SparkSession) -> OpenFeed:
         """Check the tables and the mapping."""
-        names = {*(self.selector.tables if self.selector else FEED_TABLES[self.feed]), "lookups"}
-        if not (self.mapped or self.selector):
-            tables = self.source.read(spark, sorted(names))
-            return OpenFeed(lambda: self._built_in(tables), self._unidentified(tables))
-        tables = self.source.read(spark, sorted({*names, "feed_mappings"}))
-        feed = MappedFeed(self.feed, tables, self.settings, self.selector)
-        return OpenFeed(feed.releases, self._unidentified(tables), feed.schema)
+        tables = self.source.read(spark, ["lookups"] if self.selector else FEED_TABLES[self.feed])
+        lookups = Lookups(tables["lookups"], first_only=True)
+        if self.selector:
+            grains = self.selector.grains(spark, self.source, lookups)
+            return OpenFeed(*self._mapped(spark, grains, lookups), *_selected_rows(grains), [SELECTED])
+
+        rows = unidentified_rows(tables, self.feed), feed_ledger(tables, self.feed), list(FEED_INTAKES[self.feed])
+        if self.mapped or self.mapping:
+            grains = FEED_GRAINS[self.feed](tables, lookups, self.settings.package.run_date)
+            return OpenFeed(*self._mapped(spark, grains, lookups), *rows)
+        return OpenFeed(lambda: self._built_in(tables), None, *rows)
 
     def _built_in(self, tables: Tables) -> DataFrame:
         return FEED_RELEASES[self.feed](tables, self.settings).select("id", "part", F.to_json("release").alias("text"))
 
-    def _unidentified(self, tables: Tables) -> DataFrame:
-        if self.selector:
-            return self.selector.rows(tables).where(~is_present(column(self.selector.process).cast("string")))
-        if self.feed == "direct":
-            return tables["po_lines"].where(~is_present("purchasing_doc"))
-        return of_feed(tables["requisitions"], self.feed).where(~is_present("req_nbr"))
+    def _mapped(self, spark: SparkSession, grains: Grains, lookups: Lookups) -> tuple[Callable, StructType]:
+        mapping = self.mapping or load_feed_mapping(*self.source.read(spark, ["feed_mappings"]).values(), self.feed)
+        feed = MappedFeed(self.feed, grains, mapping, lookups, self.settings)
+        return feed.releases, feed.schema
+
+
+def _selected_rows(grains: Grains) -> tuple[DataFrame, DataFrame]:
+    """The selector's rows that name no process, and the ledger of all its rows."""
+    fates = F.array(F.lit(READ), F.when(is_present(grains.process), PUBLISHED).otherwise(QUARANTINED))
+    ledger = grains.parents.select(F.lit(SELECTED), F.explode(fates), F.lit(1)).toDF("source_table", "fate", "rows")
+    return grains.parents.where(~is_present(grains.process)).select("feed.*"), ledger
 
 
 def feed_publication(spark: SparkSession, folder: str) -> Publication:
@@ -97,26 +119,30 @@ def feed_publication(spark: SparkSession, folder: str) -> Publication:
 def publish_feeds(spark: SparkSession, jobs: Sequence[FeedJob], *, resume: bool = False) -> list[str]:
     """Publish the feeds side by side as one run, and return the names of those written.
 
-    All sources are checked before anything is written, and each feed is recorded as complete on its own.
-    With ``resume``, feeds that are complete are left alone; otherwise each feed is replaced whole.
+    All sources are checked before anything is written, and each feed is recorded as complete on its own, once its
+    row counts are stored and add up. With ``resume``, feeds that are complete are left alone; otherwise each feed is
+    replaced whole.
     """
     publications = {job.output: feed_publication(spark, job.output) for job in jobs}
     pending = [job for job in jobs if not (resume and job.feed in publications[job.output].completed())]
-    inputs = side_by_side(spark, lambda job: (job, job.open(spark)), pending)
-
-    def publish(job: FeedJob, feed: OpenFeed) -> str:
-        publication = publications[job.output]
-        with scratch_scope(spark):
-            packages = _packages(feed.build(), job.settings.package)
-            with publication.replacing([job.feed]):
-                feed.unidentified.write.parquet(publication.quarantine_path(job.feed, publication.run))
-                publication.fill(job.feed, *packages)
-                if feed.schema:
-                    publication.keep_note(SCHEMAS, job.feed, feed.schema.jsonValue())
-        logger.info("Run %d published the %s feed in %s", publication.run, job.feed, job.output)
-        return job.feed
-
-    return side_by_side(spark, lambda opened: publish(*opened), inputs)
+    with scratch_scope(spark):
+        opened = side_by_side(spark, lambda job: (job, job.open(spark), publications[job.output]), pending)
+        return side_by_side(spark, lambda own: _publish(*own), opened)
+
+
+def _publish(job: FeedJob, feed: OpenFeed, publication: Publication) -> str:
+    def account() -> None:
+        path = publication.quarantine_path(job.feed, publication.run)
+        keep_accounts(publication, job.feed, quarantine_and_count(feed.unidentified, path, feed.ledger, feed.tables))
+
+    with scratch_scope(publication.spark):
+        packages = _packages(feed.build(), job.settings.package)
+        with publication.replacing([job.feed]):
+            side_by_side(publication.spark, call, [account, lambda: publication.fill(job.feed, *packages)])
+            if feed.schema:
+                publication.keep_note(SCHEMAS, job.feed, feed.schema.jsonValue())
+    logger.info("Run %d published the %s feed in %s", publication.run, job.feed, job.output)
+    return job.feed
 
 
 def _packages(parts: DataFrame, settings: PackageSettings) -> tuple[DataFrame, DataFrame | None]:

@@ -44,6 +44,7 @@ OVERSIZED_FROM = 1_000_000
 """The number of flat rows from which the flat outline report leaves a process out."""
 
 BIDDING_SETTINGS = str(Path(__file__).with_name("bidding.toml"))
+AGREEMENT_SETTINGS = str(Path(__file__).with_name("agreements.toml"))
 
 _PROCESS_TABLES = ("requisitions", "contracts", "payments", "task_orders", "quotes")
 

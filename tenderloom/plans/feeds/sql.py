@@ -324,3 +324,51 @@ WHERE contract_number <> ''
 GROUP BY source_table, contract_number
 QUALIFY estimated_rows >= 0.002 * keyed_rows
 """
+
+SOURCE_ROW_FATES = """
+    WITH children(feed, source_table, nr, contract, request, has_id) AS (
+        SELECT 'limited', 'po_lines', row_id, purchasing_doc, NULL, purchasing_doc <> '' AND item <> '' FROM po_lines
+        UNION ALL
+        SELECT 'outline', 'po_lines', row_id, outline_agreement, NULL, purchasing_doc <> '' AND item <> '' FROM po_lines
+        UNION ALL
+        SELECT 'outline', 'contracts', row_id, purchasing_doc, NULL, purchasing_doc <> '' FROM contracts
+        UNION ALL
+        SELECT 'outline', 'payments', row_number() OVER (), contract_number, NULL,
+            contract_number <> '' AND observation_id <> '' AND date_paid <> '' FROM payments
+        UNION ALL
+        SELECT 'outline', 'task_orders', row_number() OVER (), contract_number, NULL,
+            contract_number <> '' AND task_number <> '' FROM task_orders
+        UNION ALL
+        SELECT 'outline', 'quotes', row_number() OVER (), NULL, req_nbr, trim(tenderer_id, ' ') <> '' FROM quotes
+    ), fates(feed, source_table, nr, fate) AS (
+        SELECT c.feed, source_table, nr, CASE
+            WHEN count(by_contract.feed) + count(by_request.feed) = 0 THEN 'unselected'
+            WHEN coalesce(max(by_contract.req_nbr), max(by_request.req_nbr), '') = '' THEN 'quarantined'
+            WHEN bool_and(has_id) THEN 'published' ELSE 'omitted' END
+        FROM children c
+        LEFT JOIN requisitions by_contract ON by_contract.feed = c.feed AND by_contract.contract_key = contract
+        LEFT JOIN requisitions by_request ON by_request.feed = c.feed AND by_request.req_nbr = request
+        GROUP BY c.feed, source_table, nr
+        UNION ALL
+        SELECT 'direct', 'po_lines', row_id, CASE
+            WHEN EXISTS (FROM requisitions WHERE contract_key = purchasing_doc) THEN 'unselected'
+            WHEN coalesce(purchasing_doc, '') = '' THEN 'quarantined'
+            WHEN item <> '' THEN 'published' ELSE 'omitted' END
+        FROM po_lines
+        UNION ALL
+        SELECT own, 'requisitions', row_id,
+            CASE WHEN feed <> own THEN 'unselected' WHEN req_nbr <> '' THEN 'published' ELSE 'quarantined' END
+        FROM requisitions, (VALUES ('limited'), ('outline'), ('undefined')) feeds(own)
+        UNION ALL
+        SELECT 'notices', 'notices', row_number() OVER (), 'published' FROM notices
+    )
+    SELECT feed, source_table, count(*) AS rows_read,
+        count(*) FILTER (fate = 'unselected') AS rows_unselected,
+        count(*) FILTER (fate = 'quarantined') AS rows_quarantined,
+        count(*) FILTER (fate = 'omitted') AS rows_omitted,
+        count(*) FILTER (fate = 'published') AS rows_published,
+        count(*) FILTER (fate = 'published' AND places > 1) AS rows_shared,
+        count(*) FILTER (places = 0) AS rows_nowhere
+    FROM (SELECT *, count(*) FILTER (fate = 'published') OVER (PARTITION BY source_table, nr) AS places FROM fates)
+    GROUP BY feed, source_table
+"""

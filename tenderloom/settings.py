@@ -12,10 +12,11 @@ from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+from tenderloom.operators.documents import MappedField
 from tenderloom.operators.packaging import PackageSettings
 from tenderloom.plans.feeds.assembly import ReleaseSettings
-from tenderloom.plans.feeds.mapped import Selector
 from tenderloom.plans.feeds.publishing import FeedJob
+from tenderloom.plans.feeds.selectors import ChildSelector, CodeSplit, Selector
 from tenderloom.plans.indicators.importing import Dataset, ImportJob
 from tenderloom.plans.regions.tree import Layer, RegionSettings
 from tenderloom.sources.inputs import TableInput, TableSource
@@ -46,13 +47,22 @@ def load_feed_jobs(path: str, run_date: datetime.date) -> list[FeedJob]:
         )
         given = file.values | own
         tables = {name: [TableInput(**file.located(part)) for part in parts] for name, parts in inputs.items()}
-        source, output = TableSource(file.resolve(given["source"]), tables), file.resolve(given["output"])
+        source, output = TableSource(file.resolve(given.get("source", ".")), tables), file.resolve(given["output"])
         settings = ReleaseSettings(PackageSettings(run_date=run_date, **package), **releases)
-        selector = Selector(**given["selector"]) if "selector" in given else None
-        jobs.append(FeedJob(feed, source, output, settings, given.get("mapped", False), selector))
+        selector = _selector(given["selector"]) if "selector" in given else None
+        mapping = [MappedField(**field) for field in given.get("mapping", [])]
+        jobs.append(FeedJob(feed, source, output, settings, given.get("mapped", False), selector, mapping))
     return jobs
 
 
+def _selector(given: dict) -> Selector:
+    children = {
+        name: ChildSelector(**child | {"split": CodeSplit(**child["split"]) if "split" in child else None})
+        for name, child in given.get("children", {}).items()
+    }
+    return Selector(**given | {"children": children})
+
+
 def load_import_job(path: str) -> ImportJob:
     """The settings of an import of regions, and of any number of ``[datasets.<name>]``."""
     file = _SettingsFile(path)

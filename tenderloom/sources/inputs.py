@@ -1,17 +1,18 @@
 """Opening a job's inputs in whichever form they were delivered."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderloom.functions.text import column
 from tenderloom.operators.joins import stack
 from tenderloom.operators.ordered import row_ordinal
-from tenderloom.schemas import TEXT, record, require_columns
+from tenderloom.schemas import TEXT, record, require_columns, type_at
 from tenderloom.session import side_by_side
-from tenderloom.sources.databases import scan_database
+from tenderloom.sources.databases import DatabaseTable, scan_database
 from tenderloom.sources.delimited import csv_headers, scan_csv, with_file_position
 from tenderloom.sources.tables import EXTRA_COLUMN_TYPES, TABLE_SCHEMAS, read_table
 from tenderloom.sources.workbooks import scan_workbooks
@@ -19,10 +20,12 @@ from tenderloom.storage import exists, materialize
 
 DATABASE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
+_ROW = "_row"
+
 
 @dataclass(frozen=True)
 class TableInput:
-    """Where one declared table comes from.
+    """Where one table comes from.
 
     The end of ``path`` gives the format: ``.csv``, ``.xlsx``, a database suffix, or else Parquet. Globs
     are allowed. ``table`` is the database table or worksheet. ``columns`` gives the source's name for
@@ -37,32 +40,59 @@ class TableInput:
     empty: Sequence[str] = ()
     line_end: str | None = None
 
+    @property
+    def is_database(self) -> bool:
+        """Whether the input is a table in SQLite files."""
+        return self.path.endswith(DATABASE_SUFFIXES)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Open the input as the declared table ``name``, failing if it lacks a column."""
-        schema, added = TABLE_SCHEMAS[name], {**self.constants, **dict.fromkeys(self.empty)}
-        if self.path.endswith(DATABASE_SUFFIXES):
-            stored = StructType([declared for declared in schema if declared.name not in added])
+        """Open the input as the table ``name``, failing if it lacks a declared column."""
+        schema = _declared(name)
+        if self.is_database:
+            stored = StructType([declared for declared in schema if declared.name not in self._added()])
             rows = scan_database(spark, self.path, self.table or name, stored, self.columns)
         else:
             rows = self._scan_files(spark, name).withColumnsRenamed({old: new for new, old in self.columns.items()})
-        rows = rows.withColumns({constant: F.lit(value) for constant, value in added.items()})
-        require_columns(rows, schema.names, f"Table {name} at {self.path}")
-        return rows.withColumns({key: F.col(key).try_cast(schema[key].dataType) for key in schema.names})
+        rows = require_columns(rows.withColumns(self._added()), schema.names, f"Table {name} at {self.path}")
+        return _typed(rows, schema)
+
+    def open(
+        self, spark: SparkSession, name: str, needed: Collection[str] | None = None, *, pushdown: bool = False
+    ) -> DataFrame:
+        """Like :meth:`read`, but a database is not extracted first, and offers whichever columns it has.
+
+        Undeclared ones are text, and those that are not ``needed`` are null instead of being fetched. With
+        ``pushdown`` the database applies filters, and the frame is good for one scan only.
+        """
+        if not self.is_database:
+            return self.read(spark, name)
+        declared, sources = _declared(name), {_ROW: "rowid", **self.columns}
+        table, renamed = DatabaseTable(spark, self.path, self.table or name, sources), self.columns.values()
+        own = [key for key in table.stored_names() if key.lower() not in map(str.lower, [*renamed, *self.columns])]
+        types = {key: type_at(declared, key.lower()) or TEXT for key in [*own, *self.columns]}
+        fetched = {key: kind for key, kind in types.items() if needed is None or key in needed}
+        rows = table.open(record(**fetched or {_ROW: TEXT}), pushdown=pushdown)
+        cells = [column(key) if key in fetched else F.lit(None).cast(kind).alias(key) for key, kind in types.items()]
+        return _typed(rows.select(*cells).withColumns(self._added()), declared)
+
+    def _added(self) -> dict[str, Column]:
+        return {name: F.lit(value) for name, value in {**self.constants, **dict.fromkeys(self.empty)}.items()}
 
     def _scan_files(self, spark: SparkSession, name: str) -> DataFrame:
+        names = _declared(name).names
         if self.path.endswith(".xlsx"):
             rows, position = scan_workbooks(spark, self.path, self.table), ["source_file", "source_row"]
         elif self.path.endswith(".csv"):
-            declared = {self.columns.get(key, key) for key in TABLE_SCHEMAS[name].names}
+            declared = {self.columns.get(key, key) for key in names}
             other_type = EXTRA_COLUMN_TYPES.get(name, TEXT)
             types = {header: TEXT if header in declared else other_type for header in csv_headers(spark, self.path)}
             cells = scan_csv(spark, self.path, record(**types), self.line_end)
             rows, position = with_file_position(cells), ["file", "line"]
         else:
             return spark.read.parquet(self.path)
-        if "row_id" in TABLE_SCHEMAS[name].names and self.columns.get("row_id", "row_id") not in rows.columns:
+        if "row_id" in names and self.columns.get("row_id", "row_id") not in rows.columns:
             rows = row_ordinal(materialize(rows, name), [], position, "row_id")
-        return rows.drop(*[part for part in position if part not in TABLE_SCHEMAS[name].names])
+        return rows.drop(*[part for part in position if part not in names])
 
 
 @dataclass(frozen=True)
@@ -79,12 +109,35 @@ class TableSource:
         """Open the named tables, failing if one is absent or lacks a column."""
 
         def table(name: str) -> DataFrame:
-            if name in self.inputs or self.path.endswith(DATABASE_SUFFIXES):
-                return stack(part.read(spark, name) for part in self.inputs.get(name, [TableInput(self.path)]))
+            if name in self.inputs or self.in_database(name):
+                return stack(part.read(spark, name) for part in self._parts(name))
             return read_table(spark, self.path, name)
 
         return dict(zip(names, side_by_side(spark, table, names)))
 
+    def open(
+        self, spark: SparkSession, name: str, needed: Collection[str] | None = None, *, pushdown: bool = False
+    ) -> DataFrame:
+        """Any table, declared or not, as :meth:`TableInput.open` gives it."""
+        return stack(part.open(spark, name, needed, pushdown=pushdown) for part in self._parts(name))
+
+    def in_database(self, name: str) -> bool:
+        """Whether any of a table's rows come from SQLite files."""
+        return any(part.is_database for part in self._parts(name))
+
+    def _parts(self, name: str) -> Sequence[TableInput]:
+        default = self.path if self.path.endswith(DATABASE_SUFFIXES) else f"{self.path}/{name}.parquet"
+        return self.inputs.get(name, [TableInput(default)])
+
+
+def _declared(name: str) -> StructType:
+    return TABLE_SCHEMAS.get(name, record())
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    present = [name for name in schema.names if name in rows.columns]
+    return rows.withColumns({name: F.col(name).try_cast(schema[name].dataType) for name in present})
+
 
 def read_table_or_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder, from ``<name>.csv`` if it has no ``<name>.parquet``."""

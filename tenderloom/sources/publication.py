@@ -26,7 +26,7 @@ from tenderloom.sources.packages import (
     section_states,
     sink_packages,
 )
-from tenderloom.storage import archive, create_marker, exists, read_text, write_text
+from tenderloom.storage import archive, create_marker, exists, list_names, next_run_path, read_text, write_text
 
 SCHEMAS = "schemas"
 """The topic of the notes that give the type of a section's releases."""
@@ -64,11 +64,6 @@ class Publication:
         for name in names:
             self.record(name, COMPLETE if exists(self.spark, self._folder_of(name)) else EMPTY)
 
-    def write(self, names: Sequence[str], packages: DataFrame) -> None:
-        """Replace the named sections by ``packages``, which have the section as a column."""
-        with self.replacing(names):
-            sink_packages(packages, self.folder, self.section)
-
     def fill(self, name: str, packages: DataFrame, fragments: DataFrame | None = None) -> None:
         """Write a section that is being replaced. Oversized packages come as rows of ``id``, ``part`` and ``text``."""
         sink_packages(packages.withColumn(self.section, F.lit(name)), self.folder, self.section)
@@ -96,12 +91,15 @@ class Publication:
 
     def keep_note(self, topic: str, name: str, content: object) -> None:
         """Keep something small that this run knows about ``name``, such as its row counts, where no reader looks."""
-        write_text(self.spark, f"{self.folder}/_{topic}/{name}/run-{self.run}", json.dumps(content, indent=1))
+        # A run that had nothing to publish uses up no number, so the next one adds its note to that run's.
+        path = f"{self.folder}/_{topic}/{name}/run-{self.run}"
+        write_text(self.spark, next_run_path(self.spark, path, "note"), json.dumps(content, indent=1))
 
     def note(self, topic: str, name: str, run: int) -> object:
-        """What :meth:`keep_note` kept in a run; None if it kept nothing."""
+        """What :meth:`keep_note` last kept in a run; None if it kept nothing."""
         path = f"{self.folder}/_{topic}/{name}/run-{run}"
-        return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else None
+        kept = len(list_names(self.spark, path))
+        return json.loads(read_text(self.spark, f"{path}/note-{kept}")) if kept else None
 
     def quarantine_path(self, name: str, run: int) -> str:
         """Where a run keeps the rows that it could not publish in a section."""

@@ -155,10 +155,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def next_run_path(spark: SparkSession, folder: str) -> str:
-    """The next unused ``run-<n>`` in ``folder``, for reports that are kept from every run."""
-    taken = [int(name.removeprefix("run-")) for name in list_names(spark, folder) if name.startswith("run-")]
-    return f"{folder}/run-{max(taken, default=0) + 1}"
+def next_run_path(spark: SparkSession, folder: str, stem: str = "run") -> str:
+    """The next unused ``<stem>-<n>`` in ``folder``, for reports that are kept from every run."""
+    taken = [int(name.removeprefix(f"{stem}-")) for name in list_names(spark, folder) if name.startswith(f"{stem}-")]
+    return f"{folder}/{stem}-{max(taken, default=0) + 1}"
 
 
 def store(df: DataFrame, path: str, **options: object) -> DataFrame:

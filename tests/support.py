@@ -68,6 +68,11 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def explained(df: DataFrame) -> str:
+    """The frame's physical plan with the details of each step."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
