@@ -46,10 +46,10 @@ def indicator_tree(catalog: DataFrame) -> DataFrame:
 
 
 def import_catalog(catalog: DataFrame, folder: str, allowlist: Collection[str] = DEFAULT_ALLOWLIST) -> DataFrame:
-    """Insert or update the selected entries in ``folder``, and return the stored catalog."""
+    """Insert or update the selected entries in ``folder``, remove the others, and return the stored catalog."""
     entries = link_parents(select_indicators(catalog, allowlist)).select(
         "slug", "title", "description", "category", "unit_name", "data_source", "parent_slug", "visible"
     )
     table = StoredTable(catalog.sparkSession, f"{folder}/catalog", entries.schema, ["slug"])
-    table.upsert(entries)
+    table.upsert(entries, removed=catalog.select("slug").subtract(entries.select("slug")))
     return table.read()

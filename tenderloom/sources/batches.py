@@ -1,7 +1,7 @@
 """Parquet tables that grow by whole batches, so that a change costs its own size and happens all or not at all."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderloom.storage import create_marker, list_names
+from tenderloom.storage import create_marker, exists, list_names, try_create_marker
 
 BATCH = "_batch"
 """The column that tells which batch a row came with. Later batches have higher numbers."""
 
-_COMMITS = "_commits"
+_COMMITS, _CLAIMS = "_commits", "_claims"
 _SNAPSHOT, _DELTA = "snapshot", "delta"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed first. Nothing of the batch counts, and it can be written again."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """A batch that is being written."""
@@ -39,7 +43,8 @@ class Batch:
 class BatchLog:
     """The batches in a folder. One counts only once its marker exists, and files are never changed.
 
-    A *snapshot* restates everything, so that readers can skip the batches before it. One writer at a time.
+    A *fold* restates some consecutive batches under the number of the last, so that readers can skip them. It may run
+    beside a writer. Of two writers at a time, the second to finish fails.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,24 +52,65 @@ class BatchLog:
 
     def current(self) -> list[str]:
         """The names of the batches that readers need, oldest first."""
-        names = list_names(self._spark, f"{self._folder}/{_COMMITS}")
-        return names[max((place for place, name in enumerate(names) if _SNAPSHOT in name), default=0) :]
+        spans = {name: numbers_of(name) for name in list_names(self._spark, f"{self._folder}/{_COMMITS}")}
+        needed = []
+        for name in sorted(spans, key=lambda name: (-spans[name].stop, spans[name].start)):
+            if not needed or spans[name].stop <= spans[needed[-1]].start:
+                needed.append(name)
+        return needed[::-1]
 
     def obsolete(self) -> list[str]:
         """The folders of superseded and unfinished batches, which their owner may delete between runs."""
-        needed = set(self.current())
+        needed = self.current()
         names = [name for name in list_names(self._spark, self._folder) if name[0].isdecimal()]
         return [f"{self._folder}/{name}" for name in names if name not in needed]
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The rows of ``table`` in all current batches, with :data:`BATCH`. Before the first, give the ``schema``."""
-        reader = self._spark.read.schema(StructType(list(schema)).add(BATCH, "integer")) if schema else self._spark.read
-        return reader.parquet(*[f"{self._folder}/{name}/{table}" for name in self.current()], recursiveFileLookup=True)
+    def read(
+        self,
+        table: str,
+        schema: StructType | None = None,
+        folder_by: str | None = None,
+        batches: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The rows of ``table`` in ``batches``, by default all current ones, with :data:`BATCH`.
+
+        Give the ``schema`` before the first batch, and with ``folder_by``. That column is then taken from the folders'
+        names, so a filter on it opens no other folder's files. An empty text counts as null there.
+        """
+        paths = [f"{self._folder}/{name}/{table}" for name in (self.current() if batches is None else batches)]
+        stored = schema and StructType(list(schema)).add(BATCH, "integer")
+        if not folder_by:
+            return self._spark.read.load(paths, "parquet", stored, recursiveFileLookup=True)
+        stored.add(name := f"by_{folder_by}", schema[folder_by].dataType)
+        # Each batch is a root of its own, which Spark would otherwise take for a conflict.
+        rows = self._spark.read.load(paths, "parquet", stored, ignoreInvalidPartitionPaths=True)
+        return rows.withColumn(folder_by, F.col(name)).drop(name)
 
     @contextmanager
-    def batch(self, *, snapshot: bool = False) -> Iterator[Batch]:
+    def batch(self) -> Iterator[Batch]:
         """Open the next batch, which must write every table. It is committed if the block ends without error."""
-        number = max((int(name.partition("-")[0]) for name in self.current()), default=0) + 1
-        name = f"{number:09}-{_SNAPSHOT if snapshot else _DELTA}-{uuid.uuid4().hex}"
+        number = max((numbers_of(name).stop for name in self.current()), default=1)
+        while exists(self._spark, claim := f"{self._folder}/{_CLAIMS}/{number:09}"):
+            number += 1
+        with self._committing(number, _DELTA) as batch:
+            yield batch
+            if not try_create_marker(self._spark, claim):
+                raise ConcurrentWriteError(f"Another writer has committed batch {number} of {self._folder}")
+
+    @contextmanager
+    def fold(self, batches: Sequence[str]) -> Iterator[Batch]:
+        """Like :meth:`batch`, for one that takes the place of these consecutive ``batches``."""
+        with self._committing(numbers_of(batches[-1])[-1], f"{numbers_of(batches[0]).start:09}") as batch:
+            yield batch
+
+    @contextmanager
+    def _committing(self, number: int, since: str) -> Iterator[Batch]:
+        name = f"{number:09}-{since}-{uuid.uuid4().hex}"
         yield Batch(f"{self._folder}/{name}", number)
         create_marker(self._spark, f"{self._folder}/{_COMMITS}/{name}")
+
+
+def numbers_of(name: str) -> range:
+    """The numbers of the updates that a batch holds."""
+    last, since, _ = name.split("-")
+    return range(int({_DELTA: last, _SNAPSHOT: 1}.get(since, since)), int(last) + 1)

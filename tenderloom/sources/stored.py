@@ -4,22 +4,29 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderloom.functions.text import column
+from tenderloom.operators.joins import stack
 from tenderloom.operators.ordered import latest_per_key
-from tenderloom.sources.batches import BATCH, BatchLog
+from tenderloom.schemas import FLAG
+from tenderloom.sources.batches import BATCH, Batch, BatchLog, numbers_of
 from tenderloom.storage import read_text, write_text
 
-_ROWS, _DESCRIPTION = "rows", "_table.json"
+FOLD_EVERY = 8
+
+_ROWS, _DESCRIPTION, _REMOVED = "rows", "_table.json", "_removed"
 
 
 class StoredTable:
     """The table at ``path``, with one row per value of ``keys``. Null is a key value of its own.
 
     An update is appended as a batch, whole or not at all, and readers take each key's newest row. No file is ever
-    rewritten. :meth:`compact` folds the batches into one whenever that suits. A batch has a folder per value of
-    ``partition``, if one is named.
+    rewritten. A batch has a folder per value of ``partition``, if one of the keys is named as that.
+
+    Every eighth update folds the last eight into one batch, every 64th the last 64, and so on. So both the batches
+    that a reader opens and the times that a row is copied grow only with the logarithm of the number of updates.
     """
 
     def __init__(
@@ -41,22 +48,40 @@ class StoredTable:
         return bool(self._log.current())
 
     def read(self) -> DataFrame:
-        """The current rows. A table that was never written is empty. Filters on the keys reach the files."""
-        rows = self._log.read(_ROWS, self.schema)
-        return (latest_per_key(rows, self.keys, [BATCH]) if len(self._log.current()) > 1 else rows).drop(BATCH)
+        """The current rows. A table that was never written is empty.
+
+        Filters on the keys reach the files, and one on ``partition`` leaves the other folders unopened.
+        """
+        return self._newest(self._log.current()).where(F.isnull(_REMOVED)).drop(_REMOVED)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys and replace the rows of known ones. ``changes`` has one row per key."""
-        self._commit(changes, snapshot=False)
+    def upsert(self, changes: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert new keys, replace the rows of known ones, and drop the keys in ``removed``. Each key comes once."""
+        gone = [] if removed is None else [removed.select(*map(column, self.keys), F.lit(True).alias(_REMOVED))]
+        with self._log.batch() as batch:
+            self._write(batch, stack([changes.select(*map(column, self.schema.names)), *gone]))
+        span = 1
+        while batch.number % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        if span > 1:
+            self._fold(after=batch.number - span)
 
     def compact(self) -> list[str]:
         """Restate the table as one batch. Returns the folders that no new reader needs."""
-        if len(self._log.current()) > 1:
-            self._commit(self.read(), snapshot=True)
+        self._fold(after=0)
         return self._log.obsolete()
 
-    def _commit(self, rows: DataFrame, snapshot: bool) -> None:
+    def _newest(self, batches: Sequence[str]) -> DataFrame:
+        rows = self._log.read(_ROWS, StructType(list(self.schema)).add(_REMOVED, FLAG), self._partition, batches)
+        return (latest_per_key(rows, self.keys, [BATCH]) if len(batches) > 1 else rows).drop(BATCH)
+
+    def _fold(self, after: int) -> None:
+        current = self._log.current()
+        if len(batches := [name for name in current if numbers_of(name).start > after]) > 1:
+            rows = self._newest(batches)
+            with self._log.fold(batches) as batch:
+                self._write(batch, rows.where(F.isnull(_REMOVED)) if batches == current else rows)
+
+    def _write(self, batch: Batch, rows: DataFrame) -> None:
         description = {"schema": self.schema.jsonValue(), "keys": self.keys, "partition": self._partition}
-        with self._log.batch(snapshot=snapshot) as batch:
-            batch.write(_ROWS, rows.select(*map(column, self.schema.names)), self._partition)
-            write_text(self.spark, f"{batch.folder}/{_DESCRIPTION}", json.dumps(description))
+        batch.write(_ROWS, rows, self._partition)
+        write_text(self.spark, f"{batch.folder}/{_DESCRIPTION}", json.dumps(description))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.session import session_settings
@@ -84,6 +85,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def try_create_marker(spark: SparkSession, path: str) -> bool:
+    """Like :func:`create_marker`, but say whether this call made the file."""
+    try:
+        create_marker(spark, path)
+    except Py4JJavaError:
+        if not exists(spark, path):
+            raise
+        return False
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file and its folders. Fails if the file is already there."""
     file_system, location = _locate(spark, path)
