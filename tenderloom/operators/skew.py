@@ -43,6 +43,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return {key: math.ceil(count / slice_size) for key, count in sampled.items() if count > slice_size}
 
 
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], rows: str, total: int, largest: int) -> HotKeys:
+    """Like :func:`hot_keys`, from the exact ``rows`` of each key. Takes no job unless the ``largest`` is hot."""
+    spark = counts.sparkSession
+    slice_size = max(rows_per_task(spark), total / (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
+    hot = counts.where(F.col(rows) > slice_size).select(key_hash(keys), F.ceil(F.col(rows) / slice_size))
+    return dict(hot.collect()) if largest > slice_size else {}
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,

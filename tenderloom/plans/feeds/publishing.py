@@ -51,13 +51,12 @@ class OpenFeed:
     """A feed whose inputs have been checked.
 
     ``build`` gives the ``id``, ``part`` and JSON ``text`` of its releases, whose ``schema`` is known if a mapping sets
-    it. The ``unidentified`` rows name no process, and the ``ledger`` counts what becomes of the rows of ``tables``.
+    it. ``sort_out`` gives the rows that name no process, and a ledger of what becomes of all rows of ``tables``.
     """
 
     build: Callable[[], DataFrame]
     schema: StructType | None
-    unidentified: DataFrame
-    ledger: DataFrame
+    sort_out: Callable[[], tuple[DataFrame, DataFrame]]
     tables: Sequence[str]
 
 
@@ -87,13 +86,15 @@ class FeedJob:
         lookups = Lookups(tables["lookups"], first_only=True)
         if self.selector:
             grains = self.selector.grains(spark, self.source, lookups)
-            return OpenFeed(*self._mapped(spark, grains, lookups), *_selected_rows(grains), [SELECTED])
+            return OpenFeed(*self._mapped(spark, grains, lookups), lambda: _selected_rows(grains), [SELECTED])
+
+        def sort_out() -> tuple[DataFrame, DataFrame]:
+            return unidentified_rows(tables, self.feed), feed_ledger(tables, self.feed)
 
-        rows = unidentified_rows(tables, self.feed), feed_ledger(tables, self.feed), list(FEED_INTAKES[self.feed])
         if self.mapped or self.mapping:
             grains = FEED_GRAINS[self.feed](tables, lookups, self.settings.package.run_date)
-            return OpenFeed(*self._mapped(spark, grains, lookups), *rows)
-        return OpenFeed(lambda: self._built_in(tables), None, *rows)
+            return OpenFeed(*self._mapped(spark, grains, lookups), sort_out, list(FEED_INTAKES[self.feed]))
+        return OpenFeed(lambda: self._built_in(tables), None, sort_out, list(FEED_INTAKES[self.feed]))
 
     def _built_in(self, tables: Tables) -> DataFrame:
         return FEED_RELEASES[self.feed](tables, self.settings).select("id", "part", F.to_json("release").alias("text"))
@@ -133,7 +134,7 @@ def publish_feeds(spark: SparkSession, jobs: Sequence[FeedJob], *, resume: bool
 def _publish(job: FeedJob, feed: OpenFeed, publication: Publication) -> str:
     def account() -> None:
         path = publication.quarantine_path(job.feed, publication.run)
-        keep_accounts(publication, job.feed, quarantine_and_count(feed.unidentified, path, feed.ledger, feed.tables))
+        keep_accounts(publication, job.feed, quarantine_and_count(*feed.sort_out(), feed.tables, path))
 
     with scratch_scope(publication.spark):
         packages = _packages(feed.build(), job.settings.package)

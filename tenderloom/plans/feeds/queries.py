@@ -19,6 +19,7 @@ from tenderloom.plans.feeds.fields import published_fields
 from tenderloom.plans.feeds.publishing import FEED_TABLES, FeedJob, feed_publication, publish_feeds
 from tenderloom.plans.feeds.schema import CODED_PATHS, FLAT_LIMITED_FEED, PASSTHROUGH_LISTS
 from tenderloom.schemas import MONEY_TOTAL
+from tenderloom.session import observe_totals
 from tenderloom.settings import load_feed_jobs
 from tenderloom.sources.delimited import sink_csv
 from tenderloom.sources.inputs import TableSource
@@ -76,11 +77,13 @@ def outline_feed(
     The table at ``report`` lists those with their sizes. Without one it is kept in the shared folder's reports.
     """
     tables = read_tables(spark, data_dir, *FEED_TABLES["outline"])
-    report = report or report_path(spark, "excluded_processes")
-    oversized = store(rows.outline_fanout(tables, max_flat_rows).where("excluded"), report)
-    if excluded := oversized.count():
+    report, counts = report or report_path(spark, "excluded_processes"), rows.outline_counts(tables)
+    profile = rows.outline_fanout(tables, max_flat_rows, counts)
+    measured, observed = observe_totals(profile.where("excluded"), processes=F.count("*"))
+    oversized = store(measured, report)
+    if excluded := observed()["processes"]:
         logger.warning("%d oversized processes are left out of the flat outline feed; see %s", excluded, report)
-    return rows.outline_feed(tables, oversized, as_of)
+    return rows.outline_feed(tables, oversized, as_of, counts=counts)
 
 
 def profile_fanout(spark: SparkSession, data_dir: str, max_flat_rows: int = OVERSIZED_FROM) -> DataFrame:

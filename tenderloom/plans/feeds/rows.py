@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderloom.functions.codes import classify_by_set, tag_when
 from tenderloom.functions.identifiers import concat_key
 from tenderloom.functions.text import cast_to_text, column, first_non_empty
-from tenderloom.operators.children import Child, Children, join_children_flat, profile_fanout
+from tenderloom.operators.children import Child, ChildCounts, Children, join_children_flat, profile_fanout
 from tenderloom.operators.joins import (
     join_child,
     join_lookup,
@@ -26,7 +26,7 @@ from tenderloom.operators.joins import (
 from tenderloom.operators.lookups import Lookups
 from tenderloom.operators.mapping import distinct_rows
 from tenderloom.operators.ordered import order_by_process
-from tenderloom.operators.skew import hot_keys
+from tenderloom.operators.skew import HotKeys, hot_keys
 from tenderloom.plans.feeds.columns import DIRECT_COLUMNS, LIMITED_COLUMNS, OUTLINE_COLUMNS, UNDEFINED_COLUMNS
 from tenderloom.plans.feeds.orders import earliest_quotes, order_totals, requisition_order_totals, without_requisition
 from tenderloom.storage import materialize
@@ -189,11 +189,20 @@ def outline_children(tables: Tables) -> Children:
     }
 
 
-def outline_fanout(tables: Tables, max_flat_rows: int) -> DataFrame:
-    """Per outline process: its children, the flat rows they would make, and whether that is too many."""
+def outline_counts(tables: Tables) -> ChildCounts:
+    """The counts that :func:`outline_fanout` and :func:`outline_feed` both need, for a job that runs both."""
+    return ChildCounts(_outline_keys(tables), outline_children(tables))
+
+
+def _outline_keys(tables: Tables) -> DataFrame:
     processes = of_feed(tables["requisitions"], "outline").where(F.isnotnull("req_nbr"))
+    return processes.select("row_id", "req_nbr", "contract_key")
+
+
+def outline_fanout(tables: Tables, max_flat_rows: int, counts: ChildCounts | None = None) -> DataFrame:
+    """Per outline process: its children, the flat rows they would make, and whether that is too many."""
     children = outline_children(tables)
-    profile = profile_fanout(processes.select("row_id", "req_nbr", "contract_key"), children, "req_nbr")
+    profile = profile_fanout(_outline_keys(tables), children, "req_nbr", counts)
     names = {"parent_rows": "requisition_rows"} | {kind: f"{kind.removesuffix('s')}_rows" for kind in children}
     reached = [F.when(F.col("flat_rows") >= floor, floor) for floor in FANOUT_BANDS]
     return profile.withColumnsRenamed(names).withColumns(
@@ -207,20 +216,22 @@ def outline_feed(
     as_of: datetime.date,
     columns: Sequence[str] = OUTLINE_COLUMNS,
     exclude: Collection[str] = (),
+    counts: ChildCounts | None = None,
 ) -> DataFrame:
     """Outline requisitions times their five kinds of children, in process order. Repeats stay.
 
     Only the processes that the caller names are left out: those in the ``req_nbr`` column of ``oversized``,
     which :func:`outline_fanout` helps to choose, and those in ``exclude``. The nested releases carry them all.
     """
-    lookups = Lookups(tables["lookups"])
+    lookups, counts = Lookups(tables["lookups"]), counts or outline_counts(tables)
     methods = lookups.entries("method", code="po_type_code", description="method_details")
     candidates = exclude_keys(of_feed(tables["requisitions"], "outline"), "req_nbr", exclude)
-    kept = join_unmatched(candidates, oversized, ["req_nbr"])
+    kept = join_unmatched(candidates, oversized, ["req_nbr"], counts.hot_parents("req_nbr"))
     parents = join_lookup(requisition_rows(kept, lookups), methods, "po_type_code")
     needed = {"req_nbr", "contract_key", "status", "po_date", "amount", *columns}
     parents = materialize(_only(parents, needed), "outline_requisitions")
-    flat = join_children_flat(parents, _described_children(tables, parents, lookups, columns), "req_nbr")
+    children = _described_children(tables, parents, lookups, columns, counts.hot_children("contract_key"))
+    flat = join_children_flat(parents, children, "req_nbr", counts=counts)
     return flat.withColumns(
         {
             "tender_status": status_as_of("status", F.least("po_date", "valid_from"), as_of),
@@ -231,15 +242,16 @@ def outline_feed(
     ).select(*map(column, columns))
 
 
-def _described_children(tables: Tables, parents: DataFrame, lookups: Lookups, columns: Sequence[str]) -> Children:
+def _described_children(
+    tables: Tables, parents: DataFrame, lookups: Lookups, columns: Sequence[str], busy: HotKeys
+) -> Children:
     """The outline children with their lookups, cut down to ``columns`` and what the derived ones need."""
     agreements = parents.select(F.col("contract_key").alias("outline_agreement"))
-    call_offs = join_matched(tables["po_lines"], agreements, ["outline_agreement"])
+    lines = tables["po_lines"].where(F.isnotnull("outline_agreement"))
+    call_offs = join_matched(lines, agreements, ["outline_agreement"], busy)
     order, numbered = Window.partitionBy("outline_agreement", "purchasing_doc"), F.isnotnull("purchasing_doc")
     spans = {"first_created": F.min("created_on"), "last_delivery": F.max("delivery_date")}
     spanned = call_offs.withColumns({name: F.when(numbered, span.over(order)) for name, span in spans.items()})
-    keys = {"outline_agreement", "purchasing_doc", "item", "order_unit", "material_group"}
-    spanned = materialize(_only(spanned, {*keys, *columns}), "call_offs")
     described = {
         "contracts": tables["contracts"].withColumnRenamed("item", "contract_item"),
         "payments": with_payment_details(tables["payments"], lookups).withColumnRenamed("subcontractor_tag", "paid_as"),

@@ -22,7 +22,7 @@ class UnbalancedAccountsError(RuntimeError):
     """The fates of a table's rows do not add up to the rows that were read."""
 
 
-def quarantine_and_count(rejected: DataFrame, path: str, ledger: DataFrame, tables: Sequence[str]) -> Accounts:
+def quarantine_and_count(rejected: DataFrame, ledger: DataFrame, tables: Sequence[str], path: str) -> Accounts:
     """Write the ``rejected`` rows to ``path``, and total a ledger (``source_table``, ``fate``, ``rows``) on the way.
 
     The ledger's entries travel with the rows up to the writer and are observed there, so they need no action, final

@@ -14,8 +14,8 @@ from tenderloom.operators.children import Child, join_children_flat, join_childr
 from tenderloom.operators.lookups import Lookups
 from tenderloom.plans.feeds import figures, queries, rows, schema
 from tenderloom.plans.feeds.assembly import feed_to_releases
-from tenderloom.plans.feeds.publishing import FEED_TABLES, FeedJob, feed_publication, publish_feeds
-from tenderloom.plans.feeds.releases import limited_releases, outline_releases, undefined_releases
+from tenderloom.plans.feeds.publishing import FEED_RELEASES, FEED_TABLES, FeedJob, feed_publication, publish_feeds
+from tenderloom.plans.feeds.releases import direct_releases, limited_releases, outline_releases, undefined_releases
 from tenderloom.plans.feeds.sql import LIMITED_FEED
 from tenderloom.schemas import MissingColumnsError, UnknownPathError, type_at
 from tenderloom.session import ROWS_PER_TASK_SETTING, session_settings
@@ -352,3 +352,18 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, town, as_if_larg
     for limit, broadcast in ((10**6, True), (10, False)):
         lines = rows.with_item_details(tables["po_lines"], Lookups(tables["lookups"], broadcast_bytes=limit))
         assert ("BroadcastHashJoin" in physical_plan(lines)) is broadcast
+
+
+@pytest.mark.parametrize(("query", "most"), [(queries.outline_feed, 40), (queries.publish_outline_releases, 66)])
+def test_the_outline_queries_start_a_bounded_number_of_jobs(spark, small_dir, query, most):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", query.__name__)
+    query(spark, small_dir).write.format("noop").mode("append").save()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.__name__)) <= most
+
+
+def test_each_release_is_computed_once(spark, small_dir, tmp_path, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda own_id: built.add(1) or own_id)
+    monkeypatch.setitem(FEED_RELEASES, "direct", lambda *feed: direct_releases(*feed).withColumn("id", counting("id")))
+    assert queries.publish_direct_releases(spark, small_dir, str(tmp_path)).count() == built.value
