@@ -52,6 +52,18 @@ def positions_of(polygons: ColumnOrName) -> Column:
     return F.flatten(F.flatten(column(polygons)))
 
 
+def bounds_of(positions: ColumnOrName) -> tuple[Column, Column, Column, Column]:
+    """The lowest x and y of some positions, and then the highest."""
+    x, y = (F.transform(column(positions), lambda position: position[axis]) for axis in (0, 1))
+    return F.array_min(x), F.array_min(y), F.array_max(x), F.array_max(y)
+
+
+def middle_of(positions: ColumnOrName) -> tuple[Column, Column]:
+    """The x and y of the middle of the positions' bounds."""
+    min_x, min_y, max_x, max_y = bounds_of(positions)
+    return (min_x + max_x) / 2, (min_y + max_y) / 2
+
+
 def snap_ring(ring: Column, grid_size: float) -> Column:
     """A ring in whole grid steps, halves to even, without repeats of the position before.
 

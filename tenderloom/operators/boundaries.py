@@ -1,5 +1,7 @@
 """Simplifying boundaries and snapping them to a grid. Both work feature by feature, without a shuffle."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,16 @@ def with_polygons(features: DataFrame) -> DataFrame:
     return typed.withColumn("polygons", usable_polygons("geometry_json", "geometry_type"))
 
 
+def list_rings(df: DataFrame, keep: Sequence[str], polygons: str = "polygons") -> DataFrame:
+    """One row per ``ring`` of the ``polygons``, with its ``polygon_nr`` and ``ring_nr`` and the ``keep`` columns."""
+    # Outer explodes keep Spark from computing each geometry a second time to skip the empty ones.
+    return (
+        df.select(*keep, F.posexplode_outer(polygons).alias("polygon_nr", "rings"))
+        .select(*keep, "polygon_nr", F.posexplode_outer("rings").alias("ring_nr", "ring"))
+        .where(F.isnotnull("ring"))
+    )
+
+
 def simplify_boundaries(df: DataFrame, tolerance: float) -> DataFrame:
     """Simplify each ring of ``polygons`` by the rule of Douglas and Peucker (1973).
 
@@ -25,11 +37,28 @@ def simplify_boundaries(df: DataFrame, tolerance: float) -> DataFrame:
     def kept_places(polygons: pa.Array) -> pa.Array:
         return _kept_places(polygons, tolerance)
 
+    return with_simplified(df.withColumn("kept", kept_places("polygons")))
+
+
+def with_simplified(df: DataFrame) -> DataFrame:
+    """Add ``simplified``: the positions of ``polygons`` at the places in ``kept``."""
+
     def pick(ring: Column, places: Column) -> Column:
         return F.transform(places, lambda place: F.get(ring, place))
 
-    simplified = F.zip_with("polygons", "kept", lambda rings, kept: F.zip_with(rings, kept, pick))
-    return df.withColumn("kept", kept_places("polygons")).withColumn("simplified", simplified)
+    return df.withColumn("simplified", F.zip_with("polygons", "kept", lambda rings, own: F.zip_with(rings, own, pick)))
+
+
+def list_kept_positions(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per position of ``simplified``: its three places in the original geometry, ``x`` and ``y``."""
+
+    def paired(places: Column, ring: Column) -> Column:
+        return F.arrays_zip(places.alias("position_nr"), ring.alias("point"))
+
+    numbered = F.zip_with("kept", "simplified", lambda kept, rings: F.zip_with(kept, rings, paired))
+    rings = list_rings(df.withColumn("numbered", numbered), keep, "numbered")
+    positions = rings.select(*rings.columns[:-1], F.inline("ring"))
+    return positions.withColumns({"x": F.col("point")[0], "y": F.col("point")[1]}).drop("point")
 
 
 def snap_boundaries(df: DataFrame, grid_size: float) -> DataFrame:
@@ -54,25 +83,32 @@ def _kept_places(features: pa.Array, tolerance: float) -> pa.Array:
     polygons = features.flatten()
     rings = polygons.flatten()
     x, y = rings.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 2).T
-    bounds = _offsets(rings)
+    bounds = list_offsets(rings)
     ring_of = np.repeat(np.arange(len(rings)), np.diff(bounds))
 
-    keep = _douglas_peucker(x, y, bounds[:-1], bounds[1:] - 1, tolerance)
+    keep = douglas_peucker(x, y, bounds, tolerance, preferred=np.arange(len(x)))
     keep |= (np.bincount(ring_of[keep], minlength=len(rings)) < MIN_RING_POSITIONS)[ring_of]
 
     kept = np.flatnonzero(keep)
     places = pa.array(kept - bounds[ring_of[kept]], pa.int32())
     by_ring = pa.ListArray.from_arrays(kept.searchsorted(bounds), places)
-    by_polygon = pa.ListArray.from_arrays(_offsets(polygons), by_ring)
-    return pa.ListArray.from_arrays(_offsets(features), by_polygon, mask=features.is_null())
+    by_polygon = pa.ListArray.from_arrays(list_offsets(polygons), by_ring)
+    return pa.ListArray.from_arrays(list_offsets(features), by_polygon, mask=features.is_null())
 
 
-def _offsets(lists: pa.Array) -> np.ndarray:
+def list_offsets(lists: pa.Array) -> np.ndarray:
+    """Where each list starts among all their elements, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
 
 
-def _douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep on the lines from ``first`` to ``last``. Each pass splits all open spans at once."""
+def douglas_peucker(
+    x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance: float, preferred: np.ndarray
+) -> np.ndarray:
+    """Which points to keep of the lines that start at ``bounds``. Each pass splits all open spans at once.
+
+    Of equally distant points, the one that comes first in ``preferred`` is taken.
+    """
+    first, last, preference = bounds[:-1], bounds[1:] - 1, np.argsort(preferred, kind="stable")
     keep = np.zeros(len(x), dtype=bool)
     keep[first] = keep[last] = True
     while (has_inner := last - first > 1).any():
@@ -90,9 +126,9 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.n
             distance = np.nan_to_num(np.hypot(off_x - share * along_x, off_y - share * along_y))
 
         farthest = np.maximum.reduceat(distance, starts)
-        earliest = np.minimum.reduceat(np.where(distance == farthest[span], point, len(x)), starts)
+        best = np.minimum.reduceat(np.where(distance == farthest[span], preference[point], len(x)), starts)
         splits = farthest > tolerance
-        corners = earliest[splits]
+        corners = preferred[best[splits]]
         keep[corners] = True
         first, last = np.concatenate([first[splits], corners]), np.concatenate([corners, last[splits]])
     return keep

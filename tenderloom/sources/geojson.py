@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tenderloom.functions.geometry import positions_of
+from tenderloom.functions.geometry import bounds_of, positions_of
 from tenderloom.operators.boundaries import with_polygons
 from tenderloom.schemas import TEXT, record, records
 from tenderloom.sources.json_files import explode_chunks, folder_value, scan_chunks, sink_fragments
@@ -39,7 +39,6 @@ def sink_geojson(features: DataFrame, folder: str, layer: str, order: str) -> No
 def describe_geometries(features: DataFrame) -> DataFrame:
     """Replace ``geometry_json`` by its type, whether it is ``usable``, and then its counts and bounds."""
     parsed = with_polygons(features).withColumn("_positions", positions_of("polygons"))
-    x, y = (F.transform("_positions", lambda position: position[axis]) for axis in (0, 1))
     return parsed.select(
         *features.drop("geometry_json").columns,
         "geometry_type",
@@ -47,8 +46,5 @@ def describe_geometries(features: DataFrame) -> DataFrame:
         F.array_size("polygons").alias("polygons"),
         F.array_size(F.flatten("polygons")).alias("rings"),
         F.array_size("_positions").cast("long").alias("positions"),
-        F.array_min(x).alias("min_x"),
-        F.array_min(y).alias("min_y"),
-        F.array_max(x).alias("max_x"),
-        F.array_max(y).alias("max_y"),
+        *[bound.alias(name) for bound, name in zip(bounds_of("_positions"), ("min_x", "min_y", "max_x", "max_y"))],
     )

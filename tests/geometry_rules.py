@@ -2,6 +2,9 @@
 
 import json
 import math
+from collections import defaultdict
+from fractions import Fraction
+from itertools import groupby, pairwise
 
 
 def usable_polygons(text):
@@ -52,3 +55,45 @@ def snapped_rings(polygons, grid_size=0.0001):
             if len(points) >= 4 and (ring_nr == 0 or (polygon_nr, 0) in remaining):
                 remaining[polygon_nr, ring_nr] = points
     return remaining
+
+
+def kept_with_neighbours(rings, tolerance=0.003):
+    """For each ring of a layer, the places of the positions that stay when borders are simplified together."""
+    rings, leads_to = [list(map(tuple, ring)) for ring in rings], defaultdict(set)
+    for start, end in (edge for ring in rings for edge in pairwise(ring) if edge[0] != edge[1]):
+        leads_to[start].add(end)
+        leads_to[end].add(start)
+    junctions = {ring[0] for ring in rings} | {point for point, others in leads_to.items() if len(others) > 2}
+
+    def between(ring, first, last):
+        ranked = [(-_distance(ring[n], *sorted([ring[first], ring[last]])), ring[n], n) for n in range(first + 1, last)]
+        if not ranked or -min(ranked)[0] <= tolerance:
+            return []
+        return [*between(ring, first, farthest := min(ranked)[2]), farthest, *between(ring, farthest, last)]
+
+    def stretches(ring):
+        for first, last in pairwise(n for n, point in enumerate(ring) if point in junctions):
+            points = tuple(point for point, _ in groupby(ring[first : last + 1]))
+            yield min(points, points[::-1]), range(first + 1, last + 1), [*between(ring, first, last), last]
+
+    cut = [list(stretches(ring)) for ring in rings]
+    whole = {arc for own in cut if sum(len(kept) for _, _, kept in own) < 3 for arc, _, _ in own}
+    return [[0, *[n for arc, every, kept in own for n in (every if arc in whole else kept)]] for own in cut]
+
+
+def contains(polygons, x, y):
+    """Whether a point is in a multipolygon or on its border, in exact arithmetic."""
+
+    def place(ring):
+        crossings = 0
+        for start, end in (edge for edge in pairwise(ring) if min(edge[0][1], edge[1][1]) <= y):
+            (y1, x1), (y2, x2) = sorted((Fraction(point[1]), Fraction(point[0])) for point in (start, end))
+            if y1 == y == y2 and x1 <= x <= x2:
+                return "on"
+            if y <= y2 and y1 < y2:
+                if (at := x1 + (Fraction(y) - y1) * (x2 - x1) / (y2 - y1)) == x:
+                    return "on"
+                crossings += y < y2 and at < x
+        return "inside" if crossings % 2 else "outside"
+
+    return any(place(outer) != "outside" and "inside" not in map(place, holes) for outer, *holes in polygons)
