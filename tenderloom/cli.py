@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderloom.operators.boundaries import with_polygons
 from tenderloom.operators.conformance import patched_schema
 from tenderloom.operators.mapping import ColumnMapping, load_mapping
 from tenderloom.operators.packaging import PackageSettings, today
@@ -20,6 +21,7 @@ from tenderloom.plans.feeds.publishing import feed_publication, publish_feeds
 from tenderloom.plans.feeds.records import compile_records
 from tenderloom.plans.indicators import queries as indicator_queries
 from tenderloom.plans.indicators.importing import run_import
+from tenderloom.plans.indicators.profiles import department_profiles
 from tenderloom.plans.indicators.readings import ReadingRules
 from tenderloom.plans.models import queries as model_queries
 from tenderloom.plans.notices import queries as notice_queries
@@ -30,11 +32,15 @@ from tenderloom.plans.notices.schema import NOTICE_RELEASE
 from tenderloom.plans.notices.tables import flatten_publication
 from tenderloom.plans.notices.vocabulary import OCID_PREFIX
 from tenderloom.plans.regions import queries as region_queries
+from tenderloom.plans.regions.layers import store_simplified_layer
+from tenderloom.plans.regions.locating import locate_districts
+from tenderloom.plans.regions.tree import RegionSettings
 from tenderloom.plans.spending import queries as spending_queries
 from tenderloom.plans.tenders import queries as tender_queries
 from tenderloom.schemas import MissingColumnsError, UnknownPathError
 from tenderloom.session import build_session
 from tenderloom.settings import load_feed_jobs, load_import_job
+from tenderloom.sources.geojson import scan_geojson
 from tenderloom.sources.inputs import TableInput, open_worksheets
 from tenderloom.sources.sqlite import OpenDatabaseError
 from tenderloom.sources.stored import StoredTable
@@ -111,6 +117,21 @@ def _import_indicators(spark: SparkSession, args: argparse.Namespace) -> None:
     run_import(spark, load_import_job(args.settings))
 
 
+def _risk_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(department_profiles(spark, load_import_job(args.settings), args.dataset, args.period), args.output)
+
+
+def _locate_districts(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = load_import_job(args.settings)
+    located = locate_districts(StoredTable.open(spark, f"{job.output}/regions").read(), job.regions, args.output)
+    located.groupBy("verdict").count().show()
+
+
+def _simplify_layer(spark: SparkSession, args: argparse.Namespace) -> None:
+    layer = with_polygons(scan_geojson(spark, args.layer)).drop("geometry_json")
+    store_simplified_layer(layer, ["file", "feature_nr"], args.tolerance, args.output)
+
+
 def _diff_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     publications = feed_publication(spark, args.old), feed_publication(spark, args.new)
     diff_publications(*publications, f"{args.output}/fields").write.parquet(f"{args.output}/processes")
@@ -169,9 +190,12 @@ def _arguments(job: Callable, given: Sequence[str]) -> dict[str, object]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     job = reports()[args.name]
-    result = job(spark, args.tables, **_arguments(job, args.set))
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(job(spark, args.tables, **_arguments(job, args.set)), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -243,6 +267,21 @@ def _parser() -> argparse.ArgumentParser:
     imports = command("import-indicators", _import_indicators, "import map layers and datasets of readings")
     imports.add_argument("settings", help="a TOML file")
 
+    profiles = command("risk-profiles", _risk_profiles, "rank the departments of an imported deployment by risk")
+    profiles.add_argument("settings", help="the deployment's TOML file")
+    profiles.add_argument("dataset")
+    profiles.add_argument("--period", help="a month as yyyy_MM (default: that of the settings)")
+    profiles.add_argument("--output", help="a new Parquet table (default: show the first rows)")
+
+    locate = command("locate-districts", _locate_districts, "check the imported districts' parents against the map")
+    locate.add_argument("settings", help="the deployment's TOML file")
+    locate.add_argument("--output", required=True, help="a new Parquet table for proposals and conflicts")
+
+    simplify = command("simplify-layer", _simplify_layer, "simplify adjoining regions without slivers between them")
+    simplify.add_argument("layer", help="GeoJSON files")
+    simplify.add_argument("--tolerance", type=float, default=RegionSettings.tolerance)
+    simplify.add_argument("--output", required=True, help="a new Parquet table")
+
     stream = command("stream", _stream, "process arriving files, going on from saved progress", mapping)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")

@@ -10,6 +10,7 @@ from tenderloom.operators.joins import stack
 from tenderloom.operators.skew import spread_join
 from tenderloom.plans.indicators.catalog import DEFAULT_ALLOWLIST, import_catalog
 from tenderloom.plans.indicators.readings import VALUE_KEY, ReadingRules, import_values
+from tenderloom.plans.indicators.views import DEFAULT_PERIOD
 from tenderloom.plans.regions.tree import RegionSettings, import_regions, read_layers, region_table
 from tenderloom.session import side_by_side
 from tenderloom.sources.inputs import TableInput
@@ -27,12 +28,16 @@ class Dataset:
 
 @dataclass(frozen=True)
 class ImportJob:
-    """The inputs of an import, and the folder that it keeps up to date. Each layer needs its ``path``."""
+    """A deployment: the inputs of its import, the folder that this keeps up to date, and the month shown by default.
+
+    To be imported, each layer needs its ``path``.
+    """
 
     regions: RegionSettings
     datasets: Mapping[str, Dataset]
     output: str
     allowlist: Sequence[str] = DEFAULT_ALLOWLIST
+    default_period: str = DEFAULT_PERIOD
 
     def folder_of(self, dataset: str) -> str:
         """Where a dataset's ``catalog``, ``values`` and ``rejected_readings`` are kept."""
@@ -67,6 +72,6 @@ def imported_values(spark: SparkSession, job: ImportJob) -> DataFrame:
         values, catalog = (StoredTable.open(spark, f"{folder}/{name}") for name in ("values", "catalog"))
         return spread_join(values.read(), catalog.read(), ["slug"]).withColumn("dataset", F.lit(dataset))
 
-    districts = region_table(spark, job.output).read().where(F.col("geo_type") == job.regions.district_type)
+    districts = region_table(spark, job.output).read().where(job.regions.is_district())
     placed = stack(map(described, job.datasets)).join(districts.withColumnRenamed("code", "region_code"), "region_code")
     return placed.select("dataset", *VALUE_KEY, "reading", "region_name", "parent_code", "title", "parent_slug")

@@ -1,17 +1,24 @@
 """The indicator jobs on a folder of tables. Jobs that write use a scratch folder unless given ``output``."""
 
 from collections.abc import Collection
+from dataclasses import replace
+from operator import call
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderloom.operators.lookups import Lookups
-from tenderloom.plans.indicators import catalog, maps, risk, views
+from tenderloom.plans.indicators import catalog, maps, profiles, risk, views
 from tenderloom.plans.indicators.readings import ReadingRules, current_readings, import_values, load_observations
 from tenderloom.plans.regions.tree import RegionSettings, build_regions, import_regions
+from tenderloom.session import side_by_side
+from tenderloom.settings import load_import_job
 from tenderloom.sources.inputs import read_table_or_csv
 from tenderloom.sources.tables import read_table
 from tenderloom.storage import scratch_path
 
+DEPLOYMENT_SETTINGS = str(Path(__file__).with_name("deployment.toml"))
+
 _REGIONS = RegionSettings()
 
 
@@ -82,12 +89,33 @@ def risk_classes(spark: SparkSession, data_dir: str, locale: str = "gn", fallbac
     return risk.risk_classes(composite_risk(spark, data_dir), lookups, [locale, fallback])
 
 
+def department_risk_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period: str | None = None,
+    settings_file: str = DEPLOYMENT_SETTINGS,
+    dataset: str = "wildfire",
+) -> DataFrame:
+    """Store the regions and readings as a deployment, and rank its departments by their risk in one month."""
+    job = replace(load_import_job(settings_file), output=output or scratch_path(spark, "deployment"))
+    features = read_table(spark, data_dir, "boundary_features")
+    readings, entries = (read_table_or_csv(spark, data_dir, f"indicator_{name}") for name in ("readings", "catalog"))
+    rules = ReadingRules(readings.columns, entries, features, job.regions, job.allowlist)
+    steps = [
+        lambda: import_regions(features, job.regions, job.output),
+        lambda: import_values(readings, rules, job.folder_of(dataset)),
+    ]
+    side_by_side(spark, call, steps)
+    return profiles.department_profiles(spark, job, dataset, period)
+
+
 def export_risk_map(
     spark: SparkSession, data_dir: str, output: str | None = None, period: str | None = None, locale: str = "gn"
 ) -> DataFrame:
     """Write a month's risk map, one GeoJSON layer per department, and describe its features as read back."""
     output, features = output or scratch_path(spark, "risk_map"), read_table(spark, data_dir, "boundary_features")
     regions = import_regions(features, _REGIONS, scratch_path(spark, "region_import"))
-    districts = regions.where(regions["geo_type"] == _REGIONS.district_type)
+    districts = regions.where(_REGIONS.is_district())
     maps.write_risk_map(districts, risk_classes(spark, data_dir, locale), period or views.DEFAULT_PERIOD, output)
     return maps.describe_risk_map(spark, output)

@@ -165,3 +165,24 @@ FROM (
     )
 )
 """
+
+DEPARTMENT_PROFILES = f"""
+WITH departments AS (
+    SELECT props.dept_code, arg_max_null(props.dept_name, row_id) AS dept_name
+    FROM boundary_features WHERE layer = 'departments' AND props.dept_code <> '' GROUP BY ALL
+), scores AS (
+    FROM ({RISK_SCORES}) WHERE time_period = '2026_03' AND risk_score IS NOT NULL
+), profiles AS (
+    SELECT dept_code, departments.dept_name, '2026_03' AS time_period, count(district_code) AS districts,
+        count(risk_score) AS scored_districts, avg(threat) AS threat, avg(assets) AS assets,
+        avg(fragility) AS fragility, avg(unreadiness) AS unreadiness, avg(risk_score) AS risk_score,
+        first(region_code ORDER BY round(scores.risk_score, 9) DESC, region_code)
+            FILTER (scores.risk_score IS NOT NULL) AS riskiest_district
+    FROM departments LEFT JOIN {_DISTRICTS} USING (dept_code) LEFT JOIN scores ON region_code = district_code
+    GROUP BY dept_code, departments.dept_name
+)
+SELECT * EXCLUDE (riskiest_district),
+    CASE WHEN risk_score IS NOT NULL THEN rank() OVER (ORDER BY round(risk_score, 9) DESC) END::INTEGER AS risk_rank,
+    riskiest_district
+FROM profiles
+"""

@@ -28,7 +28,7 @@ def with_indicators(wide: DataFrame, slugs: Sequence[str]) -> DataFrame:
 
 def districts_of(regions: DataFrame, settings: RegionSettings) -> DataFrame:
     """The districts that have a department: ``region_code``, ``district_name``, ``dept_code``, ``dept_name``."""
-    placed = regions.where((F.col("geo_type") == settings.district_type) & ~F.col("orphan"))
+    placed = regions.where(settings.is_district() & ~F.col("orphan"))
     named = placed.select("code", "region_name", "parent_code", "parent_name")
     return named.toDF("region_code", "district_name", "dept_code", "dept_name")
 
@@ -97,7 +97,7 @@ def roll_up_indicators(observations: DataFrame, districts: DataFrame, settings:
         [["dept_code", *month], month], "dept_code", *month
     )
     summaries = levels.agg(
-        F.when(national, settings.root_type).otherwise(settings.layers[-1].parent_type).alias("geo_type"),
+        F.when(national, settings.root_type).otherwise(settings.district_layers[0].parent_type).alias("geo_type"),
         F.when(national, settings.root_code).otherwise(F.col("dept_code")).alias("code"),
         F.count("*").alias("districts"),
         F.sum("reading").alias("total"),

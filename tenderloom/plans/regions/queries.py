@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderloom.operators import boundaries
-from tenderloom.plans.regions import tree
+from tenderloom.plans.regions import locating, tree
 from tenderloom.plans.regions.tree import RegionSettings
 from tenderloom.sources.tables import read_table
-from tenderloom.storage import scratch_path
+from tenderloom.storage import materialize, report_path, scratch_path
 
 DEFAULT_SETTINGS = RegionSettings()
 
@@ -26,33 +26,29 @@ def _simplified(spark: SparkSession, data_dir: str, settings: RegionSettings) ->
     return boundaries.simplify_boundaries(features, settings.tolerance)
 
 
-def _list_positions(features: DataFrame, polygons: str) -> DataFrame:
-    """One row per ``position`` of a column of polygons of rings, with its three places."""
-    # Outer explodes keep Spark from computing each geometry a second time to skip the empty ones.
-    return (
-        features.select("row_id", F.posexplode_outer(polygons).alias("polygon_nr", "rings"))
-        .select("row_id", "polygon_nr", F.posexplode_outer("rings").alias("ring_nr", "ring"))
-        .select("row_id", "polygon_nr", "ring_nr", F.posexplode("ring").alias("position_nr", "position"))
-    )
-
-
 def simplify_boundaries(spark: SparkSession, data_dir: str, settings: RegionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The positions that simplification keeps, at their places in the original geometry."""
-    numbered = F.zip_with(
-        "kept",
-        "simplified",
-        lambda kept, rings: F.zip_with(
-            kept, rings, lambda places, ring: F.arrays_zip(places.alias("place"), ring.alias("point"))
-        ),
-    )
-    positions = _list_positions(_simplified(spark, data_dir, settings).withColumn("numbered", numbered), "numbered")
-    point = F.col("position.point")
-    original = {"position_nr": F.col("position.place"), "x": point[0], "y": point[1]}
-    return positions.withColumns(original).drop("position")
+    return boundaries.list_kept_positions(_simplified(spark, data_dir, settings), ["row_id"])
 
 
 def snap_boundaries(spark: SparkSession, data_dir: str, settings: RegionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The grid points of each simplified boundary, without repeats and collapsed rings."""
     snapped = boundaries.snap_boundaries(_simplified(spark, data_dir, settings), settings.grid_size)
-    steps = {"grid_x": F.col("position")[0], "grid_y": F.col("position")[1]}
-    return _list_positions(snapped, "snapped").withColumns(steps).drop("position")
+    rings = boundaries.list_rings(snapped, ["row_id"], "snapped")
+    positions = rings.select(*rings.columns[:-1], F.posexplode("ring").alias("position_nr", "position"))
+    return positions.withColumns({"grid_x": F.col("position")[0], "grid_y": F.col("position")[1]}).drop("position")
+
+
+def locate_districts(
+    spark: SparkSession, data_dir: str, report: str | None = None, settings: RegionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The department in which each district lies, set against its parent.
+
+    A layer that has a ``path`` is read from GeoJSON instead of the table. Proposals and conflicts are written to
+    ``report``, or else kept in the shared folder's reports.
+    """
+    needs_table = not all(layer.path for layer in settings.layers)
+    table = read_table(spark, data_dir, "boundary_features") if needs_table else None
+    regions = boundaries.with_polygons(tree.build_regions(tree.read_layers(spark, settings, table), settings))
+    regions = materialize(regions.withColumnRenamed("polygons", "geometry").drop("geometry_json"), "regions")
+    return locating.locate_districts(regions, settings, report or report_path(spark, "parents")).drop("geo_type")

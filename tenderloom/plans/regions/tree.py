@@ -58,7 +58,11 @@ class Layer:
 
 @dataclass(frozen=True)
 class RegionSettings:
-    """The layers from coarse to fine, the root that is created above them, and the boundary detail."""
+    """The layers from coarse to fine, the root that is created above them, and the boundary detail.
+
+    Readings are taken for *districts*: the regions of ``district_types``, by default those of the last layer. The
+    regions directly above them are *departments*.
+    """
 
     layers: Sequence[Layer] = (
         Layer("departments", "DISTRICT", "{dept_code}", "dept_name", "STATE", "PY"),
@@ -69,17 +73,39 @@ class RegionSettings:
     root_name: str = "Country"
     tolerance: float = 0.003
     grid_size: float = 0.0001
+    district_types: Sequence[str] = ()
+
+    def __post_init__(self):
+        if not self.district_layers:
+            raise ValueError(f"No layer has any of the district types {', '.join(self.district_types)}")
 
     @property
-    def district_type(self) -> str:
-        """The type of the finest layer's regions, for which readings are taken."""
-        return self.layers[-1].geo_type
+    def district_layers(self) -> list[Layer]:
+        """The layers whose features are districts."""
+        return [layer for layer in self.layers if layer.geo_type in (self.district_types or [self.layers[-1].geo_type])]
+
+    def is_district(self) -> Column:
+        """Whether a region is a district."""
+        return F.col("geo_type").isin([layer.geo_type for layer in self.district_layers])
 
+    def is_department(self) -> Column:
+        """Whether a region is a department."""
+        return F.col("geo_type").isin([layer.parent_type for layer in self.district_layers]) & ~self.is_district()
 
-def read_layers(spark: SparkSession, settings: RegionSettings) -> DataFrame:
-    """The features in each layer's GeoJSON ``path``, with a ``row_id`` in file order."""
-    layers = [scan_geojson(spark, layer.path).withColumn("layer", F.lit(layer.name)) for layer in settings.layers]
+
+def read_layers(spark: SparkSession, settings: RegionSettings, table: DataFrame | None = None) -> DataFrame:
+    """The features in each layer's GeoJSON ``path``, with a ``row_id`` in file order.
+
+    The layers that have no path are taken from a ``table`` of features.
+    """
+    paths = {layer.name: layer.path for layer in settings.layers if layer.path or table is None}
+    if not paths:
+        return table
+    layers = [scan_geojson(spark, path).withColumn("layer", F.lit(name)) for name, path in paths.items()]
     features = row_ordinal(materialize(stack(layers), "features"), [], ["layer", "file", "feature_nr"], "row_id")
+    if table is not None:
+        as_map = F.from_json(F.to_json("props"), features.schema["props"].dataType)
+        features = stack([features, table.where(~F.col("layer").isin(*paths)).withColumn("props", as_map)])
     return features.select("row_id", "layer", "props", "geometry_json")
 
 
@@ -102,13 +128,12 @@ def place_features(features: DataFrame, settings: RegionSettings) -> DataFrame:
 
 
 def district_codes(features: DataFrame, settings: RegionSettings) -> DataFrame:
-    """The distinct ``region_code`` of the finest layer's regions."""
+    """The distinct ``region_code`` of the districts."""
     return stack(
         features.where(F.col("layer") == layer.name)
         .select(template_code(layer.code_template, "props").alias("region_code"))
         .where(is_present("region_code"))
-        for layer in settings.layers
-        if layer.geo_type == settings.district_type
+        for layer in settings.district_layers
     ).distinct()
 
 

@@ -35,7 +35,7 @@ class _SettingsFile:
         return path if urlparse(path).scheme else posixpath.join(self._folder, path)
 
     def located(self, table: Mapping[str, object]) -> dict[str, object]:
-        return {**table, "path": self.resolve(table["path"])}
+        return {key: self.resolve(value) if key == "path" else value for key, value in table.items()}
 
 
 def load_feed_jobs(path: str, run_date: datetime.date) -> list[FeedJob]:

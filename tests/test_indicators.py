@@ -1,13 +1,18 @@
 """Hand-worked cases for the indicator catalog, the stored readings and the risk scores."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from tenderloom.cli import main
 from tenderloom.operators.topsis import Criterion, topsis
 from tenderloom.plans.indicators import catalog, queries
+from tenderloom.plans.indicators.profiles import department_profiles
 from tenderloom.plans.indicators.readings import RevisedValues, import_values
-from tenderloom.plans.indicators.risk import INDICATORS
+from tenderloom.plans.indicators.risk import FACTORS, INDICATORS
+from tenderloom.settings import load_import_job
+from tenderloom.sources.stored import StoredTable
 from tests.support import file_contents, frame, rows_of, text_frame, write_tables
 
 
@@ -157,3 +162,49 @@ def test_the_risk_map_has_a_collection_per_department_and_keeps_unscored_distric
     department, orphans = (json.loads(file.read_text()) for file in sorted((tmp_path / "map").rglob("*.json")))
     assert (department["type"], len(department["features"])) == ("FeatureCollection", 2)
     assert orphans["features"][0]["geometry"] is None
+
+
+def test_an_indicator_that_is_hidden_later_leaves_the_stored_catalog(spark, tmp_path):
+    def imported(*entries):
+        return rows_of(catalog.import_catalog(frame(spark, "indicator_catalog", *entries), str(tmp_path)), "slug")
+
+    assert imported(entry("heat", "Heat"), entry("funding", "Funding")) == [("funding",), ("heat",)]
+    assert imported(entry("funding", "Funding", visible="n")) == [("heat",)]
+    assert imported(entry("funding", "Funding")) == [("funding",), ("heat",)]
+
+
+def test_profiles_take_month_and_district_types_from_the_settings_and_open_no_other_month(spark, tmp_path):
+    def feature(layer, department, district=None):
+        return {"layer": layer, "props": {"dept_code": department, "district_code": district}}
+
+    def at_risk(region, period, level):
+        criteria = [criterion for own in FACTORS.values() for criterion in own]
+        return reading(region, period, **{c.name: level if c.higher_is_riskier else 1 - level for c in criteria})
+
+    features = [feature("departments", code) for code in "1234"]
+    features += [feature("districts", "1", "a"), feature("towns", "1", "b"), feature("towns", "1", "c")]
+    features += [feature("districts", "2", "d"), feature("towns", "3", "e"), feature("districts", "4", "f")]
+    levels = {"a": 0.0, "b": 0.75, "c": 0.75, "d": 0.5, "e": 0.25, "orphan": 1.0}
+    readings = [at_risk(region, "2025_06", level) for region, level in levels.items()] + [at_risk("f", "2026_03", 1.0)]
+    tables = {"indicator_catalog": [entry(slug, slug) for slug in INDICATORS], "indicator_readings": readings}
+    data = write_tables(tmp_path / "data", boundary_features=[*features, feature("towns", "9", "orphan")], **tables)
+
+    text = Path(queries.DEPLOYMENT_SETTINGS).read_text().replace("2026_03", "2025_06")
+    towns = text[text.rindex("[[layers]]") :].replace("districts", "towns").replace("SUB DISTRICT", "TOWN")
+    (settings := tmp_path / "own.toml").write_text(text.replace('["SUB DISTRICT"]', '["SUB DISTRICT", "TOWN"]') + towns)
+    job = load_import_job(str(settings))
+    queries.department_risk_profiles(spark, data, job.output, settings_file=str(settings))
+    values = StoredTable.open(spark, f"{job.folder_of('wildfire')}/values")
+    values.upsert(values.read().where("slug = 'heat'"))
+    other_month = department_profiles(spark, job, "wildfire", "2026_03")
+    assert rows_of(other_month.dropna(subset="risk_rank"), "dept_code", "time_period") == [("4", "2026_03")]
+
+    # Both batches' files of the other month are damaged on purpose, so opening one would fail.
+    assert len([file.write_text("damaged") for file in tmp_path.rglob("by_time_period=2026_03/*.parquet")]) == 2
+    main(["risk-profiles", str(settings), "wildfire", "--output", f"{tmp_path}/profiles"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/profiles").drop("dept_name", *FACTORS)) == [
+        ("1", "2025_06", 3, 3, pytest.approx(0.5), 1, "b"),
+        ("2", "2025_06", 1, 1, pytest.approx(0.5), 1, "d"),
+        ("3", "2025_06", 1, 1, pytest.approx(0.25), 3, "e"),
+        ("4", "2025_06", 1, 0, None, None, None),
+    ]
