@@ -5,6 +5,7 @@ with some words substituted still shares seeds with its original. Seeds of both
 benchmark item with a stretch of a document, and the aligned words are then compared one by one.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,10 +17,17 @@ from pyspark.sql import functions as F
 
 from tenderloom.llm.corpus import cut_by_size, documents, map_blocks
 from tenderloom.llm.hashing import bounds_of, covered, lists_of, mix, owners_of, run_bounds, signed, unsigned
-from tenderloom.llm.words import PUNCTUATION, WHITESPACE, Words, hash_windows
+from tenderloom.llm.words import PUNCTUATION, WHITESPACE, Words, hash_windows, is_among, utf8_bytes
 from tenderloom.operators.skew import hot_keys, spread_join
 from tenderloom.storage import materialize
 
+logger = logging.getLogger(__name__)
+
+# The scripts that are written without spaces, and the punctuation that goes with them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{3003}\x{3008}-\x{3011}！（），．：；？]"
+_LONG_CHARACTER_STARTS = bytes(range(0xE0, 0x100))
+
 _SIEVE_CELLS, _SIEVE_PROBES = 1 << 19, 4
 _WORDS_AT_ONCE = 1 << 20
 _SEEDED = "words array<long>, seeds array<struct<seed: long, place: long>>"
@@ -31,7 +39,8 @@ class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     An item shorter than that must occur whole, with at most ``short_substitutions``. One of fewer than
-    ``min_item_words`` is too likely to occur by chance, and never counts. Case and ASCII punctuation are ignored.
+    ``min_item_words`` must occur exactly, and one of fewer than ``min_exact_words`` is taken to occur by chance and
+    is not checked. Case and punctuation are ignored. In scripts without spaces, each character is a word.
 
     The ``masks`` must be lossless: wherever the substitutions fall, some mask fits between them. So must the
     ``short_masks``, which pick fewer words and therefore serve the short items only.
@@ -43,12 +52,22 @@ class OverlapRule:
     masks: tuple[str, ...] = ("11110111", "1100101111", "11011001011")
     short_substitutions: int = 1
     short_masks: tuple[str, ...] = ("111111", "11001111", "11110011")
+    min_exact_words: int = 8
 
     def __post_init__(self):
         _require_lossless(self.masks, self.window, self.substitutions)
         if self.min_item_words < self.window:
             _require_lossless(self.short_masks, self.min_item_words, self.short_substitutions)
 
+    def masks_by_length(self) -> list[tuple[str, range]]:
+        """Each mask, and the lengths of the items that it serves."""
+        kinds = [
+            (self.masks, range(max(self.window, self.min_item_words), 2**31)),
+            (self.short_masks, range(self.min_item_words, self.window)),
+            (["1" * self.min_exact_words], range(self.min_exact_words, self.min_item_words)),
+        ]
+        return [(mask, lengths) for masks, lengths in kinds for mask in masks if lengths]
+
 
 def _offsets(mask: str) -> list[int]:
     """The positions that a mask picks."""
@@ -72,11 +91,14 @@ def find_overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     Returns ``doc_id``, ``item_id``, the document's ``first_word`` and exclusive ``end_word``, and how many
     ``matched_words`` lie between them. The benchmark may have any size: only a sieve of 4 MB is broadcast, to
     spare the join the seeds that cannot match. Repeated items count once, and one without an id still counts.
+    A warning says how many :func:`unchecked_items` there are.
     """
     texts = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct()
     texts = materialize(texts.withColumn("item", F.xxhash64("item_id", "text")), "benchmark")
     items = map_blocks(texts, lambda block: _seeded(block, "item", rule), f"item long, {_SEEDED}")
     items = materialize(items, "items")
+    if unchecked := unchecked_items(texts, rule).count():
+        logger.warning("%d benchmark items have too few words to be checked; see unchecked_items", unchecked)
     has_short = not items.where(F.size("words") < rule.window).isEmpty()
     item_seeds = items.select("item", F.size("words").alias("length"), F.inline("seeds"))
     item_seeds = item_seeds.withColumnRenamed("place", "item_place")
@@ -123,6 +145,26 @@ def flag_contaminated(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return flagged.select("doc_id", (F.col("n_overlaps") > 0).alias("contaminated"), *figures)
 
 
+def unchecked_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short for the rule. Null has no words."""
+    texts = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+    def count(block: pa.RecordBatch) -> dict:
+        return {"item_id": block["item_id"], "n_words": _words(block["text"]).counts}
+
+    counted = map_blocks(texts, count, f"item_id {texts.schema['item_id'].dataType.simpleString()}, n_words long")
+    return counted.where(F.col("n_words") < min(rule.min_exact_words, rule.min_item_words))
+
+
+def _words(texts: pa.Array) -> Words:
+    lowered = pc.utf8_lower(texts)
+    data, bounds = utf8_bytes(lowered)
+    if (wide := np.diff(np.flatnonzero(is_among(data, _LONG_CHARACTER_STARTS)).searchsorted(bounds)) > 0).any():
+        spaced = pc.replace_substring_regex(lowered.filter(wide), f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 ")
+        lowered = pc.replace_with_mask(lowered, wide, spaced)
+    return Words(lowered, WHITESPACE + PUNCTUATION)
+
+
 def _sieve(item_seeds: DataFrame) -> np.ndarray:
     """A Bloom filter of fixed size, in which a seed sets a few bits of one 64-bit cell."""
 
@@ -153,13 +195,13 @@ def _seeded(
     Without a sieve the texts are items, and each takes the masks for its length. Documents need the short masks
     only if the benchmark ``has_short`` items.
     """
-    words = Words(pc.utf8_lower(block["text"]), WHITESPACE + PUNCTUATION)
+    words = _words(block["text"])
     hashes, found = words.hashes(), []
-    for number, offsets in enumerate(map(_offsets, rule.masks + (rule.short_masks if has_short else ()))):
-        seeds = hash_windows(hashes, offsets) + np.uint64(number)
+    for number, (mask, lengths) in enumerate(rule.masks_by_length()[: None if has_short else len(rule.masks)]):
+        seeds = hash_windows(hashes, offsets := _offsets(mask)) + np.uint64(number)
         if sieve is None:
-            suits = (words.counts >= rule.window) == (number < len(rule.masks))
-            starts = np.flatnonzero((suits & (words.counts >= rule.min_item_words))[words.owners[: len(seeds)]])
+            suits = (words.counts >= lengths.start) & (words.counts < lengths.stop)
+            starts = np.flatnonzero(suits[words.owners[: len(seeds)]])
         else:
             starts = np.flatnonzero(cells := sieve[_sieve_cells(seeds)])
             starts = starts[_sieve_bits(seeds[starts]) & ~cells[starts] == 0]
@@ -190,6 +232,7 @@ def _verified(
     starts = np.flatnonzero(np.arange(len(same)) + windows <= bounds[owners + 1])
     ends, differences = starts + windows[starts], bounds_of(~same)
     allowed = np.where(ends - starts == rule.window, rule.substitutions, rule.short_substitutions)
+    allowed[np.asarray(lengths)[owners[starts]] < rule.min_item_words] = 0
     close = differences[ends] - differences[starts] <= allowed
 
     matched = np.flatnonzero(same & covered(starts[close], ends[close], len(same)))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderloom.llm import queries, sql
-from tenderloom.llm.decontamination import OverlapRule, find_overlaps
+from tenderloom.llm.decontamination import OverlapRule, find_overlaps, unchecked_items
 from tenderloom.llm.line_index import LineIndex
 from tenderloom.llm.near_duplicates import near_duplicate_classes
 from tenderloom.llm.substrings import remove_repeats
@@ -156,6 +156,24 @@ def test_a_short_item_is_found_with_any_one_word_changed_but_not_with_two(spark)
     assert rows_of(found, "doc_id", "item_id") == expected
 
 
+def test_items_without_spaces_are_found_within_longer_text(spark):
+    # Runs of characters made up for the test.
+    han, thai = ("".join(map(chr, range(first, first + 40))) for first in (0x4E00, 0x0E01))
+    texts = [f"龍龍{han}龍", f"x{han[:20]}龍，{han[21:]}。", han[::-1], f"plain é then{thai[5:25]}", "plain"]
+    found = find_overlaps(corpus(spark, texts), corpus(spark, [han, thai]).withColumnRenamed("doc_id", "item_id"))
+    assert rows_of(found) == [(0, 0, 2, 42, 40), (1, 0, 1, 41, 39), (3, 1, 3, 23, 20)]
+
+
+def test_very_short_items_are_reported_as_unchecked_or_matched_exactly(spark, caplog):
+    benchmark = corpus(spark, ["what is the capital of Peru", "name it", None]).withColumnRenamed("doc_id", "item_id")
+    docs = corpus(spark, ["So, what is the capital of Peru?", "what is the capital of Chile", "name it"])
+    assert find_overlaps(docs, benchmark).isEmpty() and "2 benchmark items" in caplog.text
+    assert rows_of(unchecked_items(benchmark)) == [(0, 6), (1, 2), (2, 0)]
+    exact = OverlapRule(min_exact_words=3)
+    assert rows_of(find_overlaps(docs, benchmark, exact)) == [(0, 0, 1, 7, 6)]
+    assert rows_of(unchecked_items(benchmark, exact), "item_id") == [(1,), (2,)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("11111111",))
