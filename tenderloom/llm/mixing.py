@@ -3,10 +3,10 @@
 The mix is a row of equal slots. Slot ``n`` takes the point ``n / golden ratio`` modulo one, and goes to the source in
 whose part of the cumulative weights that point falls. Every stretch of the mix thus holds each source in its share,
 to within a few slots. A source's documents are shuffled anew for each epoch, laid end to end and cut into blocks of
-equal size, and its ``k``-th slot is joined with its ``k``-th block.
+equal size, and its ``k``-th slot is joined with its ``k``-th block. The last block ends at the source's target. The few
+slots that a source gets too many stay empty, and the few blocks that get none follow at the end of the mix.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice
@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderloom.functions.aggregates import quotient
 from tenderloom.llm.corpus import documents, map_blocks, one_row_per_id
-from tenderloom.llm.hashing import GOLDEN
+from tenderloom.llm.hashing import GOLDEN, bounds_of
 from tenderloom.llm.words import Words
 from tenderloom.session import shuffle_partitions
 from tenderloom.storage import materialize
@@ -29,6 +30,7 @@ Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[flo
 """The weight of each source, 0 if unlisted; or a function of all sources, by code point and with null last."""
 
 _SECTIONS_PER_PARTITION = 4
+_BLOCK = ["stream", "block"]
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,13 @@ class Mix:
 
     ``documents`` has ``doc_id``, ``size``, ``source_size``, the source's ``target``, the words ``taken`` with
     repeats, and ``source``. ``pieces`` lists the mix: which ``words`` words, from ``first_word`` on, of which
-    ``doc_id`` in which ``epoch`` fill each ``slot`` from its ``offset`` on.
+    ``doc_id`` in which ``epoch`` fill each ``slot`` from its ``offset`` on. ``copies`` has each ``doc_id`` and
+    ``epoch`` once, with its ``words`` and where it starts; sorted by that, it is the mix in whole documents.
     """
 
     documents: DataFrame
     pieces: DataFrame
+    copies: DataFrame
 
 
 def cycled(*weights: float) -> Weights:
@@ -65,23 +69,30 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``scale`` times all words of ``rows`` (``doc_id``, ``text``, ``source``).
 
-    No source is aimed at, and no document taken, more than ``max_epochs`` times its size. The plan depends on
-    ``seed``, but not on partitioning. Null is a source of its own, and nothing is taken of a null or empty text.
-    Rows that repeat a ``doc_id`` are one document; rows without one are left out; other columns are ignored.
+    Each source gives its target to the nearest word. No source is aimed at, and no document taken, more than
+    ``max_epochs`` times its size. The plan depends on ``seed``, but not on partitioning. Null is a source of its own,
+    and nothing is taken of a null or empty text. Rows that repeat a ``doc_id`` are one document; rows without one are
+    left out; other columns are ignored.
     """
     spark = rows.sparkSession
     sized = map_blocks(documents(rows, "source"), _sized, "doc_id long, source string, size long")
     sized = materialize(sized, "sizes")
     sources = _source_targets(sized, weights, scale, max_epochs)
-    listed = spark.createDataFrame(sources, "name string, stream long, source_size long, target double")
-    sized = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("name")))
+    blocks = -(-np.rint(sources["target"]).astype(np.int64) // block_words)
+    sources = sources.append_column("spare_slot", pa.array(blocks.sum() + bounds_of(blocks)[:-1]))
+    schema = "name string, stream long, source_size long, target double, spare_slot long"
+    listed = F.broadcast(spark.createDataFrame(sources, schema))
+    sized = sized.join(listed, F.col("source").eqNullSafe(F.col("name")))
 
     sections = _SECTIONS_PER_PARTITION * shuffle_partitions(spark)
-    slots = _schedule(spark, np.asarray(sources["target"]), block_words, sections)
-    pieces = slots.join(_blocks(sized, block_words, sections, seed), ["stream", "block"])
-    pieces = pieces.select("slot", "offset", "doc_id", "epoch", "first_word", "words")
-    taken = sized.join(pieces.groupBy("doc_id").agg(F.sum("words").alias("taken")), "doc_id", "left").fillna(0, "taken")
-    return Mix(taken.select("doc_id", "size", "source_size", "target", "taken", "source"), pieces)
+    filled = _blocks(sized, block_words, sections, seed).join(_schedule(spark, blocks, sections), _BLOCK, "left")
+    slot = F.coalesce("slot", F.col("spare_slot") + F.col("block")).alias("slot")
+    pieces = filled.join(listed, "stream").select(slot, "offset", "doc_id", "epoch", "first_word", "words")
+    start, words = F.min(F.col("slot") * block_words + F.col("offset")), F.sum("words")
+    figures = quotient(start, block_words).alias("slot"), (start % block_words).alias("offset"), words.alias("words")
+    copies = materialize(pieces.groupBy("doc_id", "epoch").agg(*figures), "copies")
+    taken = sized.join(copies.groupBy("doc_id").agg(words.alias("taken")), "doc_id", "left").fillna(0, "taken")
+    return Mix(taken.select("doc_id", "size", "source_size", "target", "taken", "source"), pieces, copies)
 
 
 def mixed_documents(rows: DataFrame, mix: Mix) -> DataFrame:
@@ -113,9 +124,9 @@ def _source_targets(sized: DataFrame, weights: Weights, scale: float, max_epochs
     return pa.table({"name": totals[0], "stream": np.arange(len(names)), "source_size": sizes, "target": targets})
 
 
-def _schedule(spark: SparkSession, targets: np.ndarray, block_words: int, sections: int) -> DataFrame:
+def _schedule(spark: SparkSession, blocks: np.ndarray, sections: int) -> DataFrame:
     """Each ``slot``, the ``stream`` of the source that it goes to, and its rank in that stream as ``block``."""
-    count, edges = math.ceil(targets.sum() / block_words), np.cumsum(targets)
+    count, edges = int(blocks.sum()), np.cumsum(blocks, dtype=float)
 
     def assign(slots: pa.RecordBatch) -> pa.RecordBatch:
         points = np.asarray(slots["id"]).astype(np.uint64) * GOLDEN * (edges[-1] / 2**64)
@@ -129,19 +140,19 @@ def _schedule(spark: SparkSession, targets: np.ndarray, block_words: int, sectio
 
 def _blocks(sized: DataFrame, block_words: int, sections: int, seed: int) -> DataFrame:
     """The part of each document and epoch that lies in each ``block`` of its source's ``stream``."""
-    size, start, block = F.col("size"), F.col("start"), F.col("block")
+    size, start, block, quota = F.col("size"), F.col("start"), F.col("block"), F.rint("target").cast("long")
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")) - 1)
     shuffled = (
         sized.where((size > 0) & (F.col("target") > 0))
-        .select("doc_id", "stream", "size", F.explode(epochs).alias("epoch"))
+        .select("doc_id", "stream", "size", "target", F.explode(epochs).alias("epoch"))
         .withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "epoch", F.lit(seed)), 32))
         .withColumn("section", F.col("epoch") * sections + F.shiftright(F.col("lot") * sections, 32))
     )
     touched = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
     cut = _with_sum_before(shuffled, ["lot", "doc_id"], size, "start").withColumn("block", F.explode(touched))
-    begins, ends = F.greatest(start, block * block_words), F.least(start + size, (block + 1) * block_words)
+    begins, ends = F.greatest(start, block * block_words), F.least(start + size, (block + 1) * block_words, quota)
     places = {"offset": begins % block_words, "first_word": begins - start, "words": ends - begins}
-    return cut.withColumns(places).select("stream", "block", "doc_id", "epoch", *places)
+    return cut.where(ends > begins).withColumns(places).select(*_BLOCK, "doc_id", "epoch", *places)
 
 
 def _with_sum_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -50,6 +50,27 @@ def test_the_mix_meets_its_targets_in_every_stretch_and_on_any_partitioning(spar
         assert rows_of(plan_mix(docs.repartition(3), cycled(5, 2, 1), scale=1.5, block_words=20).pieces) == pieces
 
 
+@pytest.mark.parametrize(("count", "words"), [(100, 40), (1_000, 301)])
+def test_many_small_sources_each_get_their_target_to_the_word(spark, count, words):
+    docs = corpus(spark, ["word " * words] * count, source=list(map(str, range(count))))
+    planned = rows_of(plan_mix(docs, cycled(5, 2, 1), scale=1.5).documents, "target", "taken")
+    assert len(planned) == count and all(abs(target - taken) <= 0.5 for target, taken in planned)
+
+
+def test_the_slots_follow_a_plain_golden_ratio_schedule(spark):
+    sizes = {"a": 1_003, "b": 7, "c": 420, "d": 10, "e": 95}
+    mix = plan_mix(corpus(spark, ["w " * size for size in sizes.values()], source=list(sizes)), sizes, block_words=10)
+
+    waiting = [[(first, min(10, size - first)) for first in range(0, size, 10)] for size in sizes.values()]
+    owners, expected = [doc_id for doc_id, blocks in enumerate(waiting) for _ in blocks], []
+    for slot in range(len(owners)):
+        doc_id = owners[int(slot * (math.sqrt(5) - 1) / 2 % 1 * len(owners))]
+        expected += [(doc_id, *waiting[doc_id].pop(0))] if waiting[doc_id] else []
+    expected += [(doc_id, *block) for doc_id, blocks in enumerate(waiting) for block in blocks]
+    assert [piece[1:] for piece in rows_of(mix.pieces, "slot", "doc_id", "first_word", "words")] == expected
+    assert [doc_id for _, doc_id in rows_of(mix.copies, "slot", "doc_id")] == list({own[0]: 0 for own in expected})
+
+
 def test_a_document_in_which_the_mix_ends_is_passed_on_whole(spark):
     docs = corpus(spark, [text := prose(1, 100)], source=["a"])
     mix = plan_mix(docs, {"a": 1}, scale=0.2, block_words=20)
