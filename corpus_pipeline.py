@@ -38,9 +38,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return drop_documents(docs, flags.where("contaminated"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. A repeat keeps its ``doc_id``."""
-    return mixed_documents(docs, production_mix(docs))
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str, schedule: str | None = None) -> DataFrame:
+    """Leave out or repeat documents until each source has its weight. A repeat keeps its ``doc_id``.
+
+    A new table at ``schedule`` gets the order in which the mix takes them.
+    """
+    mix = production_mix(docs)
+    if schedule:
+        mix.copies.write.parquet(schedule)
+    return mixed_documents(docs, mix)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,14 +64,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder of tables. Each reads what the last one wrote as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the ``documents`` in a folder of tables. Each reads what the last one wrote as Parquet.
+
+    The token files ascend by ``doc_id``. To train on the mix, read them in the order of ``slot`` and ``offset`` in the
+    table ``schedule`` beside them.
+    """
+    docs, schedule = read_corpus_table(spark, sf_dir, "documents"), scratch_path(spark, "schedule")
     *preparations, (_, write) = STAGES
     for name, stage in preparations:
-        result = scratch_path(spark, name)
+        result, options = scratch_path(spark, name), {"schedule": schedule} if stage is mix_sources else {}
         with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), result)
-    return write(spark, docs, sf_dir, output)
+            docs = store(stage(spark, docs, sf_dir, **options), result)
+    written = write(spark, docs, sf_dir, output := output or scratch_path(spark, "tokens"))
+    spark.read.parquet(schedule).orderBy("slot", "offset").write.parquet(f"{output}/schedule")
+    return written
 
 
 if __name__ == "__main__":
