@@ -7,7 +7,6 @@ probabilities sum to one over the whole vocabulary, which stays a distributed ta
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,12 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderloom.llm.corpus import cut_blocks, documents, map_blocks
-from tenderloom.llm.hashing import SortedHashes, lists_of, owners_of, ranks_within, run_bounds, signed, unsigned
+from tenderloom.llm.corpus import documents, map_blocks
+from tenderloom.llm.hashing import (
+    SortedHashes,
+    bounds_of,
+    lists_of,
+    owners_of,
+    ranks_within,
+    run_bounds,
+    signed,
+    unsigned,
+)
 from tenderloom.llm.log_bilinear import Architecture, LogBilinear
 from tenderloom.llm.lookup import HEAD_ENTRIES, Features, sum_entries
 from tenderloom.llm.words import Words, hash_ranges
-from tenderloom.storage import materialize
+from tenderloom.session import shuffle_partitions
+from tenderloom.storage import materialize, scratch_path
 
 _END_TOKEN = 0
 _ENDING_BYTES = 3
@@ -52,13 +61,16 @@ class Units:
     shortlist: np.ndarray
     masses: np.ndarray
 
-    def examples(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the units before it and its own."""
+    def of(self, tokens: _Tokens) -> np.ndarray:
+        """Each token's unit."""
         listed = SortedHashes(self.shortlist).find(tokens.keys)
-        units = np.where(listed < len(self.shortlist), self.shape.units // _UNITS_PER_ENDING + listed, tokens.endings)
-        places, distances = ranks_within(tokens.bounds), range(1, self.shape.context + 1)
+        return np.where(listed < len(self.shortlist), self.shape.units // _UNITS_PER_ENDING + listed, tokens.endings)
+
+    def contexts(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each unit of the texts with these ``bounds``, the units before it."""
+        places, distances = ranks_within(bounds), range(1, self.shape.context + 1)
         before = [np.where(places >= distance, np.roll(units, distance), self.shape.units) for distance in distances]
-        return np.column_stack(before), units
+        return np.column_stack(before)
 
 
 @dataclass(frozen=True)
@@ -73,13 +85,14 @@ class LanguageModel:
 
 
 def train_language_model(
-    rows: DataFrame, shape: Architecture = Architecture(), portions: Sequence[int] = (1, 3, 12)
+    rows: DataFrame, shape: Architecture = Architecture(), shard_tokens: int = 1 << 20
 ) -> LanguageModel:
     """Count all tokens of ``rows``, and train the network on every one of them once.
 
-    The documents are dealt into ``portions`` of these relative sizes. For each, every task trains a copy of the
-    network on its own documents, and the copies are averaged. Small early portions keep the copies alike.
-    Without documents the model knows no token.
+    The documents are dealt by id into shards of about ``shard_tokens``. In each round some shards train a copy of the
+    network each, and the copies are averaged. Rounds take one shard, then two, four and so on, as copies of a trained
+    network drift apart less. So the model does not depend on how the input is partitioned. Without documents it knows
+    no token.
     """
     docs = documents(rows)
 
@@ -104,29 +117,47 @@ def train_language_model(
     masses[shared_units : shared_units + len(top)] = top_masses[order]
     units, state = Units(shape, unsigned(top["key"])[order], masses), shape.initial_state()
 
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(sum(portions)))
-    for end, size in zip(np.cumsum(portions).tolist(), portions):
-        state = _train_and_average(docs.where(lot.between(end - size, end - 1)), units, state)
+    shards = math.ceil(uses.sum() / shard_tokens)
+    dealt = _deal(docs, units, shards)
+    for number in range(shards.bit_length()):
+        tasks = min(1 << number, shuffle_partitions(docs.sparkSession))
+        own = dealt.where(F.col("round") == number).repartitionById(tasks, "shard")
+        state = _train_and_average(own, units, state, seen=((1 << number) - 1) * shard_tokens)
     return LanguageModel(units, state, vocabulary, int(uses.sum()), int(types.sum()))
 
 
-def _train_and_average(docs: DataFrame, units: Units, state: np.ndarray) -> np.ndarray:
-    """The mean of the tasks' trained states, weighted by their tokens. Spark sums them row by row."""
-    shape = units.shape
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, chance, seen = LogBilinear(shape, state, units.masses), np.random.default_rng(shape.seed), 0
-        for block in cut_blocks(batches):
-            contexts, targets = units.examples(_tokens(block["text"], shape))
-            size = np.clip(seen // _STEPS_PER_GROWTH, _SMALLEST_BATCH, _LARGEST_BATCH)
-            for batch in np.array_split(chance.permutation(len(targets)), math.ceil(len(targets) / size)):
-                network.learn(contexts.take(batch, axis=0), targets[batch], chance)
-            seen += len(targets)
-        if seen:
-            weighted = lists_of(network.state.ravel() * np.float64(seen), np.arange(len(state) + 1) * shape.dimensions)
-            yield pa.record_batch({"row": np.arange(len(state)), "seen": np.full(len(state), seen), "sum": weighted})
+def _deal(docs: DataFrame, units: Units, shards: int) -> DataFrame:
+    """Store each text's ``units`` as bytes, with its ``shard`` from 1, in a folder per ``round``."""
 
-    copies = docs.mapInArrow(train, "row long, seen long, sum array<double>")
+    def encode(block: pa.RecordBatch) -> dict:
+        tokens = _tokens(block["text"], units.shape)
+        texts = np.split(units.of(tokens).astype(np.min_scalar_type(units.shape.units)), tokens.bounds[1:-1])
+        return {"doc_id": block["doc_id"], "units": list(map(np.ndarray.tobytes, texts))}
+
+    shard, path = 1 + F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"), scratch_path(docs.sparkSession, "units")
+    dealt = map_blocks(docs, encode, "doc_id long, units binary").withColumn("shard", shard)
+    dealt = dealt.withColumn("round", F.length(F.bin("shard")) - 1)
+    dealt.write.partitionBy("round").parquet(path)
+    return docs.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
+def _train_and_average(shards: DataFrame, units: Units, state: np.ndarray, seen: int) -> np.ndarray:
+    """The mean of the shards' trained states, weighted by their tokens. Spark sums them row by row."""
+    shape, size = units.shape, min(max(seen // _STEPS_PER_GROWTH, _SMALLEST_BATCH), _LARGEST_BATCH)
+
+    def train(shard: pa.Table) -> pa.Table:
+        texts, unit_type = shard.sort_by("doc_id")["units"].to_pylist(), np.min_scalar_type(shape.units)
+        targets = np.frombuffer(b"".join(texts), unit_type)
+        contexts = units.contexts(targets, bounds_of(list(map(len, texts))) // unit_type.itemsize)
+        network = LogBilinear(shape, state, units.masses)
+        chance = np.random.default_rng([shape.seed, shard["shard"][0].as_py()])
+        for batch in np.array_split(chance.permutation(len(targets)), math.ceil(len(targets) / size)):
+            network.learn(contexts.take(batch, axis=0).astype(np.int64), targets[batch].astype(np.int64), chance)
+        rows = np.arange(len(state) + 1)
+        weighted = lists_of(network.state.ravel() * np.float64(len(targets)), rows * shape.dimensions)
+        return pa.table({"row": rows[:-1], "seen": np.full(len(state), len(targets)), "sum": weighted})
+
+    copies = shards.groupBy("shard").applyInArrow(train, "row long, seen long, sum array<double>")
     mean = F.array(*[F.sum(F.col("sum")[place]) / F.sum("seen") for place in range(shape.dimensions)])
     rows = copies.groupBy("row").agg(mean.alias("mean")).toArrow().sort_by("row")
     return np.asarray(pc.list_flatten(rows["mean"])).astype(np.float32).reshape(state.shape) if len(rows) else state
@@ -143,7 +174,7 @@ def score_documents(rows: DataFrame, model: LanguageModel, head_entries: int = H
 
     def describe(block: pa.RecordBatch) -> Features:
         tokens = _tokens(block["text"], units.shape)
-        contexts, targets = units.examples(tokens)
+        contexts = units.contexts(targets := units.of(tokens), tokens.bounds)
         logs = LogBilinear(units.shape, state, units.masses).log_probabilities(contexts, targets)
         owners = owners_of(tokens.bounds)
         per_count = np.bincount(owners, logs - np.log(np.maximum(units.masses, 1))[targets]) / math.log(10)
