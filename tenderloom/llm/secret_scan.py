@@ -8,13 +8,15 @@ import math
 import string
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.arrays import literal_array, using
 from tenderloom.llm.corpus import documents, sample_by_id
+from tenderloom.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,16 @@ PATTERN_RULES = (
 RANDOM = "random"
 """The kind of the spans that the Markov models find."""
 
-_ALPHABET = string.ascii_letters + string.digits + "+/_-"
+_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/", "_-")
+_ALPHABET, _START = "".join(_KINDS), "\0"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _CODES = 128
 _PRIOR_WEIGHT = 32
 _SHORTEST_SAMPLE = 6
+_PHRASE = r"\b[a-z]{2,20}(?: [a-z]{2,20}){1,2}"
+_HELD_OUT_ONE_IN, _LOWEST_THRESHOLD = 10, 0.1
+# A long run is taken this many characters at a time, as each becomes an element of an array.
+_STRETCH = 4_096
 
 
 @dataclass(frozen=True)
@@ -56,46 +63,62 @@ class RandomnessModel:
     def mean_ratio(self, run: Column) -> Column:
         """How much better random strings explain a run than ordinary identifiers do, in nats per character."""
         ratios = literal_array(self.ratios, "double")
-        total = F.aggregate(_transitions(run), F.lit(0.0), lambda so_far, step: so_far + F.get(ratios, step))
-        return total / F.length(run)
 
+        def add(total: Column, stretch: Column) -> Column:
+            return F.aggregate(_transitions(stretch), total, lambda so_far, step: so_far + F.get(ratios, step))
 
-def train_randomness(samples: DataFrame) -> RandomnessModel:
-    """Count both Markov models over all of ``samples`` (``sample``, ``is_random``). Rows with a null are ignored.
+        return F.aggregate(F.regexp_extract_all(run, F.lit(f".{{1,{_STRETCH}}}"), 0), F.lit(0.0), add) / F.length(run)
 
-    One count per class and pair of characters is collected. After a rare character, a class falls back on how
-    often it has each character at all, and without samples on even chances. So with none, nothing looks random.
+
+def train_randomness(samples: DataFrame, recall: float = 0.97) -> RandomnessModel:
+    """Count both Markov models over ``samples`` (``sample``, ``is_random``). Rows with a null are ignored.
+
+    A tenth of the long samples is held out, and the threshold is the highest that finds ``recall`` of the random
+    ones among them. One count per class and pair of characters is collected. Without samples nothing looks random.
     """
     runs = samples.dropna(subset="is_random").select(F.col("is_random").cast("boolean"), _runs("sample", 1))
-    counted = runs.select("is_random", F.explode(_transitions(F.col("run"))).alias("step")).groupBy("is_random", "step")
-    counts = Counter({(is_random, *divmod(step, _CODES)): n for is_random, step, n in counted.count().collect()})
+    runs, run = materialize(runs, "samples"), F.col("run")
+    held_out = (F.length(run) >= RandomnessModel.min_length) & (F.crc32(run) % _HELD_OUT_ONE_IN == 0)
+    steps = runs.where(~held_out).select("is_random", F.explode(_transitions(run)).alias("step"))
+    counts = {True: Counter(), False: Counter()}
+    for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
+        counts[is_random][tuple(map(chr, divmod(step, _CODES)))] = count
+
+    ratios, random, ordinary = [0.0] * _CODES**2, _chances(counts[True]), _chances(counts[False])
+    for pair, chance in random.items():
+        ratios[_CODES * ord(pair[0]) + ord(pair[1])] = round(math.log(chance / ordinary[pair]), 4)
+    model = RandomnessModel(ratios)
 
-    ratios, codes = [0.0] * _CODES**2, list(map(ord, _ALPHABET))
-    for is_random, sign in ((True, 1), (False, -1)):
-        overall = [1 + sum(counts[is_random, previous, code] for previous in (0, *codes)) for code in codes]
-        prior = [_PRIOR_WEIGHT * count / sum(overall) for count in overall]
-        for previous in (0, *codes):
-            smoothed = [counts[is_random, previous, code] + assumed for code, assumed in zip(codes, prior)]
-            for code, count in zip(codes, smoothed):
-                ratios[_CODES * previous + code] += sign * math.log(count / sum(smoothed))
-    return RandomnessModel([round(ratio, 4) for ratio in ratios])
+    keys = runs.where(held_out & F.col("is_random")).select(F.round(model.mean_ratio(run), 2).alias("score"))
+    scores = sorted(keys.groupBy("score").count().collect())
+    missed, allowed = accumulate(count for _, count in scores), (1 - recall) * sum(count for _, count in scores)
+    reached = [max(score, _LOWEST_THRESHOLD) for (score, _), below in zip(scores, missed) if below > allowed]
+    return replace(model, threshold=reached[0]) if reached else model
 
 
 def label_samples(rows: DataFrame, max_documents: int = 2_000) -> DataFrame:
     """Labelled samples for a corpus that comes without any, from at most ``max_documents`` of its documents.
 
-    Identifiers are ordinary unless they switch between letters and digits more than once. Each also gives a random
-    sample: its digest in one of the alphabets that keys are written in.
+    Its identifiers are ordinary unless they switch between letters and digits more than once. Prose has few, so its
+    phrases are also written in the styles that programmers name things in. Each identifier gives a random sample too:
+    its digest in one of the alphabets that keys are written in.
     """
     docs = documents(rows)
-    chosen = sample_by_id(docs.select("doc_id"), max_documents)
-    runs = docs.join(chosen, "doc_id").select(_runs("text", _SHORTEST_SAMPLE))
+    texts = materialize(docs.join(sample_by_id(docs.select("doc_id"), max_documents), "doc_id"), "sampled_texts")
+    runs = texts.select(_runs("text", _SHORTEST_SAMPLE))
     ordinary = runs.where(F.regexp_count("run", F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")) <= 1).distinct()
     base64 = F.rtrim(F.base64(F.unhex(F.md5("run"))), F.lit("="))
-    style = F.pmod(F.hash("run"), F.lit(4))
-    digest = F.when(style == 0, F.md5("run")).when(style == 1, F.upper(base64)).otherwise(base64)
-    both = F.stack(F.lit(2), "run", F.lit(False), digest, F.lit(True))
-    return ordinary.select(both.alias("sample", "is_random"))
+    digest = _one_of(F.md5("run"), base64, base64, F.translate(base64, "+/", "-_"), F.upper(base64), F.lower(base64))
+    both = ordinary.select(F.stack(F.lit(2), "run", F.lit(False), digest, F.lit(True)).alias("sample", "is_random"))
+
+    phrases = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PHRASE), 0)).alias("run")).distinct()
+    first, number = F.substring_index("run", " ", 1), F.crc32("run").cast("string")
+    others = F.substr(F.translate(F.initcap("run"), " ", ""), F.length(first) + 1)
+    joined = [F.translate("run", " ", mark) for mark in ("", "_", "-", "/")]
+    humped = [F.concat(start, others) for start in (first, F.initcap(first), F.upper(first))]
+    numbered, ruled = F.concat_ws("-", first, number, F.right(number, F.lit(2))), F.rpad(first, 12, "-")
+    named = _one_of(*joined, *map(F.upper, joined[:2]), *humped, numbered, ruled)
+    return both.union(phrases.select(named, F.lit(False)))
 
 
 def find_secrets(rows: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = PATTERN_RULES) -> DataFrame:
@@ -130,8 +153,32 @@ def find_secrets(rows: DataFrame, model: RandomnessModel, rules: Sequence[Rule]
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", spans.alias("spans"))
 
 
+def _chances(counts: Counter) -> dict[tuple[str, str], float]:
+    """The chance of each character after each other one.
+
+    Half of it goes by their kinds alone, so that words of a language that the samples lack do not look random. After
+    a rare character, the other half falls back on how common each character is.
+    """
+    overall = {character: 1 + sum(counts[previous, character] for previous in _ALPHABET) for character in _ALPHABET}
+    prior, chances = {character: _PRIOR_WEIGHT * n / sum(overall.values()) for character, n in overall.items()}, {}
+    for before in (_START, *_KINDS):
+        kinds = {kind: 1 + sum(counts[pair] for pair in product(before, kind)) for kind in _KINDS}
+        by_kind = {character: n / sum(kinds.values()) / len(kind) for kind, n in kinds.items() for character in kind}
+        for previous in before:
+            total = _PRIOR_WEIGHT + sum(counts[previous, character] for character in _ALPHABET)
+            for character in _ALPHABET:
+                own = (counts[previous, character] + prior[character]) / total
+                chances[previous, character] = (own + by_kind[character]) / 2
+    return chances
+
+
+def _one_of(*styles: Column) -> Column:
+    return F.elt(1 + F.pmod(F.hash("run"), F.lit(len(styles))), *styles)
+
+
 def _runs(text: str, min_length: int) -> Column:
-    return F.explode(F.regexp_extract_all(text, F.lit(f"{_KEY_CHARACTER}{{{min_length},}}"), 0)).alias("run")
+    pattern = F.lit(f"{_KEY_CHARACTER}{{{min_length},{_STRETCH}}}")
+    return F.explode(F.regexp_extract_all(text, pattern, 0)).alias("run")
 
 
 def _transitions(run: Column) -> Column:
