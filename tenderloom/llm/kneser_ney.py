@@ -1,7 +1,8 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), one per language, counted and estimated by Spark.
 
-A token is a word that is frequent in its language, or else the word's shape: which kinds of character it has. So
-the model judges the fabric of a text rather than its topic, and no context has more than some thousand followers.
+Every word is a token, known by its 64-bit hash, so the vocabulary has no limit. A model may instead be given a list of
+frequent words. Any other word then counts as its shape, the kinds of character that it has, and the model judges the
+fabric of a text rather than its topic.
 
 The model is stored in additive form. A token's log probability is the sum of the log back-off weights of its known
 contexts, and of the log gains that its known n-grams make over backing off. A text's score is therefore the sum of
@@ -9,14 +10,15 @@ the entries of all its n-grams, each of which is looked up by hash on its own.
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderloom.llm.corpus import map_blocks
@@ -24,10 +26,11 @@ from tenderloom.llm.hashing import SortedHashes, combine, owners_of, ranks_withi
 from tenderloom.llm.lookup import HEAD_ENTRIES, Features, sum_entries
 from tenderloom.llm.words import WHITESPACE, Words
 from tenderloom.operators.joins import stack
+from tenderloom.operators.skew import hot_keys, spread_join
 from tenderloom.storage import Generations, materialize
 
 MAX_LANGUAGES = 1_000
-"""Bounds what is broadcast per language: its frequent words, and its discounts."""
+"""Bounds what is broadcast per language: its totals and its discounts."""
 
 # The kinds of character that make up a word's shape. All other visible ASCII is one more kind.
 _CHARACTER_KINDS = (
@@ -42,73 +45,66 @@ _CHARACTER_KINDS = (
 _KIND_BITS = {byte: 1 << kind for kind, members in enumerate(_CHARACTER_KINDS) for byte in members}
 _SHAPE_TABLE = bytes(0 if byte in WHITESPACE else _KIND_BITS.get(byte, 128) for byte in range(256))
 
-# Token numbers. An n-gram is one integer with its last token in the lowest bits; the empty one is 0.
-_TOKEN_BITS, _MAX_ORDER = 12, 5
-_START, _END, _FIRST_SHAPE, _FIRST_WORD = 1, 2, 3, 259
+# The tokens that are no hash. An n-gram has a column per token, from the last one backwards.
+_NO_TOKEN, _START, _END, _FIRST_SHAPE, _FIRST_WORD = 0, 1, 2, 3, 259
 
 # The discounts for counts of 1, 2 and more where there are too few n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-class _Grams(NamedTuple):
-    """For each token that is predicted: the n-gram that ends in it, its language and its text."""
-
-    grams: np.ndarray
-    languages: np.ndarray
-    owners: np.ndarray
-
-
 @dataclass(frozen=True)
 class KneserNey:
-    """The sorted hashes of the frequent words, and the stored ``entries`` of all languages' models.
-
-    ``familiar_words`` is a stored table, of any size, of the words that their language uses repeatedly.
-    """
+    """The stored ``entries`` of all languages' models, and the ``uses`` of each token in the table ``unigrams``."""
 
     order: int
-    frequent_words: Broadcast
+    frequent_words: Broadcast | None
     entries: DataFrame
-    familiar_words: DataFrame
+    unigrams: DataFrame
 
 
-def with_language(docs: DataFrame) -> DataFrame:
-    """Add ``language``, the hash by which a model knows a ``lang``. Null is a language of its own."""
-    return docs.withColumn("language", F.xxhash64("lang"))
+def train_kneser_ney(docs: DataFrame, order: int = 3, frequent_words: Broadcast | None = None) -> KneserNey:
+    """Count all n-grams of ``docs`` (``text``, ``lang``) and estimate a model per language; null is one of its own."""
+    if order < 1:
+        raise ValueError("A model needs an order of at least 1")
+    gram = _gram(order)
 
+    def count(block: pa.RecordBatch) -> dict:
+        columns, _ = _grams(Words(block["text"]), unsigned(block["language"]), order, frequent_words)
+        in_order = np.argsort(keys := reduce(combine, columns))
+        runs = run_bounds(keys[in_order])
+        return {name: signed(own[in_order[runs[:-1]]]) for name, own in zip(gram, columns)} | {"uses": np.diff(runs)}
 
-def train_kneser_ney(docs: DataFrame, order: int = 3, min_share: float = 0.0005, min_count: int = 5) -> KneserNey:
-    """Count all n-grams of ``docs`` (``text``, ``lang``) and estimate a model per language.
-
-    A word is familiar if it occurs ``min_count`` times in its language, and frequent if it also makes up
-    ``min_share`` of that language's words.
-    """
-    if not 1 <= order <= _MAX_ORDER or min_share * ((1 << _TOKEN_BITS) - _FIRST_WORD) < 1:
-        raise ValueError(f"An order of {order} with a min_share of {min_share} does not fit an n-gram in 64 bits")
-    docs, steps = with_language(docs).select("text", "language"), Generations("ngram_counts")
-
-    def count_words(block: pa.RecordBatch) -> dict:
-        words = Words(block["text"])
-        return _counted(unsigned(block["language"])[words.owners], words.hashes())
+    schema = ", ".join(f"{name} long" for name in [*gram, "uses"])
+    partial = map_blocks(_with_language(docs).select("text", "language"), count, schema)
+    counts = Generations("ngrams").advance(partial.groupBy(*gram).agg(F.sum("uses").alias("uses")))
+    levels = {order: counts.withColumn("count", F.col("uses"))}
+    for length in range(order - 1, 0, -1):
+        # Below the top order, an n-gram counts once for each different token that it follows.
+        extensions = levels[length + 1].groupBy(*_gram(length))
+        levels[length] = materialize(extensions.agg(F.sum("uses").alias("uses"), F.count("*").alias("count")), "ngrams")
 
-    word_counts = steps.advance(_count(docs, count_words))
-    frequent = _frequent_words(word_counts, min_share, min_count)
-    familiar = _as_entries(word_counts.where(F.col("uses") >= min_count).withColumn("value", F.lit(1.0)))
-    familiar = materialize(familiar, "familiar_words")
+    terms = _additive_terms(levels).fillna(_NO_TOKEN, gram)
+    summed = terms.groupBy(*gram).agg(F.sum("value").alias("value"), F.max("uses").alias("uses"))
+    entries = summed.mapInArrow(lambda batches: map(_keyed, batches), "key long, value double, uses long")
+    return KneserNey(order, frequent_words, Generations("entries").advance(entries), levels[1])
 
-    def count_grams(block: pa.RecordBatch) -> dict:
-        grams, languages, _ = _grams(Words(block["text"]), unsigned(block["language"]), order, frequent)
-        return _counted(languages, grams)
 
-    terms = _additive_terms(steps.advance(_count(docs, count_grams)), order)
-    summed = terms.groupBy("language", "gram").agg(F.sum("value").alias("value"), F.max("uses").alias("uses"))
-    return KneserNey(order, frequent, steps.advance(_as_entries(summed)), familiar)
+def list_frequent_words(model: KneserNey, min_share: float, min_count: int) -> Broadcast:
+    """Of a model of all words, those that make up ``min_share`` of their language and occur ``min_count`` times."""
+    words = model.unigrams.where(F.col("token_0") != _END)
+    totals = F.broadcast(words.groupBy("language").agg(F.sum("uses").alias("words")))
+    is_frequent = F.col("uses") >= F.greatest(F.col("words") * min_share, F.lit(min_count))
+    frequent = words.join(totals, "language").where(is_frequent).select(*_gram(1)).limit(HEAD_ENTRIES + 1).toArrow()
+    if len(frequent) > HEAD_ENTRIES:
+        raise ValueError(f"More than {HEAD_ENTRIES} words are frequent; a model of all words needs no list")
+    return words.sparkSession.sparkContext.broadcast(np.sort(combine(*map(unsigned, frequent.columns))))
 
 
 def log_probabilities(
     docs: DataFrame,
     model: KneserNey,
-    measure: Callable[[pa.Array, Words], dict],
-    measures: str,
+    measure: Callable[[pa.Array, Words], dict] | None = None,
+    measures: str | None = None,
     head_entries: int = HEAD_ENTRIES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``n_tokens`` with the end token, and the natural ``log_probability``.
@@ -119,110 +115,74 @@ def log_probabilities(
 
     def describe(block: pa.RecordBatch) -> Features:
         words, spoken = Words(block["text"]), unsigned(block["language"])
-        grams, languages, owners = _grams(words, spoken, order, frequent)
-        keys = [combine(languages, grams & np.uint64(_mask(length))) for length in range(order + 1)]
-        openings = [_START * _mask(length) // _mask(1) for length in range(1, order)]
-        keys += [combine(spoken, np.full(len(block), opening)) for opening in openings]
+        grams, owners = _grams(words, spoken, order, frequent)
+        _, *openings = accumulate([spoken, *[np.full(len(block), _START)] * (order - 1)], combine)
         holders = [owners] * (order + 1) + [np.arange(len(block))] * len(openings)
-        columns = {"lang": block["lang"], "n_tokens": words.counts + 1, **measure(block["text"], words)}
-        return Features(np.concatenate(keys), np.concatenate(holders), columns)
+        measured = measure(block["text"], words) if measure else {}
+        columns = {"lang": block["lang"], "n_tokens": words.counts + 1, **measured}
+        return Features(np.concatenate([*accumulate(grams, combine), *openings]), np.concatenate(holders), columns)
 
-    schema = f"lang string, n_tokens long, {measures}"
-    sums = sum_entries(with_language(docs), model.entries, describe, schema, head_entries)
+    schema = ", ".join(filter(None, ["lang string, n_tokens long", measures]))
+    sums = sum_entries(_with_language(docs), model.entries, describe, schema, head_entries)
     return sums.withColumn("log_probability", F.when(F.col("found") > 0, F.col("total"))).drop("total", "found")
 
 
-def count_familiar_words(docs: DataFrame, model: KneserNey, head_entries: int = HEAD_ENTRIES) -> DataFrame:
-    """Per document: ``doc_id``, the ``n_infrequent`` words that count as their shape, and ``n_familiar`` of them."""
-    frequent = model.frequent_words
-
-    def describe(block: pa.RecordBatch) -> Features:
-        words, (hashes, _) = Words(block["text"]), frequent.value
-        keys = combine(unsigned(block["language"])[words.owners], words.hashes())
-        infrequent = SortedHashes(hashes).find(keys) == len(hashes)
-        owners = words.owners[infrequent]
-        return Features(keys[infrequent], owners, {"n_infrequent": np.bincount(owners, minlength=len(block))})
-
-    sums = sum_entries(with_language(docs), model.familiar_words, describe, "n_infrequent long", head_entries)
-    return sums.select("doc_id", "n_infrequent", F.col("found").alias("n_familiar"))
-
-
-def _mask(tokens: int) -> int:
-    return (1 << _TOKEN_BITS * tokens) - 1
+def _with_language(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("language", F.xxhash64("lang", F.lit(0)))
 
 
-def _counted(languages: np.ndarray, grams: np.ndarray) -> dict:
-    order = np.argsort(keys := combine(languages, grams))
-    runs = run_bounds(keys[order])
-    firsts = order[runs[:-1]]
-    return {"language": signed(languages[firsts]), "gram": signed(grams[firsts]), "uses": np.diff(runs)}
+def _gram(length: int) -> list[str]:
+    return ["language", *[f"token_{distance}" for distance in range(length)]]
 
 
-def _count(docs: DataFrame, per_block: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    partial = map_blocks(docs, per_block, "language long, gram long, uses long")
-    return partial.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
-
-
-def _frequent_words(counts: DataFrame, min_share: float, min_count: int) -> Broadcast:
-    """The hashes of language and word in ascending order, and the token number of each."""
-    totals = materialize(counts.groupBy("language").agg(F.sum("uses").alias("words")), "languages")
-    if (languages := totals.count()) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has {languages} different values; at most {MAX_LANGUAGES} are supported")
-    is_frequent = F.col("uses") >= F.greatest(F.col("words") * min_share, F.lit(min_count))
-    number = _FIRST_WORD - 1 + F.row_number().over(Window.partitionBy("language").orderBy("gram"))
-    frequent = counts.join(F.broadcast(totals), "language").where(is_frequent).withColumn("token", number).toArrow()
-    order = np.argsort(keys := combine(unsigned(frequent["language"]), unsigned(frequent["gram"])))
-    return counts.sparkSession.sparkContext.broadcast((keys[order], np.append(np.asarray(frequent["token"])[order], 0)))
-
-
-def _grams(words: Words, spoken: np.ndarray, order: int, frequent: Broadcast) -> _Grams:
-    hashes, numbers = frequent.value
-    known = numbers[SortedHashes(hashes).find(combine(spoken[words.owners], words.hashes()))]
-    shapes = np.bitwise_or.reduceat(np.frombuffer(words.data.translate(_SHAPE_TABLE), np.uint8), words.starts)
-    tokens = np.insert(np.where(known > 0, known, shapes.astype(np.int64) + _FIRST_SHAPE), words.bounds[1:], _END)
+def _grams(
+    words: Words, spoken: np.ndarray, order: int, frequent: Broadcast | None
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each token that is predicted: the columns of the n-gram that ends in it, and its text."""
+    tokens = words.hashes()
+    if frequent is not None:
+        listed = SortedHashes(frequent.value).find(combine(spoken[words.owners], tokens))
+        shapes = np.bitwise_or.reduceat(np.frombuffer(words.data.translate(_SHAPE_TABLE), np.uint8), words.starts)
+        tokens = np.where(listed < len(frequent.value), listed + _FIRST_WORD, shapes.astype(np.int64) + _FIRST_SHAPE)
+    tokens = np.insert(tokens.view(np.uint64), words.bounds[1:], _END)
     bounds = words.bounds + np.arange(len(words.bounds))
-    grams, places = tokens.copy(), ranks_within(bounds)
-    for distance in range(1, order):
-        grams |= np.where(places >= distance, np.roll(tokens, distance), _START) << _TOKEN_BITS * distance
-    owners = owners_of(bounds)
-    return _Grams(grams.view(np.uint64), spoken[owners], owners)
+    owners, places = owners_of(bounds), ranks_within(bounds)
+    earlier = [np.where(places >= distance, np.roll(tokens, distance), _START) for distance in range(1, order)]
+    return [spoken[owners], tokens, *earlier], owners
 
 
-def _additive_terms(counts: DataFrame, order: int) -> DataFrame:
+def _additive_terms(levels: dict[int, DataFrame]) -> DataFrame:
     """For each order, the log gain of every n-gram and the log back-off weight of every context."""
-    gram, count = F.col("gram"), F.col("count")
-    levels = {order: counts.withColumn("count", F.col("uses"))}
-    for length in range(order - 1, 0, -1):
-        # Below the top order, an n-gram counts once for each different token that it follows.
-        extensions = levels[length + 1].groupBy("language", gram.bitwiseAND(_mask(length)).alias("gram"))
-        levels[length] = materialize(extensions.agg(F.sum("uses").alias("uses"), F.count("*").alias("count")), "ngrams")
-
     # The unigrams back off to an even chance for each known token and one unknown.
-    uniform = levels[1].groupBy("language").agg((1 / (F.count("*") + 1)).alias("lower"), F.sum("uses").alias("uses"))
-    terms = [uniform.select("language", F.lit(0).cast("long").alias("gram"), F.log("lower").alias("value"), "uses")]
-    lower = uniform.select("language", F.lit(0).cast("long").alias("suffix"), "lower")
-    siblings = Window.partitionBy("language", "context")
-    for length in range(1, order + 1):
-        parts = {"suffix": gram.bitwiseAND(_mask(length - 1)), "context": F.shiftright(gram, _TOKEN_BITS)}
-        discount = F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
-        rows = levels[length].withColumns(parts).join(F.broadcast(_discounts(levels[length])), "language")
-        rows = rows.join(lower, ["language", "suffix"]).select(
-            "language",
-            "gram",
-            "context",
-            "uses",
-            "lower",
-            ((count - discount) / F.sum(count).over(siblings)).alias("own"),
-            (F.sum(discount).over(siblings) / F.sum(count).over(siblings)).alias("weight"),
-        )
-        rows, backed_off = materialize(rows, "estimates"), F.col("weight") * F.col("lower")
-        contexts = rows.groupBy("language", F.col("context").alias("gram"))
-        terms.append(rows.select("language", "gram", F.log1p(F.col("own") / backed_off).alias("value"), "uses"))
-        terms.append(contexts.agg(F.log(F.max("weight")).alias("value"), F.sum("uses").alias("uses")))
-        lower = rows.select("language", gram.alias("suffix"), (F.col("own") + backed_off).alias("lower"))
+    lower = levels[1].groupBy("language").agg((1 / (F.count("*") + 1)).alias("lower"), F.sum("uses").alias("uses"))
+    if (languages := (lower := materialize(lower, "languages")).count()) > MAX_LANGUAGES:
+        raise ValueError(f"The lang column has {languages} different values; at most {MAX_LANGUAGES} are supported")
+
+    terms, count = [lower.select("language", F.log("lower").alias("value"), "uses")], F.col("count")
+    for length, level in sorted(levels.items()):
+        gram, shorter = _gram(length), _gram(length - 1)
+        context, discount = ["language", *gram[2:]], F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
+        rows = level.join(F.broadcast(_discounts(level)), "language").select(*level.columns, discount.alias("discount"))
+        sums = {"total": F.sum(count), "weight": F.sum("discount") / F.sum(count), "seen": F.sum("uses")}
+        contexts = materialize(rows.groupBy(*context).agg(*[own.alias(name) for name, own in sums.items()]), "contexts")
+        rows = _joined(_joined(rows, contexts, context, level), lower.drop("uses"), shorter, level)
+
+        own, backed_off = (count - F.col("discount")) / F.col("total"), F.col("weight") * F.col("lower")
+        estimates = F.log1p(own / backed_off).alias("value"), (own + backed_off).alias("lower")
+        rows = materialize(rows.select(*gram, "uses", *estimates), "estimates")
+        terms.append(rows.drop("lower"))
+        terms.append(contexts.select(*context, "seen", F.log("weight")).toDF(*shorter, "uses", "value"))
+        lower = rows.drop("value")
     return stack(terms)
 
 
+def _joined(rows: DataFrame, other: DataFrame, on: Sequence[str], level: DataFrame) -> DataFrame:
+    """The n-grams of a ``level`` with their row of ``other``. A common word's many neighbours are spread."""
+    if on == ["language"]:
+        return rows.join(F.broadcast(other), on)
+    return spread_join(rows, other, on, left_hot=hot_keys(level, on))
+
+
 def _discounts(grams: DataFrame) -> DataFrame:
     """Each language's three discounts, estimated from how many n-grams have the counts 1 to 4."""
     having = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
@@ -236,10 +196,8 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("language").agg(all_three.alias("discounts"))
 
 
-def _as_entries(grams: DataFrame) -> DataFrame:
-    return grams.mapInArrow(lambda batches: map(_keyed, batches), "key long, value double, uses long")
-
-
 def _keyed(rows: pa.RecordBatch) -> pa.RecordBatch:
-    keys = combine(unsigned(rows["language"]), unsigned(rows["gram"]))
+    keys, *tokens = map(unsigned, rows.columns[:-2])
+    for token in tokens:
+        keys = np.where(token == _NO_TOKEN, keys, combine(keys, token))
     return pa.record_batch({"key": signed(keys), "value": rows["value"], "uses": rows["uses"]})

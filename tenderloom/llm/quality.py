@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.llm.corpus import documents
 from tenderloom.llm.hashing import covered, mix, run_bounds, segment_sums
-from tenderloom.llm.kneser_ney import KneserNey, count_familiar_words, log_probabilities, train_kneser_ney
+from tenderloom.llm.kneser_ney import KneserNey, list_frequent_words, log_probabilities, train_kneser_ney
 from tenderloom.llm.words import Words, hash_windows, is_among
 from tenderloom.storage import materialize
 
@@ -22,75 +22,87 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _MEDIAN_DIGITS = 3
 
 
+@dataclass(frozen=True)
+class Band:
+    """A text's perplexity must lie between these powers of the median perplexity in its language.
+
+    The perplexity of a few tokens is less sure, so both powers move outwards by ``slack / sqrt(tokens)``.
+    """
+
+    lower_power: float
+    upper_power: float
+    slack: float
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """The limits within which a document is kept.
 
     It needs ``min_words``, with at most ``max_repeat_percent`` of them in windows of ``repeat_window`` words that
-    it holds twice. Its perplexity must lie between the ``lower_power`` and the ``upper_power`` of the median
-    perplexity in its language: lists and templates fall below that band, and garbled text above it. The
-    perplexity of a few tokens is less sure, so both powers move outwards by ``slack / sqrt(tokens)``.
-
-    Perplexity sees only the shape of an infrequent word, so those words are also looked up in the corpus. The
-    language's median share of familiar ones says how many to expect, and a text needs ``min_familiarity`` of that
-    number, less ``slack * sqrt(expected)``.
+    it holds twice. And it must lie in a band of each of the two :class:`QualityModels`: lists and templates fall
+    below the bands, and noise and garbled words above them.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    lower_power: float = 0.75
-    upper_power: float = 1.25
-    slack: float = 1.5
-    min_familiarity: float = 0.5
+    fabric_band: Band = Band(0.75, 1.25, 1.5)
+    word_band: Band = Band(0.6, 1.1, 0.75)
+
 
+@dataclass(frozen=True)
+class QualityModels:
+    """A model of all ``words``, and one of a text's ``fabric``, to which infrequent words are only their shapes."""
+
+    words: KneserNey
+    fabric: KneserNey
+
+
+def train_quality_models(
+    docs: DataFrame, word_order: int = 1, fabric_order: int = 3, min_share: float = 0.0005, min_count: int = 5
+) -> QualityModels:
+    """Count both models over all of ``docs`` (``text``, ``lang``).
 
-def judge_quality(rows: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None) -> DataFrame:
+    A higher ``word_order`` suits a reference corpus. It does not suit the corpus that is to be judged: most longer
+    n-grams occur in one text alone, so the model would know a garbled text as well as any other.
+    """
+    words = train_kneser_ney(docs, word_order)
+    return QualityModels(words, train_kneser_ney(docs, fabric_order, list_frequent_words(words, min_share, min_count)))
+
+
+def judge_quality(
+    rows: DataFrame, rules: QualityRules = QualityRules(), models: QualityModels | None = None
+) -> DataFrame:
     """Measure every document of ``rows`` (``doc_id``, ``text``, ``lang``) and say whether it is ``kept``.
 
     Returns ``doc_id``; ``n_words``; ``word_chars``, the code points in them; ``n_symbols``; ``n_dup_lines``, the
     lines with a word that equal an earlier one; ``n_repeat_words``; ``base_failed``, by the length and repetition
-    rules; ``kept``; ``lang``, ``perplexity``, ``min_perplexity`` and ``max_perplexity``; and ``n_familiar``, the
-    infrequent words that the corpus uses repeatedly, with the ``min_familiar`` that are needed.
+    rules; ``kept``; ``lang``; and the fabric's ``perplexity`` and the ``word_perplexity``, each followed by its band.
 
-    Without ``model`` one is trained on all of ``rows``. The medians are those of all documents that pass the base
-    rules. A language that the model lacks has no band, and only the base rules apply. Null is a language of its
+    Without ``models`` they are trained on all of ``rows``. The medians are those of all documents that pass the base
+    rules. A language that the models lack has no bands, and only the base rules apply. Null is a language of its
     own, and a null or empty text fails for length. Rows that repeat a ``doc_id`` are one document; rows without
     one are left out; other columns are ignored.
     """
     docs = documents(rows, "lang")
     measure, measures = partial(_measure, window=rules.repeat_window), ", ".join(f"{name} long" for name in _COUNTS)
-    model = model or train_kneser_ney(docs)
-    scored = log_probabilities(docs, model, measure, measures).join(count_familiar_words(docs, model), "doc_id")
+    models, entropy = models or train_quality_models(docs), -F.col("log_probability") / F.col("n_tokens")
+    by_words = log_probabilities(docs, models.words).select("doc_id", entropy.alias("word_entropy"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    verdicts = {
-        "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
-        "entropy": -F.col("log_probability") / F.col("n_tokens"),
-        "familiarity": F.try_divide("n_familiar", "n_infrequent"),
-    }
+    verdicts = {"base_failed": (F.col("n_words") < rules.min_words) | too_repetitive, "entropy": entropy}
+    scored = log_probabilities(docs, models.fabric, measure, measures).join(by_words, "doc_id")
     scored = materialize(scored.withColumns(verdicts), "scores")
 
-    slack = rules.slack / F.sqrt("n_tokens")
-    lowest, highest = F.col("median") * (rules.lower_power - slack), F.col("median") * (rules.upper_power + slack)
-    expected = F.coalesce(F.col("usual_familiarity") * F.col("n_infrequent"), F.lit(0.0))
-    needed = F.greatest(rules.min_familiarity * expected - rules.slack * F.sqrt(expected), F.lit(0.0))
-    in_band = F.coalesce(F.col("entropy").between(lowest, highest), F.lit(True))
-    judged = scored
-    for figure, name in (("entropy", "median"), ("familiarity", "usual_familiarity")):
-        medians = _medians(scored.where(~F.col("base_failed") & F.isnotnull(figure)), figure).toDF("spoken", name)
+    judged, kept, shown = scored, ~F.col("base_failed"), []
+    for prefix, band in {"": rules.fabric_band, "word_": rules.word_band}.items():
+        figure, median, slack = f"{prefix}entropy", f"{prefix}median", band.slack / F.sqrt("n_tokens")
+        medians = _medians(scored.where(~F.col("base_failed") & F.isnotnull(figure)), figure).toDF("spoken", median)
         judged = judged.join(F.broadcast(medians), F.col("lang").eqNullSafe(F.col("spoken")), "left").drop("spoken")
-    return judged.select(
-        "doc_id",
-        *_COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & in_band & (F.col("n_familiar") >= needed)).alias("kept"),
-        "lang",
-        F.exp("entropy").alias("perplexity"),
-        F.exp(lowest).alias("min_perplexity"),
-        F.exp(highest).alias("max_perplexity"),
-        "n_familiar",
-        needed.alias("min_familiar"),
-    )
+        limits = F.col(median) * (band.lower_power - slack), F.col(median) * (band.upper_power + slack)
+        kept &= F.coalesce(F.col(figure).between(*limits), F.lit(True))
+        names = [f"{end}{prefix}perplexity" for end in ("", "min_", "max_")]
+        shown += [F.exp(own).alias(name) for own, name in zip([figure, *limits], names)]
+    return judged.select("doc_id", *_COUNTS, "base_failed", kept.alias("kept"), "lang", *shown)
 
 
 def _medians(scored: DataFrame, figure: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The quality rule for words that the corpus has hardly seen."""
+"""The perplexity band for words that the corpus has hardly seen."""
 
 import random
 import string
@@ -23,4 +23,5 @@ def test_garbled_content_words_are_rejected_although_their_shapes_are_usual(spar
     texts = [text(garbled) for garbled in [0.05] * 400 + [0.3] * 10 + [1] * 10]
     verdicts = judge_quality(corpus(spark, texts, lang=["en"] * len(texts)))
     assert verdicts.where("perplexity between min_perplexity and max_perplexity").count() == len(texts)
-    assert rows_of(verdicts.where("not kept"), "doc_id") == [(doc_id,) for doc_id in range(410, 420)]
+    for rejected in ("not kept", "word_perplexity > max_word_perplexity"):
+        assert rows_of(verdicts.where(rejected), "doc_id") == [(doc_id,) for doc_id in range(410, 420)]

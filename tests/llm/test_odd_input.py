@@ -7,6 +7,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tenderloom.llm import queries
@@ -87,7 +88,14 @@ def test_a_stage_returns_the_columns_and_cells_that_it_was_given(results, odd, s
     (types, rows), (empty_types, no_rows) = (future.result() for future in results[stage])
     assert [name for name, _ in types] == odd.column_names and (empty_types, no_rows) == (types, [])
     assert {row[0] for row in rows} == kept and (stage == "mixing" or len(rows) == len(kept))
-    assert all((TEXTS[row[0]] or "").startswith(row[1] or "") and set(row[4:]) == {TEXTS[~row[0]]} for row in rows)
+    assert all(row[1] == TEXTS[row[0]] and set(row[4:]) == {TEXTS[~row[0]]} for row in rows)
+
+
+def test_the_output_stage_writes_every_named_row_whole(results, tokenizer_file):
+    (types, rows), (empty_types, no_rows) = (future.result() for future in results["token_output"])
+    encoded = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in TEXTS], add_special_tokens=False)
+    lengths = [len(own.ids) + 1 for own in encoded]
+    assert [row[2] for row in rows] == [1, lengths[0], *lengths] and (empty_types, no_rows) == (types, [])
 
 
 def test_every_decision_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -98,3 +106,7 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, tmp_path):
     copies = Counter(doc_id for (doc_id,) in rows_of(written, "doc_id"))
     assert sorted(copies) == list(range(30)) and all(copies[doc_id] == 2 for doc_id in range(10))
     assert copies.total() in (45, 46) and list((tmp_path / "tokens").glob("*.zst"))
+    schedule = spark.read.parquet(f"{tmp_path}/tokens/schedule")
+    order = [doc_id for *_, doc_id in rows_of(schedule, "slot", "offset", "doc_id")]
+    assert Counter(order) == copies
+    assert all({doc_id < 10 for doc_id in order[start : start + 8]} == {True, False} for start in range(0, 40, 8))

@@ -7,7 +7,9 @@ import re
 import string
 import zlib
 from collections import Counter, defaultdict
+from importlib import import_module
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from tenderloom.llm import queries, sql
 from tenderloom.llm.kneser_ney import log_probabilities, train_kneser_ney
 from tenderloom.llm.lm_scoring import score_documents, train_language_model
-from tenderloom.llm.quality import judge_quality
-from tenderloom.llm.secret_scan import find_secrets, train_randomness
+from tenderloom.llm.log_bilinear import Architecture, LogBilinear
+from tenderloom.llm.quality import judge_quality, train_quality_models
+from tenderloom.llm.secret_scan import find_secrets, label_samples, train_randomness
 from tenderloom.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.texts import ODD_TEXTS, by_sql, corpus, prose, table, with_words, words_of
 from tests.support import physical_plan, rows_of
@@ -40,6 +43,60 @@ def test_scores_do_not_depend_on_how_much_of_the_vocabulary_is_broadcast(spark,
     assert whole[0][4] == pytest.approx(whole[1][4]) and whole[0][5] > whole[0][4] > whole[1][5]
 
 
+def test_the_model_is_the_same_on_any_partitioning(spark):
+    docs = corpus(spark, [prose(n, 400) for n in range(100)])
+    one, many = (train_language_model(docs.repartition(count), shard_tokens=7_000) for count in (1, 32))
+    assert np.allclose(one.state, many.state) and not np.allclose(one.state, Architecture().initial_state(), atol=0.1)
+
+
+def small_network():
+    """A network of nine units with random parameters, those parameters by kind, and some examples."""
+    shape, chance = Architecture(branching=3, dimensions=4, context=2, noise_samples=3), np.random.default_rng(1)
+    state = shape.initial_state()
+    state[: len(state) // 2] = chance.normal(0, 0.7, (len(state) // 2, 4))
+    return shape, state, chance.integers(10, size=(50, 2)), chance.integers(9, size=50)
+
+
+def plain_scores(parameters, context, node):
+    inputs, positions, outputs = np.split(parameters, [10, 12])
+    return outputs[3 * node : 3 * node + 3] @ sum(inputs[unit] * weights for unit, weights in zip(context, positions))
+
+
+def test_the_networks_probabilities_are_two_plain_softmaxes():
+    (shape, state, contexts, units), masses = small_network(), np.arange(1.0, 10).reshape(3, 3)
+
+    def chance(context, node, prior, choice):
+        odds = prior * np.exp(plain_scores(state, context, node))
+        return odds[choice] / odds.sum()
+
+    expected = [
+        chance(context, 0, masses.sum(axis=1), group) * chance(context, 1 + group, masses[group], member)
+        for context, group, member in zip(contexts, *np.divmod(units, 3))
+    ]
+    found = LogBilinear(shape, state, masses.ravel()).log_probabilities(contexts, units)
+    assert np.exp(found) == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_noise_contrastive_objective():
+    """With even masses and as many noise samples as choices, the stratified noise is each choice once."""
+    shape, state, contexts, units = small_network()
+
+    def objective(parameters):
+        total = 0
+        for context, group, member in zip(contexts, *np.divmod(units, 3)):
+            for node, choice in ((0, group), (1 + group, member)):
+                seems_true = 1 / (1 + 3 * np.exp(-plain_scores(parameters, context, node)))
+                total += np.log(seems_true[choice]) + np.log(1 - seems_true).sum()
+        return total
+
+    before, network = state[: len(state) // 2].astype(float), LogBilinear(shape, state, np.ones(9))
+    network.learn(contexts, units, np.random.default_rng(2))
+    after, squares = np.split(network.state, 2)
+    nudges = 1e-6 * np.eye(before.size).reshape(-1, *before.shape)
+    numerical = [(objective(before + nudge) - objective(before - nudge)) / 2e-6 for nudge in nudges]
+    assert ((after - before) * np.sqrt(squares) / shape.learning_rate).ravel() == pytest.approx(numerical, abs=1e-3)
+
+
 def test_three_thousand_words_with_one_ending_each_get_a_unit_of_their_own(spark):
     model = train_language_model(corpus(spark, [" ".join(f"w{n}ing" for n in range(3_000))]))
     assert len(model.units.shortlist) == model.types == 3_001
@@ -80,7 +137,7 @@ def test_kneser_ney_equals_the_textbook_recursion_in_each_language(spark):
     texts = [" ".join(chance.choices("abcdefghijkl", [1 / n for n in range(1, 13)], k=n)) for n in range(40)]
     texts[-1] += " Unseen a"
     docs = corpus(spark, [*texts, "a b"], lang=[*langs, "unknown"])
-    model = train_kneser_ney(docs.where("doc_id < 30"), min_count=1)
+    model = train_kneser_ney(docs.where("doc_id < 30"))
     plain = [plain_kneser_ney(list(map(words_of, texts[start:30:2]))) for start in range(2)]
     expected = [pytest.approx(plain[doc_id % 2](words_of(text))) for doc_id, text in enumerate(texts)]
     for head_entries in (10_000, 30):
@@ -88,6 +145,15 @@ def test_kneser_ney_equals_the_textbook_recursion_in_each_language(spark):
         assert [score for _, score in rows_of(scored, "doc_id", "log_probability")] == [*expected, None]
 
 
+def test_kneser_ney_tells_any_number_of_words_apart_with_hot_contexts_salted(spark, as_if_large):
+    texts = [prose(n, 500) for n in range(40)]
+    assert len({word for text in texts[:35] for word in words_of(text)}) > 4_096
+    docs = corpus(spark, texts, lang=["en"] * 40)
+    scored, plain = log_probabilities(docs, train_kneser_ney(docs.where("doc_id < 35"))), list(map(words_of, texts))
+    expected = list(map(plain_kneser_ney(plain[:35]), plain))
+    assert [score for _, score in rows_of(scored, "doc_id", "log_probability")] == pytest.approx(expected)
+
+
 def test_quality_measures_match_sql_and_both_bands_reject(spark):
     chance, clean = random.Random(5), [prose(n, 30 + n, "fr" if n % 2 else "en") for n in range(300)]
     # Junk made up for the test: a table without prose, and noise.
@@ -96,7 +162,7 @@ def test_quality_measures_match_sql_and_both_bands_reject(spark):
     at_limit = [" ".join([*"abcde", *map(str, range(fill)), *"abcde"]) for fill in (40, 39)]
     texts = [*clean, listing, noise, *at_limit, "line one\nline one\n \n \nline one ", *ODD_TEXTS]
     docs = corpus(spark, texts, lang=["fr" if n % 2 else None for n in range(len(texts))])
-    verdicts = rows_of(judge_quality(docs, model=train_kneser_ney(docs.where("doc_id <= 300"))))
+    verdicts = rows_of(judge_quality(docs, models=train_quality_models(docs.where("doc_id <= 300"))))
     assert [row[:7] for row in verdicts] == by_sql(sql.QUALITY_MEASURES, table(texts))
     assert [row[0] for row in verdicts if row[7]] == list(range(300))
     assert verdicts[300][9] < verdicts[300][10] and verdicts[301][9] > verdicts[301][11]
@@ -150,3 +216,19 @@ def test_the_markov_models_follow_the_callers_labels(spark):
     samples = spark.createDataFrame(pa.table(labelled))
     spans = find_secrets(corpus(spark, ["ab" * 8, "aabb" * 4, "ab" * 7]), train_randomness(samples))
     assert rows_of(spans) == [(0, [("random", 0, 16)]), (1, []), (2, [])]
+
+
+def test_real_identifiers_are_left_alone_and_unseen_keys_found(spark, small_dir):
+    model = train_randomness(label_samples(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    modules = map(import_module, ("builtins", "decimal", "locale", "logging", "os", "socket", "ssl", "unittest.mock"))
+    names = sorted({name for module in [*modules, F] for name in dir(module) if len(name) >= model.min_length})
+    capitals = ["RESPONSIBILITIES", "ACKNOWLEDGEMENTS", "DEFAULT_BUFFER_SIZE", "XMLHttpRequestUpload", "-" * 40]
+    # Keys made up for the test.
+    chance, alphabets = random.Random(9), (string.ascii_letters, string.ascii_uppercase, "abcdef")
+    keys = ["".join(chance.choices(own + string.digits, k=length)) for own in alphabets for length in [20, 32, 40] * 60]
+
+    def share_flagged(texts):
+        return find_secrets(corpus(spark, texts), model, rules=()).where(F.size("spans") > 0).count() / len(texts)
+
+    assert len(names) > 250 and share_flagged(names) < 0.02 and share_flagged(capitals) == 0
+    assert share_flagged(keys) > 0.95
