@@ -91,8 +91,12 @@ def with_payment_details(payments: DataFrame, lookups: Lookups) -> DataFrame:
     certifications = lookups.entries(
         "certification", code="certification_code", title="certification_title", description="certification_description"
     )
-    keyed = payments.withColumn("observation_key", concat_key("observation_id", "date_paid"))
-    return join_lookup(keyed, certifications, "certification_code")
+    return join_lookup(payments.withColumn("observation_key", observation_key()), certifications, "certification_code")
+
+
+def observation_key() -> Column:
+    """What tells a contract's payments apart."""
+    return concat_key("observation_id", "date_paid")
 
 
 def payment_tag(tag: str = "subcontractor_tag") -> Column:
@@ -115,11 +119,16 @@ def exclude_keys(df: DataFrame, key: str, values: Collection[str]) -> DataFrame:
     return df.where(F.isnotnull(key) & ~F.col(key).isin(list(values)))
 
 
+def with_requisition_labels(requisitions: DataFrame) -> DataFrame:
+    """Add the labels that every requisition feed shows, and write the limits as text."""
+    limits = {name: cast_to_text(name) for name in ("prequal_value_1", "prequal_value_2")}
+    return with_tender_labels(requisitions).withColumns(limits)
+
+
 def requisition_rows(requisitions: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add the labels and the bureau that every requisition feed shows, and write the limits as text."""
+    """:func:`with_requisition_labels`, and the bureau."""
     bureaus = lookups.entries("bureau", code="bureau_abbr", title="bureau_name")
-    rows = join_lookup(with_tender_labels(requisitions), bureaus, "bureau_abbr")
-    return rows.withColumns({name: cast_to_text(name) for name in ("prequal_value_1", "prequal_value_2")})
+    return join_lookup(with_requisition_labels(requisitions), bureaus, "bureau_abbr")
 
 
 def direct_lines(tables: Tables, lookups: Lookups) -> DataFrame:
