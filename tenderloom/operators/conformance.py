@@ -2,8 +2,8 @@
 
 The keywords are those that release schemas use: ``$ref`` within the schema, ``type``, ``required``,
 ``properties``, ``additionalProperties`` (false), ``items``, ``enum``, ``format`` (date-time and uri), ``pattern``,
-``minLength``, ``maxLength``, ``minimum``, ``maximum``, ``minItems`` and ``uniqueItems``. Arrays of objects must
-also not repeat an ``id``, as releases are merged by it. A null field counts as absent.
+``minLength``, ``maxLength``, ``minimum``, ``maximum``, ``minItems`` and ``uniqueItems``. Under the further rule
+``uniqueIds``, arrays of objects must not repeat an ``id``, as releases are merged by it. A null field counts as absent.
 """
 
 import json

@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from tenderloom.functions.codes import NO, equals_to_flag, flag_to_code, flag_to_text, recode_codelist, yes_no_to_bool
 from tenderloom.functions.identifiers import award_id, cell_digest, prefix_id, release_id, release_tags
-from tenderloom.functions.parsing import duration_to_days, split_percent_amount
+from tenderloom.functions.parsing import duration_to_days, plain_number, split_percent_amount
 from tenderloom.functions.text import (
     ColumnOrName,
     column,
@@ -286,3 +286,23 @@ def untyped_cells(notices: DataFrame, mapping: ColumnMapping, schema: StructType
     cells = {path: lost(place, path) for place, path in enumerate(paths)}
     typed = cast_by_schema(complete_rows(original), schema)
     return long_form(typed, ROW_POSITION, cells, "path", "cell").where(F.isnotnull("cell"))
+
+
+def unreadable_figures(notices: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """Each amount or bid cell that is no plain number, as ``value``, at the ``path`` that it would have had.
+
+    Percentages and the word for unknown are proper ways to give a subcontracted share, and are not listed.
+    """
+    flat, share = flatten_notices(notices, mapping), column(f"{_SUBCONTRACTING}/value/amount")
+    subcontracted = F.when(~share.contains("%"), sentinel_to_null(share, vocabulary.UNKNOWN))
+    amounts = {path: column(path) for path in ("tender/value/amount", "awards/value/amount") if path in flat.columns}
+    amounts[f"{_SUBCONTRACTING}/value/amount"] = subcontracted
+    cells = [(F.lit(path.replace("awards/", "awards/0/")), cell) for path, cell in amounts.items()]
+
+    position = F.lit(0)
+    for slot in range(len(vocabulary.BID_VALUE_MEASURES + vocabulary.BID_COUNT_MEASURES)):
+        cell = column(f"bids/statistics/{slot}/value")
+        cells.append((F.format_string("bids/statistics/%d/value", position), cell))
+        position += cell.isNotNull().cast("int")
+    listed = F.inline(F.array(*[F.struct(path.alias("path"), cell.alias("value")) for path, cell in cells]))
+    return flat.select(*ROW_POSITION, listed).where(F.isnotnull("value") & plain_number("value").isNull())

@@ -145,16 +145,21 @@ def validate_notices(spark: SparkSession, data_dir: str, output: str | None = No
     return store(findings, output or scratch_path(spark, "findings"))
 
 
-def validate_release_schema(spark: SparkSession, data_dir: str, standard: JsonSchema | None = None) -> DataFrame:
-    """Convert all rows and list each ``rule`` of the standard that a release breaks, with its worksheet row.
+def validate_release_schema(
+    spark: SparkSession,
+    data_dir: str,
+    standard: JsonSchema | None = None,
+    schema: StructType = NOTICE_RELEASE,
+    ignored: Sequence[str] = ("uniqueIds",),
+) -> DataFrame:
+    """Convert all rows to releases of type ``schema``, and list each ``rule`` of the standard that one breaks.
 
-    A cell that never reaches its release, because it is no date, number or flag, is listed as ``unreadable``.
+    An amount or bid figure that never reaches its release, because it is no number, is listed as ``unreadable``.
     """
     worksheet, standard = read_worksheet(spark, data_dir), standard or read_standard(spark, data_dir)
-    schema = conversion.release_type(*worksheet, standard)
     broken = schema_violations(conversion.notices_to_releases(*worksheet, schema), "release", standard, ROW_POSITION)
-    lost = conversion.untyped_cells(*worksheet, schema).withColumnRenamed("cell", "value")
-    return broken.unionByName(lost.withColumn("rule", F.lit("unreadable")))
+    lost = conversion.unreadable_figures(*worksheet).withColumn("rule", F.lit("unreadable"))
+    return broken.unionByName(lost).where(~F.col("rule").isin(list(ignored)))
 
 
 def nest_by_json_schema(

@@ -178,14 +178,25 @@ def test_schema_check_reports_what_the_standard_forbids_and_what_casting_loses(s
         (3, "awards/0/subcontracting/maximumPercentage", "maximum", "1.5"),
         (3, "awards/0/subcontracting/minimumPercentage", "maximum", "1.5"),
         (3, "bids/statistics/0/value", "required", None),
-        (3, "bids/statistics/2/value", "unreadable", "some"),
+        (3, "bids/statistics/0/value", "unreadable", "some"),
         (3, "parties/1/id", "required", None),
         (3, "parties/1/roles", "required", None),
         (3, "tender/documents/0/url", "pattern", "no url"),
         (4, "parties/0/address/streetAddressDetails", "additionalProperties", "Rear"),
         (4, "tender/description", "maxLength", "x" * 2_001),
-        (4, "tender/hasParticipationFees", "unreadable", "ja"),
-        (4, "tender/tenderPeriod/endDate", "unreadable", "31-2-2020"),
+    ]
+    lost = conversion.untyped_cells(*queries.read_worksheet(spark, data)).where("source_row = 4")
+    assert rows_of(lost, "path") == [("tender/hasParticipationFees",), ("tender/tenderPeriod/endDate",)]
+
+
+def test_an_unreadable_figure_is_listed_where_it_would_have_been(spark, worksheet):
+    bids = {"highest_bid": "5", "e_bid_count": "", "subcontract_amount": "12,5%"}
+    data = worksheet(bids, {"award_amount": "1" * 17, "estimate_amount": " 1", "subcontract_amount": "half"})
+    assert rows_of(conversion.unreadable_figures(*queries.read_worksheet(spark, data)).drop("source_file")) == [
+        (2, "bids/statistics/1/value", ""),
+        (3, "awards/0/subcontracting/value/amount", "half"),
+        (3, "awards/0/value/amount", "1" * 17),
+        (3, "tender/value/amount", " 1"),
     ]
 
 
