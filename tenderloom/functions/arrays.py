@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal_array(values: Sequence[str | float], element_type: str) -> Column:
+def literal_array(values: Sequence[object], element_type: str) -> Column:
     """A constant array. Unlike ``lit``, this takes one call into the JVM however long the array is."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 

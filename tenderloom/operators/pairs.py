@@ -1,9 +1,12 @@
 """Exact pair finding without comparing everything in a group: by shared groups, and by edit distance."""
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.functions.aggregates import quotient
+from tenderloom.functions.arrays import literal_array
 from tenderloom.operators.joins import join_rollup, stack
 from tenderloom.operators.skew import hot_keys, spread_join
 from tenderloom.storage import materialize
@@ -12,6 +15,8 @@ TILE_MEMBERS = 1_000
 MAX_EDITS = 2
 LONG_TEXT = 96
 
+_PARTS = 12
+
 
 def frequent_pairs(memberships: DataFrame, min_shared: int, tile_members: int = TILE_MEMBERS) -> DataFrame:
     """All pairs of members that are together in at least ``min_shared`` groups.
@@ -73,20 +78,20 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     Returns ``left_text``, ``right_text`` and their Levenshtein ``distance``. Texts meet only if they
     share a signature, and every true pair shares one. For ordinary lengths the signatures are the text
     less up to two characters (Bocek, Hunt and Stiller, 2007), which unrelated texts almost never share,
-    even if they have words in common. As those grow with the square of the length, long texts use their
-    thirds instead, of which two edits leave one intact (Li, Deng, Wang and Feng, 2011).
+    even if they have words in common. As those grow with the square of the length, long texts are cut into
+    twelve parts and lose two of those instead. So they meet only if five sixths of them are equal.
     """
     length = F.length("text")
     left, right = (materialize(side.withColumn("name", F.xxhash64("text")), "texts") for side in (left, right))
     left_signed = _signed(
         "left_name",
         _deletions(left.where(length <= LONG_TEXT + MAX_EDITS)),
-        _thirds(left.where(length > LONG_TEXT - MAX_EDITS), slack=MAX_EDITS),
+        _without_two_parts(left.where(length > LONG_TEXT - MAX_EDITS), slack=MAX_EDITS),
     )
     right_signed = _signed(
         "right_name",
         _deletions(right.where(length <= LONG_TEXT)),
-        _thirds(right.where(length > LONG_TEXT), slack=0),
+        _without_two_parts(right.where(length > LONG_TEXT), slack=0),
     )
     met = spread_join(left_signed, right_signed, ["signature"], right_hot=hot_keys(right_signed, ["signature"]))
     pairs = candidates = materialize(met.drop("signature").distinct(), "candidate_texts")
@@ -115,12 +120,21 @@ def _deletions(texts: DataFrame) -> DataFrame:
     return twice.select("name", F.xxhash64(_without("shorter", "second")).alias("signature"))
 
 
-def _thirds(texts: DataFrame, slack: int) -> DataFrame:
-    """Each third that a text of nearly this length would have, taken at nearly its place."""
-    near = F.explode(F.lit(list(range(-slack, slack + 1))))
-    varied = texts.withColumn("longer", near).withColumn("shift", near).withColumn("third", F.explode(F.lit([0, 1, 2])))
-    length = F.length("text") + F.col("longer")
-    start, end = quotient(F.col("third") * length, 3), quotient((F.col("third") + 1) * length, 3)
-    part = F.col("text").substr((start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
-    signature = F.xxhash64(length, "third", part).alias("signature")
-    return varied.where(start + F.col("shift") >= 0).select("name", signature)
+def _without_two_parts(texts: DataFrame, slack: int) -> DataFrame:
+    """What stays when any two parts are left out, as a text would be cut that is up to ``slack`` edits away.
+
+    The start and the end stay in place. The stretch between the two parts moves by what the first part has gained.
+    """
+    gains = [pair for pair in product(range(-slack, slack + 1), repeat=2) if sum(map(abs, pair)) <= slack]
+    ways = [[*parts, *gained] for parts in combinations(range(_PARTS), 2) for gained in gains]
+    first, second, gained, gained_too = (F.col("way")[place] for place in range(4))
+    length = F.length("text") - gained - gained_too
+
+    def stretch(begin: Column, end: Column, shift: Column | int) -> Column:
+        start, stop = quotient(begin * length, _PARTS), quotient(end * length, _PARTS)
+        return F.col("text").substr((start + shift + 1).cast("int"), (stop - start).cast("int"))
+
+    kept = stretch(F.lit(0), first, 0), stretch(first + 1, second, gained)
+    signature = F.xxhash64(length, first, second, *kept, stretch(second + 1, F.lit(_PARTS), gained + gained_too))
+    varied = texts.withColumn("way", F.explode(literal_array(ways, "array<int>")))
+    return varied.select("name", signature.alias("signature"))

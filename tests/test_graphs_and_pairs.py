@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderloom.operators.graph import connected_components, nearest_sources
 from tenderloom.operators.pairs import LONG_TEXT, frequent_pairs, similar_texts
+from tenderloom.storage import materialize
 from tests.support import rows_of, text_frame
 
 
@@ -80,3 +81,14 @@ def test_similar_texts_equal_brute_force_at_all_lengths(spark):
     everything = "SELECT a, b, levenshtein(a, b) AS d FROM unnest(?) l(a), unnest(?) r(b) WHERE d <= 2 ORDER BY ALL"
     found = similar_texts(*[text_frame(spark, ["text"], *zip(texts)) for texts in (left, right)])
     assert rows_of(found) == duckdb.execute(everything, [left, right]).fetchall()
+
+
+def test_long_texts_that_share_their_first_half_are_not_compared(spark, monkeypatch):
+    def recorded(df, label):
+        stored[label] = materialize(df, label)
+        return stored[label]
+
+    stored = {}
+    monkeypatch.setattr("tenderloom.operators.pairs.materialize", recorded)
+    names = spark.range(300).select(F.concat(F.lit("x" * LONG_TEXT), F.md5(F.col("id").cast("string"))).alias("text"))
+    assert similar_texts(names, names).count() == stored["candidate_texts"].count() == 300
