@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from tenderloom.functions.text import column
 from tenderloom.schemas import TEXT, WHOLE, record
@@ -72,7 +72,9 @@ def explode_chunks(chunks: DataFrame, schema: StructType, array: str, name: str)
 
     ``schema`` is the type of a document, and its other members become columns too. Text that does not fit is an error.
     """
-    parsed = chunks.withColumn("text", F.from_json("text", schema, {"mode": "FAILFAST"}))
+    # Spark stops at the end of the first value. Within brackets, a second document is an error instead of being lost.
+    documents = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), ArrayType(schema), {"mode": "FAILFAST"})
+    parsed = chunks.withColumn("text", F.explode_outer(documents))
     others = [F.col("text")[member].alias(member) for member in schema.names if member != array]
     # An outer explode keeps Spark from parsing each chunk a second time to skip the empty ones.
     elements = parsed.select("*", *others, F.posexplode_outer(F.col("text")[array]).alias("position", name))

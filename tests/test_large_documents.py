@@ -98,6 +98,12 @@ def test_a_large_document_that_is_cut_off_is_an_error(spark, tmp_path):
         scan_geojson(spark, str(tmp_path))
 
 
+def test_a_file_with_a_second_document_is_refused_rather_than_read_in_part(spark, tmp_path):
+    (tmp_path / "layers.json").write_text(f"{json.dumps(collection(1))}\n" * 2)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        scan_geojson(spark, str(tmp_path)).collect()
+
+
 def test_fragments_are_streamed_in_order_into_one_file_per_document(spark, tmp_path):
     names, place = ["a b", "50%+/é", "c"], F.col("id")
     text = F.when(place == 0, F.lit('{"items":["\\",#"')).when(place == 999, "]}").otherwise(F.concat(F.lit(","), "id"))
