@@ -152,7 +152,7 @@ def _packages(parts: DataFrame, settings: PackageSettings) -> tuple[DataFrame, D
     if not totals["last_part"]:
         return package_texts(stored, settings, "releases", totals["places"]), None
     ranked = stored.withColumns({"rank": F.lit(0), "order": F.col("part")})
-    merged = merge_documents(ranked, stored.where(F.col("part") == 1))
+    merged = merge_documents(ranked, stored.where(F.col("part") == 1), consecutive=True)
     return (
         package_texts(merged.whole, settings, "releases", totals["places"]),
         package_fragments(merged.fragments, settings, "releases"),

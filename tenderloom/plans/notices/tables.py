@@ -1,5 +1,7 @@
 """Release packages as linked flat tables, for analysts who cannot work with nested documents."""
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -10,7 +12,7 @@ from tenderloom.operators.joins import stack
 from tenderloom.operators.mapping import long_form
 from tenderloom.session import side_by_side
 from tenderloom.sources.publication import Publication
-from tenderloom.storage import full_uri, materialize, store
+from tenderloom.storage import input_root, materialize, store
 
 
 def flatten_publication(publication: Publication, folder: str) -> dict[str, DataFrame]:
@@ -21,7 +23,8 @@ def flatten_publication(publication: Publication, folder: str) -> dict[str, Data
     where ids are missing or repeat. An oversized release has a row per piece, each with the ids that it repeats.
     """
     spark, pieces = publication.spark, publication.releases()
-    file = F.substr("file", F.lit(len(full_uri(spark, publication.folder).replace(":///", ":/")) + 2))
+    depth = len(re.split("/+", input_root(spark, publication.folder)))
+    file = F.regexp_replace("file", rf"\A([^/]+/+){{{depth}}}", "")
     package = F.coalesce(F.concat(publication.section, F.lit("."), "packageNumber"), file)
     row = F.concat_ws("+", F.concat_ws(".", package, "position"), "piece").alias("_row")
     releases = materialize(pieces.select(row, "release"), "releases")

@@ -10,7 +10,8 @@ import json
 from bisect import bisect_right
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -119,20 +120,24 @@ def sink_fragments(
 
 def _gather_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Put the stretches of text between braces together again, in blocks that are numbered within their split."""
-    current, number = None, 0
-    for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["value"]).to_numpy() + 1) // block_bytes
-        origins = np.stack([batch["document"].to_numpy(), batch["split"].to_numpy(), filled], axis=1)
-        bounds = [0, *np.flatnonzero(np.diff(origins, axis=0).any(axis=1)) + 1, len(batch)]
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["value"].cast(pa.binary())), b"{")
-        for first, content in zip(bounds, joined):
-            origin = origins[first, :2].tolist()
-            current, number = origin, number + 1 if origin == current else 0
-            block = (b"{" if origin[1] or number else b"") + content.as_py()
-            cells = [*origin, number, len(block), count_quotes(block), block]
+    for (document, split), runs in groupby(_runs(batches, block_bytes), itemgetter(0, 1)):
+        for number, (_, own) in enumerate(groupby(runs, itemgetter(2))):
+            block = (b"{" if split or number else b"") + b"{".join(run[3] for run in own)
+            cells = [document, split, number, len(block), count_quotes(block), block]
             yield pa.record_batch([[cell] for cell in cells], _BLOCK.names)
 
 
+def _runs(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """A batch's stretches that share a document, a split and a multiple of ``block_bytes``, as one text."""
+    read = [0]
+    for batch in filter(len, batches):
+        read = read[-1] + np.cumsum(pc.binary_length(batch["value"]).to_numpy() + 1)
+        origins = np.stack([batch["document"].to_numpy(), batch["split"].to_numpy(), read // block_bytes], axis=1)
+        bounds = [0, *np.flatnonzero(np.diff(origins, axis=0).any(axis=1)) + 1, len(batch)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["value"].cast(pa.binary())), b"{")
+        yield from ((*origins[first].tolist(), text.as_py()) for first, text in zip(bounds, texts))
+
+
 def _recut(blocks: DataFrame, files: DataFrame, array: str, keys: Collection[str], whole_bytes: int) -> DataFrame:
     """Chunks from stored blocks. One task sees a document's skeleton, which has some hundred bytes per block."""
     earlier = Window.partitionBy("document").orderBy("split", "block").rowsBetween(Window.unboundedPreceding, -1)

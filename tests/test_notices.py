@@ -200,6 +200,25 @@ def test_an_unreadable_figure_is_listed_where_it_would_have_been(spark, workshee
     ]
 
 
+def test_every_local_label_has_its_standard_code(spark, worksheet):
+    selective = ["Niet-openbaar", "Innovatiepartnerschap", "Concurrentiegerichte dialoog"]
+    methods = dict.fromkeys([*selective, "Mededingingsprocedure met onderhandeling"], "selective")
+    methods |= dict.fromkeys(["Onderhandse procedure", "Onderhandeling zonder bekendmaking"], "limited")
+    criteria = {"Beste prijs-kwaliteit verhouding": "ratedCriteria", "Laagste prijs": "priceOnly"}
+    lists = {
+        ("category", "main_category"): {"Leveringen": "goods", "Werken": "works", "Diensten": "services"},
+        ("award_criterion", "award_criteria"): criteria,
+        ("procedure_type", "procurement_method"): methods | {"Openbaar": "open", "Marktconsultatie": None},
+        ("reserved_for", "reserved_participation"): {"Sociale werkplaats en ondernemers": "shelteredWorkshop"},
+        ("nature", "has_framework"): {"Raamovereenkomst": True},
+        ("nature", "has_dynamic_purchasing"): {"Instellen van dynamisch aankoopsysteem (DAS)": True},
+    }
+    cases = [(*columns, *entry) for columns, entries in lists.items() for entry in entries.items()]
+    coded = queries.release_tender_codes(spark, worksheet(*[{cell: label} for cell, _, label, _ in cases]))
+    found = [row[name] for row, (_, name, _, _) in zip(coded.orderBy("source_row").collect(), cases, strict=True)]
+    assert found == [code for *_, code in cases]
+
+
 def test_a_patch_adds_and_retypes_fields(spark, worksheet, tmp_path, caplog):
     cells = {"remarks": "Soon", "keywords": ";a; b;;", "estimate_tax": "1.005", "award_tax": "high", "is_digital": "Ja"}
     data, output = worksheet({"publication_id": "1", "buyer_street_2": "Rear", **cells}), tmp_path / "out"
