@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
@@ -189,6 +189,11 @@ def materialize(df: DataFrame, label: str, *, long_rows: bool = False) -> DataFr
     return store(df, scratch_path(df.sparkSession, label), **(_SMALL_ROW_GROUPS if long_rows else {}))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, each write frees the shuffles behind it as soon as it is done."""
+    return session_settings(spark, _FREE_SHUFFLES_AT_ONCE)
+
+
 class Generations:
     """The successive states of an iterative job, of which only the newest takes up disk."""
 
@@ -199,7 +204,7 @@ class Generations:
         """Like :func:`materialize`, then free the shuffles behind ``df`` and the table of the previous call."""
         spark, previous = df.sparkSession, self._path
         self._path = scratch_path(spark, self._label)
-        with session_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+        with freeing_shuffles(spark):
             stored = store(df, self._path)
         if previous:
             file_system, location = _locate(spark, previous)
