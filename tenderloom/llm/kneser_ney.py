@@ -27,7 +27,7 @@ from tenderloom.llm.lookup import HEAD_ENTRIES, Features, sum_entries
 from tenderloom.llm.words import WHITESPACE, Words
 from tenderloom.operators.joins import stack
 from tenderloom.operators.skew import hot_keys, spread_join
-from tenderloom.storage import Generations, materialize
+from tenderloom.storage import freeing_shuffles, materialize, scratch_path, scratch_scope, store
 
 MAX_LANGUAGES = 1_000
 """Bounds what is broadcast per language: its totals and its discounts."""
@@ -66,27 +66,29 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, frequent_words: Broadcast
     """Count all n-grams of ``docs`` (``text``, ``lang``) and estimate a model per language; null is one of its own."""
     if order < 1:
         raise ValueError("A model needs an order of at least 1")
-    gram = _gram(order)
+    spark, gram = docs.sparkSession, _gram(order)
 
-    def count(block: pa.RecordBatch) -> dict:
+    def count_block(block: pa.RecordBatch) -> dict:
         columns, _ = _grams(Words(block["text"]), unsigned(block["language"]), order, frequent_words)
         in_order = np.argsort(keys := reduce(combine, columns))
         runs = run_bounds(keys[in_order])
         return {name: signed(own[in_order[runs[:-1]]]) for name, own in zip(gram, columns)} | {"uses": np.diff(runs)}
 
     schema = ", ".join(f"{name} long" for name in [*gram, "uses"])
-    partial = map_blocks(_with_language(docs).select("text", "language"), count, schema)
-    counts = Generations("ngrams").advance(partial.groupBy(*gram).agg(F.sum("uses").alias("uses")))
-    levels = {order: counts.withColumn("count", F.col("uses"))}
-    for length in range(order - 1, 0, -1):
-        # Below the top order, an n-gram counts once for each different token that it follows.
-        extensions = levels[length + 1].groupBy(*_gram(length))
-        levels[length] = materialize(extensions.agg(F.sum("uses").alias("uses"), F.count("*").alias("count")), "ngrams")
-
-    terms = _additive_terms(levels).fillna(_NO_TOKEN, gram)
-    summed = terms.groupBy(*gram).agg(F.sum("value").alias("value"), F.max("uses").alias("uses"))
-    entries = summed.mapInArrow(lambda batches: map(_keyed, batches), "key long, value double, uses long")
-    return KneserNey(order, frequent_words, Generations("entries").advance(entries), levels[1])
+    partial = map_blocks(_with_language(docs).select("text", "language"), count_block, schema)
+    unigram_path, entry_path = (scratch_path(spark, name) for name in ("unigrams", "entries"))
+    with scratch_scope(spark), freeing_shuffles(spark):
+        levels, uses = {}, F.sum("uses")
+        for length in range(order, 0, -1):
+            # Below the top order, an n-gram counts once for each different token that it follows.
+            longer, count = (partial, uses) if length == order else (levels[length + 1], F.count("*"))
+            level = longer.groupBy(*_gram(length)).agg(uses.alias("uses"), count.alias("count"))
+            levels[length] = materialize(level, "ngrams") if length > 1 else store(level, unigram_path)
+
+        terms = _additive_terms(levels).fillna(_NO_TOKEN, gram)
+        summed = terms.groupBy(*gram).agg(F.sum("value").alias("value"), F.max("uses").alias("uses"))
+        entries = summed.mapInArrow(lambda batches: map(_keyed, batches), "key long, value double, uses long")
+        return KneserNey(order, frequent_words, store(entries, entry_path), levels[1])
 
 
 def list_frequent_words(model: KneserNey, min_share: float, min_count: int) -> Broadcast:
