@@ -1,6 +1,7 @@
 """Reading a corpus, and handing it to numpy code in blocks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tenderloom.llm.hashing import bounds_of, run_bounds
 from tenderloom.operators.ordered import latest_per_key
 from tenderloom.schemas import require_columns
+from tenderloom.session import session_settings
 from tenderloom.storage import materialize
 
 BLOCK_BYTES = 2 << 20
@@ -94,6 +96,14 @@ def cut_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
         yield from cut_by_size(batch, pc.binary_length(batch["text"]), block_bytes)
 
 
+def block_sized_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts go to Python a block at a time.
+
+    Spark's usual batches are many times larger, and each is held several times over outside the executor's heap.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)})
+
+
 def map_blocks(
     docs: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
