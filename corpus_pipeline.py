@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderloom.llm.corpus import drop_documents, read_corpus_table
+from tenderloom.llm.corpus import block_sized_batches, drop_documents, read_corpus_table
 from tenderloom.llm.decontamination import flag_contaminated
 from tenderloom.llm.mixing import mixed_documents
 from tenderloom.llm.near_duplicates import near_duplicate_classes
@@ -23,18 +23,21 @@ from tenderloom.storage import scratch_path, scratch_scope, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or outside its language's perplexity band."""
-    return drop_documents(docs, judge_quality(docs).where(~F.col("kept")))
+    """Drop what is too short, too repetitive, or outside its language's perplexity bands."""
+    with block_sized_batches(spark):
+        return drop_documents(docs, judge_quality(docs).where(~F.col("kept")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of exact and near copies, keep the one with the smallest ``doc_id``."""
-    return drop_documents(docs, near_duplicate_classes(docs).where("is_duplicate"))
+    with block_sized_batches(spark):
+        return drop_documents(docs, near_duplicate_classes(docs).where("is_duplicate"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    flags = flag_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    with block_sized_batches(spark):
+        flags = flag_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
     return drop_documents(docs, flags.where("contaminated"))
 
 
@@ -43,7 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str, schedule: s
 
     A new table at ``schedule`` gets the order in which the mix takes them.
     """
-    mix = production_mix(docs)
+    with block_sized_batches(spark):
+        mix = production_mix(docs)
     if schedule:
         mix.copies.write.parquet(schedule)
     return mixed_documents(docs, mix)
