@@ -69,7 +69,7 @@ def test_a_feed_is_published_from_a_database_by_the_example_settings(tmp_path):
 def test_feeds_inherit_the_settings_that_they_do_not_override():
     jobs = {job.feed: job for job in load_feed_jobs(str(EXAMPLES / "feeds.toml"), date(2025, 1, 1))}
     assert list(jobs) == ["direct", "limited", "outline", "undefined", "tasks"]
-    assert jobs["undefined"].mapped and jobs["tasks"].selector.tables == ["task_orders"]
+    assert jobs["undefined"].mapped and jobs["tasks"].selector.tables == ["payments", "task_orders"]
     assert (jobs["outline"].settings.max_elements, jobs["outline"].settings.prefix) == (1000, "ocds-abc123")
     assert jobs["limited"].source.inputs == {}
 
