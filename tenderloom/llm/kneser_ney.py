@@ -54,16 +54,22 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The stored ``entries`` of all languages' models, and the ``uses`` of each token in the table ``unigrams``."""
+    """The stored ``entries`` of all languages' models, and the ``counts`` of each language's n-grams."""
 
     order: int
     frequent_words: Broadcast | None
+    pooled: bool
     entries: DataFrame
-    unigrams: DataFrame
+    counts: DataFrame
 
 
-def train_kneser_ney(docs: DataFrame, order: int = 3, frequent_words: Broadcast | None = None) -> KneserNey:
-    """Count all n-grams of ``docs`` (``text``, ``lang``) and estimate a model per language; null is one of its own."""
+def train_kneser_ney(
+    docs: DataFrame, order: int = 3, frequent_words: Broadcast | None = None, *, pooled: bool = False
+) -> KneserNey:
+    """Count all n-grams of ``docs`` (``text``, ``lang``) and estimate a model per language; null is one of its own.
+
+    If ``pooled``, one model is estimated from the counts of all languages, and serves them all.
+    """
     if order < 1:
         raise ValueError("A model needs an order of at least 1")
     spark, gram = docs.sparkSession, _gram(order)
@@ -76,25 +82,29 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, frequent_words: Broadcast
 
     schema = ", ".join(f"{name} long" for name in [*gram, "uses"])
     partial = map_blocks(_with_language(docs).select("text", "language"), count_block, schema)
-    unigram_path, entry_path = (scratch_path(spark, name) for name in ("unigrams", "entries"))
+    count_path, entry_path = (scratch_path(spark, name) for name in ("counts", "entries"))
     with scratch_scope(spark), freeing_shuffles(spark):
-        levels, uses = {}, F.sum("uses")
-        for length in range(order, 0, -1):
+        uses = F.sum("uses").alias("uses")
+        top = counts = store(partial.groupBy(*gram).agg(uses), count_path)
+        if pooled:
+            top = materialize(_with_language(counts, pooled).groupBy(*gram).agg(uses), "ngrams")
+        levels = {order: top.withColumn("count", F.col("uses"))}
+        for length in range(order - 1, 0, -1):
             # Below the top order, an n-gram counts once for each different token that it follows.
-            longer, count = (partial, uses) if length == order else (levels[length + 1], F.count("*"))
-            level = longer.groupBy(*_gram(length)).agg(uses.alias("uses"), count.alias("count"))
-            levels[length] = materialize(level, "ngrams") if length > 1 else store(level, unigram_path)
+            extensions = levels[length + 1].groupBy(*_gram(length))
+            levels[length] = materialize(extensions.agg(uses, F.count("*").alias("count")), "ngrams")
 
         terms = _additive_terms(levels).fillna(_NO_TOKEN, gram)
         summed = terms.groupBy(*gram).agg(F.sum("value").alias("value"), F.max("uses").alias("uses"))
         entries = summed.mapInArrow(lambda batches: map(_keyed, batches), "key long, value double, uses long")
-        return KneserNey(order, frequent_words, store(entries, entry_path), levels[1])
+        return KneserNey(order, frequent_words, pooled, store(entries, entry_path), counts)
 
 
 def list_frequent_words(model: KneserNey, min_share: float, min_count: int) -> Broadcast:
     """Of a model of all words, those that make up ``min_share`` of their language and occur ``min_count`` times."""
-    words = model.unigrams.where(F.col("token_0") != _END)
-    totals = F.broadcast(words.groupBy("language").agg(F.sum("uses").alias("words")))
+    words = model.counts.where(F.col("token_0") != _END)
+    totals = F.broadcast(_per_language(words, F.sum("uses").alias("words")))
+    words = words.groupBy(*_gram(1)).agg(F.sum("uses").alias("uses")) if model.order > 1 else words
     is_frequent = F.col("uses") >= F.greatest(F.col("words") * min_share, F.lit(min_count))
     frequent = words.join(totals, "language").where(is_frequent).select(*_gram(1)).limit(HEAD_ENTRIES + 1).toArrow()
     if len(frequent) > HEAD_ENTRIES:
@@ -125,12 +135,20 @@ def log_probabilities(
         return Features(np.concatenate([*accumulate(grams, combine), *openings]), np.concatenate(holders), columns)
 
     schema = ", ".join(filter(None, ["lang string, n_tokens long", measures]))
-    sums = sum_entries(_with_language(docs), model.entries, describe, schema, head_entries)
+    sums = sum_entries(_with_language(docs, model.pooled), model.entries, describe, schema, head_entries)
     return sums.withColumn("log_probability", F.when(F.col("found") > 0, F.col("total"))).drop("total", "found")
 
 
-def _with_language(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("language", F.xxhash64("lang", F.lit(0)))
+def _with_language(rows: DataFrame, pooled: bool = False) -> DataFrame:
+    return rows.withColumn("language", F.lit(0).cast("long") if pooled else F.xxhash64("lang"))
+
+
+def _per_language(grams: DataFrame, *figures: Column) -> DataFrame:
+    """One stored row per language, and few enough to broadcast."""
+    rows = materialize(grams.groupBy("language").agg(*figures), "languages")
+    if (languages := rows.count()) > MAX_LANGUAGES:
+        raise ValueError(f"The lang column has {languages} different values; at most {MAX_LANGUAGES} are supported")
+    return rows
 
 
 def _gram(length: int) -> list[str]:
@@ -156,10 +174,7 @@ def _grams(
 def _additive_terms(levels: dict[int, DataFrame]) -> DataFrame:
     """For each order, the log gain of every n-gram and the log back-off weight of every context."""
     # The unigrams back off to an even chance for each known token and one unknown.
-    lower = levels[1].groupBy("language").agg((1 / (F.count("*") + 1)).alias("lower"), F.sum("uses").alias("uses"))
-    if (languages := (lower := materialize(lower, "languages")).count()) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has {languages} different values; at most {MAX_LANGUAGES} are supported")
-
+    lower = _per_language(levels[1], (1 / (F.count("*") + 1)).alias("lower"), F.sum("uses").alias("uses"))
     terms, count = [lower.select("language", F.log("lower").alias("value"), "uses")], F.col("count")
     for length, level in sorted(levels.items()):
         gram, shorter = _gram(length), _gram(length - 1)

@@ -63,10 +63,12 @@ def train_quality_models(
 ) -> QualityModels:
     """Count both models over all of ``docs`` (``text``, ``lang``).
 
+    The model of words is pooled over the languages, since a passage in a second one is not garbled.
+
     A higher ``word_order`` suits a reference corpus. It does not suit the corpus that is to be judged: most longer
     n-grams occur in one text alone, so the model would know a garbled text as well as any other.
     """
-    words = train_kneser_ney(docs, word_order)
+    words = train_kneser_ney(docs, word_order, pooled=True)
     return QualityModels(words, train_kneser_ney(docs, fabric_order, list_frequent_words(words, min_share, min_count)))
 
 
@@ -90,6 +92,7 @@ def judge_quality(
     by_words = log_probabilities(docs, models.words).select("doc_id", entropy.alias("word_entropy"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     verdicts = {"base_failed": (F.col("n_words") < rules.min_words) | too_repetitive, "entropy": entropy}
+    verdicts["word_entropy"] = F.when(entropy.isNotNull(), F.col("word_entropy"))
     scored = log_probabilities(docs, models.fabric, measure, measures).join(by_words, "doc_id")
     scored = materialize(scored.withColumns(verdicts), "scores")
 

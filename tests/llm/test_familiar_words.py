@@ -25,3 +25,15 @@ def test_garbled_content_words_are_rejected_although_their_shapes_are_usual(spar
     assert verdicts.where("perplexity between min_perplexity and max_perplexity").count() == len(texts)
     for rejected in ("not kept", "word_perplexity > max_word_perplexity"):
         assert rows_of(verdicts.where(rejected), "doc_id") == [(doc_id,) for doc_id in range(410, 420)]
+
+
+def test_a_text_that_goes_on_in_another_language_of_the_corpus_is_kept(spark):
+    chance = random.Random(9)
+
+    def text(*languages):
+        content = [f"{chance.choice(languages)}{chance.randrange(3_000)}" for _ in range(100)]
+        return " ".join(f"{chance.choice(['a', 'in', 'de', 'on'])} {word}" for word in content)
+
+    # Texts made up for the test.
+    texts = [text(language) for language in ["en"] * 400 + ["fr"] * 400] + [text("en", "fr", "fr", "fr", "fr")]
+    assert judge_quality(corpus(spark, texts, lang=["en"] * 400 + ["fr"] * 400 + ["en"])).where("not kept").isEmpty()
