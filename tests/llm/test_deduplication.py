@@ -16,6 +16,7 @@ from tenderloom.llm.line_index import LineIndex
 from tenderloom.llm.near_duplicates import near_duplicate_classes
 from tenderloom.llm.substrings import remove_repeats
 from tenderloom.llm.tallies import Layout
+from tests.llm import plain_rules
 from tests.llm.texts import ODD_TEXTS, by_sql, corpus, prose, table, with_words, words_of
 from tests.support import rows_of
 
@@ -82,7 +83,7 @@ def test_repeated_passages_match_sql(spark, stored):
         *ODD_TEXTS,
     ]
     found = rows_of(queries.repeated_passages(spark, stored(texts)))
-    assert found == by_sql(sql.REPEATED_PASSAGES, table(texts))
+    assert found == by_sql(sql.REPEATED_PASSAGES, table(texts)) == list(plain_rules.repeated_passages(texts))
     assert [removed for _, _, removed, _ in found[:9]] == [35, 35, 0, 0, 80, 0, 0, 0, 30_000]
 
 
@@ -100,7 +101,7 @@ def test_shared_lines_match_sql(spark, stored, as_if_large):
     texts += ["twice in one text\ntwice in one text", "all rights reserved\n\nall rights reserved", *ODD_TEXTS * 2]
     texts += ["éééééééééé\n😀😀😀😀😀😀😀😀😀", "ÉÉÉÉÉÉÉÉÉÉ\n😀😀😀😀😀😀😀😀😀\néééééééééé"]
     found = rows_of(queries.shared_lines(spark, stored(texts)))
-    assert found == by_sql(sql.SHARED_LINES, table(texts))
+    assert found == by_sql(sql.SHARED_LINES, table(texts)) == list(plain_rules.shared_lines(texts))
     assert [found[doc_id][2] for doc_id in (0, 1, 60, 61, -1)] == [0, 1, 0, 2, 1]
 
 

@@ -7,6 +7,7 @@ import re
 import string
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from importlib import import_module
 
 import numpy as np
@@ -21,6 +22,7 @@ from tenderloom.llm.log_bilinear import Architecture, LogBilinear
 from tenderloom.llm.quality import judge_quality, train_quality_models
 from tenderloom.llm.secret_scan import find_secrets, label_samples, train_randomness
 from tenderloom.llm.toxicity import score_toxicity, train_toxicity
+from tests.llm import plain_rules
 from tests.llm.texts import ODD_TEXTS, by_sql, corpus, prose, table, with_words, words_of
 from tests.support import physical_plan, rows_of
 
@@ -31,6 +33,7 @@ def test_unigram_scores_match_sql_and_the_network_beats_them_on_held_out_text(sp
     scores = rows_of(queries.language_model_scores(spark, stored(texts)))
     expected = by_sql(sql.UNIGRAM_SCORES, table(texts).append_column("held_out", pa.array(held_out)))
     assert [row[:6] for row in scores] == [(*row[:5], pytest.approx(row[5])) for row in expected]
+    assert [row[:6] for row in scores] == list(map(pytest.approx, plain_rules.unigram_scores(texts, held_out)))
     assert all(-math.inf < score < 0 for *_, score in scores)
     assert all(score > base + 0.1 * tokens for _, unseen, tokens, _, _, base, score in scores[:200] if unseen)
 
@@ -121,13 +124,18 @@ def plain_kneser_ney(sentences):
         estimate = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] + n[2] else 0
         return estimate if 0 < estimate < k else k / 2
 
+    @cache
+    def sums(context):
+        seen = followers[context].values()
+        return sum(discount(len(context) + 1, count) for count in seen), sum(seen)
+
     def chance(gram):
         if not gram:
             return 1 / (len(counts[1]) + 1)
         if not (seen := followers[gram[:-1]]):
             return chance(gram[1:])
-        own, spared = seen.get(gram[-1], 0), sum(discount(len(gram), count) for count in seen.values())
-        return (own - discount(len(gram), own) + spared * chance(gram[1:])) / sum(seen.values())
+        own, (spared, total) = seen.get(gram[-1], 0), sums(gram[:-1])
+        return (own - discount(len(gram), own) + spared * chance(gram[1:])) / total
 
     return lambda words: sum(math.log(chance(gram)) for gram in trigrams(words))
 
@@ -164,6 +172,7 @@ def test_quality_measures_match_sql_and_both_bands_reject(spark):
     docs = corpus(spark, texts, lang=["fr" if n % 2 else None for n in range(len(texts))])
     verdicts = rows_of(judge_quality(docs, models=train_quality_models(docs.where("doc_id <= 300"))))
     assert [row[:7] for row in verdicts] == by_sql(sql.QUALITY_MEASURES, table(texts))
+    assert [row[1:7] for row in verdicts] == list(map(plain_rules.quality_measures, texts))
     assert [row[0] for row in verdicts if row[7]] == list(range(300))
     assert verdicts[300][9] < verdicts[300][10] and verdicts[301][9] > verdicts[301][11]
     assert [row[6] for row in verdicts[300:304]] == [False, False, False, True]
@@ -182,6 +191,13 @@ def test_toxic_documents_are_told_from_ordinary_ones_in_held_out_rows(spark):
     assert all(0 <= score <= 1 for _, score in scores)
 
 
+def test_toxicity_is_recognised_in_the_held_out_rows_of_a_labelled_corpus(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labelled = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    flagged = dict(rows_of(labelled.where("held_out").groupBy("toxic").agg(F.avg("predicted"))))
+    assert flagged[1] > 0.85 and flagged[0] < 0.02
+
+
 def plain_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
