@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderloom.llm.bpe import valid_documents
-from tenderloom.llm.corpus import cut_blocks, map_blocks
+from tenderloom.llm.corpus import block_sized_batches, cut_blocks, map_blocks
 from tenderloom.llm.hashing import bounds_of, lists_of, owners_of, run_bounds, segment_sums
 from tenderloom.llm.sparse import Csr
 from tenderloom.llm.tokenizer_pair import Tokenized, TokenizerPair
@@ -118,7 +118,8 @@ def score_links(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PAI
     ``aligned`` is stored first, so drop what is not needed of it. Up to ``max_broadcast_pairs`` counts go to the
     documents; with more, both sides are shuffled and common pairs are salted. The result is the same.
     """
-    aligned = materialize(aligned, "alignments", long_rows=True)
+    with block_sized_batches(aligned.sparkSession):
+        aligned = materialize(aligned, "alignments", long_rows=True)
     counts, held = materialize(count_pairs(aligned), "pair_counts"), aligned.select("doc_id", F.inline("id_pairs"))
     is_small = counts.count() <= max_broadcast_pairs
     counted = held.join(F.broadcast(counts), ["a", "b"]) if is_small else spread_join(held, counts, ["a", "b"])
