@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 from tenderloom.functions.aggregates import last_known
 from tenderloom.functions.parsing import finite, period_start
 from tenderloom.functions.text import column
-from tenderloom.operators.joins import join_rollup
+from tenderloom.operators.joins import join_matched, join_rollup
 from tenderloom.operators.mapping import long_form
 from tenderloom.plans.indicators.catalog import DEFAULT_ALLOWLIST, select_indicators
 from tenderloom.plans.regions.tree import RegionSettings, district_codes
-from tenderloom.schemas import REAL, TEXT, WHOLE, record
+from tenderloom.schemas import FLAG, REAL, TEXT, WHOLE, record
 from tenderloom.session import side_by_side
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import TABLE_SCHEMAS
-from tenderloom.storage import next_run_path
+from tenderloom.storage import materialize, next_run_path, scratch_scope
 
 DISTRICT_MONTH = ("region_code", "time_period")
 VALUE_KEY = (*DISTRICT_MONTH, "slug")
 
 _DELIVERY = record(**dict.fromkeys(VALUE_KEY, TEXT), row_id=WHOLE, reading=REAL)
+_REVISED_VALUE = record(
+    **dict.fromkeys(VALUE_KEY, TEXT),
+    reading=REAL,
+    first_reading=REAL,
+    last_row_id=WHOLE,
+    deliveries=WHOLE,
+    revised=FLAG,
+)
 
 
 class ReadingRules:
@@ -105,30 +113,41 @@ def import_values(readings: DataFrame, rules: ReadingRules, folder: str) -> Data
 class RevisedValues:
     """A folder that takes batches of late and corrected readings, in any order, and tracks revisions.
 
-    ``deliveries`` keeps every value received under its ``row_id``, so a replay adds nothing, and a load neither
-    reads nor changes what is stored. Rows that are not accepted go to ``rejected_readings``.
+    ``current`` has one row per district, month and indicator, and is all that readers open. ``deliveries`` keeps every
+    value received under its ``row_id``, so a replay adds nothing. A load opens only the months that it touches, and one
+    that stopped midway is completed by running it again. Rows that are not accepted go to ``rejected_readings``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ReadingRules):
         self._folder, self._rules = folder, rules
         self._deliveries = StoredTable(spark, f"{folder}/deliveries", _DELIVERY, [*VALUE_KEY, "row_id"], "time_period")
+        self._current = StoredTable(spark, f"{folder}/current", _REVISED_VALUE, VALUE_KEY, "time_period")
 
     def load(self, batch: DataFrame) -> None:
         """Merge a batch of wide readings."""
-        _set_aside(batch, self._rules, self._folder)
-        accepted = self._rules.with_rejection(batch).where(F.isnull("reason"))
-        self._deliveries.upsert(self._rules.values(accepted, [*DISTRICT_MONTH, "row_id"]))
+        steps = [lambda: _set_aside(batch, self._rules, self._folder), lambda: self._merge(batch)]
+        with scratch_scope(batch.sparkSession):
+            side_by_side(batch.sparkSession, call, steps)
 
     def read(self) -> DataFrame:
         """Each value as last and first delivered."""
-        values = (
-            self._deliveries.read()
-            .groupBy(*VALUE_KEY)
-            .agg(
-                F.max_by("reading", "row_id").alias("reading"),
-                F.min_by("reading", "row_id").alias("first_reading"),
-                F.max("row_id").alias("last_row_id"),
-                F.count("*").alias("deliveries"),
-            )
-        )
-        return values.withColumn("revised", F.col("reading") != F.col("first_reading"))
+        return self._current.read()
+
+    def _merge(self, batch: DataFrame) -> None:
+        accepted = self._rules.with_rejection(batch).where(F.isnull("reason"))
+        received = materialize(self._rules.values(accepted, [*DISTRICT_MONTH, "row_id"]), "received")
+        self._deliveries.upsert(received)
+        # Accepted periods are calendar months, so this list does not grow with the batch.
+        months = [month for (month,) in received.select("time_period").distinct().collect()]
+        history = self._deliveries.read().where(F.col("time_period").isin(months))
+        self._current.upsert(join_matched(_revisions(history), received, VALUE_KEY, hot={}))
+
+
+def _revisions(deliveries: DataFrame) -> DataFrame:
+    values = deliveries.groupBy(*VALUE_KEY).agg(
+        F.max_by("reading", "row_id").alias("reading"),
+        F.min_by("reading", "row_id").alias("first_reading"),
+        F.max("row_id").alias("last_row_id"),
+        F.count("*").alias("deliveries"),
+    )
+    return values.withColumn("revised", F.col("reading") != F.col("first_reading"))

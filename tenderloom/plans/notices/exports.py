@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tenderloom.operators.ordered import latest_per_key
 from tenderloom.plans.notices.cells import with_facts
-from tenderloom.schemas import TEXT, WHOLE
+from tenderloom.schemas import TEXT, WHOLE, record
 from tenderloom.session import side_by_side
 from tenderloom.sources.stored import StoredTable
 from tenderloom.sources.tables import ROW_POSITION
@@ -16,6 +16,7 @@ from tenderloom.sources.tables import ROW_POSITION
 NOTICE_KEY = ("publication_id", "lot_id", "supplier_key")
 
 _DELIVERY_KEY = (*NOTICE_KEY, "source_file")
+_DELIVERY = record(**dict.fromkeys(_DELIVERY_KEY, TEXT), versions=WHOLE)
 
 
 def current_rows(notices: DataFrame) -> DataFrame:
@@ -26,35 +27,34 @@ def current_rows(notices: DataFrame) -> DataFrame:
 class NoticeStore:
     """A folder that keeps :func:`current_rows` up to date as batches of whole exports arrive.
 
-    ``deliveries`` has, per key and export, all cells of the last row and the number of rows. A load reads nothing
-    that is stored, and a file that is loaded again only restates its own rows.
+    ``current`` has all cells of each key's winning row, and sheds the beaten rows as its batches fold. ``deliveries``
+    has only the number of rows per key and export. A load reads nothing that is stored, and a file that is loaded
+    again only restates its own rows, so a load that stopped midway is completed by running it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, export_schema: StructType):
-        stored_schema = StructType(list(export_schema)).add("supplier_key", TEXT).add("versions", WHOLE)
-        self._deliveries = StoredTable(spark, f"{folder}/deliveries", stored_schema, _DELIVERY_KEY)
+        cells = StructType(list(export_schema)).add("supplier_key", TEXT)
+        self._current = StoredTable(spark, f"{folder}/current", cells, NOTICE_KEY, precedence=["source_file"])
+        self._deliveries = StoredTable(spark, f"{folder}/deliveries", _DELIVERY, _DELIVERY_KEY)
         self._quarantine = StoredTable(spark, f"{folder}/quarantine", export_schema, ROW_POSITION)
 
     def load(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update its known ones. Batches may come in any order."""
-        rows = with_facts(batch.where(F.isnotnull("publication_id"))).withColumn("versions", F.lit(1))
+        rows = with_facts(batch.where(F.isnotnull("publication_id")))
         updates = {
-            self._deliveries: _last_with_versions(rows, _DELIVERY_KEY),
+            self._current: latest_per_key(rows, NOTICE_KEY, ROW_POSITION),
+            self._deliveries: rows.groupBy(*_DELIVERY_KEY).agg(F.count("*").alias("versions")),
             self._quarantine: batch.where(F.isnull("publication_id")),
         }
         side_by_side(batch.sparkSession, lambda table: table.upsert(updates[table]), updates)
 
     def read(self) -> DataFrame:
         """All cells of each key's winning row, and its number of ``versions``."""
-        return _last_with_versions(self._deliveries.read(), NOTICE_KEY)
+        # As a struct the key matches on its null parts too.
+        key = F.struct(*NOTICE_KEY).alias("_key")
+        versions = self._deliveries.read().groupBy(key).agg(F.sum("versions").alias("versions"))
+        return self._current.read().select("*", key).join(versions, "_key").drop("_key")
 
     def quarantined(self) -> DataFrame:
         """The loaded rows that have no publication id."""
         return self._quarantine.read()
-
-
-def _last_with_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # As a struct the key matches on its null parts too, and the join reuses both sides' partitioning.
-    keyed = rows.withColumn("_key", F.struct(*keys))
-    totals = keyed.groupBy("_key").agg(F.sum("versions").alias("versions"))
-    return latest_per_key(keyed.drop("versions"), ["_key"], ROW_POSITION).join(totals, "_key").drop("_key")

@@ -25,15 +25,24 @@ class StoredTable:
     An update is appended as a batch, whole or not at all, and readers take each key's newest row. No file is ever
     rewritten. A batch has a folder per value of ``partition``, if one of the keys is named as that.
 
+    Where updates arrive out of order, ``precedence`` names the columns that say which is later. A key's last row by
+    these wins, and the newest among equals. Such a table takes no removals, which would have no place in that order.
+
     Every eighth update folds the last eight into one batch, every 64th the last 64, and so on. So both the batches
     that a reader opens and the times that a row is copied grow only with the logarithm of the number of updates.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partition: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition: str | None = None,
+        precedence: Sequence[str] = (),
     ):
         self.spark, self.schema, self.keys = spark, schema.toNullable(), list(keys)
-        self._log, self._partition = BatchLog(spark, path), partition
+        self._log, self._partition, self._precedence = BatchLog(spark, path), partition, list(precedence)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -41,7 +50,7 @@ class StoredTable:
         if not (batches := BatchLog(spark, path).current()):
             raise FileNotFoundError(f"There is no stored table at {path}")
         described = json.loads(read_text(spark, f"{path}/{batches[-1]}/{_DESCRIPTION}"))
-        return cls(spark, path, StructType.fromJson(described["schema"]), described["keys"], described["partition"])
+        return cls(spark, path, StructType.fromJson(described.pop("schema")), **described)
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
@@ -56,6 +65,8 @@ class StoredTable:
 
     def upsert(self, changes: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert new keys, replace the rows of known ones, and drop the keys in ``removed``. Each key comes once."""
+        if removed is not None and self._precedence:
+            raise ValueError(f"Keys cannot be removed from a table whose rows win by {self._precedence}")
         gone = [] if removed is None else [removed.select(*map(column, self.keys), F.lit(True).alias(_REMOVED))]
         with self._log.batch() as batch:
             self._write(batch, stack([changes.select(*map(column, self.schema.names)), *gone]))
@@ -72,7 +83,7 @@ class StoredTable:
 
     def _newest(self, batches: Sequence[str]) -> DataFrame:
         rows = self._log.read(_ROWS, StructType(list(self.schema)).add(_REMOVED, FLAG), self._partition, batches)
-        return (latest_per_key(rows, self.keys, [BATCH]) if len(batches) > 1 else rows).drop(BATCH)
+        return (latest_per_key(rows, self.keys, [*self._precedence, BATCH]) if len(batches) > 1 else rows).drop(BATCH)
 
     def _fold(self, after: int) -> None:
         current = self._log.current()
@@ -82,6 +93,7 @@ class StoredTable:
                 self._write(batch, rows.where(F.isnull(_REMOVED)) if batches == current else rows)
 
     def _write(self, batch: Batch, rows: DataFrame) -> None:
-        description = {"schema": self.schema.jsonValue(), "keys": self.keys, "partition": self._partition}
+        layout = {"keys": self.keys, "partition": self._partition, "precedence": self._precedence}
+        description = {"schema": self.schema.jsonValue(), **layout}
         batch.write(_ROWS, rows, self._partition)
         write_text(self.spark, f"{batch.folder}/{_DESCRIPTION}", json.dumps(description))

@@ -120,6 +120,8 @@ def test_exports_are_loaded_and_streamed(spark, tmp_path):
     frame(spark, "notices", {"publication_id": "1", "tender_ref": "T", "notice_type": "call"}).write.parquet(str(inbox))
     main(["load-exports", "--input", str(inbox), "--output", f"{tmp_path}/store"])
     main(["stream", "tender_state", "--inbox", str(inbox), "--output", f"{tmp_path}/state"])
-    exports, state = (StoredTable.open(spark, f"{tmp_path}/{name}") for name in ("store/deliveries", "state/table"))
+    names = ("store/current", "store/deliveries", "state/table")
+    current, exports, state = (StoredTable.open(spark, f"{tmp_path}/{name}") for name in names)
+    assert rows_of(current.read(), "publication_id", "tender_ref") == [("1", "T")]
     assert rows_of(exports.read(), "publication_id", "versions") == [("1", 1)]
     assert rows_of(state.read(), "stage") == [("call",)]

@@ -105,6 +105,24 @@ def test_a_replayed_batch_restores_nothing_and_other_months_are_untouched(spark,
     assert rows_of(rejected, "row_id", "reason") == [(4, "unknown_region"), (5, "bad_period")]
 
 
+def test_a_load_opens_only_its_months_and_a_reader_no_deliveries(spark, country, tmp_path):
+    readings, rules = queries.read_readings(spark, country)
+    stored = RevisedValues(spark, str(tmp_path), rules)
+    stored.load(readings.where("row_id = 5"))
+    assert rows_of(stored.read()) == []
+    stored.load(readings.where("row_id != 3"))
+    assert (untouched := list(tmp_path.glob("deliveries/*/rows/by_time_period=2026_03/*.parquet")))
+    for file in untouched:
+        # Damage made up for the test: whoever opens the file fails.
+        file.write_bytes(b"damaged")
+    stored.load(readings.where("row_id = 3"))
+    assert rows_of(stored.read(), "time_period", "slug", "reading", "deliveries") == [
+        ("2025_12", "heat", 2.0, 2),
+        ("2025_12", "rainfall", 5.0, 1),
+        ("2026_03", "heat", 4.0, 1),
+    ]
+
+
 def test_a_one_cell_correction_keeps_the_rest_of_its_month(spark, country, tmp_path):
     readings, rules = queries.read_readings(spark, country)
     import_values(readings, rules, str(tmp_path))

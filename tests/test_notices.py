@@ -18,6 +18,7 @@ from tenderloom.plans.notices.publishing import describe_years, publish_notices,
 from tenderloom.plans.notices.reading import list_published_releases
 from tenderloom.schemas import TEXT, WHOLE, MissingColumnsError, UnknownPathError, record
 from tenderloom.sources.packages import COMPLETE
+from tenderloom.sources.stored import StoredTable
 from tests.support import arrow_table, assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
 
 AWARD_NOTICE = {
@@ -327,3 +328,7 @@ def test_exports_may_be_loaded_in_any_order_and_twice(spark, tmp_path):
         ("1", "", "Acme", "a", "12", None, 1),
     ]
     assert rows_of(store.quarantined(), "award_amount") == [("13",)]
+
+    (current := StoredTable.open(spark, f"{tmp_path}/current")).compact()
+    on_disk = spark.read.parquet(*current.read().inputFiles())
+    assert rows_of(on_disk, "lot_id", "source_file") == [(None, "b"), ("", "a")]

@@ -47,6 +47,20 @@ def test_a_reader_opens_few_batches_however_many_updates_and_removals_came(spark
     assert batches == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
 
 
+def test_late_updates_lose_to_later_versions_through_folds_and_reopening(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FOLD_EVERY", 2)
+    schema = record(key=TEXT, version=TEXT, value=TEXT)
+    table = StoredTable(spark, str(tmp_path), schema, ["key"], precedence=["version"])
+    for update, (of_named, of_null) in enumerate([("5", "1"), ("1", "3"), (None, "3"), ("4", "2"), ("2", None)]):
+        table.upsert(text_frame(spark, schema.names, ("k", of_named, str(update)), (None, of_null, str(update))))
+    reopened, winners = StoredTable.open(spark, str(tmp_path)), [(None, "3", "2"), ("k", "5", "0")]
+    assert rows_of(reopened.read()) == winners
+    reopened.compact()
+    assert rows_of(BatchLog(spark, str(tmp_path)).read("rows"), *schema.names) == winners
+    with pytest.raises(ValueError, match="cannot be removed"):
+        table.upsert(table.read(), removed=table.read())
+
+
 def test_an_update_during_compaction_is_kept(spark, table, monkeypatch):
     table.upsert(rows(spark, "1"))
     table.upsert(rows(spark, "2"))
