@@ -27,6 +27,7 @@ from tenderloom.llm.lookup import HEAD_ENTRIES, Features, sum_entries
 from tenderloom.llm.words import WHITESPACE, Words
 from tenderloom.operators.joins import stack
 from tenderloom.operators.skew import hot_keys, spread_join
+from tenderloom.session import observe_totals
 from tenderloom.storage import freeing_shuffles, materialize, scratch_path, scratch_scope, store
 
 MAX_LANGUAGES = 1_000
@@ -145,8 +146,9 @@ def _with_language(rows: DataFrame, pooled: bool = False) -> DataFrame:
 
 def _per_language(grams: DataFrame, *figures: Column) -> DataFrame:
     """One stored row per language, and few enough to broadcast."""
-    rows = materialize(grams.groupBy("language").agg(*figures), "languages")
-    if (languages := rows.count()) > MAX_LANGUAGES:
+    measured, observed = observe_totals(grams.groupBy("language").agg(*figures), languages=F.count("*"))
+    rows = materialize(measured, "languages")
+    if (languages := observed()["languages"]) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has {languages} different values; at most {MAX_LANGUAGES} are supported")
     return rows
 

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderloom.llm.corpus import documents
-from tenderloom.llm.hashing import covered, mix, run_bounds, segment_sums
+from tenderloom.llm.corpus import block_sized_batches, documents
+from tenderloom.llm.hashing import SortedHashes, covered, mix, run_bounds, segment_sums
 from tenderloom.llm.kneser_ney import KneserNey, list_frequent_words, log_probabilities, train_kneser_ney
 from tenderloom.llm.words import Words, hash_windows, is_among
 from tenderloom.storage import materialize
@@ -68,8 +68,10 @@ def train_quality_models(
     A higher ``word_order`` suits a reference corpus. It does not suit the corpus that is to be judged: most longer
     n-grams occur in one text alone, so the model would know a garbled text as well as any other.
     """
-    words = train_kneser_ney(docs, word_order, pooled=True)
-    return QualityModels(words, train_kneser_ney(docs, fabric_order, list_frequent_words(words, min_share, min_count)))
+    with block_sized_batches(docs.sparkSession):
+        words = train_kneser_ney(docs, word_order, pooled=True)
+        fabric = train_kneser_ney(docs, fabric_order, list_frequent_words(words, min_share, min_count))
+    return QualityModels(words, fabric)
 
 
 def judge_quality(
@@ -89,12 +91,13 @@ def judge_quality(
     docs = documents(rows, "lang")
     measure, measures = partial(_measure, window=rules.repeat_window), ", ".join(f"{name} long" for name in _COUNTS)
     models, entropy = models or train_quality_models(docs), -F.col("log_probability") / F.col("n_tokens")
-    by_words = log_probabilities(docs, models.words).select("doc_id", entropy.alias("word_entropy"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     verdicts = {"base_failed": (F.col("n_words") < rules.min_words) | too_repetitive, "entropy": entropy}
     verdicts["word_entropy"] = F.when(entropy.isNotNull(), F.col("word_entropy"))
-    scored = log_probabilities(docs, models.fabric, measure, measures).join(by_words, "doc_id")
-    scored = materialize(scored.withColumns(verdicts), "scores")
+    with block_sized_batches(docs.sparkSession):
+        by_words = log_probabilities(docs, models.words).select("doc_id", entropy.alias("word_entropy"))
+        scored = log_probabilities(docs, models.fabric, measure, measures).join(by_words, "doc_id")
+        scored = materialize(scored.withColumns(verdicts), "scores")
 
     judged, kept, shown = scored, ~F.col("base_failed"), []
     for prefix, band in {"": rules.fabric_band, "word_": rules.word_band}.items():
@@ -141,7 +144,9 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 def _repeated_words(words: Words, window: int) -> np.ndarray:
     starts = words.window_starts(window)
-    order = np.argsort(keys := hash_windows(words.hashes(), range(window))[starts] + mix(words.owners[starts]))
-    counts = np.diff(run_bounds(keys[order]))
-    repeated = starts[order[np.repeat(counts > 1, counts)]]
+    text_salts = mix(np.arange(len(words.counts)))[words.owners[starts]]
+    ascending = np.sort(keys := hash_windows(words.hashes(), range(window))[starts] + text_salts)
+    again = ascending[1:][ascending[1:] == ascending[:-1]]
+    twice = again[run_bounds(again)[:-1]]
+    repeated = starts[SortedHashes(twice).find(keys) < len(twice)]
     return segment_sums(covered(repeated, repeated + window, len(words)), words.bounds)
