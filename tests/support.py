@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tenderloom.plans.indicators.risk import INDICATORS
-from tenderloom.session import ROWS_PER_TASK_SETTING
+from tenderloom.session import ROWS_PER_TASK_SETTING, session_settings
 from tenderloom.sources.tables import TABLE_SCHEMAS
 
 AS_IF_LARGE = {ROWS_PER_TASK_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -73,6 +73,23 @@ def explained(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def plan_steps(df: DataFrame) -> list:
+    """Run the frame without adaptive execution, and return all steps of its physical plan."""
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = df.select("*")
+        planned.collect()
+    steps = [planned._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return steps
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows go through shuffles when the frame is computed."""
+    metrics = [step.metrics().get("shuffleRecordsWritten") for step in plan_steps(df)]
+    return sum(metric.get().value() for metric in metrics if metric.isDefined())
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
