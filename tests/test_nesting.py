@@ -17,7 +17,7 @@ from tenderloom.plans.notices.tables import profile_tables
 from tenderloom.schemas import FLAG, MONEY, TEXT, record, records
 from tenderloom.session import session_settings
 from tenderloom.storage import materialize
-from tests.support import rows_of, text_frame
+from tests.support import rows_of, shuffled_rows, text_frame
 
 ORDER = record(
     title=TEXT,
@@ -172,3 +172,14 @@ def test_each_broken_rule_is_reported_at_its_path(spark):
         ("bad", "url", "format"),
         ("bare", "kind", "required"),
     ]
+
+
+def test_ordinary_documents_are_merged_and_cut_in_one_shuffle_without_a_stored_table(spark):
+    lines = [(str(number % 3), str(number), str(number // 3 % 5), f"n{number}") for number in range(10, 40)]
+    rows = text_frame(spark, ["key", "order", "items/id", "items/name"], *lines)
+    merged = merge_rows_by_id([rows], "key", "order", record(items=records(id=TEXT, name=TEXT)), 3)
+    assert rows_of(merged.where("key = '0'"), "piece", "items") == [
+        (0, [("0", "n15"), ("1", "n18"), ("2", "n21")]),
+        (1, [("3", "n24"), ("4", "n12")]),
+    ]
+    assert merged.inputFiles() == [] and shuffled_rows(merged) == len(lines)
