@@ -77,9 +77,11 @@ def explode_chunks(chunks: DataFrame, schema: StructType, array: str, name: str)
     # Spark stops at the end of the first value. Within brackets, a second document is an error instead of being lost.
     documents = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), ArrayType(schema), {"mode": "FAILFAST"})
     parsed = chunks.withColumn("text", F.explode_outer(documents))
-    others = [F.col("text")[member].alias(member) for member in schema.names if member != array]
+    # The other members are taken out first, or each element's row would carry a copy of its whole document.
+    others = {member: F.col("text")[member] for member in schema.names if member != array}
+    opened = parsed.withColumns(others | {"text": F.col("text")[array]})
     # An outer explode keeps Spark from parsing each chunk a second time to skip the empty ones.
-    elements = parsed.select("*", *others, F.posexplode_outer(F.col("text")[array]).alias("position", name))
+    elements = opened.select("*", F.posexplode_outer("text").alias("position", name))
     position = F.col("position")
     places = {"position": F.col("first_position") + position, "piece": F.when(position == 0, F.col("piece"))}
     return elements.where(position.isNotNull()).withColumns(places).drop("first_position", "text")

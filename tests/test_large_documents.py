@@ -18,9 +18,10 @@ from tenderloom.plans.feeds import queries
 from tenderloom.session import session_settings
 from tenderloom.sources.geojson import scan_geojson
 from tenderloom.sources.json_files import WHOLE_BYTES_SETTING, folder_value, scan_chunks, sink_fragments
+from tenderloom.sources.packages import scan_release_pieces
 from tenderloom.sources.skeletons import Cut, count_quotes, find_cuts, skeleton
 from tests.merge_rules import in_id_order, merged_by_id
-from tests.support import rows_of, text_frame, write_tables
+from tests.support import plan_steps, rows_of, text_frame, write_tables
 
 IN_SMALL_RANGES = {WHOLE_BYTES_SETTING: "2000", "spark.sql.files.maxPartitionBytes": "4096"}
 LOOKALIKES = ["{", "}", '"', "\\", '"},{"', "[", "]", ",", ":", "é😀", "\n", '\\"{']
@@ -192,3 +193,11 @@ def test_plain_yearly_packages_are_flattened_and_compared_and_absent_folders_ref
         with pytest.raises(SystemExit, match="no folder of packages at .*mistyped"):
             main([*command, f"{tmp_path}/mistyped", "--output", f"{tmp_path}/unwritten"])
     assert not (tmp_path / "unwritten").exists()
+
+
+def test_the_row_of_a_release_carries_no_copy_of_its_package(spark, tmp_path):
+    (tmp_path / "package.json").write_text(json.dumps({"uri": "u", "releases": [{"ocid": "A"}, {"ocid": "B"}]}))
+    releases = scan_release_pieces(spark, [str(tmp_path)]).select("uri", "packageNumber", "position", "release")
+    assert rows_of(releases) == [("u", None, 0, ("A",)), ("u", None, 1, ("B",))]
+    row_types = [step.schema().simpleString() for step in plan_steps(releases)]
+    assert not [row_type for row_type in row_types if "release:" in row_type and "array<" in row_type]
