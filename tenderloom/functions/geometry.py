@@ -64,6 +64,18 @@ def middle_of(positions: ColumnOrName) -> tuple[Column, Column]:
     return (min_x + max_x) / 2, (min_y + max_y) / 2
 
 
+def scale_ring(ring: ColumnOrName, factor: float) -> Column:
+    """A ring stretched by ``factor`` around the middle of its bounds, which is found once for all positions."""
+
+    def around(middle: Column) -> Column:
+        def moved(position: Column) -> Column:
+            return F.array(*[factor * position[axis] - (factor - 1) * middle[axis] for axis in (0, 1)])
+
+        return F.transform(column(ring), moved)
+
+    return using(F.array(*middle_of(ring)), around)
+
+
 def snap_ring(ring: Column, grid_size: float) -> Column:
     """A ring in whole grid steps, halves to even, without repeats of the position before.
 

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import time
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise, product
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderloom.cli import main
-from tenderloom.functions.geometry import MULTIPOLYGON
+from tenderloom.functions.geometry import MULTIPOLYGON, scale_ring
 from tenderloom.operators.borders import simplify_shared_borders
 from tenderloom.operators.containment import points_in_polygons
 from tenderloom.plans.regions import queries
@@ -157,3 +158,11 @@ def test_orphans_get_a_proposal_and_wrong_parents_a_conflict_from_a_geojson_laye
         ("wrong", "1", 20, 9, 1, "2", "conflict"),
     ]
     assert rows_of(spark.read.parquet(report), "district_code") == [("orphan",), ("wrong",)]
+
+
+def test_a_long_ring_is_scaled_without_measuring_it_for_every_position(spark):
+    ring = F.transform(F.sequence("id", F.lit(100_000)), lambda n: F.array(n.cast("double"), (n % 5).cast("double")))
+    started = time.monotonic()
+    (scaled,) = spark.range(1).select(ring.alias("ring")).select(scale_ring("ring", 2)).first()
+    assert time.monotonic() - started < 60
+    assert scaled == [[2 * n - 50_000, 2 * (n % 5) - 2] for n in range(100_001)]
