@@ -3,6 +3,7 @@
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -12,7 +13,7 @@ from tenderloom.operators.flattening import linked_tables
 from tenderloom.operators.mapping import project_aliases, rename_by_mapping
 from tenderloom.operators.merging import merge_rows_by_id
 from tenderloom.operators.nesting import unflatten_paths
-from tenderloom.operators.packaging import ELEMENTS_PER_PLACE, PackageSettings, package_by_weight
+from tenderloom.operators.packaging import ELEMENTS_PER_PLACE, PackageSettings, package_by_weight, store_documents
 from tenderloom.plans.notices.tables import profile_tables
 from tenderloom.schemas import FLAG, MONEY, TEXT, record, records
 from tenderloom.session import session_settings
@@ -183,3 +184,10 @@ def test_ordinary_documents_are_merged_and_cut_in_one_shuffle_without_a_stored_t
         (1, [("3", "n24"), ("4", "n12")]),
     ]
     assert merged.inputFiles() == [] and shuffled_rows(merged) == len(lines)
+
+
+def test_documents_wait_for_their_packages_tightly_compressed(spark):
+    stored, _ = store_documents(text_frame(spark, ["id", "text"], ("1", '{"title":"Nails"}')).coalesce(1))
+    (file,) = stored.inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(1).compression == "ZSTD"
+    assert rows_of(stored) == [("1", '{"title":"Nails"}')]
