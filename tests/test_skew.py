@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tenderloom.operators.joins import join_child, join_matched
 from tenderloom.operators.ordered import OrderedGroups, earliest_per_key, row_ordinal
 from tenderloom.operators.pieces import collect_in_pieces
-from tenderloom.operators.skew import hot_keys, spread_join
+from tenderloom.operators.skew import gather_by_key, hot_keys, spread_join
 from tenderloom.session import session_settings
 from tenderloom.storage import input_sizes, materialize
 from tests.support import physical_plan, rows_of
@@ -105,3 +105,11 @@ def test_pieces_hold_a_mass_of_equal_rows(skewed, as_if_large):
     copies = skewed.select("key", F.lit("same").alias("text"))
     pieces = collect_in_pieces(copies, "key", ["text"], 70).where(F.col("key") == "hot")
     assert rows_of(pieces.select("piece", F.size("rows"))) == [(0, 70), (1, 70), (2, 70), (3, 70), (4, 20)]
+
+
+def test_only_ordinary_keys_are_gathered_each_in_one_task(as_if_large, skewed):
+    (ordinary,), (hot,) = gather_by_key([skewed], "key")
+    assert rows_of(hot.select("key").distinct()) == [(None,), ("hot",)]
+    assert rows_of(ordinary.union(hot)) == rows_of(skewed)
+    places = set(rows_of(ordinary.select("key", F.spark_partition_id())))
+    assert len(places) == len(dict(places)) and len(set(dict(places).values())) > 1
