@@ -42,11 +42,13 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 def sift(rows: DataFrame, keys: DataFrame, how: str, slices: int = 8) -> DataFrame:
     """The ``left_semi`` or ``left_anti`` join of a stream with a table of ``keys``.
 
-    Hot keys cannot be looked for ahead of a stream, so every key is spread over ``slices`` by ``row_id``.
+    Hot keys cannot be looked for ahead of a stream, so every key is spread over ``slices`` by ``row_id``. Spark
+    overlooks that growth when it chooses to broadcast, so the join is by sorting: each task holds its share of the
+    keys, and can spill it.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.hash("row_id"), F.lit(slices)))
     repeated = keys.distinct().withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    return sliced.join(repeated, repeated.columns, how).drop("_slice")
+    return sliced.join(repeated.hint("merge"), repeated.columns, how).drop("_slice")
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from tenderloom.plans.indicators.readings import ReadingRules
 from tenderloom.streaming.indicators import stream_latest_indicators
 from tenderloom.streaming.notices import stream_notice_releases, stream_tender_state
 from tenderloom.streaming.purchasing import stream_direct_order_totals, stream_monthly_payments
-from tenderloom.streaming.running import StreamFolder, arriving_files
-from tests.support import arrow_table, frame, rows_of
+from tenderloom.streaming.running import StreamFolder, arriving_files, sift
+from tests.support import arrow_table, frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -104,3 +104,12 @@ def test_only_a_correction_of_the_latest_month_replaces_a_reading(spark, deliver
     latest = deliver(stream_latest_indicators, "indicator_readings", first, second, rules)
     assert rows_of(latest) == [("a", "heat", "2026_02", 1.0, 2), ("a", "rainfall", "2026_02", 2.0, 1)]
     assert rows_of(spark.read.parquet(folder.quarantine_path), "row_id", "reason") == [(3, "unknown_region")]
+
+
+@pytest.mark.parametrize(("how", "kept"), [("left_semi", "A"), ("left_anti", "B")])
+def test_sifting_gives_no_task_all_the_keys(spark, tmp_path, how, kept):
+    lines = frame(spark, "po_lines", {"purchasing_doc": "A"}, {"purchasing_doc": "B"})
+    lines.where("row_id = 1").select("purchasing_doc").write.parquet(str(tmp_path / "keys"))
+    sifted = sift(lines, spark.read.parquet(str(tmp_path / "keys")), how)
+    assert "Broadcast" not in physical_plan(sifted)
+    assert rows_of(sifted, "purchasing_doc") == [(kept,)]
