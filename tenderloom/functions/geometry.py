@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from tenderloom.functions.arrays import keep_if, using
 from tenderloom.functions.parsing import finite
 from tenderloom.functions.text import ColumnOrName, column
-from tenderloom.schemas import FLAG, REAL, TEXT, record
+from tenderloom.schemas import REAL, TEXT, record, records
 
 MULTIPOLYGON = ArrayType(ArrayType(ArrayType(ArrayType(REAL))))
 MIN_RING_POSITIONS = 4
@@ -17,10 +17,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_geometry(text: ColumnOrName) -> Column:
     """GeoJSON text as a struct of its ``type``; null unless the text is one whole JSON object."""
-    # Spark stops reading at the end of the first value, so a field after it proves that nothing trails.
-    wrapped = F.concat(F.lit('{"geometry":'), column(text), F.lit(',"ends":true}'))
-    parsed = F.from_json(wrapped, record(geometry=record(type=TEXT), ends=FLAG), _STRICT_JSON)
-    return keep_if(parsed, lambda document: document["ends"])["geometry"]
+    # Spark stops reading at the end of the first value. The text is one value only if it lies alone between two
+    # markers, which it cannot imitate because they hold its own hash.
+    digest = F.xxhash64(column(text)).cast("string")
+    marker = F.concat(F.lit('{"type":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"values":['), marker, F.lit(","), column(text), F.lit(","), marker, F.lit("]}"))
+    # Spark also reads on after a syntax error within a field, and tells of it only in the column for damage.
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "damage"}
+    parsed = F.from_json(wrapped, record(values=records(type=TEXT), damage=TEXT), options)
+
+    def is_whole(document: Column) -> Column:
+        before, after = (F.get(document["values"], place)["type"] == digest for place in (0, 2))
+        return document["damage"].isNull() & (F.array_size(document["values"]) == 3) & before & after
+
+    return F.get(keep_if(parsed, is_whole)["values"], 1)
 
 
 def usable_polygons(text: ColumnOrName, geometry_type: ColumnOrName) -> Column:
