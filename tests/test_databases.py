@@ -109,6 +109,19 @@ def test_a_large_file_is_cut_into_even_ranges_whatever_gaps_its_ids_have(tmp_pat
     assert sum(found, []) == ids and max(map(len, found)) <= 250
 
 
+def test_many_small_files_share_tasks_up_to_the_size_of_a_partition(tmp_path):
+    def found(**options):
+        reader = TableReader(record(rowid=WHOLE), {"path": str(tmp_path), "table": "t", **options})
+        parts = map(reader.read, reader.partitions())
+        return [[own for batch in batches for own in batch["rowid"].to_pylist()] for batches in parts]
+
+    for own in range(96):
+        write_database(tmp_path / f"{own:02}.db", "t", ["text"], [(own, "x")])
+    assert found() == [list(range(first, first + 4)) for first in range(0, 96, 4)]
+    two_files = str(2 * (tmp_path / "00.db").stat().st_size)
+    assert found(partitionBytes=two_files) == [[first, first + 1] for first in range(0, 96, 2)]
+
+
 def test_a_selector_fetches_only_its_rows_and_columns(spark, lines):
     source = TableSource("unused", {"payments": [TableInput(lines, "lines", {"amount_paid": "amount"})]})
     sql = "SELECT concat_key(code, '!') AS key FROM (SELECT * FROM {payments}) WHERE amount_paid > 10"
