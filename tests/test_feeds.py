@@ -23,7 +23,7 @@ from tenderloom.sources.inputs import TableInput, TableSource
 from tenderloom.sources.packages import scan_releases
 from tenderloom.sources.tables import read_tables
 from tenderloom.storage import materialize, scratch_scope
-from tests.support import assert_matches_sql, file_contents, frame, physical_plan, rows_of, write_tables
+from tests.support import assert_matches_sql, file_contents, frame, physical_plan, rows_of, shuffled_rows, write_tables
 
 DAY, MIDNIGHT = date(2024, 5, 6), "2024-05-06T00:00:00Z"
 REQUEST = {"bureau_abbr": "PK", "category": "Supplies", "status": "Posted", "vendor_id": "V1", "vendor_name": "One"}
@@ -367,3 +367,15 @@ def test_each_release_is_computed_once(spark, small_dir, tmp_path, monkeypatch):
     counting = F.udf(lambda own_id: built.add(1) or own_id)
     monkeypatch.setitem(FEED_RELEASES, "direct", lambda *feed: direct_releases(*feed).withColumn("id", counting("id")))
     assert queries.publish_direct_releases(spark, small_dir, str(tmp_path)).count() == built.value
+
+
+def test_direct_lines_are_not_shuffled_again_once_they_are_joined(spark, tmp_path):
+    lines = [{"purchasing_doc": order, "item": str(item)} for order in "ABCDE" for item in range(80)]
+    requisitions = [{"feed": "limited", "contract_key": "A"}]
+    source = TableSource(write_tables(tmp_path, po_lines=lines, requisitions=requisitions))
+    more_than_cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 1)}
+    with session_settings(spark, more_than_cores | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        built = FeedJob("direct", source, str(tmp_path / "out"), queries.EXAMPLE_SETTINGS).open(spark).build()
+        contracts = [json.loads(text)["contracts"][0] for _, text in rows_of(built, "id", "text")]
+        assert [(own["id"], len(own["items"])) for own in contracts] == [(order, 80) for order in "BCDE"]
+        assert shuffled_rows(built) < 1.1 * len(lines)

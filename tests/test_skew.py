@@ -10,7 +10,7 @@ from tenderloom.operators.pieces import collect_in_pieces
 from tenderloom.operators.skew import gather_by_key, hot_keys, spread_join
 from tenderloom.session import session_settings
 from tenderloom.storage import input_sizes, materialize
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, shuffled_rows
 
 ROWS = 600
 
@@ -113,3 +113,11 @@ def test_only_ordinary_keys_are_gathered_each_in_one_task(as_if_large, skewed):
     assert rows_of(ordinary.union(hot)) == rows_of(skewed)
     places = set(rows_of(ordinary.select("key", F.spark_partition_id())))
     assert len(places) == len(dict(places)) and len(set(dict(places).values())) > 1
+
+
+def test_a_large_key_does_not_make_the_others_take_a_second_shuffle(spark, as_if_large):
+    key = F.when(F.col("id") < 200, -1).otherwise(F.col("id")).alias("key")
+    pieces = collect_in_pieces(spark.range(1_200).select(key, "id"), "key", ["id"], 70)
+    of_large = [(-1, piece, list(range(200))[70 * piece :][:70]) for piece in range(3)]
+    assert rows_of(pieces, "key", "piece", "rows.id") == [*of_large, *[(own, 0, [own]) for own in range(200, 1_200)]]
+    assert shuffled_rows(pieces) < 1_300
